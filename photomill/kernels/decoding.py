@@ -1,0 +1,185 @@
+"""File bytes to RGB arrays.
+
+Spark's ``image`` source cannot decode a binary column, decodes every file before a join can rule
+any out, and accepts cut-off JPEGs. Decoding therefore happens in the task: with Pillow where the
+executors have it, and otherwise with the minimal readers here, which cover 8-bit non-interlaced
+PNG (RFC 2083) and baseline JPEG (ITU-T T.81).
+"""
+
+import importlib.util
+import io
+import re
+import struct
+import zlib
+from collections.abc import Callable
+
+import numpy as np
+
+Decoder = Callable[[bytes], np.ndarray]
+
+PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+PNG_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}  # by colour type
+PNG_PALETTE_TYPE = 3
+
+# JPEG markers, and the colour conversion of JFIF.
+BASELINE_FRAME, HUFFMAN_TABLES, SCAN, QUANT_TABLES, RESTART_INTERVAL = 0xC0, 0xC4, 0xDA, 0xDB, 0xDD
+END_OF_IMAGE = b"\xff\xd9"
+YCBCR_TO_RGB = np.array([[1, 0, 1.402], [1, -0.344136, -0.714136], [1, 1.772, 0]])
+
+# One row per JPEG coefficient, in zigzag order: the 8x8 block of pixels that it stands for.
+_WAVES = np.cos(np.outer(np.arange(8), np.arange(1, 16, 2)) * np.pi / 16) / 2
+_WAVES[0] /= np.sqrt(2)
+_ZIGZAG = sorted(np.ndindex(8, 8), key=lambda at: (sum(at), at[1 - sum(at) % 2]))
+COSINE_BLOCKS = np.array([np.outer(_WAVES[row], _WAVES[column]).ravel() for row, column in _ZIGZAG])
+
+
+def default_decoder() -> Decoder:
+    """The best decoder on this machine. It raises ValueError unless given a whole image."""
+    return _decode_with_pillow if importlib.util.find_spec("PIL") else decode_basic
+
+
+def decode_basic(content: bytes) -> np.ndarray:
+    """Decode without an imaging library. Grey is repeated three times and alpha is dropped."""
+    try:
+        image = _read_png(content) if content.startswith(PNG_SIGNATURE) else _read_jpeg(content)
+    except (LookupError, ArithmeticError, struct.error, zlib.error) as error:
+        raise ValueError("cut off or damaged") from error
+    if not image.size:
+        raise ValueError("no pixels")
+    return image[..., :3] if image.shape[2] >= 3 else image[..., :1].repeat(3, axis=2)
+
+
+def _decode_with_pillow(content: bytes) -> np.ndarray:
+    from PIL import Image
+
+    try:
+        return np.asarray(Image.open(io.BytesIO(content), formats=("JPEG", "PNG")).convert("RGB"))
+    except (OSError, SyntaxError, Image.DecompressionBombError) as error:
+        raise ValueError(str(error)) from error
+
+
+def _read_png(content: bytes) -> np.ndarray:
+    chunks, at = {}, len(PNG_SIGNATURE)
+    while b"IEND" not in chunks:
+        (length,) = struct.unpack_from(">I", content, at)
+        kind, body, checksum = struct.unpack_from(f">4s{length}sI", content, at + 4)
+        if zlib.crc32(kind + body) != checksum:
+            raise ValueError("wrong PNG checksum")
+        chunks.setdefault(kind, bytearray()).extend(body)
+        at += length + 12
+    width, height, depth, colour_type, interlaced = struct.unpack(">IIBBxxB", chunks[b"IHDR"])
+    if depth != 8 or interlaced:
+        raise ValueError("this kind of PNG needs Pillow")
+    step = PNG_CHANNELS[colour_type]
+    raw = zlib.decompressobj().decompress(chunks[b"IDAT"], height * (width * step + 1) + 1)
+    lines = np.frombuffer(raw, np.uint8).reshape(height, width * step + 1)
+    rows = np.zeros((height + 1, (width + 1) * step), np.uint8)
+    rows[1:, step:] = lines[:, 1:]
+    for y in np.flatnonzero(lines[:, 0]):
+        rows[y + 1] = _unfilter(lines[y, 0], rows[y + 1], rows[y], step)
+    image = rows[1:, step:].reshape(height, width, step)
+    if colour_type == PNG_PALETTE_TYPE:
+        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[image[..., 0]]
+    return image
+
+
+def _unfilter(kind: int, row: np.ndarray, above: np.ndarray, step: int):
+    """Undo a row's PNG filter. Both rows start with one pixel of zeros."""
+    if kind == 1:
+        return row.reshape(-1, step).cumsum(axis=0, dtype=np.uint8).ravel()
+    if kind == 2:
+        return row + above
+    if kind > 4:
+        raise ValueError("unknown PNG filter")
+    row, above, averaged = row.tolist(), above.tolist(), bool(kind == 3)
+    for x in range(step, len(row)):
+        left, up, corner = row[x - step], above[x], above[x - step]
+        if averaged:
+            guess = (left + up) // 2
+        else:
+            errors = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+            guess = (left, up, corner)[errors.index(min(errors))]
+        row[x] = (row[x] + guess) % 256
+    return row
+
+
+def _read_jpeg(content: bytes) -> np.ndarray:
+    segments, at = {}, 2
+    while SCAN not in segments:
+        marker, length = struct.unpack_from(">xBH", content, at)
+        segments[marker] = segments.get(marker, b"") + content[at + 4 : at + 2 + length]
+        at += 2 + length
+    end = content.find(END_OF_IMAGE, at)
+    if end < 0:
+        raise ValueError("cut off or damaged")
+    frame, scan = segments.get(BASELINE_FRAME), segments[SCAN]
+    if not frame or frame[5] != scan[0] or scan[0] not in (1, 3):
+        raise ValueError("this kind of JPEG needs Pillow")
+
+    height, width = struct.unpack_from(">HH", frame, 1)
+    sampling = [divmod(both, 16) for both in frame[7::3]] if scan[0] == 3 else [(1, 1)]
+    widest, tallest = map(max, zip(*sampling))
+    grid = -(-height // (8 * tallest)), -(-width // (8 * widest))
+    codes = _huffman_tables(segments[HUFFMAN_TABLES])
+    unit = []
+    for (across, down), chosen in zip(sampling, scan[2::2]):
+        unit += [(codes[chosen // 16], codes[16 + chosen % 16])] * (across * down)
+    interval = int.from_bytes(segments.get(RESTART_INTERVAL, b"")[-2:], "big")
+    blocks = _read_blocks(content[at:end], unit, grid[0] * grid[1], interval)
+
+    tables = np.frombuffer(segments[QUANT_TABLES], np.uint8).reshape(-1, 65)
+    steps, planes = dict(zip(tables[:, 0].tolist(), tables[:, 1:])), []
+    for (across, down), table in zip(sampling, frame[8::3]):
+        own, blocks = blocks[:, : across * down], blocks[:, across * down :]
+        plane = ((own.reshape(-1, 64) * steps[table]) @ COSINE_BLOCKS).clip(-128, 127)
+        plane = plane.reshape(*grid, down, across, 8, 8).transpose(0, 2, 4, 1, 3, 5)
+        plane = plane.reshape(grid[0] * down * 8, -1)
+        planes.append(plane.repeat(tallest // down, 0).repeat(widest // across, 1))
+    image = np.dstack(planes)[:height, :width]
+    image = image @ YCBCR_TO_RGB.T if len(planes) == 3 else image
+    return np.rint(image + 128).clip(0, 255).astype(np.uint8)
+
+
+def _huffman_tables(body: bytes) -> dict[int, tuple[int, list]]:
+    """Per table: a shift, and a list from the shifted next 32 bits to (length, zeros, size)."""
+    tables = {}
+    while body:
+        counts = body[1:17].rstrip(b"\0")
+        lengths = [length for length, count in enumerate(counts, start=1) for _ in range(count)]
+        entries = []
+        for length, symbol in zip(lengths, body[17:]):
+            entries += [(length, *divmod(symbol, 16))] * 2 ** (len(counts) - length)
+        tables[body[0]], body = (32 - len(counts), entries), body[17 + len(lengths) :]
+    return tables
+
+
+def _read_blocks(coded: bytes, unit: list, n_units: int, interval: int) -> np.ndarray:
+    """The coefficients of all blocks, shaped (unit, block in the unit, zigzag place)."""
+    places, values, block = [], [], 0
+    for piece in re.split(rb"\xff[\xd0-\xd7]", coded):
+        data = piece.replace(b"\xff\x00", b"\xff")
+        words, bit = np.ndarray(len(data), ">u8", data + bytes(8), strides=1).tolist(), 0
+        levels = {id(component): 0 for component in unit}
+        for _ in range(min(interval or n_units, n_units - block // len(unit))):
+            for component in unit:
+                place, (shift, entries) = 0, component[0]
+                while place < 64:
+                    ahead = words[bit >> 3] >> (32 - (bit & 7)) & 0xFFFFFFFF
+                    length, zeros, size = entries[ahead >> shift]
+                    bit, span = bit + length + size, (1 << size) - 1
+                    value = ahead >> (32 - length - size) & span
+                    value -= span if 2 * value < span else 0
+                    if place == 0:
+                        value = levels[id(component)] = levels[id(component)] + value
+                        shift, entries = component[1]
+                    elif size == 0 and zeros < 15:
+                        break
+                    place += zeros + 1
+                    places.append(64 * block + place - 1)
+                    values.append(value)
+                block += 1
+    if block < n_units * len(unit):
+        raise ValueError("cut off or damaged")
+    coefficients = np.zeros(64 * block)
+    coefficients[places] = values
+    return coefficients.reshape(n_units, len(unit), 64)
