@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, FloatType, StructType
 
 from photomill.functions.draws import Draw
 from photomill.functions.labels import N_CLASSES
@@ -114,7 +114,7 @@ def mix_batches(
     schema = StructType([field for field in boxed.schema if field.name != "tensor"])
     kept = list(schema.names)
     schema.add("partner_id", inputs.schema[key].dataType).add("mix_label", "integer")
-    names = schema.add(inputs.schema["tensor"]).names
+    names = schema.add("tensor", ArrayType(FloatType())).names
 
     def paste(members: pa.Table) -> pa.Table:
         members = members.sort_by(key)
@@ -155,7 +155,7 @@ def mix_samples(
     """
     if n_mixes < 1:
         raise ValueError(f"n_mixes must be at least 1, got {n_mixes}")
-    keys, unmixed = checkpointed(photos.select(key)), model_inputs(photos, to_input=frame)
+    keys, unmixed = checkpointed(photos.select(key)), model_inputs(photos, input_format=frame)
     as_partner = {key: "partner_id", "class_label": "_label", "tensor": "_tensor"}
     partners = unmixed.select(*as_partner).withColumnsRenamed(as_partner)
     paste, mixed = _paste_udf(frame.shape), unmixed

@@ -112,12 +112,16 @@ def model_inputs(
     photos: DataFrame,
     steps: Sequence[Step] = PLAIN_STEPS,
     draw: Draw | None = None,
-    to_input: Callable[[np.ndarray], np.ndarray] = MODEL_INPUT,
+    input_format: InputFormat = MODEL_INPUT,
+    then: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> DataFrame:
-    """Put each photo through the steps and replace it with the flat ``tensor`` for a model."""
+    """Put each photo through the steps and replace it with the flat ``tensor`` for a model.
+
+    ``then`` is applied to the tensors in the same task, which suits the first layers of a network.
+    """
 
     def finish(images: np.ndarray) -> Iterator[Sequence[pa.Array]]:
-        yield [to_lists(to_input(images), np.float32)]
+        yield [to_lists(then(input_format(images)), np.float32)]
 
     return map_images(photos, steps, draw, finish, "tensor array<float>")
 
@@ -132,7 +136,8 @@ def map_images(
     its name as ``step``, its drawn numbers and its ``geometry``, or null where it was skipped. A
     row without a whole RGB photo gets null results.
     """
-    rows = photos.withColumn("pixels", F.when(photo_defect(F.lit(3)).isNull(), F.col("pixels")))
+    defect = photo_defect(F.col("channels") if "channels" in photos.columns else F.lit(3))
+    rows = photos.withColumn("pixels", F.when(defect.isNull(), F.col("pixels")))
     measured = Frame(*map(F.col, ("height", "width", "height", "width")))
     frame, calls, size_is_known = measured, [], True
     for step, column in zip(steps, step_columns(steps)):

@@ -12,7 +12,14 @@ from photomill.session import scratch_folder
 from photomill.sources.models import write_heads
 from photomill.sources.tables import from_records, read_table
 from photomill.training import heads
-from photomill.training.descent import HEAD_SETTINGS, FeatureSet, descend, sweep, usable_samples
+from photomill.training.descent import (
+    HEAD_SETTINGS,
+    FeatureSet,
+    descend,
+    fresh_state,
+    sweep,
+    usable_samples,
+)
 from photomill.training.runs import RunFolder
 
 RATE_FACTORS = (1, 10, 100)
@@ -27,7 +34,7 @@ def fit_head_epochs(spark: SparkSession, tables: str) -> DataFrame:
     records = []
     with _feature_set(spark, tables) as features:
         if features.n_train:
-            for state, log in descend(features, features.fresh_state()):
+            for state, log in descend(features, fresh_state()):
                 records.append(_record(log, epoch=state.epoch, lr=state.settings.rate(state.epoch)))
             write_heads(spark, {"class": state.network}, scratch_folder(spark, "heads"))
     return from_records(spark, records, "epoch int, lr double, train_loss double, val_loss double")
@@ -38,7 +45,7 @@ def resume_training(spark: SparkSession, tables: str) -> DataFrame:
     records, stopped = [], RunFolder(spark, scratch_folder(spark, "run"))
     with _feature_set(spark, tables) as features:
         if features.n_train:
-            list(islice(descend(features, features.fresh_state(), stopped), STOPPED_AFTER))
+            list(islice(descend(features, fresh_state(), stopped), STOPPED_AFTER))
             for scenario, overrides in RESTARTS.items():
                 for state, log in descend(features, stopped.load().overridden(**overrides)):
                     best = state.best and state.best.value
@@ -92,7 +99,7 @@ def _fit_and_save(
     samples = usable_samples(read_table(spark, tables, "sample_features"))
     with FeatureSet(samples) as features:
         if not features.n_train:
-            return samples.limit(0), dict.fromkeys(names, features.fresh_state().network)
+            return samples.limit(0), dict.fromkeys(names, fresh_state().network)
         fitted = fit(features)
     write_heads(spark, fitted, scratch_folder(spark, "heads"))
     return samples, fitted

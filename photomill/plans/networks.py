@@ -14,7 +14,7 @@ from photomill.sources.models import BEST_MODEL, read_network
 from photomill.sources.tables import read_table, write_table
 from photomill.training.runs import RunFolder
 from photomill.training.settings import Settings
-from photomill.training.trainer import train_network
+from photomill.training.trainer import starting_state, train_network
 
 
 def score_images(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,7 +68,7 @@ def finetune_network(spark: SparkSession, tables: str) -> DataFrame:
 
 def _train_and_score(spark: SparkSession, tables: str, settings: Settings) -> DataFrame:
     photos = images.labelled_photos(read_table(spark, tables, "photo_arrays"))
-    start = train.begin(read_table(spark, tables, "model_checkpoints"), settings)
+    start = starting_state(read_table(spark, tables, "model_checkpoints"), settings)
     final = train_network(photos, "photo_id", start, RunFolder(spark, scratch_folder(spark, "run")))
     scored = inference.logits_of(photos, {"start": start.network, "logits": final.network})
     start_ans, ans = argmax(F.col("start")).alias("start_ans"), argmax(F.col("logits")).alias("ans")

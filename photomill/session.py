@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,10 +49,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """As :func:`checkpointed`, but as Parquet, so that later plans know its size in bytes."""
+def stored(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """As :func:`checkpointed`, but as Parquet, which later plans can prune and know the size of."""
     path = scratch_folder(rows.sparkSession, "stored")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

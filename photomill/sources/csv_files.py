@@ -76,6 +76,11 @@ def write_audit(predictions: DataFrame, folder: str) -> None:
     writer.csv(f"{folder}/audit", "overwrite")
 
 
+def write_epoch_audit(predictions: DataFrame, folder: str, epoch: int) -> None:
+    """As :func:`write_audit`, for the predictions of a single epoch, which need no shuffle."""
+    predictions.write.options(**CSV_OPTIONS).csv(f"{folder}/audit/epoch={epoch}", "overwrite")
+
+
 def read_audit(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_audit` wrote, given the schema of the predictions."""
     return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(f"{folder}/audit", schema)

@@ -18,10 +18,11 @@ from photomill.functions.scores import is_finite_vector
 from photomill.kernels.arrow import to_numpy
 from photomill.kernels.network import zero_head
 from photomill.kernels.objectives import OBJECTIVES, log_softmax
-from photomill.training import sums
 from photomill.training.runs import EpochLog, RunFolder, run_epochs
 from photomill.training.settings import Settings
 from photomill.training.state import FitState
+from photomill.training.sums import CachedRows
+from photomill.training.tallies import add_to_tally, measures, soft_f1_of, tally_layout
 
 N_FEATURES = 32
 HEAD_SETTINGS = Settings(frozen_layers=0, early_stop=0)
@@ -43,48 +44,49 @@ def usable_samples(
     return samples.where(sound & is_class(F.col("class_label"), n_classes))
 
 
-class FeatureSet(sums.CachedRows):
+def fresh_state(
+    settings: Settings = HEAD_SETTINGS, n_features: int = N_FEATURES, n_classes: int = N_CLASSES
+) -> FitState:
+    """A fit that starts from zero weights."""
+    return FitState.start(zero_head(n_classes, n_features), settings)
+
+
+class FeatureSet(CachedRows):
     """The usable train and validation samples of a feature table, cached while it is open."""
 
-    def __init__(self, samples: DataFrame, n_features: int = N_FEATURES, n_classes: int = N_CLASSES):
-        phase = F.col("phase")
-        usable = usable_samples(samples, n_features, n_classes).where(phase.isin("train", "valid"))
-        super().__init__(usable.select((phase == "train").alias("train"), "class_label", "features"))
+    def __init__(
+        self, samples: DataFrame, n_features: int = N_FEATURES, n_classes: int = N_CLASSES
+    ):
+        usable = usable_samples(samples, n_features, n_classes).where("phase IN ('train', 'valid')")
+        super().__init__(usable.selectExpr("phase = 'train' AS train", "class_label", "features"))
         self.n_features, self.n_classes = n_features, n_classes
         self.n_train = self.rows.where("train").count()
 
-    def fresh_state(self, settings: Settings = HEAD_SETTINGS) -> FitState:
-        """A fit that starts from zero weights."""
-        return FitState.start(zero_head(self.n_classes, self.n_features), settings)
-
     def measure(self, states: Sequence[FitState]) -> list[Measurement]:
         """Measure the head of each state, under its own loss, in one pass."""
-        heads = [(state.tuned.layers[0].matrix, state.settings.loss) for state in states]
-        tally = sums.tally_layout(self.n_classes)
-        n_slopes = [2 * self.n_classes if loss == "F1_loss" else 1 for _, loss in heads]
-        layouts = [
-            [("train", tally), ("valid", tally), ("slopes", float, (count, *matrix.shape))]
-            for count, (matrix, _) in zip(n_slopes, heads)
-        ]
-        zero = np.zeros((), [(f"head_{place}", layout) for place, layout in enumerate(layouts)])
+        heads = {
+            f"head_{place}": (state.tuned.layers[0].matrix, state.settings.loss)
+            for place, state in enumerate(states)
+        }
 
         def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
-            train, labels, inputs = batch_arrays(batch)
-            for name, (matrix, loss) in zip(totals.dtype.names, heads):
-                total, logits = totals[name], inputs @ matrix.T
-                sums.add_to_tally(total["train"], logits[train], labels[train])
-                sums.add_to_tally(total["valid"], logits[~train], labels[~train])
-                if train.any():
-                    total["slopes"] += _slopes(loss, logits[train], labels[train], inputs[train])
+            for phase, (inputs, labels) in phases_of(batch).items():
+                for name, (matrix, loss) in heads.items():
+                    logits = inputs @ matrix.T
+                    add_to_tally(totals[name][phase], logits, labels)
+                    if phase == "train":
+                        totals[name]["slopes"] += _slopes(loss, logits, labels, inputs)
 
-        totals = self.sum(zero, add)
-        return [_finish(totals[name], loss) for name, (_, loss) in zip(zero.dtype.names, heads)]
+        totals = self.sum(np.dtype([(name, _layout(*head)) for name, head in heads.items()]), add)
+        return [_finish(totals[name], loss) for name, (_, loss) in heads.items()]
 
 
-def batch_arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of a :class:`FeatureSet` batch: which rows train, the labels, and the features with a 1."""
+def phases_of(batch: pa.RecordBatch) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """For each phase in a :class:`FeatureSet` batch: the features, followed by a 1, and labels."""
     inputs = np.column_stack([to_numpy(batch["features"]), np.ones(batch.num_rows)])
-    return to_numpy(batch["train"]), to_numpy(batch["class_label"]), inputs
+    train, labels = to_numpy(batch["train"]), to_numpy(batch["class_label"])
+    phases = {"train": train, "valid": ~train}
+    return {phase: (inputs[rows], labels[rows]) for phase, rows in phases.items() if rows.any()}
 
 
 def descend(
@@ -104,7 +106,7 @@ def descend(
 
 def sweep(features: FeatureSet, candidates: Sequence[Settings]) -> list[EpochLog]:
     """Fit all candidates side by side for their epochs, and give their validation measures."""
-    states = [features.fresh_state(settings) for settings in candidates]
+    states = [fresh_state(each, features.n_features, features.n_classes) for each in candidates]
     for epoch in range(1, max(settings.epochs for settings in candidates) + 1):
         for place, measured in enumerate(features.measure(states)):
             if not states[place].finished:
@@ -112,6 +114,12 @@ def sweep(features: FeatureSet, candidates: Sequence[Settings]) -> list[EpochLog
     return [measured.valid for measured in features.measure(states)]
 
 
+def _layout(matrix: np.ndarray, loss: str) -> np.dtype:
+    tally, n_sums = tally_layout(len(matrix)), 2 * len(matrix) if loss == "F1_loss" else 1
+    slopes = ("slopes", float, (n_sums, *matrix.shape))
+    return np.dtype([("train", tally), ("valid", tally), slopes])
+
+
 def _slopes(loss: str, logits: np.ndarray, labels: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     """The gradients, with respect to the head, of the sums that the loss is made of.
 
@@ -133,8 +141,8 @@ def _slopes(loss: str, logits: np.ndarray, labels: np.ndarray, inputs: np.ndarra
 def _finish(total: np.ndarray, loss: str) -> Measurement:
     train, valid = total["train"], total["valid"]
     if loss == "F1_loss":
-        weights = np.concatenate(sums.soft_f1_of(train)[1:])
+        weights = np.concatenate(soft_f1_of(train)[1:])
     else:
         weights = [1 / max(train["n_labelled"].sum(), 1)]
     gradient = np.tensordot(weights, total["slopes"], axes=1).ravel()
-    return Measurement(sums.measures(train, loss, "Train"), sums.measures(valid, loss, "Val"), gradient)
+    return Measurement(measures(train, loss, "Train"), measures(valid, loss, "Val"), gradient)

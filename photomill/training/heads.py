@@ -15,7 +15,8 @@ from photomill.functions.labels import ATTRIBUTES, compose_label
 from photomill.functions.scores import argmax
 from photomill.kernels.arrow import to_lists, to_numpy
 from photomill.kernels.network import Network, linear_head
-from photomill.training.descent import HEAD_SETTINGS, FeatureSet, batch_arrays
+from photomill.training.descent import HEAD_SETTINGS, FeatureSet, phases_of
+from photomill.training.settings import Settings
 from photomill.training.state import FitState
 
 # How far the logit of a class that never occurs stays below the mean of the others.
@@ -55,12 +56,12 @@ def feature_moments(features: FeatureSet) -> FeatureMoments:
     layout = [("gram", float, (len(origin),) * 2), ("by_class", float, (len(classes), len(origin)))]
 
     def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
-        train, labels, inputs = batch_arrays(batch)
-        shifted = inputs[train] - origin
-        totals["gram"] += shifted.T @ shifted
-        totals["by_class"] += classes[labels[train]].T @ shifted
+        if train := phases_of(batch).get("train"):
+            shifted, targets = train[0] - origin, classes[train[1]]
+            totals["gram"] += shifted.T @ shifted
+            totals["by_class"] += targets.T @ shifted
 
-    totals = features.sum(np.zeros((), layout), add)
+    totals = features.sum(np.dtype(layout), add)
     products, counts = totals["gram"] / features.n_train, totals["by_class"][:, -1:]
     centre = products[-1, :-1]
     offsets = (totals["by_class"][:, :-1] - counts * centre) / np.maximum(counts, 1)
@@ -102,7 +103,7 @@ def fit_attributes(features: FeatureSet) -> dict[str, Network]:
     }
 
 
-def fit_soft_f1(features: FeatureSet, settings=SOFT_F1_SETTINGS) -> Network:
+def fit_soft_f1(features: FeatureSet, settings: Settings = SOFT_F1_SETTINGS) -> Network:
     """Minimise the soft F1 loss over all train samples at once.
 
     The loss is not convex, and from zero weights rare classes tend never to be predicted. The

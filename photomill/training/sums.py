@@ -1,4 +1,7 @@
-"""The one thing that leaves the executors during a fit: sums whose size the model fixes."""
+"""The one thing that leaves the executors during a fit: sums whose size the model fixes.
+
+The sums of a pass are one numpy record whose fields are all doubles. Its type is their ``layout``.
+"""
 
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
@@ -8,26 +11,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from photomill.kernels import objectives
 from photomill.kernels.arrow import to_lists, to_numpy
 
-# Partial sums of up to this many doubles in all (32 MB) are fetched as they are.
-FETCH_LIMIT = 1 << 22
+# Partial sums are fetched as they are while they come to no more than this.
+FETCH_LIMIT_BYTES = 32 << 20
 
 
-def add_up(partials: DataFrame, n_partials: int, length: int) -> np.ndarray:
-    """Add the arrays in the column ``sums``. Beyond a fixed size, Spark adds them first."""
-    if n_partials * length > FETCH_LIMIT:
-        cells = partials.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("sum"))
-        found = to_numpy(cells.toArrow().sort_by("pos")["sum"])
-    else:
-        found = partials.select("sums").toArrow()["sums"].combine_chunks().flatten().to_numpy()
-    return found.reshape(-1, length).sum(axis=0)
+def flattened(sums: np.ndarray) -> np.ndarray:
+    """A record's doubles, as the single row of a matrix."""
+    return sums.reshape(1, 1).view(float)
 
 
-def flattened(sums: np.ndarray) -> np.ndarray:
-    """The doubles of a record array, as the single row of a matrix."""
-    return sums.reshape(1, -1).view(float)
+def add_up(partials: DataFrame, n_partials: int, layout: np.dtype) -> np.ndarray:
+    """Add the flattened records in the column ``sums``. Beyond a fixed size, Spark adds them."""
+    if n_partials * layout.itemsize > FETCH_LIMIT_BYTES:
+        cells = partials.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("sum"))
+        total = to_numpy(cells.toArrow().sort_by("pos")["sum"])
+    else:
+        total = to_numpy(partials.select("sums").toArrow()["sums"]).sum(axis=0)
+    return total.view(layout).reshape(())
 
 
 class CachedRows(AbstractContextManager):
@@ -40,54 +42,14 @@ class CachedRows(AbstractContextManager):
     def __exit__(self, *_) -> None:
         self.rows.unpersist()
 
-    def sum(self, zero: np.ndarray, add: Callable[[np.ndarray, pa.RecordBatch], None]) -> np.ndarray:
-        """One pass: each task calls ``add`` on its copy of ``zero``, a record array of doubles."""
+    def sum(self, layout: np.dtype, add: Callable[[np.ndarray, pa.RecordBatch], None]) -> np.ndarray:
+        """One pass over the rows, in which each task calls ``add`` on its own record."""
 
         def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = zero.copy()
+            sums = np.zeros((), layout)
             for batch in batches:
                 add(sums, batch)
             yield pa.record_batch({"sums": to_lists(flattened(sums), float)})
 
         partials = self.rows.mapInArrow(add_batches, "sums array<double>")
-        total = add_up(partials, self._n_partitions, flattened(zero).size)
-        return total.view(zero.dtype).reshape(zero.shape)
-
-
-def tally_layout(n_classes: int) -> np.dtype:
-    """The sums from which every loss and metric of a set of predictions follows."""
-    per_class = ("n_labelled", "n_predicted", "n_right", "p_total", "p_right")
-    return np.dtype([("CE_loss", float), ("MSE", float), *((n, float, n_classes) for n in per_class)])
-
-
-def add_to_tally(tally: np.ndarray, logits: np.ndarray, labels: np.ndarray) -> None:
-    """Count a batch of predictions."""
-    if not len(labels):
-        return
-    classes = np.eye(logits.shape[1])
-    targets, predicted = classes[labels], classes[logits.argmax(axis=1)]
-    log_p = objectives.log_softmax(logits)
-    p = np.exp(log_p)
-    tally["CE_loss"] -= (targets * log_p).sum()
-    tally["MSE"] += ((logits - targets) ** 2).mean(axis=1).sum()
-    tally["n_labelled"] += targets.sum(axis=0)
-    tally["n_predicted"] += predicted.sum(axis=0)
-    tally["n_right"] += (targets * predicted).sum(axis=0)
-    tally["p_total"] += p.sum(axis=0)
-    tally["p_right"] += (targets * p).sum(axis=0)
-
-
-def measures(tally: np.ndarray, loss: str, prefix: str) -> dict[str, float | None]:
-    """The named loss, accuracy and macro F1 under prefixed names; None without samples."""
-    names = [f"{prefix}_{name}" for name in ("loss", "accuracy", "f1_score")]
-    count, occurrences = tally["n_labelled"].sum(), tally["n_labelled"] + tally["n_predicted"]
-    if not count:
-        return dict.fromkeys(names)
-    value = soft_f1_of(tally)[0] if loss == "F1_loss" else tally[loss] / count
-    f1 = 2 * tally["n_right"][occurrences > 0] / occurrences[occurrences > 0]
-    return dict(zip(names, map(float, (value, tally["n_right"].sum() / count, f1.mean()))))
-
-
-def soft_f1_of(tally: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """A tally's soft F1 loss, and its slopes in ``p_right`` and ``p_total``."""
-    return objectives.soft_f1_of_sums(tally["p_right"], tally["p_total"], tally["n_labelled"])
+        return add_up(partials, self._n_partitions, layout)
