@@ -2,18 +2,21 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import islice
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from photomill.functions.paths import eval_path
 from photomill.operators import inference, predictions
+from photomill.operators.batching import BATCH_SIZE, shuffle_epochs
 from photomill.operators.catalog import locate_manifest
 from photomill.operators.images import IMAGE_COLUMNS, MODEL_INPUT, PLAIN_STEPS, InputFormat
 from photomill.operators.joins import lookup
+from photomill.operators.metrics import batch_means
 from photomill.operators.scores import ScoreLog
 from photomill.operators.steps import Step, resize
+from photomill.session import stored
 from photomill.sources.csv_files import write_submission
 from photomill.sources.image_stores import ImageStore
 from photomill.sources.models import Model, OnnxModel, load_model, network_of
@@ -44,11 +47,13 @@ def classify_manifest(
     found = locate_manifest(manifest, store.catalog).where(F.isnotnull("file_size"))
     decoded = store.decode(found.select("file_path")).select("file_path", "status", *IMAGE_COLUMNS)
     scored = inference.score_photos(decoded, model, steps, input_format)
-    image_id = F.nullif("image_id", F.lit(""))
-    lines = manifest.select("line_no", image_id.alias("image_id"), eval_path(image_id).alias("file_path"))
+
+    lines = manifest.select("line_no", F.nullif("image_id", F.lit("")).alias("image_id"))
+    lines = lines.withColumn("file_path", eval_path(F.col("image_id")))
     status = F.when(F.isnull("image_id"), "no_id").otherwise(F.coalesce("status", F.lit("missing")))
     answers = lookup(lines, scored.select("file_path", "status", "ans"), ["file_path"], "left")
-    return _submit(answers.select("line_no", "image_id", status.alias("status"), "ans"), output, file_name)
+    answers = answers.select("line_no", "image_id", status.alias("status"), "ans")
+    return _submit(answers, output, file_name)
 
 
 def classify_with_named_model(
@@ -80,14 +85,24 @@ def submit_stored_scores(manifest: DataFrame, scores: DataFrame, output: str) ->
 
 def evaluate_checkpoints(photos: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """Each checkpoint's loss, accuracy and macro F1 on usable, labelled photos."""
-    rows, photos = checkpoints.toLocalIterator(), photos.select("class_label", *IMAGE_COLUMNS)
+    photos = photos.select("class_label", *IMAGE_COLUMNS)
     results = [from_records(photos.sparkSession, [], QUALITY_COLUMNS)]
-    while group := list(islice(rows, CHECKPOINTS_PER_PASS)):
+    for group in batched(checkpoints.toLocalIterator(), CHECKPOINTS_PER_PASS):
         models = {row.checkpoint_name: network_of(row.asDict()) for row in group}
         results.append(inference.compare_models(photos, models))
     return reduce(DataFrame.unionByName, results)
 
 
+def validate_in_batches(
+    photos: DataFrame, model: Model, epochs: range, batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """Per epoch's shuffle: a model's mean measures over the batches, and those over all photos."""
+    scored = inference.logits_of(photos, {"logits": model})
+    scored = stored(scored.select("photo_id", "class_label", "logits"))
+    shuffled = shuffle_epochs(scored, epochs, key="photo_id", batch_size=batch_size)
+    return batch_means(ScoreLog(shuffled), by=["epoch"])
+
+
 def _submit(answers: DataFrame, output: str, file_name: str) -> DataFrame:
     """Store the answers first, so that sorting and reporting them does not compute them again."""
     answers = write_table(answers, output, "answers")

@@ -112,10 +112,6 @@ class Network:
             maps[f"reduction_{level}"] = inputs
         return maps
 
-    def features(self, inputs: np.ndarray) -> np.ndarray:
-        """The pooled vector that feeds the last layer."""
-        return pool(self[:-1](inputs))
-
     def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, Callable]:
         """The logits, and a function from their gradient to that of :attr:`parameters`."""
         tape = []

@@ -14,7 +14,7 @@ from photomill.functions.labels import N_CLASSES
 from photomill.functions.scores import blend, one_hot
 from photomill.kernels.arrow import to_lists, to_numpy
 from photomill.kernels.pixels import paste_box
-from photomill.operators.images import MODEL_INPUT, InputFormat, model_inputs
+from photomill.operators.images import IMAGE_COLUMNS, MODEL_INPUT, InputFormat, model_inputs
 from photomill.operators.ranking import number_at_random
 from photomill.session import checkpointed
 
@@ -43,23 +43,25 @@ def draw_boxes(rows: DataFrame, draw: Draw, mixing: Mixing, frame: InputFormat)
     ``drawn_lam`` sizes the ``box`` around a uniform ``centre``. The frame's edges may cut it, so
     ``lam``, the weight of the row's own label, is the share of the frame that it really leaves.
     """
-    (low, high), sides = mixing.lam_range, (frame.width, frame.height)
     drawn = F.lit(None).cast("double")
     if mixing.alpha > 0:
-        weight = _clip(draw.of("lam").beta(mixing.alpha), low, high)
+        weight = _clip(draw.of("lam").beta(mixing.alpha), *mixing.lam_range)
         drawn = F.when(draw.of("gate").chance(mixing.probability), weight)
-    mixed, extent, box = F.isnotnull("drawn_lam"), F.sqrt(1 - F.col("drawn_lam")), F.col("box")
+    sides = (frame.width, frame.height)
+    extent = F.sqrt(1 - F.col("drawn_lam"))
     centre = [draw.of(axis).integer(side) for axis, side in zip("xy", sides)]
     edges = [
         _clip(F.col("centre")[axis] + sign * F.floor(F.floor(side * extent) / 2), 0, side)
         for sign in (-1, 1)
         for axis, side in enumerate(sides)
     ]
+    mixed = F.isnotnull("drawn_lam")
+    area = F.expr("(box[2] - box[0]) * (box[3] - box[1])")
     return (
         rows.withColumn("drawn_lam", drawn)
         .withColumn("centre", F.when(mixed, F.array(*centre).cast("array<int>")))
         .withColumn("box", F.when(mixed, F.array(*edges).cast("array<int>")))
-        .withColumn("lam", 1 - (box[2] - box[0]) * (box[3] - box[1]) / (frame.width * frame.height))
+        .withColumn("lam", 1 - area / (frame.width * frame.height))
     )
 
 
@@ -77,10 +79,10 @@ def plan_batch_mixes(
     collected here are as long as a batch.
     """
     draw = Draw("cutmix", *batch, seed=seed)
-    partner = F.struct(draw.of(F.col(key)).unit().alias("order"), key, "class_label")
+    candidate = F.struct(draw.of(F.col(key)).unit().alias("order"), key, "class_label")
     batches = samples.groupBy(*batch).agg(
         F.sort_array(F.collect_list(F.struct(key, "class_label"))).alias("own"),
-        F.sort_array(F.collect_list(partner)).alias("partner"),
+        F.sort_array(F.collect_list(candidate)).alias("partner"),
     )
     pairs = draw_boxes(batches, draw, mixing, frame).select(
         *batch, *BOX_COLUMNS, F.inline(F.arrays_zip("own", "partner"))
@@ -109,23 +111,26 @@ def mix_batches(
     Adds the columns of :func:`plan_batch_mixes`. The tensors are shuffled once, by batch. ``then``
     is applied to them in the same task, which suits the frozen layers of a network.
     """
-    draw, shape = Draw("cutmix", *batch, seed=seed), frame.shape
+    draw = Draw("cutmix", *batch, seed=seed)
     boxed = draw_boxes(inputs, draw, mixing, frame)
-    schema = StructType([field for field in boxed.schema if field.name != "tensor"])
-    kept = list(schema.names)
-    schema.add("partner_id", inputs.schema[key].dataType).add("mix_label", "integer")
-    names = schema.add("tensor", ArrayType(FloatType())).names
+    kept = boxed.drop("tensor").columns
+    schema = (
+        StructType([boxed.schema[name] for name in kept])
+        .add("partner_id", inputs.schema[key].dataType)
+        .add("mix_label", inputs.schema["class_label"].dataType)
+        .add("tensor", ArrayType(FloatType()))
+    )
 
     def paste(members: pa.Table) -> pa.Table:
         members = members.sort_by(key)
-        tensors = to_numpy(members["tensor"]).reshape(-1, *shape)
+        tensors = to_numpy(members["tensor"]).reshape(-1, *frame.shape)
         partners = pa.nulls(members.num_rows, pa.int64())
         if members["box"][0].is_valid:
             partners = np.argsort(to_numpy(members["_order"]), kind="stable")
             tensors = paste_box(tensors, tensors[partners], to_numpy(members["box"][:1]))
         of_partners = members.select([key, "class_label"]).take(partners).columns
         mixed = to_lists(then(tensors), np.float32)
-        return pa.table([*members.select(kept).columns, *of_partners, mixed], names)
+        return pa.table([*members.select(kept).columns, *of_partners, mixed], schema.names)
 
     ordered = boxed.withColumn("_order", draw.of(F.col(key)).unit())
     return ordered.groupBy(*batch).applyInArrow(paste, schema)
@@ -155,27 +160,37 @@ def mix_samples(
     """
     if n_mixes < 1:
         raise ValueError(f"n_mixes must be at least 1, got {n_mixes}")
-    keys, unmixed = checkpointed(photos.select(key)), model_inputs(photos, input_format=frame)
-    as_partner = {key: "partner_id", "class_label": "_label", "tensor": "_tensor"}
-    partners = unmixed.select(*as_partner).withColumnsRenamed(as_partner)
-    paste, mixed = _paste_udf(frame.shape), unmixed
+    keys = checkpointed(photos.select(key))
+    unmixed = model_inputs(photos.select(key, "class_label", *IMAGE_COLUMNS), input_format=frame)
+    # Own and partner inputs are both looked up by key, so they share one scan and one shuffle.
+    unmixed = unmixed.repartition(key)
+    mixed = unmixed.withColumn("soft_label", one_hot("class_label", n_classes))
     for turn in range(n_mixes):
         draw = Draw(f"cutmix:{turn}", key, seed=seed)
-        pairs = draw_partners(keys, key, draw.of("partner")).join(partners, "partner_id")
-        mixed = draw_boxes(mixed.join(pairs, key), draw, mixing, frame)
-        so_far = F.col("soft_label") if turn else one_hot("class_label", n_classes)
-        mixed = mixed.withColumns({"_own": so_far, "_other": one_hot("_label", n_classes)})
-        result = {
-            "soft_label": F.when(F.isnull("lam"), F.col("_own")).otherwise(
-                blend("_own", "_other", "lam", n_classes)
-            ),
-            "tensor": paste("tensor", "_tensor", F.coalesce("box", F.lit([0, 0, 0, 0]))),
-            "partner_id": F.when(F.isnotnull("lam"), F.col("partner_id")),
-        }
-        mixed = mixed.withColumns(result).drop("_own", "_other", "_label", "_tensor")
-        if turn < n_mixes - 1:
-            mixed = mixed.drop("partner_id", *BOX_COLUMNS)
-    return mixed.select(*(column for column in mixed.columns if column != "tensor"), "tensor")
+        pairs = draw_partners(keys, key, draw.of("partner")).alias("pair")
+        partners = pairs.join(unmixed.alias("other"), F.col("partner_id") == F.col(f"other.{key}"))
+        partners = partners.selectExpr(
+            f"pair.{key}", "partner_id", "class_label AS mix_label", "tensor AS mix_tensor"
+        )
+        own = mixed.select(key, "class_label", "soft_label", "tensor")
+        boxed = draw_boxes(own.join(partners, key), draw, mixing, frame)
+        mixed = _mix_pairs(boxed, key, frame, n_classes)
+    return mixed
+
+
+def _mix_pairs(pairs: DataFrame, key: str, frame: InputFormat, n_classes: int) -> DataFrame:
+    """Paste and blend the rows that have a box, and leave the others as they are."""
+    is_mixed = F.isnotnull("lam")
+    blended = blend("soft_label", "mix_target", "lam", n_classes)
+    pasted = _paste_udf(frame.shape)("tensor", "mix_tensor", F.coalesce("box", F.lit([0] * 4)))
+    return pairs.withColumn("mix_target", one_hot("mix_label", n_classes)).select(
+        key,
+        "class_label",
+        F.when(is_mixed, F.col("partner_id")).alias("partner_id"),
+        *BOX_COLUMNS,
+        F.when(is_mixed, blended).otherwise(F.col("soft_label")).alias("soft_label"),
+        pasted.alias("tensor"),
+    )
 
 
 def _paste_udf(shape: Sequence[int]) -> Callable[..., Column]:

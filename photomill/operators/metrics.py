@@ -31,7 +31,9 @@ HARD_TOTALS = ("n_labelled", "n_predicted", "n_right")
 SKETCH_BITS = 16
 
 
-def class_totals(names: Sequence[str] = tuple(CLASS_TOTALS), n_classes: int = N_CLASSES) -> list[Column]:
+def class_totals(
+    names: Sequence[str] = tuple(CLASS_TOTALS), n_classes: int = N_CLASSES
+) -> list[Column]:
     """Aggregates for ``n_rows`` and for the named per-class sums."""
     sums = [vectors.per_class(CLASS_TOTALS[name], n_classes).alias(name) for name in names]
     return [F.count("*").alias("n_rows"), *sums]
@@ -85,7 +87,9 @@ def batch_means(log: ScoreLog, by: Sequence[str] = EPOCH, batch: str = "batch_no
     return merged.withColumns(whole).drop("n_rows", *CLASS_TOTALS)
 
 
-def top_k_accuracy(log: ScoreLog, by: Sequence[str] = EPOCH, ks: Sequence[int] = (1, 3)) -> DataFrame:
+def top_k_accuracy(
+    log: ScoreLog, by: Sequence[str] = EPOCH, ks: Sequence[int] = (1, 3)
+) -> DataFrame:
     """For each ``k``: how often the label is among the k best classes, and how often it is not."""
     ahead = vectors.classes_ahead("logits", "class_label", log.n_classes)
     hits = [
@@ -155,7 +159,8 @@ def latest_class_report(log: ScoreLog, by: Sequence[str]) -> DataFrame:
     rows = log.predictions(*by, "epoch")
     totals = rows.groupBy(*by, "epoch").agg(*class_totals(HARD_TOTALS, log.n_classes))
     latest = totals.groupBy(*by).agg(
-        F.max("epoch").alias("epoch"), F.max_by(F.arrays_zip(*HARD_TOTALS), "epoch").alias("classes")
+        F.max("epoch").alias("epoch"),
+        F.max_by(F.arrays_zip(*HARD_TOTALS), "epoch").alias("classes"),
     )
     sums = F.col("sums")
     return latest.select("*", F.posexplode("classes").alias("class_label", "sums")).select(

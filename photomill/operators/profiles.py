@@ -53,7 +53,9 @@ def minority(profiles: DataFrame, min_age: int = labels.MINORITY_AGE) -> DataFra
 def parse_keys(profiles: DataFrame, min_age: int = labels.MINORITY_AGE) -> DataFrame:
     """Split each folder name into its fields and compare them with the rest of the line."""
     key = F.col("profile_path")
-    well_formed, gender, age = paths.is_profile_key(key), paths.key_field(key, 2), paths.key_age(key)
+    well_formed = paths.is_profile_key(key)
+    gender = paths.key_field(key, 2)
+    age = paths.key_age(key)
     fields = {
         "person_code": paths.key_field(key, 1),
         "key_gender": gender,

@@ -16,6 +16,9 @@ from photomill.session import parallelism
 # Blocks reach tasks by hash, so it takes several per task to load the tasks evenly.
 BLOCKS_PER_TASK = 4
 
+# The bounds between ranges of values become part of the plan, so their number is limited.
+MAX_RANGES = 2048
+
 
 def running_sums(
     rows: DataFrame,
@@ -65,7 +68,7 @@ def number_at_random(rows: DataFrame, group: Sequence[str], key: str, draw: Draw
 
 def range_block(rows: DataFrame, column: str) -> Column:
     """Blocks of about equal size that rise with a numeric column. Scans the column once."""
-    count = _block_count(rows)
+    count = min(_block_count(rows), MAX_RANGES)
     shares = [step / count for step in range(1, count)]
     bounds = sorted(set(rows.approxQuantile(column, shares, 0.25 / count)))
     return count_reached(F.lit(bounds).cast("array<double>"), F.col(column).cast("double"))

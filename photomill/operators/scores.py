@@ -78,14 +78,15 @@ def with_softmax(rows: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
 
 def top_classes(log: ScoreLog, key: str, k: int = 3) -> DataFrame:
     """The ``k`` best classes of each sound row: ``place`` from 1, ``top_class`` and ``logit``."""
-    best = vectors.best_classes("logits", k, log.n_classes)
     places = range(min(k, log.n_classes))
-    flat = log.once(
-        log.sound.withColumn("best", best["class"]),
+    best = vectors.best_classes("logits", k, log.n_classes)["class"]
+    flat = log.sound.withColumn("best", best).selectExpr(
         key,
-        *(F.expr(f"best[{place}] AS class_{place}") for place in places),
-        *(F.expr(f"get(logits, best[{place}]) AS logit_{place}") for place in places),
+        *(f"best[{place}] AS class_{place}" for place in places),
+        *(f"get(logits, best[{place}]) AS logit_{place}" for place in places),
     )
+    if log.record_id:
+        flat = flat.dropDuplicates([key])
     triples = ", ".join(f"{place + 1}, class_{place}, logit_{place}" for place in places)
     return flat.selectExpr(key, f"stack({len(places)}, {triples}) AS (place, top_class, logit)")
 

@@ -70,7 +70,10 @@ class Step:
 
 
 def crop(
-    x_min: Length = 0, y_min: Length = STRIP_ABOVE_HEAD, x_max: Length = WHOLE, y_max: Length = WHOLE
+    x_min: Length = 0,
+    y_min: Length = STRIP_ABOVE_HEAD,
+    x_max: Length = WHOLE,
+    y_max: Length = WHOLE,
 ) -> Step:
     """Keep a half-open box, by default all but the strip above the head. It must fit the image."""
 

@@ -5,18 +5,27 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from photomill.functions.draws import unit_draw_sql
+from photomill.functions.draws import Draw, unit_draw_sql
 from photomill.functions.labels import label_or_unlabelled
 from photomill.operators import batching, cutmix, images
 from photomill.sources.tables import read_table
 
 EPOCHS = range(1, 21)
+SCORING_BATCH_SIZE = 32
 
 # The input size of a full-scale network, on which boxes are planned when there are no pixels.
 FULL_SIZE_INPUT = images.InputFormat(224, 224)
 
+
+def epoch_shuffle(spark: SparkSession, tables: str) -> DataFrame:
+    """Every sample's fresh place and mini-batch within its phase, for each of 20 epochs."""
+    samples = read_table(spark, tables, "sample_features").select("sample_id", "phase")
+    return batching.shuffle_epochs(samples, EPOCHS, ["phase"])
+
+
 EPOCH_ORDER_SQL = f"""
-SELECT epoch, sample_id, phase, (count(*) OVER (PARTITION BY epoch, phase) + 255) // 256 AS n_batches,
+SELECT epoch, sample_id, phase,
+       (count(*) OVER (PARTITION BY epoch, phase) + 255) // 256 AS n_batches,
        row_number() OVER drawn - 1 AS draw_rank, draw_rank // 256 AS batch_no
 FROM (SELECT *, unnest(range(1, 21))::INT AS epoch FROM sample_features)
 WINDOW drawn AS (
@@ -24,12 +33,6 @@ WINDOW drawn AS (
 )"""
 
 
-def epoch_shuffle(spark: SparkSession, tables: str) -> DataFrame:
-    """Every sample's fresh place and mini-batch within its phase, for each of 20 epochs."""
-    samples = read_table(spark, tables, "sample_features").select("sample_id", "phase")
-    return batching.shuffle_epochs(samples, EPOCHS, ["phase"])
-
-
 def cycle_batches(spark: SparkSession, tables: str) -> DataFrame:
     """The samples of each step when training runs for two and a half passes over the data."""
     samples = _train_samples(spark, tables).select("sample_id")
@@ -52,8 +55,8 @@ FROM passes WHERE step_no < 5 * per_pass // 2"""
 
 def dataset_sizes(spark: SparkSession, tables: str) -> DataFrame:
     """Each run's samples and batches per epoch, in training and in validation."""
-    scores, runs = (read_table(spark, tables, name) for name in ("sample_scores", "training_runs"))
-    return batching.dataset_sizes(scores, runs)
+    scores = read_table(spark, tables, "sample_scores")
+    return batching.dataset_sizes(scores, read_table(spark, tables, "training_runs"))
 
 
 DATASET_SIZES_SQL = """
@@ -63,6 +66,17 @@ SELECT run_id, phase, count(DISTINCT sample_id) AS n_samples, batch_size,
 FROM sample_scores JOIN training_runs USING (run_id) GROUP BY run_id, phase, batch_size"""
 
 
+def assign_batches(spark: SparkSession, tables: str) -> DataFrame:
+    """Every manifest line's mini-batch when photos are scored unshuffled, 32 at a time."""
+    lines = read_table(spark, tables, "eval_manifest").select("line_no", "image_id")
+    return batching.batch_in_order(lines, "line_no", batch_size=SCORING_BATCH_SIZE)
+
+
+MANIFEST_BATCHES_SQL = """
+SELECT line_no, image_id, (row_number() OVER (ORDER BY line_no) - 1) // 32 AS batch_no
+FROM eval_manifest"""
+
+
 def collate_batches(spark: SparkSession, tables: str) -> DataFrame:
     """Each phase's photos in order, as one record of stacked inputs and labels per mini-batch."""
     photos = images.usable_photos(read_table(spark, tables, "photo_arrays"))
@@ -116,6 +130,23 @@ def cutmix_batches(spark: SparkSession, tables: str) -> DataFrame:
     return mixed.select(*pairing, *cutmix.BOX_COLUMNS, "tensor")
 
 
+def pair_across_dataset(spark: SparkSession, tables: str) -> DataFrame:
+    """Every training sample's mixing partner, drawn with replacement from all of them."""
+    samples = _train_samples(spark, tables).select("sample_id")
+    return cutmix.draw_partners(samples, "sample_id", Draw("partner", "sample_id"))
+
+
+DATASET_PARTNERS_SQL = f"""
+WITH placed AS (
+    SELECT sample_id,
+           row_number() OVER (ORDER BY {unit_draw_sql("'place'", "sample_id")}) - 1 AS place,
+           floor({unit_draw_sql("'partner'", "sample_id")} * count(*) OVER ()) AS wish
+    FROM sample_features WHERE phase = 'train'
+)
+SELECT own.sample_id, partner.sample_id AS partner_id
+FROM placed own JOIN placed partner ON partner.place = own.wish"""
+
+
 def cutmix_samples(spark: SparkSession, tables: str) -> DataFrame:
     """Every training photo mixed with a partner from the whole training set, with a soft label."""
     return cutmix.mix_samples(_train_photos(spark, tables))
@@ -126,4 +157,5 @@ def _train_samples(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _train_photos(spark: SparkSession, tables: str) -> DataFrame:
-    return images.labelled_photos(read_table(spark, tables, "photo_arrays"), ["train"]).drop("phase")
+    photos = read_table(spark, tables, "photo_arrays")
+    return images.labelled_photos(photos, ["train"]).drop("phase")

@@ -87,7 +87,8 @@ WITH {CATALOG_TERMS},
 grouped AS (SELECT *, ((age >= 30)::INT + (age >= 60)::INT)::VARCHAR AS age_group FROM people),
 entries AS (
     SELECT unnest(['all', 'gender', 'age', 'age_group', 'gender_age_group']) AS breakdown,
-           unnest(['all', gender, age::VARCHAR, age_group, gender || '/' || age_group]) AS group_value
+           unnest(['all', gender, age::VARCHAR, age_group, gender || '/' || age_group])
+               AS group_value
     FROM grouped
 )
 SELECT *, count(*) AS n_people, count(*) / (SELECT count(*) FROM people) AS people_share

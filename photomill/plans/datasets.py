@@ -12,7 +12,8 @@ from photomill.sources.tables import read_table
 
 DATASET_TERMS = rf"""{CATALOG_TERMS},
 strata AS (
-    SELECT stratum, count(*) AS stratum_size, sum(count(*)) OVER () AS n, n - (n + 9) // 10 AS places
+    SELECT stratum, count(*) AS stratum_size, sum(count(*)) OVER () AS n,
+           n - (n + 9) // 10 AS places
     FROM people GROUP BY stratum
 ),
 quotas AS (
@@ -38,7 +39,8 @@ copies AS (
                    AS variant_name,
                unnest(['_HF', '_Rn45', '_Rp45', 'HRp45', 'HRn45']) AS suffix,
                unnest([true, false, false, true, true]) AS flipped,
-               unnest([0, -45, 15, 15, -45]) AS min_angle, unnest([0, -15, 45, 45, -45]) AS max_angle
+               unnest([0, -45, 15, 15, -45]) AS min_angle,
+               unnest([0, -15, 45, 45, -45]) AS max_angle
         FROM resolved JOIN labelled USING (file_path) WHERE age >= 60
     )
 ),
@@ -80,7 +82,7 @@ WINDOW drawn AS (ORDER BY {unit_draw_sql("'holdout'", "file_path")})"""
 def plan_five_variants(spark: SparkSession, tables: str) -> DataFrame:
     """Path, flip, angle range and label of five copies of each of the oldest people's photos."""
     files, folders = files_and_folders(spark, tables)
-    sources = catalog.stem_files(files).join(profiles.minority(folders), "profile_path", "left_semi")
+    sources = catalog.stem_files(files).join(profiles.minority(folders), "profile_path")
     labelled = catalog.labelled_files(sources).selectExpr("file_path AS source_path", "class_label")
     planned = oversampling.plan_variants(labelled, oversampling.ALL_VARIANTS)
     effects = ("flipped", "min_angle", "max_angle")
@@ -90,6 +92,14 @@ def plan_five_variants(spark: SparkSession, tables: str) -> DataFrame:
 VARIANT_PLAN_SQL = f"WITH {DATASET_TERMS} SELECT * FROM copies"
 
 
+def write_augmented(spark: SparkSession, tables: str) -> DataFrame:
+    """The five planned copies of each photo, made from the packed files, stored and read back."""
+    people = read_table(spark, tables, "person_profiles")
+    store = ImageTable(read_table(spark, tables, "image_files"))
+    output = scratch_folder(spark, "variants")
+    return datasets.oversample(people, store, output, oversampling.ALL_VARIANTS)
+
+
 def class_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """Photos and people per class, before oversampling and with two or five copies."""
     originals = oversampling.original_photos(*files_and_folders(spark, tables))
@@ -107,7 +117,8 @@ GROUP BY class_label"""
 
 def assemble_training_set(spark: SparkSession, tables: str) -> DataFrame:
     """The stored sample list: originals and copies for train people, originals for the others."""
-    people, files = (read_table(spark, tables, name) for name in ("person_profiles", "image_files"))
+    people = read_table(spark, tables, "person_profiles")
+    files = read_table(spark, tables, "image_files")
     return datasets.assemble_samples(people, files, scratch_folder(spark, "samples"))
 
 
@@ -116,7 +127,8 @@ TRAINING_SAMPLES_SQL = f"WITH {DATASET_TERMS} SELECT * FROM samples"
 
 def split_class_balance(spark: SparkSession, tables: str) -> DataFrame:
     """Photos and people per class on each side, after the split by person and oversampling."""
-    people, files = (read_table(spark, tables, name) for name in ("person_profiles", "image_files"))
+    people = read_table(spark, tables, "person_profiles")
+    files = read_table(spark, tables, "image_files")
     samples = oversampling.training_samples(datasets.split_originals(people, files))
     return oversampling.class_balance(samples)
 

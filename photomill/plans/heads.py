@@ -1,26 +1,22 @@
-"""Queries that fit linear classifiers on the stored features of a frozen network."""
+"""Queries that fit linear classifiers on the stored features of a frozen network.
 
-from collections.abc import Callable, Mapping
+Without a usable train sample there is nothing to fit, and each of them gives no rows.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice, product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from photomill.functions.labels import ATTRIBUTES
 from photomill.kernels.network import Network
-from photomill.kernels.objectives import OBJECTIVES
 from photomill.session import scratch_folder
-from photomill.sources.models import write_heads
+from photomill.sources.models import CLASS_HEAD, write_heads
 from photomill.sources.tables import from_records, read_table
-from photomill.training import heads
-from photomill.training.descent import (
-    HEAD_SETTINGS,
-    FeatureSet,
-    descend,
-    fresh_state,
-    sweep,
-    usable_samples,
-)
+from photomill.training import descent, heads
+from photomill.training.descent import HEAD_SETTINGS, FeatureSet
 from photomill.training.runs import RunFolder
+from photomill.training.settings import LOSSES
 
 RATE_FACTORS = (1, 10, 100)
 
@@ -31,39 +27,44 @@ RESTARTS = {"same": {}, "changed": {"optimizer": "Adam"}}
 
 def fit_head_epochs(spark: SparkSession, tables: str) -> DataFrame:
     """The log of 20 full-batch epochs under the default loss, optimizer and rate schedule."""
-    records = []
-    with _feature_set(spark, tables) as features:
-        if features.n_train:
-            for state, log in descend(features, fresh_state()):
-                records.append(_record(log, epoch=state.epoch, lr=state.settings.rate(state.epoch)))
-            write_heads(spark, {"class": state.network}, scratch_folder(spark, "heads"))
-    return from_records(spark, records, "epoch int, lr double, train_loss double, val_loss double")
+
+    def epochs(features: FeatureSet) -> Iterator[tuple]:
+        for state, log in descent.descend(features, descent.fresh_state()):
+            yield state.epoch, state.settings.rate(state.epoch), log["Train_loss"], log["Val_loss"]
+        write_heads(spark, {CLASS_HEAD: state.network}, scratch_folder(spark, "heads"))
+
+    columns = "epoch int, lr double, train_loss double, val_loss double"
+    return _fit_log(spark, tables, epochs, columns)
 
 
 def resume_training(spark: SparkSession, tables: str) -> DataFrame:
     """The logs of a stopped fit that is restarted as it was, and with another optimizer."""
-    records, stopped = [], RunFolder(spark, scratch_folder(spark, "run"))
-    with _feature_set(spark, tables) as features:
-        if features.n_train:
-            list(islice(descend(features, fresh_state(), stopped), STOPPED_AFTER))
-            for scenario, overrides in RESTARTS.items():
-                for state, log in descend(features, stopped.load().overridden(**overrides)):
-                    best = state.best and state.best.value
-                    records.append(_record(log, scenario=scenario, epoch=state.epoch, best_val_loss=best))
+    stopped = RunFolder(spark, scratch_folder(spark, "run"))
+
+    def restarts(features: FeatureSet) -> Iterator[tuple]:
+        for state, _ in islice(descent.descend(features, descent.fresh_state()), STOPPED_AFTER):
+            stopped.save_if_due(state)
+        for scenario, overrides in RESTARTS.items():
+            for state, log in descent.descend(features, stopped.load().overridden(**overrides)):
+                yield scenario, state.epoch, log["Train_loss"], log["Val_loss"], state.best_value
+
     columns = "scenario string, epoch int, train_loss double, val_loss double, best_val_loss double"
-    return from_records(spark, records, columns)
+    return _fit_log(spark, tables, restarts, columns)
 
 
 def sweep_head_settings(spark: SparkSession, tables: str) -> DataFrame:
     """Validation results for each of three losses at each of three learning rates."""
-    grid, records = list(product(OBJECTIVES, RATE_FACTORS)), []
-    candidates = [HEAD_SETTINGS.updated(loss=loss, lr=HEAD_SETTINGS.lr * k) for loss, k in grid]
-    with _feature_set(spark, tables) as features:
-        if features.n_train:
-            for (loss, factor), log in zip(grid, sweep(features, candidates)):
-                records.append(_record(log, loss_name=loss, rate_factor=factor))
+    candidates = {
+        (loss, factor): HEAD_SETTINGS.updated(loss=loss, lr=HEAD_SETTINGS.lr * factor)
+        for loss, factor in product(LOSSES, RATE_FACTORS)
+    }
+
+    def results(features: FeatureSet) -> Iterator[tuple]:
+        for names, log in zip(candidates, descent.sweep(features, list(candidates.values()))):
+            yield *names, log["Val_loss"], log["Val_accuracy"], log["Val_f1_score"]
+
     measures = "val_loss double, val_accuracy double, val_f1_score double"
-    return from_records(spark, records, f"loss_name string, rate_factor int, {measures}")
+    return _fit_log(spark, tables, results, f"loss_name string, rate_factor int, {measures}")
 
 
 def fit_head_cross_entropy(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,31 +84,39 @@ def fit_head_mse(spark: SparkSession, tables: str) -> DataFrame:
 
 def fit_attribute_heads(spark: SparkSession, tables: str) -> DataFrame:
     """Every sample's mask state, gender and age band by three separate heads, and their class."""
-    names = [part.name for part in ATTRIBUTES]
-    return heads.score_attributes(*_fit_and_save(spark, tables, names, heads.fit_attributes))
+    names = [attribute.name for attribute in ATTRIBUTES]
+    samples, fitted = _fit_and_save(spark, tables, names, heads.fit_attributes)
+    return heads.score_attributes(samples, fitted)
 
 
-def _fit_and_score(spark: SparkSession, tables: str, fit: Callable[[FeatureSet], Network]) -> DataFrame:
-    samples, fitted = _fit_and_save(spark, tables, ["class"], lambda features: {"class": fit(features)})
-    return heads.score_samples(samples, fitted["class"])
+def _fit_log(
+    spark: SparkSession, tables: str, fit: Callable[[FeatureSet], Iterator[tuple]], columns: str
+) -> DataFrame:
+    """The rows that a fit logs."""
+    with FeatureSet(read_table(spark, tables, "sample_features")) as features:
+        return from_records(spark, list(fit(features)) if features.n_train else [], columns)
+
+
+def _fit_and_score(
+    spark: SparkSession, tables: str, fit: Callable[[FeatureSet], Network]
+) -> DataFrame:
+    samples, fitted = _fit_and_save(
+        spark, tables, [CLASS_HEAD], lambda features: {CLASS_HEAD: fit(features)}
+    )
+    return heads.score_samples(samples, fitted[CLASS_HEAD])
 
 
 def _fit_and_save(
-    spark: SparkSession, tables: str, names: list[str], fit: Callable[[FeatureSet], dict[str, Network]]
+    spark: SparkSession,
+    tables: str,
+    names: Sequence[str],
+    fit: Callable[[FeatureSet], dict[str, Network]],
 ) -> tuple[DataFrame, dict[str, Network]]:
-    """The samples to score and the heads to score them with. Nothing to fit on, nothing to score."""
-    samples = usable_samples(read_table(spark, tables, "sample_features"))
+    """The samples to score, and the named heads to score them with."""
+    samples = descent.usable_samples(read_table(spark, tables, "sample_features"))
     with FeatureSet(samples) as features:
         if not features.n_train:
-            return samples.limit(0), dict.fromkeys(names, fresh_state().network)
+            return samples.limit(0), dict.fromkeys(names, descent.fresh_state().network)
         fitted = fit(features)
     write_heads(spark, fitted, scratch_folder(spark, "heads"))
     return samples, fitted
-
-
-def _feature_set(spark: SparkSession, tables: str) -> FeatureSet:
-    return FeatureSet(read_table(spark, tables, "sample_features"))
-
-
-def _record(log: Mapping[str, float | None], **fields) -> dict:
-    return {**fields, **{metric.lower(): value for metric, value in log.items()}}

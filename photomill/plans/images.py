@@ -1,5 +1,7 @@
 """Queries that transform the table of decoded photos. Each is a scan and one Python stage."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql.types import ArrayType
 
 from photomill.functions.draws import Draw
 from photomill.functions.labels import label_or_unlabelled
-from photomill.jobs.intake import screen_photos
+from photomill.jobs.intake import process_photos
 from photomill.operators import augmentation, images, steps
 from photomill.operators.images import IMAGE_COLUMNS
 from photomill.operators.steps import Length, Step
@@ -30,20 +32,21 @@ def images_to_rgb(spark: SparkSession, tables: str) -> DataFrame:
 
 def crop_images(spark: SparkSession, tables: str) -> DataFrame:
     """Every photo without the strip above the head."""
-    photos = screened_photos(spark, tables).select("photo_id", *IMAGE_COLUMNS)
-    return images.transform_images(photos, [steps.crop()]).select(photos.columns)
+    photos = read_table(spark, tables, "photo_arrays").drop("phase", "class_label")
+    crop = partial(images.transform_images, steps=[steps.crop()])
+    return process_photos(photos, crop, scratch_folder(spark, "crops"), "cropped")
 
 
 def center_crop_images(spark: SparkSession, tables: str) -> DataFrame:
     """A random half of the photos cut to a centred window around the face."""
     photos = _with_window(bare_photos(spark, tables), steps.CENTER_WINDOW)
-    return _sometimes(photos, steps.center_crop())
+    return _random_step(photos, steps.center_crop())
 
 
 def random_crop_images(spark: SparkSession, tables: str) -> DataFrame:
     """A random half of the photos cut to a window at a random offset."""
     photos = _with_window(bare_photos(spark, tables), steps.RANDOM_WINDOW)
-    return _sometimes(photos, steps.random_crop(), "x_min", "y_min")
+    return _random_step(photos, steps.random_crop(), "x_min", "y_min")
 
 
 def resize_images(spark: SparkSession, tables: str) -> DataFrame:
@@ -60,37 +63,39 @@ def flip_images(spark: SparkSession, tables: str) -> DataFrame:
 
 def median_blur_images(spark: SparkSession, tables: str) -> DataFrame:
     """Every photo blurred by a median filter of side 3 or 5."""
-    return _sometimes(bare_photos(spark, tables), steps.median_blur(), "window_side").drop("applied")
+    blurred = _random_step(bare_photos(spark, tables), steps.median_blur(), "window_side")
+    return blurred.drop("applied")
 
 
 def rotate_images(spark: SparkSession, tables: str) -> DataFrame:
     """Every photo turned about its centre by up to 30 degrees."""
-    return _sometimes(bare_photos(spark, tables), steps.rotate(), "angle").drop("applied")
+    rotated = _random_step(bare_photos(spark, tables), steps.rotate(), "angle")
+    return rotated.drop("applied")
 
 
 def cutout_images(spark: SparkSession, tables: str) -> DataFrame:
     """A random half of the photos with eight small squares blacked out."""
-    return _sometimes(bare_photos(spark, tables), steps.cutout(), "hole_x", "hole_y")
+    return _random_step(bare_photos(spark, tables), steps.cutout(), "hole_x", "hole_y")
 
 
 def equalize_images(spark: SparkSession, tables: str) -> DataFrame:
     """A random 30% of the photos with their local contrast raised."""
-    return _sometimes(bare_photos(spark, tables), steps.equalize(), "clip_limit")
+    return _random_step(bare_photos(spark, tables), steps.equalize(), "clip_limit")
 
 
 def lens_distort_images(spark: SparkSession, tables: str) -> DataFrame:
     """A random 30% of the photos with a barrel or pincushion distortion."""
-    return _sometimes(bare_photos(spark, tables), steps.lens_distort(), "strength")
+    return _random_step(bare_photos(spark, tables), steps.lens_distort(), "strength")
 
 
 def grid_distort_images(spark: SparkSession, tables: str) -> DataFrame:
     """A random half of the photos with the cells of a five by five grid stretched or squeezed."""
-    return _sometimes(bare_photos(spark, tables), steps.grid_distort(), "x_steps", "y_steps")
+    return _random_step(bare_photos(spark, tables), steps.grid_distort(), "x_steps", "y_steps")
 
 
 def perspective_images(spark: SparkSession, tables: str) -> DataFrame:
     """A random half of the photos tilted by a four-corner warp."""
-    return _sometimes(bare_photos(spark, tables), steps.perspective(), "corners")
+    return _random_step(bare_photos(spark, tables), steps.perspective(), "corners")
 
 
 def halved_negative(image: np.ndarray) -> np.ndarray:
@@ -112,9 +117,9 @@ def images_to_tensors(spark: SparkSession, tables: str) -> DataFrame:
 
 def prepare_model_inputs(spark: SparkSession, tables: str) -> DataFrame:
     """Every photo as the network sees it in validation, with its label or -1."""
-    label = label_or_unlabelled(F.col("class_label")).alias("class_label")
-    photos = screened_photos(spark, tables).select("photo_id", label, *IMAGE_COLUMNS)
-    return images.model_inputs(photos)
+    photos = read_table(spark, tables, "photo_arrays").drop("phase")
+    photos = photos.withColumn("class_label", label_or_unlabelled(F.col("class_label")))
+    return process_photos(photos, images.model_inputs, scratch_folder(spark, "inputs"), "inputs")
 
 
 def augment_with_presets(spark: SparkSession, tables: str) -> DataFrame:
@@ -146,18 +151,13 @@ def bare_photos(spark: SparkSession, tables: str) -> DataFrame:
     return photos.select("photo_id", *IMAGE_COLUMNS)
 
 
-def screened_photos(spark: SparkSession, tables: str) -> DataFrame:
-    """The usable photos, after reporting the others in the shared folder."""
-    photos = read_table(spark, tables, "photo_arrays")
-    return screen_photos(photos, scratch_folder(spark, "screening"))
-
-
-def _sometimes(photos: DataFrame, step: Step, *drawn: str) -> DataFrame:
+def _random_step(photos: DataFrame, step: Step, *drawn: str) -> DataFrame:
     """Run one random step, and show whether it was ``applied`` and with which ``drawn`` values."""
     done = images.transform_images(photos, [step], Draw("transform", "photo_id"))
 
     def shown(name: str) -> Column:
-        value, kind = F.col(step.name)[name], done.schema[step.name].dataType[name].dataType
+        value = F.col(step.name)[name]
+        kind = done.schema[step.name].dataType[name].dataType
         return (F.coalesce(value, F.array()) if isinstance(kind, ArrayType) else value).alias(name)
 
     applied = F.isnotnull(step.name).alias("applied")

@@ -88,7 +88,8 @@ per_side AS (
     FROM sides GROUP BY ALL
 )
 SELECT run_id, epoch, batch_no, loss_name, mixed, lam, n_rows,
-       sum(weight * CASE loss_name WHEN 'CE_loss' THEN ce WHEN 'MSE' THEN mse ELSE f1.loss END) AS loss
+       sum(weight * CASE loss_name WHEN 'CE_loss' THEN ce WHEN 'MSE' THEN mse ELSE f1.loss END)
+           AS loss
 FROM per_side JOIN training_runs USING (run_id)
 JOIN {MEASURES.format(by="run_id, epoch, batch_no, side", cells="sides", label="label")} f1
     USING (run_id, epoch, batch_no, side)

@@ -30,6 +30,9 @@ MEASURES = """(
     ) GROUP BY {by}
 )"""
 EPOCH_MEASURES = MEASURES.format(by="run_id, epoch, phase", cells="cells", label="class_label")
+BATCH_MEASURES = MEASURES.format(
+    by="run_id, epoch, phase, batch_no", cells="cells", label="class_label"
+)
 
 
 def top_k_accuracy(spark: SparkSession, tables: str) -> DataFrame:
@@ -129,7 +132,7 @@ WITH {SCORE_TERMS}
 SELECT run_id, epoch, phase, count(*) AS n_batches, avg(batch.loss) AS batch_loss,
        avg(batch.accuracy) AS batch_accuracy, avg(batch.f1_score) AS batch_f1,
        whole.loss AS whole_loss, whole.accuracy AS whole_accuracy, whole.f1_score AS whole_f1
-FROM {MEASURES.format(by="run_id, epoch, phase, batch_no", cells="cells", label="class_label")} batch
+FROM {BATCH_MEASURES} batch
 JOIN {EPOCH_MEASURES} whole USING (run_id, epoch, phase) GROUP BY ALL"""
 
 

@@ -1,13 +1,16 @@
 """Queries that run or train the convolutional network."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photomill.functions.scores import argmax
 from photomill.jobs import predict, train
+from photomill.jobs.intake import process_photos
 from photomill.kernels.network import Network
 from photomill.operators import images, inference
-from photomill.plans.images import bare_photos, screened_photos
+from photomill.plans.images import bare_photos
 from photomill.session import scratch_folder
 from photomill.sources.image_stores import ImageTable
 from photomill.sources.models import BEST_MODEL, read_network
@@ -19,8 +22,9 @@ from photomill.training.trainer import starting_state, train_network
 
 def score_images(spark: SparkSession, tables: str) -> DataFrame:
     """The best checkpoint's scores, class and confidence for every photo."""
-    photos = screened_photos(spark, tables).drop("phase", "class_label")
-    return inference.score_photos(photos, _best_network(spark, tables))
+    photos = read_table(spark, tables, "photo_arrays").drop("phase", "class_label")
+    score = partial(inference.score_photos, model=_best_network(spark, tables))
+    return process_photos(photos, score, scratch_folder(spark, "scores"), "scores")
 
 
 def extract_features(spark: SparkSession, tables: str) -> DataFrame:
@@ -44,6 +48,16 @@ def evaluate_checkpoints(spark: SparkSession, tables: str) -> DataFrame:
     return measured.toDF("checkpoint_name", "n_photos", "val_loss", "val_accuracy", "val_f1_score")
 
 
+def evaluate_model(spark: SparkSession, tables: str) -> DataFrame:
+    """The best checkpoint's validation log for five shuffles, as a trainer would report it.
+
+    The network is the same each time, so whatever the batch means differ by is noise that comes
+    from batching alone. The values over all photos stand beside them.
+    """
+    photos = images.labelled_photos(read_table(spark, tables, "photo_arrays"), ["valid"])
+    return predict.validate_in_batches(photos, _best_network(spark, tables), epochs=range(1, 6))
+
+
 def predict_with_named_model(spark: SparkSession, tables: str) -> DataFrame:
     """Every manifest line's class by a model loaded by name, on photos resized to 96 by 128.
 
@@ -71,8 +85,14 @@ def _train_and_score(spark: SparkSession, tables: str, settings: Settings) -> Da
     start = starting_state(read_table(spark, tables, "model_checkpoints"), settings)
     final = train_network(photos, "photo_id", start, RunFolder(spark, scratch_folder(spark, "run")))
     scored = inference.logits_of(photos, {"start": start.network, "logits": final.network})
-    start_ans, ans = argmax(F.col("start")).alias("start_ans"), argmax(F.col("logits")).alias("ans")
-    return scored.select("photo_id", "phase", "class_label", start_ans, "logits", ans)
+    return scored.select(
+        "photo_id",
+        "phase",
+        "class_label",
+        argmax(F.col("start")).alias("start_ans"),
+        "logits",
+        argmax(F.col("logits")).alias("ans"),
+    )
 
 
 def _best_network(spark: SparkSession, tables: str) -> Network:

@@ -23,7 +23,8 @@ averages AS (
 # Judges the rows of a term "watched": run_id, epoch, metric_value, sign and patience.
 JUDGING_TERMS = """
 judged AS (
-    SELECT *, row_number() OVER so_far AS place, sign * min(sign * metric_value) OVER so_far AS best_value,
+    SELECT *, row_number() OVER so_far AS place,
+           sign * min(sign * metric_value) OVER so_far AS best_value,
            coalesce(sign * (metric_value - best_value) <= 1e-12, false) AS improved
     FROM watched WINDOW so_far AS (PARTITION BY run_id ORDER BY epoch)
 ),
@@ -130,7 +131,7 @@ FROM training_runs LEFT JOIN stops USING (run_id) LEFT JOIN logged USING (run_id
 
 
 def select_checkpoints(spark: SparkSession, tables: str) -> DataFrame:
-    """Which epochs each run saves, which is its best checkpoint, and whether a better one is lost."""
+    """The epochs that each run saves, its best checkpoint, and whether a better one is lost."""
     return monitoring.saved_checkpoints(*_epochs_and_runs(spark, tables))
 
 
@@ -157,15 +158,16 @@ def compare_runs(spark: SparkSession, tables: str) -> DataFrame:
 RUN_RANKS_SQL = f"""
 WITH {HISTORY_TERMS},
 best AS (
-    SELECT run_id, average AS best_f1, epoch AS best_epoch, round(average, 12) AS level FROM averages
-    WHERE metric = 'Val_f1_score' AND average IS NOT NULL
+    SELECT run_id, average AS best_f1, epoch AS best_epoch, round(average, 12) AS level
+    FROM averages WHERE metric = 'Val_f1_score' AND average IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY level DESC, epoch) = 1
 )
 SELECT run_id, arch, loss_name, cutmix, best_f1, best_epoch,
        rank() OVER (ORDER BY level DESC) AS overall_rank,
        rank() OVER (alike ORDER BY level DESC) AS setting_rank,
        avg(best_f1) OVER alike AS setting_mean_f1
-FROM best JOIN training_runs USING (run_id) WINDOW alike AS (PARTITION BY arch, loss_name, cutmix)"""
+FROM best JOIN training_runs USING (run_id)
+WINDOW alike AS (PARTITION BY arch, loss_name, cutmix)"""
 
 
 def resume_lineage(spark: SparkSession, tables: str) -> DataFrame:

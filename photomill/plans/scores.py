@@ -46,7 +46,8 @@ def top_k_classes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 TOP_CLASSES_SQL = f"""
-SELECT score_id, row_number() OVER (PARTITION BY score_id ORDER BY logit DESC, top_class)::INT AS place,
+SELECT score_id,
+       row_number() OVER (PARTITION BY score_id ORDER BY logit DESC, top_class)::INT AS place,
        top_class, logit
 FROM (
     SELECT score_id, unnest(range(18))::INT AS top_class, unnest(logits) AS logit
@@ -83,7 +84,8 @@ WHERE phase = 'train'"""
 
 def attach_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """The manifest with each photo's latest stored answer, also written as a submission."""
-    manifest, stored = (read_table(spark, tables, name) for name in ("eval_manifest", "eval_scores"))
+    manifest = read_table(spark, tables, "eval_manifest")
+    stored = read_table(spark, tables, "eval_scores")
     return submit_stored_scores(manifest, stored, scratch_folder(spark, "submission"))
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photomill.kernels.network import Layer, Network
-from photomill.sources.tables import data_files, from_records, table_path, write_table
+from photomill.sources.tables import as_pattern, data_files, from_records, table_path, write_table
 
 BEST_MODEL = "model_best"
+CLASS_HEAD = "class"
 
 # Weight shapes of the network in ``model_checkpoints``: outputs, inputs, kernel rows and columns.
 NETWORK_SHAPES = {"conv1": (8, 3, 2, 2), "conv2": (32, 8, 3, 3), "fc": (18, 32)}
@@ -44,8 +45,10 @@ def read_network(
 ) -> Network:
     """The network of the checkpoint with this name."""
     found = checkpoints.where(F.col("checkpoint_name") == name).take(2)
-    if len(found) != 1:
-        raise ValueError(f"{'several checkpoints are' if found else 'no checkpoint is'} {name!r}")
+    if not found:
+        raise ValueError(f"no checkpoint is named {name!r}")
+    if len(found) > 1:
+        raise ValueError(f"several checkpoints are named {name!r}")
     return network_of(found[0].asDict(), shapes)
 
 
@@ -89,7 +92,8 @@ class OnnxModel:
     """A network exported to ONNX. Each task opens it once, on one thread."""
 
     def __init__(self, content: bytes):
-        self._content, self._session = content, None
+        self._content = content
+        self._session = None
 
     def __reduce__(self):
         return type(self), (self._content,)
@@ -113,7 +117,7 @@ class OnnxModel:
 
 def load_model(spark: SparkSession, folder: str, name: str = BEST_MODEL) -> Model:
     """The folder's file ``<name>.onnx``, or else that row of its ``model_checkpoints`` table."""
-    exported = f"{folder}/{name}.onnx"
-    if data_files(spark, f"{folder}/{{{name}}}.onnx"):
+    exported = f"{folder}/{as_pattern(name)}.onnx"
+    if data_files(spark, exported):
         return OnnxModel(bytes(spark.read.format("binaryFile").load(exported).first().content))
     return read_network(spark.read.parquet(table_path(folder, "model_checkpoints")), name)

@@ -1,7 +1,7 @@
 """Parquet tables. The table ``name`` of a folder is the file or folder ``<name>.parquet``."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -43,6 +43,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def as_pattern(name: str) -> str:
+    """A file pattern that matches only this name."""
+    return f"{{{name}}}"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the standard tables with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
@@ -54,7 +59,7 @@ def stream_table(
     """Read one of the standard tables as a stream that picks up files as they are added."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_delivery)
     # A stream cannot start from a single file's path, but it can from a pattern that matches it.
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
+    return reader.parquet(table_path(folder, as_pattern(name)))
 
 
 def write_table(
@@ -66,10 +71,14 @@ def write_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def from_records(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
-    """A DataFrame of a few records, such as a model's weights or a fit's log."""
+def from_records(spark: SparkSession, records: Sequence[dict | tuple], schema: str) -> DataFrame:
+    """A DataFrame of a few records, such as a model's weights or a fit's log.
+
+    Handed over as Arrow, they become part of the plan, and reading them starts no Python task.
+    """
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    rows = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in records]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)
 
 
 def data_files(spark: SparkSession, path: str) -> list[str]:

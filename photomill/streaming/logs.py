@@ -16,7 +16,8 @@ from photomill.operators.scores import ScoreLog
 from photomill.sources.upserts import UpsertTable
 from photomill.streaming.live import LiveTable, keep_aggregate
 
-ANSWER_COLUMNS = "image_id string, scored_at timestamp, eval_score_id bigint, run_id bigint, ans int"
+ANSWER_COLUMNS = """
+    image_id string, scored_at timestamp, eval_score_id bigint, run_id bigint, ans int"""
 STATUS_COLUMNS = "run_id bigint, n_epochs int, stop_epoch int, best_epoch int, best_loss double"
 
 
@@ -25,8 +26,10 @@ def current_answers(scores: DataFrame, folder: str) -> LiveTable:
 
     The table prefers the more recent score to the more recent write, so the stream needs no state.
     """
-    table = UpsertTable(scores.sparkSession, f"{folder}/answers", ANSWER_COLUMNS, ["image_id"], RECENCY)
-    reason = F.when(F.isnull("image_id"), "no_id").when(~is_finite_vector(F.col("logits")), "bad_logits")
+    spark = scores.sparkSession
+    table = UpsertTable(spark, f"{folder}/answers", ANSWER_COLUMNS, ["image_id"], RECENCY)
+    damaged = ~is_finite_vector(F.col("logits"))
+    reason = F.when(F.isnull("image_id"), "no_id").when(damaged, "bad_logits")
 
     def deliver(rows: DataFrame, delivery: int) -> None:
         rejects = rows.withColumn("reason", reason).where(F.isnotnull("reason"))

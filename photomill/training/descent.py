@@ -18,9 +18,8 @@ from photomill.functions.scores import is_finite_vector
 from photomill.kernels.arrow import to_numpy
 from photomill.kernels.network import zero_head
 from photomill.kernels.objectives import OBJECTIVES, log_softmax
-from photomill.training.runs import EpochLog, RunFolder, run_epochs
 from photomill.training.settings import Settings
-from photomill.training.state import FitState
+from photomill.training.state import EpochLog, FitState, run_epochs
 from photomill.training.sums import CachedRows
 from photomill.training.tallies import add_to_tally, measures, soft_f1_of, tally_layout
 
@@ -89,19 +88,18 @@ def phases_of(batch: pa.RecordBatch) -> dict[str, tuple[np.ndarray, np.ndarray]]
     return {phase: (inputs[rows], labels[rows]) for phase, rows in phases.items() if rows.any()}
 
 
-def descend(
-    features: FeatureSet, state: FitState, run: RunFolder | None = None
-) -> Iterator[tuple[FitState, EpochLog]]:
+def descend(features: FeatureSet, state: FitState) -> Iterator[tuple[FitState, EpochLog]]:
     """Take one step per epoch. Train measures are from before the step, validation from after."""
     (latest,) = features.measure([state])
 
     def train_epoch(state: FitState) -> tuple[FitState, EpochLog]:
         nonlocal latest
-        before, state = latest, state.stepped(latest.gradient)
+        before = latest
+        state = state.stepped(before.gradient)
         (latest,) = features.measure([state])
         return state, {**before.train, **latest.valid}
 
-    return run_epochs(state, train_epoch, run)
+    return run_epochs(state, train_epoch)
 
 
 def sweep(features: FeatureSet, candidates: Sequence[Settings]) -> list[EpochLog]:

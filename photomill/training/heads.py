@@ -31,6 +31,8 @@ SOFT_F1_SETTINGS = HEAD_SETTINGS.updated(lr=0.3, lr_gamma=1.0, epochs=200)
 SOFT_F1_SHARPNESS = 4.0
 SOFT_F1_STRETCH = 5
 SOFT_F1_TOLERANCE = 0.002
+
+# Added to the variances within classes, so that few or dependent features can be whitened too.
 SHRINKAGE = 1e-3
 
 
@@ -57,12 +59,14 @@ def feature_moments(features: FeatureSet) -> FeatureMoments:
 
     def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
         if train := phases_of(batch).get("train"):
-            shifted, targets = train[0] - origin, classes[train[1]]
+            inputs, labels = train
+            shifted = inputs - origin
             totals["gram"] += shifted.T @ shifted
-            totals["by_class"] += targets.T @ shifted
+            totals["by_class"] += classes[labels].T @ shifted
 
     totals = features.sum(np.dtype(layout), add)
-    products, counts = totals["gram"] / features.n_train, totals["by_class"][:, -1:]
+    products = totals["gram"] / features.n_train
+    counts = totals["by_class"][:, -1:]
     centre = products[-1, :-1]
     offsets = (totals["by_class"][:, :-1] - counts * centre) / np.maximum(counts, 1)
     covariance = products[:-1, :-1] - np.outer(centre, centre)
@@ -107,11 +111,12 @@ def fit_soft_f1(features: FeatureSet, settings: Settings = SOFT_F1_SETTINGS) ->
     """Minimise the soft F1 loss over all train samples at once.
 
     The loss is not convex, and from zero weights rare classes tend never to be predicted. The
-    search therefore starts from linear discriminant analysis, and steps in the coordinates in
-    which the classes are round, so that one rate suits features of any scale.
+    search therefore starts from linear discriminant analysis, and steps in whitened
+    coordinates, so that one rate suits features of any scale.
     """
     start, basis = _discriminant(feature_moments(features))
-    state, tried = FitState.start(_head_of(SOFT_F1_SHARPNESS * start), settings), []
+    state = FitState.start(_head_of(SOFT_F1_SHARPNESS * start), settings)
+    tried: list[tuple[float, Network]] = []
     while not state.finished:
         head = _head_of(state.tuned.layers[0].matrix @ basis)
         (measured,) = features.measure([replace(state, tuned=head)])

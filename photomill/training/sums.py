@@ -42,7 +42,9 @@ class CachedRows(AbstractContextManager):
     def __exit__(self, *_) -> None:
         self.rows.unpersist()
 
-    def sum(self, layout: np.dtype, add: Callable[[np.ndarray, pa.RecordBatch], None]) -> np.ndarray:
+    def sum(
+        self, layout: np.dtype, add: Callable[[np.ndarray, pa.RecordBatch], None]
+    ) -> np.ndarray:
         """One pass over the rows, in which each task calls ``add`` on its own record."""
 
         def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -42,7 +42,8 @@ def read_at(image, x, y):
 def warp(image, source_of, size=None):
     """An image whose pixel (x, y) is read at ``source_of(x, y)``."""
     height, width = size or image.shape[:2]
-    return np.array([[read_at(image, *source_of(x, y)) for x in range(width)] for y in range(height)])
+    values = [read_at(image, *source_of(x, y)) for y, x in np.ndindex(height, width)]
+    return np.reshape(values, (height, width, 3))
 
 
 def resize(image, height, width):
@@ -175,7 +176,8 @@ def slopes(function, point):
 
 def macro_f1(answers, labels):
     def f1(c):
-        return 2 * ((answers == c) & (labels == c)).sum() / ((answers == c).sum() + (labels == c).sum())
+        right = np.sum((answers == c) & (labels == c))
+        return 2 * right / (np.sum(answers == c) + np.sum(labels == c))
 
     return np.mean([f1(c) for c in {*answers, *labels}])
 
@@ -188,4 +190,5 @@ def feature_samples(folder, phase=None):
         if phase in (None, row.phase) and row.class_label in range(18)
         if len(row.features or []) == 32 and np.isfinite(np.array(row.features, float)).all()
     ]
-    return [np.array([getattr(r, name) for r in rows]) for name in ("sample_id", "features", "class_label")]
+    columns = ("sample_id", "features", "class_label")
+    return [np.array([getattr(row, column) for row in rows]) for column in columns]

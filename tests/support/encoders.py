@@ -42,18 +42,20 @@ def onnx_classifier(weight):
     """A model with outputs ``logits``, the channel means times ``weight``, and ``pooled``."""
 
     def node(operation, inputs, output):
-        return _field(1, *(_field(1, name) for name in inputs), _field(2, output), _field(4, operation))
+        named = (_field(1, name) for name in inputs)
+        return _field(1, *named, _field(2, output), _field(4, operation))
 
     def floats(number, name):
         return _field(number, _field(1, name), _field(2, _field(1, _field(1, 1))))
 
     shape = (_field(1, side) for side in weight.shape)
+    values = weight.astype("<f4").tobytes()
     graph = [
         node(b"GlobalAveragePool", [b"inputs"], b"pooled"),
         node(b"Flatten", [b"pooled"], b"flat"),
         node(b"MatMul", [b"flat", b"weight"], b"logits"),
         _field(2, b"classifier"),
-        _field(5, *shape, _field(2, 1), _field(8, b"weight"), _field(9, weight.astype("<f4").tobytes())),
+        _field(5, *shape, _field(2, 1), _field(8, b"weight"), _field(9, values)),
         floats(11, b"inputs"),
         floats(12, b"logits"),
         floats(12, b"pooled"),

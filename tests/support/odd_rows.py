@@ -72,11 +72,12 @@ def person_profiles():
 def image_files():
     folders = [*dict.fromkeys(path for path, _, _ in PROFILES[:-1] if path), "099_male_unlisted_65"]
     paths = [f"train/images/{folder}/{stem}.jpg" for folder in folders for stem in STEMS[1::2]]
-    names = ["normal.png", "normal (2).jpeg", "normal.v2.jpg", "incorrect_mask.jpeg", "incorrect.jpg"]
+    names = ["normal.png", "normal (2).jpeg", "normal.v2.jpg"]
+    names += ["incorrect_mask.jpeg", "incorrect.jpg"]
     names += ["mask4jpg", "Mask4.png", "mask4.JPG", "._mask2.jpg", ".mask2.jpg", "_mask2.jpg"]
     paths += [f"train/images/006_male_train_60/{name}" for name in names]
     paths += ["loose.png", "train/loose.png", "train/old_images/002_male_A_25/normal.jpg"]
-    paths += ["eval/images/a.png", "eval/images/b, \"c\".png", "eval/images/deep/d.png", "eval/images/e.txt"]
+    paths += [f"eval/images/{name}" for name in ("a.png", 'b, "c".png', "deep/d.png", "e.txt")]
     files = {path: png(noise(seed), filters=range(5)) for seed, path in enumerate(paths)}
     files["eval/images/grey.png"] = png(noise(1, channels=1))
     files["eval/images/alpha.png"] = png(noise(2, channels=4))
@@ -112,7 +113,8 @@ def photo_arrays():
     damages += [{"height": -32, "width": -24}, {"height": 0, "pixels": b""}]
     damages += [{"height": 2**31 - 1, "width": 2**31 - 1}]
     rows += [{**rows[0], **damage} for damage in damages]
-    labels, phases = [0, 4, 4, 17, 9, None, 3, -1, 4, 18, 1], ["train", "train", "valid", "train", "test"]
+    labels = [0, 4, 4, 17, 9, None, 3, -1, 4, 18, 1]
+    phases = ["train", "train", "valid", "train", "test"]
     return [
         {"photo_id": n**7 - 50, "phase": phases[n % 5], "class_label": labels[n % 11], **row}
         for n, row in enumerate(rows)
@@ -143,7 +145,8 @@ def sample_features():
 def odd_logits():
     """Ties, signed zeros, huge values, ordinary vectors and damaged ones."""
     special = [[0.0] * 18, [-0.0, 0.0] * 9, [-1.0] * 16 + [2.5, 2.5], [3000.0, -3000.0, 2999.0] * 6]
-    return [*special, *np.random.default_rng(6).normal(0, 3, (9, 18)).tolist(), *damaged_vectors(18)]
+    ordinary = np.random.default_rng(6).normal(0, 3, (9, 18)).tolist()
+    return [*special, *ordinary, *damaged_vectors(18)]
 
 
 def sample_scores():
@@ -155,16 +158,25 @@ def sample_scores():
         mix_label, lam = mixes[n % 8] if batch_no == 0 else (None, None)
         rows.append(
             {
-                **{"score_id": n, "run_id": run_id, "epoch": epoch, "phase": phase},
-                **{"batch_no": batch_no, "sample_id": n % 13, "class_label": labels[n % 11]},
-                **{"mix_label": mix_label, "lam": lam, "logits": logits[n % 21], "logged_at": START},
+                "score_id": n,
+                "run_id": run_id,
+                "epoch": epoch,
+                "phase": phase,
+                "batch_no": batch_no,
+                "sample_id": n % 13,
+                "class_label": labels[n % 11],
+                "mix_label": mix_label,
+                "lam": lam,
+                "logits": logits[n % 21],
+                "logged_at": START,
             }
         )
     return rows + rows[::7] + [rows[1]] * 50
 
 
 def eval_scores():
-    logits, ids = odd_logits(), ["a.png", "A.png", None, "", "gone.png", "a.png", "unlisted.png", "a.png"]
+    logits = odd_logits()
+    ids = ["a.png", "A.png", None, "", "gone.png", "a.png", "unlisted.png", "a.png"]
     rows = [
         {
             "eval_score_id": n,
@@ -193,13 +205,16 @@ def training_runs():
         ("min Val_loss now", 1, 2, "F1_loss", 1, True),
     ]
     # Run -> its parent and epoch: a chain, an unlisted parent, a loop of one and a loop of two.
-    resumed = {2: (1, 2), 3: (2, None), 4: (3, 9), 5: (77, 2), 6: (6, 1), 7: (8, 1), 8: (7, 1), 9: (8, 2)}
+    resumed = {2: (1, 2), 3: (2, None), 4: (3, 9), 5: (77, 2)}
+    resumed |= {6: (6, 1), 7: (8, 1), 8: (7, 1), 9: (8, 2)}
     resumed |= {run_id: (run_id - 1, run_id % 4) for run_id in range(11, 30)} | {10: (4, 0)}
     return [
         {
             **dict(zip(columns, settings[(run_id - 1) % 10])),
             **dict(zip(("resumed_from", "resumed_epoch"), resumed.get(run_id, ()))),
-            **{"run_id": run_id, "started_at": START, "arch": "small"},
+            "run_id": run_id,
+            "started_at": START,
+            "arch": "small",
             "optimizer": ["AdamW", "AdamW", "AdamW", None, None, "adamw"][run_id % 6],
         }
         for run_id in range(1, 30)
@@ -223,11 +238,13 @@ def metric_updates():
 
     def log(run_id, epoch, metric, value, batch_no, n):
         place = {"run_id": run_id, "epoch": epoch, "batch_no": batch_no, "metric": metric}
-        rows.append({"update_id": next(ids), **place, "metric_value": value, "n": n, "logged_at": START})
+        record = {"update_id": next(ids), "logged_at": START}
+        rows.append({**record, **place, "metric_value": value, "n": n})
 
     for run_id, curve in curves.items():
         for epoch, value in enumerate(curve, start=1):
-            for batch_no, (loss, n) in enumerate([(2.0, 3), (9.0, 0), (None, 1), (value, None), (1.0, 5)]):
+            batches = [(2.0, 3), (9.0, 0), (None, 1), (value, None), (1.0, 5)]
+            for batch_no, (loss, n) in enumerate(batches):
                 log(run_id, epoch, "Train_loss", loss, 5000 * (4 - batch_no), n)
             for metric, n in product(["Val_loss", "Val_f1_score"], [None, 7, -2]):
                 log(run_id, epoch, metric, value, 0, n)

@@ -42,8 +42,9 @@ def write_data_folder(root, tables):
     for row in records(tables, "image_files"):
         (root / row.file_path).parent.mkdir(parents=True, exist_ok=True)
         (root / row.file_path).write_bytes(row.file_bytes)
+    profile_columns = {"gender": "gender", "age": "age", "path": "profile_path"}
     layouts = {
-        "train/train.csv": ("person_profiles", {"gender": "gender", "age": "age", "path": "profile_path"}),
+        "train/train.csv": ("person_profiles", profile_columns),
         "eval/info.csv": ("eval_manifest", {"ImageID": "image_id", "ans": "ans"}),
     }
     for path, (name, columns) in layouts.items():

@@ -9,6 +9,7 @@ QUERIES = [
     batches.cutmix_batches,
     batches.cutmix_samples,
     datasets.preview_augmentations,
+    datasets.write_augmented,
     heads.fit_attribute_heads,
     heads.fit_head_cross_entropy,
     heads.fit_head_epochs,
@@ -20,6 +21,7 @@ QUERIES = [
     images.crop_images,
     losses.approx_loss_quantiles,
     metrics.approx_missed_samples,
+    networks.evaluate_model,
     networks.extract_features,
     networks.finetune_network,
     networks.predict_with_named_model,

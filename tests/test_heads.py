@@ -41,7 +41,8 @@ def descend(folder, loss="F1_loss", lr=0.0003, reset_after=None):
 @pytest.fixture(scope="module")
 def few(tmp_path_factory):
     """The odd samples, cut to a number that brute-force gradients get through quickly."""
-    return write_tables(tmp_path_factory.mktemp("few"), sample_features=odd_rows.sample_features()[-40:])
+    rows = odd_rows.sample_features()[-40:]
+    return write_tables(tmp_path_factory.mktemp("few"), sample_features=rows)
 
 
 def train_logits(query, spark, folder):
@@ -136,7 +137,8 @@ def test_attribute_heads_beat_the_nearest_mean_on_held_out_samples(spark, large)
     for column, weight, count in (("mask_ans", 6, 3), ("gender_ans", 3, 2), ("age_ans", 1, 3)):
         means = np.array([features[labels // weight % count == v].mean(0) for v in range(count)])
         nearest = ((valid[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
-        found, truth = np.array([getattr(rows[n], column) for n in ids]), valid_labels // weight % count
+        found = np.array([getattr(rows[n], column) for n in ids])
+        truth = valid_labels // weight % count
         assert np.mean(found == truth) >= np.mean(nearest == truth)
 
 
@@ -159,7 +161,8 @@ def test_other_phases_do_not_influence_a_fit(spark, odd, tmp_path, query):
 
 def test_fit_without_validation_samples_has_no_validation_loss(spark, tmp_path):
     train_only = [row for row in odd_rows.sample_features() if row["phase"] == "train"]
-    rows = plans.resume_training(spark, write_tables(tmp_path, sample_features=train_only)).collect()
+    folder = write_tables(tmp_path, sample_features=train_only)
+    rows = plans.resume_training(spark, folder).collect()
     assert len(rows) == 24 and {(row.val_loss, row.best_val_loss) for row in rows} == {(None, None)}
 
 
@@ -167,6 +170,7 @@ def test_saved_heads_score_new_samples(spark, odd, given, tmp_path):
     with FeatureSet(read_table(spark, odd, "sample_features")) as features:
         fitted = heads.fit_least_squares(features)
     write_heads(spark, {"class": fitted}, str(tmp_path))
-    (loaded,), new = read_heads(spark, str(tmp_path), ["class"]), read_table(spark, given, "sample_features")
+    (loaded,) = read_heads(spark, str(tmp_path), ["class"])
+    new = read_table(spark, given, "sample_features")
     scored = [heads.score_samples(usable_samples(new), head).collect() for head in (fitted, loaded)]
     assert scored[0] == scored[1]

@@ -157,7 +157,8 @@ def test_draws_have_their_share_and_range(spark, large, query, share, value, low
 
 def test_perspective_moves_corners_inwards_by_half_normal_steps(spark, large):
     rows = plans.perspective_images(spark, large).where("applied").select("corners").collect()
-    shifts = (np.array([row.corners for row in rows]) - steps.UNIT_SQUARE) * [1, 1, -1, 1, -1, -1, 1, -1]
+    inwards = [1, 1, -1, 1, -1, -1, 1, -1]
+    shifts = (np.array([row.corners for row in rows]) - steps.UNIT_SQUARE) * inwards
     assert 0 <= shifts.min() and shifts.max() <= 0.32 + 1e-12
     assert_allclose(shifts.mean(axis=0), 0.075 * np.sqrt(2 / np.pi), atol=0.005)
 
@@ -232,7 +233,8 @@ def replay(source, applied, draws):
 
     for step in applied:
         if step.endswith("crop"):
-            height, width = window_of(source, *((350, 200) if step == "random_crop" else (300, 160)))
+            full_size = (350, 200) if step == "random_crop" else (300, 160)
+            height, width = window_of(source, *full_size)
             centred = (image.shape[1] - width) // 2, (image.shape[0] - height) // 2
             left, top = map(int, take(2)) if step == "random_crop" else centred
             image = image[top : top + height, left : left + width]
@@ -287,7 +289,8 @@ def test_plain_preset_alone_gives_the_model_input(spark, odd):
 
 def test_own_recipe(spark, odd):
     for row, source in paired(plans.augment_any_orientation, spark, odd):
-        (left, top, angle, *corners), image = row.draws, brute.resize(brute.crop_top(source), 16, 16)
+        left, top, angle, *corners = row.draws
+        image = brute.resize(brute.crop_top(source), 16, 16)
         image = image[int(top) : int(top) + 15, int(left) : int(left) + 15]
         image = np.fliplr(image) if "flip_horizontal" in row.applied else image
         image = np.flipud(image) if "flip_vertical" in row.applied else image

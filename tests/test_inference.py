@@ -7,9 +7,12 @@ from pyspark.errors import PySparkException
 
 from photomill.jobs import predict
 from photomill.operators import inference
+from photomill.operators.batching import shuffle_epochs
+from photomill.operators.images import labelled_photos
 from photomill.plans import networks
 from photomill.plans.images import bare_photos
 from photomill.sources.models import load_model
+from photomill.sources.tables import read_table
 from tests.support import brute_force as brute
 from tests.support.encoders import onnx_classifier
 from tests.support.tables import by_key, records
@@ -66,6 +69,30 @@ def test_checkpoints_are_validated_in_as_many_passes_as_it_takes(spark, odd, mon
         assert measures == pytest.approx(wanted)
 
 
+def test_validation_in_shuffled_batches(spark, odd, expected):
+    photos = labelled_photos(read_table(spark, odd, "photo_arrays"))
+    shuffled = shuffle_epochs(photos, range(1, 3), key="photo_id", batch_size=8).collect()
+    found = predict.validate_in_batches(photos, load_model(spark, odd), range(1, 3), batch_size=8)
+
+    def loss(rows):
+        logits = np.array([expected[row.photo_id][2] for row in rows])
+        return brute.loss("F1_loss", logits, np.array([row.class_label for row in rows]))
+
+    for epoch, log in by_key(found, "epoch").items():
+        rows = [row for row in shuffled if row.epoch == epoch]
+        batches = [[row for row in rows if row.batch_no == n] for n in range(rows[0].n_batches)]
+        assert log.n_batches == len(batches) > 1
+        assert log.batch_loss == pytest.approx(np.mean([loss(batch) for batch in batches]))
+        assert log.whole_loss == pytest.approx(loss(rows))
+
+
+def test_batching_alone_moves_the_reported_f1(spark, large):
+    logs = networks.evaluate_model(spark, large).collect()
+    best = networks.evaluate_checkpoints(spark, large).where("checkpoint_name = 'model_best'")
+    assert len({log.batch_f1 for log in logs}) == 5
+    assert [log.whole_f1 for log in logs] == pytest.approx([best.first().val_f1_score] * 5)
+
+
 def test_checkpoints_without_photos_have_no_measures(spark, empty):
     rows = networks.evaluate_checkpoints(spark, empty).drop("checkpoint_name").collect()
     assert rows == [(0, None, None, None)] * 3
@@ -76,11 +103,11 @@ def test_onnx_model(spark, odd, tmp_path):
     (tmp_path / "means.onnx").write_bytes(onnx_classifier(weight))
     model, photos = load_model(spark, str(tmp_path), "means"), bare_photos(spark, odd)
     scored = by_key(inference.score_photos(photos, model), "photo_id")
-    maps = by_key(inference.feature_maps(photos, model), "photo_id", "endpoint")
+    pooled = by_key(inference.pooled_features(photos, model, "pooled"), "photo_id")
     for photo_id, photo in brute.whole_photos(odd).items():
         means = brute.model_input(photo.image).mean(axis=(1, 2))
         assert_allclose(scored[photo_id].logits, means @ weight, atol=1e-2)
-        assert_allclose(maps[photo_id, "pooled"].feature_map, means, atol=1e-3)
+        assert_allclose(pooled[photo_id].features, means, atol=1e-3)
 
 
 def test_model_with_the_wrong_number_of_classes_is_refused(spark, odd):

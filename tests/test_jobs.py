@@ -10,11 +10,13 @@ import pytest
 from numpy.testing import assert_allclose
 
 from photomill import cli
-from photomill.jobs import datasets
+from photomill.jobs import datasets, intake
 from photomill.kernels.decoding import decode_basic
+from photomill.operators import images
 from photomill.plans import datasets as dataset_plans
 from photomill.plans import networks
 from photomill.sources.models import read_heads
+from photomill.sources.tables import read_table
 from photomill.training.runs import RunFolder
 from tests.support import brute_force as brute
 from tests.support.encoders import onnx_classifier
@@ -52,7 +54,8 @@ def test_ingest_sets_bad_input_aside_and_can_be_rerun(odd_folder, tmp_path):
 
 def test_oversampling_stores_each_planned_copy_once(odd, odd_folder, tmp_path):
     run("oversample", data=odd_folder, output=tmp_path)
-    assert {row.variant_name for row in records(tmp_path, "variants")} == {"60HFRotatep45", "60HFRotaten45"}
+    names = {row.variant_name for row in records(tmp_path, "variants")}
+    assert names == {"60HFRotatep45", "60HFRotaten45"}
     run("oversample", "--all-variants", data=odd_folder, output=tmp_path)
     (damaged,) = records(tmp_path, "rejected_images")
     _, planned = run_sql(dataset_plans.VARIANT_PLAN_SQL, odd)
@@ -60,15 +63,31 @@ def test_oversampling_stores_each_planned_copy_once(odd, odd_folder, tmp_path):
     copies = records(tmp_path, "variants")
     assert len(copies) == len(planned)
     for row in copies:
-        flipped, min_angle, max_angle, _ = planned[row.source_path, row.variant_name, row.variant_path]
+        plan = planned[row.source_path, row.variant_name, row.variant_path]
+        flipped, min_angle, max_angle, _ = plan
         turned = brute.rotate(source_image(odd_folder, row.source_path), row.angle)
         assert min_angle <= row.angle <= max_angle
         assert_allclose(brute.image_of(row), np.fliplr(turned) if flipped else turned, atol=0.5001)
-    skipped = {(row.profile_path, row.stem): row.reason for row in records(tmp_path, "skipped_profiles")}
+    report = records(tmp_path, "skipped_profiles")
+    skipped = {(row.profile_path, row.stem): row.reason for row in report}
     assert skipped["011_male_61", None] == "malformed_key"
     assert skipped["018_male_nofolder_77", "normal"] == "missing_stem"
 
 
+def test_copies_from_packed_files_equal_those_from_the_tree(spark, odd, odd_folder, tmp_path):
+    run("oversample", "--all-variants", data=odd_folder, output=tmp_path)
+    from_tree = {row.variant_path: row for row in records(tmp_path, "variants")}
+    assert by_key(dataset_plans.write_augmented(spark, odd), "variant_path") == from_tree
+
+
+def test_unusable_photos_are_reported_beside_the_results(spark, odd, tmp_path):
+    photos = read_table(spark, odd, "photo_arrays")
+    inputs = intake.process_photos(photos, images.model_inputs, str(tmp_path), "inputs")
+    reported = {row.photo_id: row.reason for row in records(tmp_path, "unusable_photos")}
+    assert by_key(inputs, "photo_id").keys() == brute.whole_photos(odd).keys()
+    assert reported == dict(images.unusable_photos(photos).select("photo_id", "reason").collect())
+
+
 def test_sample_lists_are_stored_by_side(given, tmp_path):
     run("assemble", "--packed", data=given, output=tmp_path)
     _, expected = run_sql(dataset_plans.TRAINING_SAMPLES_SQL, given)
@@ -117,7 +136,8 @@ def test_named_checkpoint_sees_photos_resized_to_96_by_128(spark, odd, odd_folde
     for row in list(rows.values()):
         if row.status == "ok":
             resized = brute.resize(source_image(odd_folder, f"eval/images/{row.image_id}"), 128, 96)
-            _, _, logits = brute.run_network(brute.checkpoint(odd), brute.model_input(resized.round()))
+            tensor = brute.model_input(np.rint(resized))
+            _, _, logits = brute.run_network(brute.checkpoint(odd), tensor)
             assert row.ans == logits.argmax()
 
 
@@ -125,11 +145,12 @@ def test_named_onnx_model(odd_folder, tmp_path):
     weight = np.zeros((3, 18))
     weight[:, 7] = 1
     (tmp_path / "seven.onnx").write_bytes(onnx_classifier(weight))
-    run("predict", "--resize", "128", "96", data=odd_folder, models=tmp_path, model="seven", output=tmp_path)
+    folders = {"data": odd_folder, "models": tmp_path, "output": tmp_path}
+    run("predict", "--resize", "128", "96", model="seven", **folders)
     assert {answer for _, answer in csv_lines(tmp_path / "output.csv")} == {"ans", "7", ""}
 
 
-def test_training_takes_a_settings_file_with_overrides_and_resumes(spark, odd, odd_folder, tmp_path):
+def test_training_takes_settings_and_overrides_and_resumes(spark, odd, odd_folder, tmp_path):
     settings, folder = tmp_path / "settings.json", RunFolder(spark, f"{tmp_path}/run")
     shared = {"data": odd_folder, "models": odd, "output": folder.path, "settings": settings}
     settings.write_text(json.dumps({"epochs": 1, "lr": 0.5, "loss": "CE_loss"}))
@@ -138,7 +159,8 @@ def test_training_takes_a_settings_file_with_overrides_and_resumes(spark, odd, o
     run("train", **shared, resume=folder.path)
     state = folder.load()
     assert (state.epoch, state.settings.lr, state.settings.batch_size) == (2, 0.02, 16)
-    assert state.settings.loss == "CE_loss" and state.moments.n_steps == 2 * folder.load(1).moments.n_steps
+    assert state.settings.loss == "CE_loss"
+    assert state.moments.n_steps == 2 * folder.load(1).moments.n_steps
     assert folder.history().count() == 12
 
 
@@ -154,7 +176,8 @@ def test_head_fit_resumes_under_another_optimizer(spark, odd, tmp_path, caplog):
     settings.write_text(json.dumps({"epochs": 3}))
     run("fit-head", tables=odd, output=tmp_path / "first", settings=settings)
     settings.write_text(json.dumps({"epochs": 5, "optimizer": "Adam"}))
-    run("fit-head", tables=odd, output=folder.path, settings=settings, resume=tmp_path / "first", resume_epoch=2)
+    restart = {"resume": tmp_path / "first", "resume_epoch": 2}
+    run("fit-head", tables=odd, output=folder.path, settings=settings, **restart)
     assert "optimizer state of epoch 2 dropped" in caplog.text
     assert folder.load().moments.n_steps == 3
     (head,) = read_heads(spark, folder.path, ["class"])

@@ -83,7 +83,8 @@ def test_filter_on_probabilities_does_not_trip_over_short_vectors(spark, odd):
 
 
 def test_estimated_quantiles_lie_within_half_a_percent_of_rank(spark, large):
-    statement = f"WITH {metric_plans.SCORE_TERMS} SELECT run_id, phase, -log_p[class_label + 1] FROM scored"
+    statement = f"""
+        WITH {metric_plans.SCORE_TERMS} SELECT run_id, phase, -log_p[class_label + 1] FROM scored"""
     exact = defaultdict(list)
     for *key, loss in sorted(run_sql(statement, large)[1]):
         exact[tuple(key)].append(loss)

@@ -21,7 +21,9 @@ STATEMENTS = {
     batches.epoch_shuffle: batches.EPOCH_ORDER_SQL,
     batches.cycle_batches: batches.CYCLED_STEPS_SQL,
     batches.dataset_sizes: batches.DATASET_SIZES_SQL,
+    batches.assign_batches: batches.MANIFEST_BATCHES_SQL,
     batches.cutmix_plan: batches.CUTMIX_PLAN_SQL,
+    batches.pair_across_dataset: batches.DATASET_PARTNERS_SQL,
     scores.softmax_scores: scores.SOFTMAX_SQL,
     scores.top_k_classes: scores.TOP_CLASSES_SQL,
     scores.blend_labels: scores.SOFT_LABELS_SQL,

@@ -4,7 +4,6 @@ import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 
 from photomill.operators.catalog import evaluation_images
 from photomill.operators.inference import score_photos
@@ -49,8 +48,12 @@ def test_each_arriving_photo_is_scored_once(spark, odd, tmp_path):
     model, files = load_model(spark, odd), evaluation_images(read_table(spark, odd, "image_files"))
     scored = score_photos(ImageTable(files).decode(), model)
     expected = sorted(scored.selectExpr("file_path", "status", "ans", "ans div 6").collect())
-    found = feed(spark, tmp_path, "image_files", lambda rows, out: uploads.score_arrivals(rows, model, out))
-    assert sorted(found.collect()) == expected == sorted(streams.stream_score_images(spark, odd).collect())
+
+    def job(stream, folder):
+        return uploads.score_arrivals(stream, model, folder)
+
+    assert sorted(feed(spark, tmp_path, "image_files", job).collect()) == expected
+    assert sorted(streams.stream_score_images(spark, odd).collect()) == expected
 
 
 def test_latest_sound_score_wins_and_the_rest_is_set_aside(spark, odd, tmp_path):
@@ -59,7 +62,8 @@ def test_latest_sound_score_wins_and_the_rest_is_set_aside(spark, odd, tmp_path)
     rejected = spark.read.parquet(f"{tmp_path}/out/rejected_scores").select("eval_score_id")
     sound = scores.SOUND_SCORES.format(table="eval_scores")
     usable = f"(FROM {sound} WHERE image_id IS NOT NULL)"
-    assert_matches_sql(rejected, f"SELECT eval_score_id FROM eval_scores ANTI JOIN {usable} USING (eval_score_id)", odd)
+    others = f"SELECT eval_score_id FROM eval_scores ANTI JOIN {usable} USING (eval_score_id)"
+    assert_matches_sql(rejected, others, odd)
 
 
 def test_copies_in_different_deliveries_count_once(spark, odd, tmp_path):
