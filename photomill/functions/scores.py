@@ -50,7 +50,8 @@ def best_classes(scores: str, k: int, n_classes: int = N_CLASSES) -> Column:
 
 def classes_ahead(scores: str, label: str, n_classes: int = N_CLASSES) -> Column:
     """How many classes come before ``label`` in the order of :func:`best_classes`."""
-    own, other = f"get({scores}, {label})", f"get({scores}, {{c}})"
+    own = f"get({scores}, {label})"
+    other = f"get({scores}, {{c}})"
     ahead = f"if({{c}} < {label}, {other} >= {own}, {other} > {own})"
     return sum_over_classes(f"int({ahead})", n_classes)
 

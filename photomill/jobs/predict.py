@@ -71,9 +71,11 @@ def classify_with_named_model(
     """
     model = load_model(manifest.sparkSession, model_folder, name)
     if isinstance(model, OnnxModel):
-        steps, input_format = (), InputFormat(*size)
+        steps = ()
+        input_format = InputFormat(*size)
     else:
-        steps, input_format = (resize(*size), *PLAIN_STEPS), MODEL_INPUT
+        steps = (resize(*size), *PLAIN_STEPS)
+        input_format = MODEL_INPUT
     return classify_manifest(manifest, store, model, output, "output.csv", steps, input_format)
 
 

@@ -8,6 +8,7 @@ PNG (RFC 2083) and baseline JPEG (ITU-T T.81).
 
 import importlib.util
 import io
+import math
 import re
 import struct
 import zlib
@@ -15,6 +16,8 @@ from collections.abc import Callable
 
 import numpy as np
 
+from photomill.kernels.pixels import to_bytes
+
 Decoder = Callable[[bytes], np.ndarray]
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
@@ -22,7 +25,12 @@ PNG_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}  # by colour type
 PNG_PALETTE_TYPE = 3
 
 # JPEG markers, and the colour conversion of JFIF.
-BASELINE_FRAME, HUFFMAN_TABLES, SCAN, QUANT_TABLES, RESTART_INTERVAL = 0xC0, 0xC4, 0xDA, 0xDB, 0xDD
+BASELINE_FRAME = 0xC0
+HUFFMAN_TABLES = 0xC4
+SCAN = 0xDA
+QUANT_TABLES = 0xDB
+RESTART_INTERVAL = 0xDD
+FILL_BYTE = 0xFF
 END_OF_IMAGE = b"\xff\xd9"
 YCBCR_TO_RGB = np.array([[1, 0, 1.402], [1, -0.344136, -0.714136], [1, 1.772, 0]])
 
@@ -59,7 +67,8 @@ def _decode_with_pillow(content: bytes) -> np.ndarray:
 
 
 def _read_png(content: bytes) -> np.ndarray:
-    chunks, at = {}, len(PNG_SIGNATURE)
+    chunks = {}
+    at = len(PNG_SIGNATURE)
     while b"IEND" not in chunks:
         (length,) = struct.unpack_from(">I", content, at)
         kind, body, checksum = struct.unpack_from(f">4s{length}sI", content, at + 4)
@@ -91,7 +100,9 @@ def _unfilter(kind: int, row: np.ndarray, above: np.ndarray, step: int):
         return row + above
     if kind > 4:
         raise ValueError("unknown PNG filter")
-    row, above, averaged = row.tolist(), above.tolist(), bool(kind == 3)
+    row = row.tolist()
+    above = above.tolist()
+    averaged = bool(kind == 3)
     for x in range(step, len(row)):
         left, up, corner = row[x - step], above[x], above[x - step]
         if averaged:
@@ -104,40 +115,50 @@ def _unfilter(kind: int, row: np.ndarray, above: np.ndarray, step: int):
 
 
 def _read_jpeg(content: bytes) -> np.ndarray:
-    segments, at = {}, 2
-    while SCAN not in segments:
-        marker, length = struct.unpack_from(">xBH", content, at)
-        segments[marker] = segments.get(marker, b"") + content[at + 4 : at + 2 + length]
-        at += 2 + length
-    end = content.find(END_OF_IMAGE, at)
-    if end < 0:
-        raise ValueError("cut off or damaged")
-    frame, scan = segments.get(BASELINE_FRAME), segments[SCAN]
+    segments, coded = _split_jpeg(content)
+    frame = segments.get(BASELINE_FRAME)
+    scan = segments[SCAN]
     if not frame or frame[5] != scan[0] or scan[0] not in (1, 3):
         raise ValueError("this kind of JPEG needs Pillow")
 
+    # The image is a grid of units, each with across * down blocks of every colour component.
     height, width = struct.unpack_from(">HH", frame, 1)
     sampling = [divmod(both, 16) for both in frame[7::3]] if scan[0] == 3 else [(1, 1)]
     widest, tallest = map(max, zip(*sampling))
-    grid = -(-height // (8 * tallest)), -(-width // (8 * widest))
+    grid = math.ceil(height / (8 * tallest)), math.ceil(width / (8 * widest))
     codes = _huffman_tables(segments[HUFFMAN_TABLES])
     unit = []
-    for (across, down), chosen in zip(sampling, scan[2::2]):
-        unit += [(codes[chosen // 16], codes[16 + chosen % 16])] * (across * down)
+    for component, ((across, down), chosen) in enumerate(zip(sampling, scan[2::2])):
+        unit += [(component, codes[chosen // 16], codes[16 + chosen % 16])] * (across * down)
     interval = int.from_bytes(segments.get(RESTART_INTERVAL, b"")[-2:], "big")
-    blocks = _read_blocks(content[at:end], unit, grid[0] * grid[1], interval)
+    blocks = _read_blocks(coded, unit, math.prod(grid), interval)
 
     tables = np.frombuffer(segments[QUANT_TABLES], np.uint8).reshape(-1, 65)
-    steps, planes = dict(zip(tables[:, 0].tolist(), tables[:, 1:])), []
+    steps = dict(zip(tables[:, 0].tolist(), tables[:, 1:]))
+    planes = []
     for (across, down), table in zip(sampling, frame[8::3]):
-        own, blocks = blocks[:, : across * down], blocks[:, across * down :]
+        own, blocks = np.split(blocks, [across * down], axis=1)
         plane = ((own.reshape(-1, 64) * steps[table]) @ COSINE_BLOCKS).clip(-128, 127)
         plane = plane.reshape(*grid, down, across, 8, 8).transpose(0, 2, 4, 1, 3, 5)
         plane = plane.reshape(grid[0] * down * 8, -1)
         planes.append(plane.repeat(tallest // down, 0).repeat(widest // across, 1))
     image = np.dstack(planes)[:height, :width]
     image = image @ YCBCR_TO_RGB.T if len(planes) == 3 else image
-    return np.rint(image + 128).clip(0, 255).astype(np.uint8)
+    return to_bytes(image + 128)
+
+
+def _split_jpeg(content: bytes) -> tuple[dict[int, bytes], bytes]:
+    """The header's segments, joined by marker, and the coded data of the scan."""
+    segments = {}
+    at = 2
+    while SCAN not in segments:
+        marker, length = struct.unpack_from(">xBH", content, at)
+        segments[marker] = segments.get(marker, b"") + content[at + 4 : at + 2 + length]
+        at += 1 if marker == FILL_BYTE else 2 + length
+    end = content.find(END_OF_IMAGE, at)
+    if end < 0:
+        raise ValueError("cut off or damaged")
+    return segments, content[at:end]
 
 
 def _huffman_tables(body: bytes) -> dict[int, tuple[int, list]]:
@@ -149,29 +170,34 @@ def _huffman_tables(body: bytes) -> dict[int, tuple[int, list]]:
         entries = []
         for length, symbol in zip(lengths, body[17:]):
             entries += [(length, *divmod(symbol, 16))] * 2 ** (len(counts) - length)
-        tables[body[0]], body = (32 - len(counts), entries), body[17 + len(lengths) :]
+        tables[body[0]] = (32 - len(counts), entries)
+        body = body[17 + len(lengths) :]
     return tables
 
 
 def _read_blocks(coded: bytes, unit: list, n_units: int, interval: int) -> np.ndarray:
     """The coefficients of all blocks, shaped (unit, block in the unit, zigzag place)."""
-    places, values, block = [], [], 0
+    places = []
+    values = []
+    block = 0
     for piece in re.split(rb"\xff[\xd0-\xd7]", coded):
         data = piece.replace(b"\xff\x00", b"\xff")
-        words, bit = np.ndarray(len(data), ">u8", data + bytes(8), strides=1).tolist(), 0
-        levels = {id(component): 0 for component in unit}
+        words = np.ndarray(len(data), ">u8", data + bytes(8), strides=1).tolist()
+        bit = 0
+        levels = [0, 0, 0]
         for _ in range(min(interval or n_units, n_units - block // len(unit))):
-            for component in unit:
-                place, (shift, entries) = 0, component[0]
+            for component, (shift, entries), later_codes in unit:
+                place = 0
                 while place < 64:
                     ahead = words[bit >> 3] >> (32 - (bit & 7)) & 0xFFFFFFFF
                     length, zeros, size = entries[ahead >> shift]
-                    bit, span = bit + length + size, (1 << size) - 1
+                    bit = bit + length + size
+                    span = (1 << size) - 1
                     value = ahead >> (32 - length - size) & span
                     value -= span if 2 * value < span else 0
                     if place == 0:
-                        value = levels[id(component)] = levels[id(component)] + value
-                        shift, entries = component[1]
+                        value = levels[component] = levels[component] + value
+                        shift, entries = later_codes
                     elif size == 0 and zeros < 15:
                         break
                     place += zeros + 1

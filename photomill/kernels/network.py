@@ -61,7 +61,8 @@ class Layer:
             gradient = np.column_stack([of_weight, dz.sum(axis=(0, 1))])
             if not to_inputs:
                 return gradient, None
-            of_inputs, of_windows = np.zeros(inputs.shape), (dz @ kernel).reshape(windows.shape)
+            of_inputs = np.zeros(inputs.shape)
+            of_windows = (dz @ kernel).reshape(windows.shape)
             targets = self._windows(of_inputs, writeable=True)
             for i, j in np.ndindex(self.weight.shape[2:]):
                 targets[..., i, j] += of_windows[..., i, j]

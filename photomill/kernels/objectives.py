@@ -40,7 +40,8 @@ def soft_f1_of_sums(
     p_right: np.ndarray, p_total: np.ndarray, n_labelled: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The soft F1 loss of per-class sums, and its slopes in ``p_right`` and in ``p_total``."""
-    predicted, labelled = p_total + F1_EPSILON, n_labelled + F1_EPSILON
+    predicted = p_total + F1_EPSILON
+    labelled = n_labelled + F1_EPSILON
     precision, recall = p_right / predicted, p_right / labelled
     both = precision + recall + F1_EPSILON
     f1 = 2 * precision * recall / both

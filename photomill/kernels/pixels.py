@@ -51,7 +51,8 @@ def median_blur(images: np.ndarray, window_side: np.ndarray) -> np.ndarray:
     _, height, width, _ = images.shape
     blurred = np.empty_like(images)
     for side in np.unique(window_side).tolist():
-        chosen, margin = window_side == side, (side // 2, side // 2)
+        chosen = window_side == side
+        margin = (side // 2, side // 2)
         padded = np.pad(images[chosen], ((0, 0), margin, margin, (0, 0)), mode="edge")
         shifts = [padded[:, y : y + height, x : x + width] for y, x in np.ndindex(side, side)]
         window = np.stack(shifts)
@@ -120,66 +121,84 @@ def perspective(images: np.ndarray, corners: np.ndarray) -> np.ndarray:
 
 def equalize(images: np.ndarray, clip_limit: np.ndarray, tiles: int) -> np.ndarray:
     """Contrast-limited adaptive histogram equalisation of Lab lightness (Zuiderveld, 1994)."""
-    levels = np.arange(256) / 255
-    linear = np.where(levels > 0.04045, ((levels + 0.055) / 1.055) ** 2.4, levels / 12.92)
-    xyz = linear[images] @ RGB_TO_XYZ.T
-    curved = np.where(xyz > LAB_KNEE**3, np.cbrt(xyz), xyz / (3 * LAB_KNEE**2) + 4 / 29)
+    curved = _to_lab_curve(images)
     lightness = (116 * curved[..., 1] - 16) * 2.55
     change = _equalize_tiles(to_bytes(lightness), clip_limit, tiles) - lightness
     # Lab's colour axes are differences of the curved values, so an equal shift keeps the colour.
-    curved += change[..., None] / (116 * 2.55)
-    xyz = np.where(curved > LAB_KNEE, curved**3, 3 * LAB_KNEE**2 * (curved - 4 / 29))
+    return _from_lab_curve(curved + change[..., None] / (116 * 2.55))
+
+
+def _to_lab_curve(images: np.ndarray) -> np.ndarray:
+    """sRGB bytes as CIE X, Y and Z, each put through the cube-root curve of Lab."""
+    levels = np.arange(256) / 255
+    linear = np.where(levels > 0.04045, ((levels + 0.055) / 1.055) ** 2.4, levels / 12.92)
+    xyz = linear.take(images) @ RGB_TO_XYZ.T
+    return np.where(xyz > LAB_KNEE**3, np.cbrt(xyz), xyz / (3 * LAB_KNEE**2) + 4 / 29)
+
+
+def _from_lab_curve(curved: np.ndarray) -> np.ndarray:
+    xyz = np.where(curved > LAB_KNEE, curved * curved**2, 3 * LAB_KNEE**2 * (curved - 4 / 29))
     rgb = (xyz @ np.linalg.inv(RGB_TO_XYZ).T).clip(0, 1)
-    return to_bytes(255 * np.where(rgb > 0.0031308, 1.055 * rgb ** (1 / 2.4) - 0.055, 12.92 * rgb))
+    bright = 1.055 * rgb.clip(0.0031308) ** (1 / 2.4) - 0.055
+    return to_bytes(255 * np.where(rgb > 0.0031308, bright, 12.92 * rgb))
 
 
-def _equalize_tiles(planes: np.ndarray, clip_limit: np.ndarray, tiles: int) -> np.ndarray:
+def _equalize_tiles(levels: np.ndarray, clip_limit: np.ndarray, tiles: int) -> np.ndarray:
     """Map each level through the clipped histograms of the four nearest tiles."""
-    count, height, width = planes.shape
-    padded = np.pad(planes, ((0, 0), (0, -height % tiles), (0, -width % tiles)), mode="reflect")
+    count, height, width = levels.shape
+    padded = np.pad(levels, ((0, 0), (0, -height % tiles), (0, -width % tiles)), mode="reflect")
     _, padded_height, padded_width = padded.shape
     cells = padded.reshape(count, tiles, padded_height // tiles, tiles, -1).swapaxes(2, 3)
-    cells = cells.reshape(count * tiles * tiles, -1)
-    bins = (cells + 256 * np.arange(len(cells))[:, None]).ravel()
-    shares = np.bincount(bins, minlength=256 * len(cells)).astype(np.float32) / cells.shape[1]
-    limit = (clip_limit / 256).astype(np.float32)[:, None, None, None]
-    kept = np.minimum(shares.reshape(count, tiles, tiles, 256), limit).cumsum(axis=3)
-    image, flat = np.arange(count)[:, None, None], (planes + 1.0) / 256
+    cells = cells.reshape(count * tiles * tiles, -1).astype(np.intp)
+    n_cells, area = cells.shape
+
+    # One row per level and one column per tile: the clipped count of pixels up to that level.
+    kept = np.zeros((256, n_cells), np.float32)
+    np.add.at(kept.ravel(), (cells * n_cells + np.arange(n_cells)[:, None]).ravel(), np.float32(1))
+    np.minimum(kept, (clip_limit * area / 256).astype(np.float32).repeat(tiles * tiles), out=kept)
+    for level in range(1, 256):
+        kept[level] += kept[level - 1]
+    first_cell = np.arange(count)[:, None, None] * tiles * tiles
+    level_start = levels.astype(np.intp) * n_cells
+    even_share = (levels + 1.0) / 256
 
     def mapped(row: np.ndarray, column: np.ndarray) -> np.ndarray:
-        clipped_off = 1 - kept[image, row, column, 255]
-        return 255 * (kept[image, row, column, planes] + clipped_off * flat)
+        cell = first_cell + (row[:, None] * tiles + column)
+        return kept.take(level_start + cell) + (area - kept[255]).take(cell) * even_share
 
-    y, x = _centres(padded_height, tiles)[:height, None], _centres(padded_width, tiles)[:width]
-    return _bilinear(mapped, _neighbours(y, tiles), _neighbours(x, tiles))
+    top, bottom, down = _neighbours(_centres(padded_height, tiles)[:height], tiles)
+    left, right, across = _neighbours(_centres(padded_width, tiles)[:width], tiles)
+    upper = _between(mapped(top, left), mapped(top, right), across)
+    lower = _between(mapped(bottom, left), mapped(bottom, right), across)
+    return _between(upper, lower, down[:, None]) * (255 / area)
 
 
 def _sample(images: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Read each image at fractional positions, mirrored about the edge pixels where outside."""
     count, height, width, channels = images.shape
-    planes = np.ascontiguousarray(images.reshape(-1, channels).T)
-    first_row = np.arange(count)[:, None, None] * height
-
-    def mirrored(position: np.ndarray, side: int) -> tuple[np.ndarray, ...]:
-        period = 2 * (side - 1)
-        inside = np.abs(position - period * np.rint(position / period)) if period else 0 * position
-        return _neighbours(inside, side)
-
-    def read(row: np.ndarray, column: np.ndarray) -> np.ndarray:
-        return planes.take((first_row + row) * width + column, axis=1)
-
-    return to_bytes(_bilinear(read, mirrored(y, height), mirrored(x, width))).transpose(1, 2, 3, 0)
+    top, _, down = _neighbours(_mirrored(y, height), height)
+    left, _, across = _neighbours(_mirrored(x, width), width)
+    at = (np.arange(count)[:, None, None] * height + top) * width + left
+    sampled = np.empty(images.shape, np.uint8)
+    for channel in range(channels):
+        # A neighbour beyond the last row or column has weight 0, so any value will do for it.
+        plane = np.append(images[..., channel], np.zeros(width + 1, np.uint8))
+        upper = _between(plane.take(at), plane[1:].take(at), across)
+        lower = _between(plane[width:].take(at), plane[width + 1 :].take(at), across)
+        sampled[..., channel] = np.rint(_between(upper, lower, down))
+    return sampled
 
 
-def _bilinear(read, rows: tuple[np.ndarray, ...], columns: tuple[np.ndarray, ...]) -> np.ndarray:
-    (top, bottom, down), (left, right, across) = rows, columns
-    upper = _between(read(top, left), read(top, right), across)
-    lower = _between(read(bottom, left), read(bottom, right), across)
-    return _between(upper, lower, down)
+def _mirrored(position: np.ndarray, side: int) -> np.ndarray:
+    period = 2 * (side - 1)
+    return np.abs(position - period * np.rint(position / period)) if period else 0 * position
 
 
 def _between(first: np.ndarray, second: np.ndarray, share: np.ndarray) -> np.ndarray:
-    return first * (1 - share) + second * share
+    result = np.subtract(second, first, dtype=float)
+    result *= share
+    result += first
+    return result
 
 
 def _neighbours(position: np.ndarray, side: int) -> tuple[np.ndarray, ...]:

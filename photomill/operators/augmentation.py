@@ -62,7 +62,8 @@ def augment(
     if not isinstance(recipes, Mapping):
         recipes = {name: preset(name) for name in recipes}
     rows, gated = alternatives(photos, recipes, "preset")
-    chain, draw = [*PLAIN_STEPS, *gated], Draw(f"augment:{epoch}", "preset", key, seed=seed)
+    chain = [*PLAIN_STEPS, *gated]
+    draw = Draw(f"augment:{epoch}", "preset", key, seed=seed)
     inputs = images.model_inputs(rows, chain, draw, input_format)
     columns = [column for column, step in zip(images.step_columns(chain), chain) if step.is_random]
     applied = F.array(*(f"{column}.step" for column in columns)).cast("array<string>")

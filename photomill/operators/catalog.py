@@ -41,7 +41,8 @@ def label_files(
     A path that carries none gets ``parsed`` false and nulls, or fails the job if ``strict``.
     """
     path = F.col("file_path")
-    folder, name = paths.parent_folder(path), paths.file_name(path)
+    folder = paths.parent_folder(path)
+    name = paths.file_name(path)
     parsed = F.coalesce(paths.is_profile_key(folder) & name.contains("."), F.lit(False))
     if strict:
         message = F.concat(F.lit("no label in the path "), path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from photomill.functions.scores import is_finite
 from photomill.operators.joins import lookup
 from photomill.operators.ranking import range_block, rank_descending, running_sums
-from photomill.session import checkpointed
+from photomill.session import checkpointed, stored
 
 SERIES = ("run_id", "epoch", "metric")
 EPOCH_LOG_METRICS = (
@@ -23,8 +23,10 @@ EPOCH_LOG_METRICS = (
 # Averages that differ only by the order of their terms agree to this many decimals.
 COMPARED_DECIMALS = 12
 
-# A long epoch's running averages are computed in stretches of this many batches.
-BATCHES_PER_BLOCK = 4096
+# Running averages are computed in stretches of this many batches. A stretch with more than
+# CROWDED_UPDATES, as from a logger that is stuck on one batch number, is cut further.
+BATCHES_PER_STRETCH = 4096
+CROWDED_UPDATES = 1_000_000
 
 
 def counted_updates(updates: DataFrame, *columns: str) -> DataFrame:
@@ -53,7 +55,7 @@ def epoch_averages(updates: DataFrame) -> DataFrame:
     return sums.withColumn("average", F.col("total") / F.col("total_n"))
 
 
-def running_averages(updates: DataFrame, batches_per_block: int = BATCHES_PER_BLOCK) -> DataFrame:
+def running_averages(updates: DataFrame) -> DataFrame:
     """The weighted average so far within the epoch, null from the first NaN or infinity on."""
     finite = is_finite(F.col("metric_value"))
     sums = {
@@ -61,10 +63,9 @@ def running_averages(updates: DataFrame, batches_per_block: int = BATCHES_PER_BL
         "weighted": F.when(finite, F.col("metric_value") * F.col("n")).otherwise(0),
         "diverged": (~finite).cast("int"),
     }
-    block = F.floor(F.col("batch_no") / batches_per_block)
-    counted = counted_updates(updates, "batch_no")
+    counted = _with_blocks(counted_updates(updates, "batch_no"), updates)
     average = F.when(F.col("diverged") == 0, F.col("weighted") / F.col("running_n"))
-    return running_sums(counted, SERIES, block, ["batch_no", "update_id"], sums).select(
+    return running_sums(counted, SERIES, F.col("block"), ["batch_no", "update_id"], sums).select(
         "update_id", *SERIES, "batch_no", "running_n", average.alias("running_average")
     )
 
@@ -108,3 +109,15 @@ def rank_runs(
         "setting_rank",
         "setting_mean",
     )
+
+
+def _with_blocks(counted: DataFrame, updates: DataFrame) -> DataFrame:
+    """Add a ``block`` of moderate size that rises with ``batch_no`` and then ``update_id``."""
+    stretch = F.floor(F.col("batch_no") / BATCHES_PER_STRETCH)
+    sizes = updates.groupBy(*SERIES, stretch.alias("stretch")).count()
+    crowded = stored(sizes.where(F.col("count") > CROWDED_UPDATES))
+    if crowded.isEmpty():
+        return counted.withColumn("block", stretch)
+    marked = lookup(counted.withColumn("stretch", stretch), crowded, [*SERIES, "stretch"], "left")
+    finer = F.when(F.isnotnull("count"), F.struct("batch_no", range_block(updates, "update_id")))
+    return marked.withColumn("block", F.struct("stretch", finer))

@@ -66,6 +66,7 @@ def photo_defect(channels: Column, allowed: Sequence[int] = (3,)) -> Column:
 def usable_photos(photos: DataFrame) -> DataFrame:
     """The photos with three ``channels``, positive sides and all their bytes."""
     channels = F.col("channels")
+    # The first condition is implied by the second, but it is one that a Parquet scan can use.
     return photos.where((channels == 3) & photo_defect(channels).isNull()).drop("channels")
 
 
@@ -139,11 +140,16 @@ def map_images(
     defect = photo_defect(F.col("channels") if "channels" in photos.columns else F.lit(3))
     rows = photos.withColumn("pixels", F.when(defect.isNull(), F.col("pixels")))
     measured = Frame(*map(F.col, ("height", "width", "height", "width")))
-    frame, calls, size_is_known = measured, [], True
+    frame = measured
+    calls = []
+    size_is_known = True
     for step, column in zip(steps, step_columns(steps)):
         if step.geometry and not size_is_known:
+            # Only running the caller's function tells the size, so this chain takes another stage.
             rows = _run_kernels(rows, calls, _as_pixels, IMAGE_SCHEMA)
-            frame, calls, size_is_known = measured, [], True
+            frame = measured
+            calls = []
+            size_is_known = True
         arguments, call = _plan_step(step, column, frame, draw)
         rows = rows.withColumn(column, arguments)
         calls.append(call)
@@ -190,7 +196,8 @@ def _run_kernels(
     added = StructType.fromDDL(schema).fields
     consumed = [*IMAGE_COLUMNS, *(call.column for call in calls if not call.kept)]
     result = StructType([field for field in rows.schema if field.name not in consumed] + added)
-    names, added_types = result.names, [to_arrow_type(field.dataType) for field in added]
+    names = result.names
+    added_types = [to_arrow_type(field.dataType) for field in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from photomill.functions import scores as vectors
+from photomill.kernels.objectives import OBJECTIVES
 from photomill.operators.joins import lookup
-from photomill.operators.metrics import EPOCH, class_totals, soft_f1_loss_of_totals
-from photomill.operators.scores import LOG_PROBABILITY, ScoreLog, with_normalizer
+from photomill.operators.metrics import EPOCH, SOFT_TOTALS, class_totals, soft_f1_loss_of_totals
+from photomill.operators.scores import ScoreLog, with_normalizer
 
-SOFT_TOTALS = ("n_labelled", "p_total", "p_right")
 TRAINING_BATCH = ("run_id", "epoch", "batch_no")
 
 # An estimated quantile is off by at most one rank in this many.
@@ -46,23 +46,16 @@ def soft_cross_entropy(
     """
     if len(class_weights) != log.n_classes or min(class_weights) <= 0:
         raise ValueError(f"expected {log.n_classes} positive class weights, got {class_weights}")
-    rows = with_normalizer(log.measurable, log.n_classes)
-    if "soft_label" in rows.columns:
-        shares = {str(c): f"get(soft_label, {c})" for c in range(log.n_classes)}
-    else:
-        mixed = vectors.is_mixed(F.col("mix_label"), F.col("lam"), log.n_classes)
-        partner = F.when(mixed, F.col("mix_label")).otherwise(F.col("class_label"))
-        rows = rows.withColumns({"mix_label": partner, "lam": F.when(mixed, F.col("lam"))})
-        shares = {"class_label": "nvl(lam, 1)", "mix_label": "nvl(1 - lam, 0)"}
-
-    def row_loss(weight: str) -> Column:
-        masses = {c: f"{share} * {weight.format(c=c)}" for c, share in shares.items()}
-        terms = [f"{mass} * {LOG_PROBABILITY.format(c=c)}" for c, mass in masses.items()]
-        return F.expr(f"try_divide(0 - ({' + '.join(terms)}), {' + '.join(masses.values())})")
-
-    rows = rows.withColumn("weights", F.lit([float(weight) for weight in class_weights]))
-    both = row_loss("1").alias("plain"), row_loss("get(weights, {c})").alias("weighted")
-    return log.once(rows, *by, *both).groupBy(*by).agg(
+    weights = F.lit([float(weight) for weight in class_weights])
+    target = _target_shares(log)
+    weighted = [(label, share * F.get(weights, label)) for label, share in target]
+    rows = log.once(
+        with_normalizer(log.measurable, log.n_classes),
+        *by,
+        _mean_surprise(target).alias("plain"),
+        _mean_surprise(weighted).alias("weighted"),
+    )
+    return rows.groupBy(*by).agg(
         F.count("*").alias("n_rows"),
         F.avg("plain").alias("mean_loss"),
         F.avg("weighted").alias("weighted_mean"),
@@ -74,36 +67,20 @@ def mixed_loss(log: ScoreLog, runs: DataFrame, batch: Sequence[str] = TRAINING_B
     """Each batch's loss under its run's ``loss_name``, weighted between both labels if ``mixed``.
 
     A batch with mixed rows is measured on those alone, at their smallest ``lam``. Runs that are
-    unlisted or name no known loss give no rows. They are joined last, to one row per batch.
+    unlisted or name no known loss give no rows. Runs are joined only to the aggregates.
     """
-    mixed = vectors.is_mixed(F.col("mix_label"), F.col("lam"), log.n_classes)
-    rows = log.labelled_logits(*batch, "mix_label", F.when(mixed, F.col("lam")).alias("lam"))
-    both_labels = "if(isnull(lam), array(class_label), array(class_label, mix_label))"
-    sides = rows.selectExpr(
-        *batch, "lam", "logits", f"posexplode({both_labels}) AS (side, class_label)"
-    )
-    per_side = (
-        with_normalizer(sides, log.n_classes)
-        .groupBy(*batch, F.isnotnull("lam").alias("mixed"), "side")
+    named = runs.select("run_id", "loss_name").where(F.col("loss_name").isin(*OBJECTIVES))
+    chosen = F.coalesce(*(F.when(F.col("loss_name") == name, F.col(name)) for name in OBJECTIVES))
+    part = F.expr("if(side = 0, lam, 1 - lam)") * chosen
+    return (
+        lookup(_losses_per_side(log, batch), named, ["run_id"])
+        .groupBy(*batch, "loss_name")
         .agg(
-            F.coalesce(F.min("lam"), F.lit(1.0)).alias("lam"),
-            F.avg(_cross_entropy()).alias("CE_loss"),
-            F.avg(_squared_error(log.n_classes)).alias("MSE"),
-            *class_totals(SOFT_TOTALS, log.n_classes),
+            F.max("mixed").alias("mixed"),
+            F.max_by("lam", "mixed").alias("lam"),
+            F.max_by("n_rows", "mixed").alias("n_rows"),
+            F.coalesce(F.sum(F.when(F.col("mixed"), part)), F.sum(part)).alias("loss"),
         )
-        .withColumn("F1_loss", soft_f1_loss_of_totals())
-    )
-    names, share = ("CE_loss", "F1_loss", "MSE"), "if(side = 0, lam, 1 - lam)"
-    blended = [f"'{n}', nvl(sum({share} * {n}) FILTER (WHERE mixed), sum({n}))" for n in names]
-    batches = per_side.groupBy(*batch).agg(
-        F.max("mixed").alias("mixed"),
-        F.max_by("lam", "mixed").alias("lam"),
-        F.max_by("n_rows", "mixed").alias("n_rows"),
-        F.expr(f"map({', '.join(blended)}) AS losses"),
-    )
-    chosen = runs.select("run_id", "loss_name").where(F.col("loss_name").isin(*names))
-    return lookup(batches, chosen, ["run_id"]).selectExpr(
-        *batch, "loss_name", "mixed", "lam", "n_rows", "losses[loss_name] AS loss"
     )
 
 
@@ -120,13 +97,51 @@ def loss_quantiles(
     return summary.select(*by, "n_rows", *named)
 
 
-def _cross_entropies(log: ScoreLog, by: Sequence[str]) -> DataFrame:
-    rows = with_normalizer(log.measurable, log.n_classes)
-    return log.once(rows, *by, _cross_entropy().alias("loss"))
+def _losses_per_side(log: ScoreLog, batch: Sequence[str]) -> DataFrame:
+    """Every loss of a batch's plain rows, and of its mixed rows against each of their labels.
+
+    ``side`` is 0 for the sample's own label and 1 for its partner's.
+    """
+    labels = "if(isnull(lam), array(class_label), array(class_label, mix_label))"
+    sides = log.labelled_logits(*batch, "mix_label", log.lam).selectExpr(
+        *batch, "lam", "logits", f"posexplode({labels}) AS (side, class_label)"
+    )
+    return (
+        with_normalizer(sides, log.n_classes)
+        .groupBy(*batch, F.isnotnull("lam").alias("mixed"), "side")
+        .agg(
+            F.coalesce(F.min("lam"), F.lit(1.0)).alias("lam"),
+            F.avg(_surprise(F.col("class_label"))).alias("CE_loss"),
+            F.avg(_squared_error(log.n_classes)).alias("MSE"),
+            *class_totals(SOFT_TOTALS, log.n_classes),
+        )
+        .withColumn("F1_loss", soft_f1_loss_of_totals())
+    )
 
 
-def _cross_entropy() -> Column:
-    return 0 - F.expr(LOG_PROBABILITY.format(c="class_label"))
+def _target_shares(log: ScoreLog) -> list[tuple[Column, Column]]:
+    """The classes that a row's target may be spread over, each with its share."""
+    if "soft_label" in log.rows.columns:
+        return [(F.lit(c), F.get("soft_label", c)) for c in range(log.n_classes)]
+    own = F.col("class_label")
+    lam = F.coalesce(log.lam, F.lit(1.0))
+    partner = F.when(lam < 1, F.col("mix_label")).otherwise(own)
+    return [(own, lam), (partner, 1 - lam)]
+
+
+def _mean_surprise(shares: Sequence[tuple[Column, Column]]) -> Column:
+    total = sum(share * _surprise(label) for label, share in shares)
+    return F.try_divide(total, sum(share for _, share in shares))
+
+
+def _surprise(label: Column) -> Column:
+    """Minus the log-probability of a class, which is the cross-entropy if it is the label."""
+    return F.col("top_logit") - F.get("logits", label) + F.col("log_sum")
+
+
+def _cross_entropies(log: ScoreLog, by: Sequence[str]) -> DataFrame:
+    rows = with_normalizer(log.measurable, log.n_classes)
+    return log.once(rows, *by, _surprise(F.col("class_label")).alias("loss"))
 
 
 def _squared_error(n_classes: int) -> Column:

@@ -26,6 +26,7 @@ CLASS_TOTALS = {
     "p_right": f"sum(if(class_label = {{c}}, {PROBABILITY.format(c='class_label')}, 0))",
 }
 HARD_TOTALS = ("n_labelled", "n_predicted", "n_right")
+SOFT_TOTALS = ("n_labelled", "p_total", "p_right")
 
 # Sketches of 2^16 buckets count distinct values to about 0.4%.
 SKETCH_BITS = 16
@@ -121,7 +122,8 @@ def macro_f1(log: ScoreLog, by: Sequence[str] = EPOCH) -> DataFrame:
 
 def attribute_accuracy(log: ScoreLog, by: Sequence[str] = EPOCH) -> DataFrame:
     """Accuracy in mask state, in gender, in age band, and in all three together."""
-    ans, label = F.col("ans"), F.col("class_label")
+    ans = F.col("ans")
+    label = F.col("class_label")
     agreements = {f"{part.name}_accuracy": part.of(ans) == part.of(label) for part in ATTRIBUTES}
     agreements["accuracy"] = ans == label
     shares = [F.avg(agrees.cast("double")).alias(name) for name, agrees in agreements.items()]
@@ -130,8 +132,7 @@ def attribute_accuracy(log: ScoreLog, by: Sequence[str] = EPOCH) -> DataFrame:
 
 def mixed_accuracy(log: ScoreLog, by: Sequence[str] = EPOCH) -> DataFrame:
     """Accuracy that credits a mixed row's prediction with the weight of the label that it hits."""
-    mixed = vectors.is_mixed(F.col("mix_label"), F.col("lam"), log.n_classes)
-    rows = log.predictions(*by, "mix_label", F.when(mixed, F.col("lam")).alias("lam"))
+    rows = log.predictions(*by, "mix_label", log.lam)
     earned = "if(ans = class_label, nvl(lam, 1), 0) + if(ans = mix_label, nvl(1 - lam, 0), 0)"
     return rows.groupBy(*by).agg(
         F.count("*").alias("n_rows"),

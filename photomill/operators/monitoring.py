@@ -28,7 +28,8 @@ def track_best(epochs: DataFrame, sign: Column | int = 1) -> DataFrame:
     A null value never improves.
     """
     in_order = _epochs_in_order()
-    cost, place = F.col("metric_value") * sign, F.col("_place")
+    cost = F.col("metric_value") * sign
+    place = F.col("_place")
     best_before = F.min(cost).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     beaten = F.coalesce(cost - best_before > TIE_TOLERANCE, F.lit(False))
     last_improved = F.zeroifnull(F.max(F.when(F.col("improved"), place)).over(in_order))
@@ -59,6 +60,7 @@ def replay_epochs(averages: DataFrame, runs: DataFrame) -> DataFrame:
     """
     settings = ["sign", "early_stop", "save_period"]
     watched = F.col("metric").eqNullSafe(F.col("watched_metric"))
+    # One partitioning by run serves the join, the aggregate and all the windows after it.
     epochs = (
         averages.join(with_monitor(runs).select("run_id", "watched_metric", *settings), "run_id")
         .repartition("run_id")
@@ -94,9 +96,11 @@ def early_stops(epochs: DataFrame, runs: DataFrame) -> DataFrame:
 
 def saved_checkpoints(epochs: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run: the epochs that it saves, the last of them to improve, and the truly best epoch."""
-    epoch, period = F.col("epoch"), F.when(F.col("save_period") >= 1, F.col("save_period"))
-    saved, improved = epoch % period == 0, F.col("monitored") & F.col("improved")
-    per_run = epochs.where("before_stop").groupBy("run_id").agg(
+    epoch = F.col("epoch")
+    saved = epoch % F.when(F.col("save_period") >= 1, F.col("save_period")) == 0
+    improved = F.col("monitored") & F.col("improved")
+    reached = epochs.where("before_stop")
+    per_run = reached.groupBy("run_id").agg(
         F.sort_array(F.collect_list(F.when(saved, epoch))).alias("saved_epochs"),
         F.max(F.when(saved & improved, epoch)).alias("best_saved_epoch"),
         F.max(F.when(improved, epoch)).alias("true_best_epoch"),
@@ -124,12 +128,13 @@ def monitor_problems(epochs: DataFrame, runs: DataFrame) -> DataFrame:
 
 def run_status(epochs: DataFrame, patience: int) -> DataFrame:
     """Per run, from each epoch's loss as ``metric_value``: when it stops, and its best epoch."""
-    counts = F.when(F.col("improved") & F.col("before_stop"), F.col("epoch"))
-    return with_stop(track_best(epochs), patience).groupBy("run_id").agg(
+    tracked = with_stop(track_best(epochs), patience)
+    improving = F.when(F.col("improved") & F.col("before_stop"), F.col("epoch"))
+    return tracked.groupBy("run_id").agg(
         F.count("*").cast("int").alias("n_epochs"),
         F.min("stop_epoch").alias("stop_epoch"),
-        F.max(counts).alias("best_epoch"),
-        F.max_by("metric_value", counts).alias("best_loss"),
+        F.max(improving).alias("best_epoch"),
+        F.max_by("metric_value", improving).alias("best_loss"),
     )
 
 

@@ -4,15 +4,16 @@ from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from photomill.kernels.arrow import to_numpy
 from photomill.operators import metrics
 from photomill.operators.scores import ScoreLog
 
-# Maps one batch's logits, shaped (sample, class), and its labels to a number.
-BatchMetric = Callable[[np.ndarray, np.ndarray], float]
+# A function from one batch's logits, shaped (sample, class), and its labels to a number, or an
+# aggregate over the columns ``logits`` and ``class_label``.
+BatchMetric = Callable[[np.ndarray, np.ndarray], float] | Column
 
 # Name -> the aggregation that gives the metric per group, and the column that holds it.
 BUILT_IN = {
@@ -31,12 +32,13 @@ def mean_over_batches(
 ) -> DataFrame:
     """``n_batches`` and the plain mean of the named metric over them as ``metric_value``.
 
-    Built-in metrics are aggregates. A ``custom`` function is handed one mini-batch at a time, so
-    its input is bounded by the run's batch size, however many rows the run has.
+    Aggregates, built in or ``custom``, work on batches of any size. A function is handed one whole
+    mini-batch at a time, which is what once fitted the training device, however large the run is.
     """
     custom = custom or {}
     if name in custom:
-        values = _apply(custom[name], log, [*by, batch])
+        batches = log.labelled_logits(*by, batch).groupBy(*by, batch)
+        values = batches.agg(_as_aggregate(custom[name]).alias("value"))
     elif name in BUILT_IN:
         measure, column = BUILT_IN[name]
         values = measure(log, [*by, batch]).withColumnRenamed(column, "value")
@@ -46,10 +48,12 @@ def mean_over_batches(
     return values.groupBy(*by).agg(*summary)
 
 
-def _apply(metric: BatchMetric, log: ScoreLog, batch: Sequence[str]) -> DataFrame:
+def _as_aggregate(metric: BatchMetric) -> Column:
+    if isinstance(metric, Column):
+        return metric
+
     @F.arrow_udf("double")
     def measure(logits: pa.Array, labels: pa.Array) -> float:
         return float(metric(to_numpy(logits).astype(float), to_numpy(labels)))
 
-    batches = log.labelled_logits(*batch).groupBy(*batch)
-    return batches.agg(measure("logits", "class_label").alias("value"))
+    return measure("logits", "class_label")

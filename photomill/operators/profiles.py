@@ -13,7 +13,8 @@ def validate_profiles(profiles: DataFrame) -> DataFrame:
     # Matching on the line number, which is unique, keeps a much-repeated path off a single task.
     first_lines = profiles.groupBy("profile_path").agg(F.min("line_no").alias("line_no"))
     first_lines = first_lines.select("line_no", F.lit(True).alias("is_first"))
-    gender, age = F.col("gender"), F.col("age")
+    gender = F.col("gender")
+    age = F.col("age")
     status = (
         F.when(F.isnull("profile_path"), "no_path")
         .when(F.isnull("is_first"), "repeated")

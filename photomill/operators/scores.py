@@ -35,6 +35,12 @@ class ScoreLog:
         """The sound rows whose label is a class."""
         return self.sound.where(is_class(F.col("class_label"), self.n_classes))
 
+    @property
+    def lam(self) -> Column:
+        """The column ``lam``, but null unless the row is really mixed."""
+        mixed = vectors.is_mixed(F.col("mix_label"), F.col("lam"), self.n_classes)
+        return F.when(mixed, F.col("lam")).alias("lam")
+
     def once(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
         """The ``columns`` of some of the log's ``rows``, with copies taken once.
 

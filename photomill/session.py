@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A decoded camera photo takes 590 KB, so Spark's 4,096 rows per batch would take 2.4 GB.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,11 +31,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if configured:
+        # Spark adopts the setting by itself only if it was made before the application started.
+        if not current or urlsplit(configured).path.rstrip("/") + "/" not in current:
+            context.setCheckpointDir(configured)
+    elif not current:
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="photomill-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="photomill-"))
     return context.getCheckpointDir()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photomill.kernels.network import Layer, Network
-from photomill.sources.tables import as_pattern, data_files, from_records, table_path, write_table
+from photomill.sources.tables import from_records, matching_paths, table_path, write_table
 
 BEST_MODEL = "model_best"
 CLASS_HEAD = "class"
@@ -117,7 +117,7 @@ class OnnxModel:
 
 def load_model(spark: SparkSession, folder: str, name: str = BEST_MODEL) -> Model:
     """The folder's file ``<name>.onnx``, or else that row of its ``model_checkpoints`` table."""
-    exported = f"{folder}/{as_pattern(name)}.onnx"
-    if data_files(spark, exported):
+    exported = f"{folder}/{name}.onnx"
+    if matching_paths(spark, exported):
         return OnnxModel(bytes(spark.read.format("binaryFile").load(exported).first().content))
     return read_network(spark.read.parquet(table_path(folder, "model_checkpoints")), name)

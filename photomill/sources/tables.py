@@ -4,7 +4,6 @@ import re
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,11 +42,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def as_pattern(name: str) -> str:
-    """A file pattern that matches only this name."""
-    return f"{{{name}}}"
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the standard tables with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
@@ -59,7 +53,7 @@ def stream_table(
     """Read one of the standard tables as a stream that picks up files as they are added."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_delivery)
     # A stream cannot start from a single file's path, but it can from a pattern that matches it.
-    return reader.parquet(table_path(folder, as_pattern(name)))
+    return reader.parquet(table_path(folder, "{" + name + "}"))
 
 
 def write_table(
@@ -81,19 +75,20 @@ def from_records(spark: SparkSession, records: Sequence[dict | tuple], schema: s
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """The committed files at or below a path; none if the path does not exist."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    try:
-        return reader.load([path]).inputFiles()
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return []
-        raise
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a file pattern, on any file system that Spark is set up for."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
+def write_numbered(rows: DataFrame, prefix: str, number: int) -> None:
+    """Write one of a series of numbered Parquet folders, replacing any earlier attempt at it."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(f"{prefix}{number}", "overwrite")
 
 
-def partition_numbers(spark: SparkSession, path: str, column: str) -> list[int]:
-    """The numbers, ascending, of the ``<column>=<number>`` folders below a path that hold data."""
-    folder = re.compile(rf"/{column}=(\d+)/[^/]+$")
-    found = map(folder.search, data_files(spark, f"{path}/{column}=*"))
-    return sorted({int(match[1]) for match in found if match})
+def written_numbers(spark: SparkSession, prefix: str) -> list[int]:
+    """The numbers, ascending, for which :func:`write_numbered` has run to its end."""
+    markers = matching_paths(spark, f"{prefix}*/_SUCCESS")
+    return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from photomill.sources.tables import partition_numbers
+from photomill.sources.tables import write_numbered, written_numbers
 
 
 @dataclass(frozen=True)
@@ -17,7 +17,8 @@ class UpsertTable:
     A write only adds a numbered folder of changes, so it costs what it holds, however large the
     table is. Reading picks each key's newest rows: those highest in the ``precedence`` columns, or
     else written last. After ``compact_after`` writes the merged rows are stored as a snapshot,
-    which bounds what a reader has to merge. The table takes one writer at a time.
+    which bounds what a reader has to merge. Readers never see an unfinished write. The table
+    takes one writer at a time.
     """
 
     spark: SparkSession
@@ -29,21 +30,21 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Write ``rows`` and read them back. Writing the newest ``version`` again is harmless."""
-        _, changes = self._live_versions()
-        newest = max(changes, default=-1)
+        snapshot, changes = self._live_versions()
+        newest = max([*snapshot, *changes], default=-1)
         version = newest + 1 if version is None else version
         if version < newest:
             raise ValueError(f"{self.path} is at version {newest}, cannot write version {version}")
         if version > newest and len(changes) >= self.compact_after:
-            self.read().write.parquet(self._folder("snapshots", newest), "overwrite")
-        rows.write.parquet(self._folder("changes", version), "overwrite")
-        return self.spark.read.schema(self.schema).parquet(self._folder("changes", version))
+            write_numbered(self.read(), self._snapshots, newest)
+        write_numbered(rows, self._changes, version)
+        return self.spark.read.schema(self.schema).parquet(f"{self._changes}{version}")
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those that match ``keys`` in the key columns that it has."""
         snapshot, changes = self._live_versions()
-        folders = [self._folder("snapshots", version) for version in snapshot]
-        folders += [self._folder("changes", version) for version in changes]
+        folders = [f"{self._snapshots}{version}" for version in snapshot]
+        folders += [f"{self._changes}{version}" for version in changes]
         rows = self.spark.read.schema(self.schema).parquet(*folders)
         version = F.regexp_extract("_metadata.file_path", r"version=(\d+)/[^/]+$", 1)
         rows = rows.withColumn("_version", version.cast("long"))
@@ -56,12 +57,15 @@ class UpsertTable:
         return rows.drop("_version", "_age")
 
     def _live_versions(self) -> tuple[list[int], list[int]]:
-        """The newest whole snapshot, if there is one, and the changes after it."""
-        changes = partition_numbers(self.spark, f"{self.path}/changes", "version")
-        snapshots = partition_numbers(self.spark, f"{self.path}/snapshots", "version")
-        # A snapshot is written before the next change, so a later change proves that it is whole.
-        snapshot = [version for version in snapshots if version < max(changes, default=-1)][-1:]
+        """The newest snapshot, if there is one, and the changes after it."""
+        snapshot = written_numbers(self.spark, self._snapshots)[-1:]
+        changes = written_numbers(self.spark, self._changes)
         return snapshot, [version for version in changes if version > max(snapshot, default=-1)]
 
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/version={version}"
+    @property
+    def _changes(self) -> str:
+        return f"{self.path}/changes/version="
+
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.path}/snapshots/version="

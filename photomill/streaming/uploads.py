@@ -38,6 +38,7 @@ def score_arrivals(files: DataFrame, model: Model, folder: str) -> LiveTable:
     predictions = score_photos(decoded.drop("file_format", "reason"), model).select(
         "file_path", "status", "ans", MASK.of(F.col("ans")).alias("mask_state")
     )
-    path, reader = table_path(folder, "predictions"), files.sparkSession.read
+    path = table_path(folder, "predictions")
+    reader = files.sparkSession.read
     writer = predictions.writeStream.format("parquet").option("path", path)
     return LiveTable(folder, writer, lambda: reader.schema(predictions.schema).parquet(path))

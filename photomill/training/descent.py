@@ -58,7 +58,8 @@ class FeatureSet(CachedRows):
     ):
         usable = usable_samples(samples, n_features, n_classes).where("phase IN ('train', 'valid')")
         super().__init__(usable.selectExpr("phase = 'train' AS train", "class_label", "features"))
-        self.n_features, self.n_classes = n_features, n_classes
+        self.n_features = n_features
+        self.n_classes = n_classes
         self.n_train = self.rows.where("train").count()
 
     def measure(self, states: Sequence[FitState]) -> list[Measurement]:
@@ -77,13 +78,14 @@ class FeatureSet(CachedRows):
                         totals[name]["slopes"] += _slopes(loss, logits, labels, inputs)
 
         totals = self.sum(np.dtype([(name, _layout(*head)) for name, head in heads.items()]), add)
-        return [_finish(totals[name], loss) for name, (_, loss) in heads.items()]
+        return [_finish(totals[name], state.settings) for name, state in zip(heads, states)]
 
 
 def phases_of(batch: pa.RecordBatch) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """For each phase in a :class:`FeatureSet` batch: the features, followed by a 1, and labels."""
     inputs = np.column_stack([to_numpy(batch["features"]), np.ones(batch.num_rows)])
-    train, labels = to_numpy(batch["train"]), to_numpy(batch["class_label"])
+    train = to_numpy(batch["train"])
+    labels = to_numpy(batch["class_label"])
     phases = {"train": train, "valid": ~train}
     return {phase: (inputs[rows], labels[rows]) for phase, rows in phases.items() if rows.any()}
 
@@ -113,7 +115,8 @@ def sweep(features: FeatureSet, candidates: Sequence[Settings]) -> list[EpochLog
 
 
 def _layout(matrix: np.ndarray, loss: str) -> np.dtype:
-    tally, n_sums = tally_layout(len(matrix)), 2 * len(matrix) if loss == "F1_loss" else 1
+    tally = tally_layout(len(matrix))
+    n_sums = 2 * len(matrix) if loss == "F1_loss" else 1
     slopes = ("slopes", float, (n_sums, *matrix.shape))
     return np.dtype([("train", tally), ("valid", tally), slopes])
 
@@ -136,11 +139,14 @@ def _slopes(loss: str, logits: np.ndarray, labels: np.ndarray, inputs: np.ndarra
     return np.array(of_right + [of_probability(c, slice(None)) for c in range(len(classes))])
 
 
-def _finish(total: np.ndarray, loss: str) -> Measurement:
-    train, valid = total["train"], total["valid"]
-    if loss == "F1_loss":
+def _finish(total: np.ndarray, settings: Settings) -> Measurement:
+    train = total["train"]
+    if settings.loss == "F1_loss":
         weights = np.concatenate(soft_f1_of(train)[1:])
     else:
         weights = [1 / max(train["n_labelled"].sum(), 1)]
-    gradient = np.tensordot(weights, total["slopes"], axes=1).ravel()
-    return Measurement(measures(train, loss, "Train"), measures(valid, loss, "Val"), gradient)
+    return Measurement(
+        train=measures(train, settings, "Train"),
+        valid=measures(total["valid"], settings, "Val"),
+        gradient=np.tensordot(weights, total["slopes"], axes=1).ravel(),
+    )

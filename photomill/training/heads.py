@@ -25,6 +25,9 @@ ABSENT_MARGIN = 30.0
 # Directions in which the standardised features vary less than this count as constant.
 FLAT_VARIANCE = 1e-12
 
+# Classes that are almost separable take MLlib many more than its usual 100 iterations.
+LOGISTIC_OPTIONS = {"family": "multinomial", "maxIter": 1000, "tol": 1e-4}
+
 # The soft F1 loss rewards sharp probabilities, so its search starts from sharpened class scores.
 # It ends when a stretch of steps gains less than the tolerance.
 SOFT_F1_SETTINGS = HEAD_SETTINGS.updated(lr=0.3, lr_gamma=1.0, epochs=200)
@@ -94,7 +97,7 @@ def fit_cross_entropy(
     if len(present) > 1:
         label = F.array_position(F.lit(present), F.col("value")) - 1
         points = train.select(label.alias("label"), array_to_vector("features").alias("features"))
-        model = LogisticRegression(family="multinomial", maxIter=1000, tol=1e-4).fit(points)
+        model = LogisticRegression(**LOGISTIC_OPTIONS).fit(points)
         matrix = np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector])
     return _head_of(_with_absent(matrix, present, n_values))
 
@@ -110,9 +113,8 @@ def fit_attributes(features: FeatureSet) -> dict[str, Network]:
 def fit_soft_f1(features: FeatureSet, settings: Settings = SOFT_F1_SETTINGS) -> Network:
     """Minimise the soft F1 loss over all train samples at once.
 
-    The loss is not convex, and from zero weights rare classes tend never to be predicted. The
-    search therefore starts from linear discriminant analysis, and steps in whitened
-    coordinates, so that one rate suits features of any scale.
+    The loss is not convex, so the search starts from a good head: that of linear discriminant
+    analysis. It steps in whitened coordinates, so that one rate suits features of any scale.
     """
     start, basis = _discriminant(feature_moments(features))
     state = FitState.start(_head_of(SOFT_F1_SHARPNESS * start), settings)

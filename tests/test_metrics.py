@@ -6,14 +6,14 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from photomill.operators import losses, metrics
+from photomill.operators import history, losses, metrics
 from photomill.operators.named_metrics import mean_over_batches
 from photomill.operators.scores import ScoreLog, with_softmax, with_targets
 from photomill.plans import losses as loss_plans
 from photomill.plans import metrics as metric_plans
 from photomill.plans import runs
 from photomill.plans.scores import sample_log
-from tests.support.tables import by_key, run_sql
+from tests.support.tables import assert_matches_sql, by_key, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -69,8 +69,8 @@ def test_class_weights_on_label_pairs_on_vectors_and_on_hard_labels(log):
 
 
 def test_metrics_are_chosen_by_name(log):
-    own = {"size": lambda logits, labels: logits.size + len(labels)}
-    expected = {"accuracy": 0.5, "f1_score": 0.444444, "top_k_acc": 1, "size": 20 / 3}
+    own = {"size": lambda logits, labels: logits.size + len(labels), "top": F.max("class_label")}
+    expected = {"accuracy": 0.5, "f1_score": 0.444444, "top_k_acc": 1, "size": 20 / 3, "top": 1}
     for name, value in expected.items():
         assert mean_over_batches(log, name, own, by=()).first() == near(3, value)
     with pytest.raises(ValueError, match="unknown metric 'recall'"):
@@ -110,6 +110,12 @@ def test_estimated_distinct_samples_lie_within_two_percent(spark, request, data)
         assert row[:2] == exact[:2] and row[2:] == pytest.approx(exact[2:], rel=0.02)
 
 
+def test_running_averages_are_the_same_when_crowded_batches_are_cut_up(spark, tables, monkeypatch):
+    monkeypatch.setattr(history, "BATCHES_PER_STRETCH", 3)
+    monkeypatch.setattr(history, "CROWDED_UPDATES", 2)
+    assert_matches_sql(runs.running_metric_mean(spark, tables), runs.RUNNING_AVERAGES_SQL, tables)
+
+
 def test_best_epoch_between_two_saves_is_lost(spark, odd):
     """Run 1 logs 0.9, 0.8, 0.8, 0.85, 0.7, 0.75, 0.76, 0.77, 0.6, with patience and period 2."""
     assert runs.early_stop_epoch(spark, odd).where("run_id = 1").first() == (1, True, 8, 9, 1)
