@@ -89,7 +89,10 @@ def read_heads(spark: SparkSession, folder: str, names: Sequence[str]) -> list[N
 
 
 class OnnxModel:
-    """A network exported to ONNX. Each task opens it once, on one thread."""
+    """A network exported to ONNX, a format that limits a file to 2 GB.
+
+    Its bytes travel with the task code, and each task opens it once, on one thread.
+    """
 
     def __init__(self, content: bytes):
         self._content = content
