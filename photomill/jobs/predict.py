@@ -1,17 +1,24 @@
-"""Classify the evaluation photos and write the submission; validate saved checkpoints."""
+"""Jobs that apply saved models: submissions, scores, features and validation."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from photomill.functions.paths import eval_path
+from photomill.jobs.intake import process_photos
 from photomill.operators import inference, predictions
 from photomill.operators.batching import BATCH_SIZE, shuffle_epochs
 from photomill.operators.catalog import locate_manifest
-from photomill.operators.images import IMAGE_COLUMNS, MODEL_INPUT, PLAIN_STEPS, InputFormat
+from photomill.operators.images import (
+    IMAGE_COLUMNS,
+    MODEL_INPUT,
+    PLAIN_STEPS,
+    InputFormat,
+    usable_photos,
+)
 from photomill.operators.joins import lookup
 from photomill.operators.metrics import batch_means
 from photomill.operators.scores import ScoreLog
@@ -85,6 +92,18 @@ def submit_stored_scores(manifest: DataFrame, scores: DataFrame, output: str) ->
     return _submit(predictions.attach_answers(manifest, answers), output, "submission.csv")
 
 
+def score_table(photos: DataFrame, model: Model, output: str) -> DataFrame:
+    """Write the ``scores`` of decoded photos, and report those that are unusable."""
+    return process_photos(photos, partial(inference.score_photos, model=model), output, "scores")
+
+
+def store_features(photos: DataFrame, model: inference.HasEndpoints, output: str) -> DataFrame:
+    """Write the usable photos' pooled features as ``sample_features``, ready for fitting heads."""
+    features = inference.pooled_features(usable_photos(photos), model)
+    samples = features.withColumnRenamed("photo_id", "sample_id")
+    return write_table(samples, output, "sample_features")
+
+
 def evaluate_checkpoints(photos: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """Each checkpoint's loss, accuracy and macro F1 on usable, labelled photos."""
     photos = photos.select("class_label", *IMAGE_COLUMNS)

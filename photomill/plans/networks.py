@@ -1,20 +1,17 @@
 """Queries that run or train the convolutional network."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photomill.functions.scores import argmax
 from photomill.jobs import predict, train
-from photomill.jobs.intake import process_photos
 from photomill.kernels.network import Network
 from photomill.operators import images, inference
 from photomill.plans.images import bare_photos
 from photomill.session import scratch_folder
 from photomill.sources.image_stores import ImageTable
 from photomill.sources.models import BEST_MODEL, read_network
-from photomill.sources.tables import read_table, write_table
+from photomill.sources.tables import read_table
 from photomill.training.runs import RunFolder
 from photomill.training.settings import Settings
 from photomill.training.trainer import starting_state, train_network
@@ -23,17 +20,16 @@ from photomill.training.trainer import starting_state, train_network
 def score_images(spark: SparkSession, tables: str) -> DataFrame:
     """The best checkpoint's scores, class and confidence for every photo."""
     photos = read_table(spark, tables, "photo_arrays").drop("phase", "class_label")
-    score = partial(inference.score_photos, model=_best_network(spark, tables))
-    return process_photos(photos, score, scratch_folder(spark, "scores"), "scores")
+    output = scratch_folder(spark, "scores")
+    return predict.score_table(photos, _best_network(spark, tables), output)
 
 
 def extract_features(spark: SparkSession, tables: str) -> DataFrame:
     """Every photo's pooled feature vector, stored as a table that heads can be fitted on."""
-    photos = images.usable_photos(read_table(spark, tables, "photo_arrays"))
-    features = inference.pooled_features(photos, _best_network(spark, tables))
-    samples = features.withColumnRenamed("photo_id", "sample_id")
-    stored = write_table(samples, scratch_folder(spark, "features"), "sample_features")
-    return stored.withColumnRenamed("sample_id", "photo_id")
+    photos = read_table(spark, tables, "photo_arrays")
+    output = scratch_folder(spark, "features")
+    samples = predict.store_features(photos, _best_network(spark, tables), output)
+    return samples.withColumnRenamed("sample_id", "photo_id")
 
 
 def extract_endpoints(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs on the streams of scores and metric updates that live runs log.
 
 Records may arrive late and more than once, with no limit on either, so these jobs set no watermark
-and remember every record id. Give a long-lived stream Spark's RocksDB state store.
+and remember every record id. The library's own session keeps that state on disk, in RocksDB.
 """
 
 from pyspark.sql import DataFrame

@@ -192,6 +192,32 @@ def test_head_fit_resumes_under_another_optimizer(spark, odd, tmp_path, caplog):
     assert_allclose(head.parameters, folder.load().network.parameters)
 
 
+def test_stored_features_feed_a_head_fit(odd, tmp_path):
+    (tmp_path / "short.json").write_text(json.dumps({"epochs": 1}))
+    run("features", tables=odd, models=odd, output=tmp_path)
+    run("fit-head", tables=tmp_path, output=tmp_path, settings=tmp_path / "short.json")
+    assert len(records(tmp_path, "sample_features")) == len(brute.whole_photos(odd))
+    assert any(records(tmp_path, "heads")[0].fc_weight)
+
+
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("score --models {odd}", ["scores.parquet", "unusable_photos.parquet"]),
+        ("submit", ["submission.csv", "unanswered.parquet"]),
+        ("record", ["run_history", "audit/epoch=4"]),
+        ("watch class-counts", ["class_counts"]),
+        ("watch answers", ["answers", "rejected_scores"]),
+        ("watch epoch-metrics", ["epoch_metrics"]),
+        ("watch patience", ["run_status"]),
+        ("watch-entrance --models {odd}", ["predictions.parquet"]),
+    ],
+)
+def test_command_writes_into_its_output_folder(odd, tmp_path, command, written):
+    run(*(word.format(odd=odd) for word in command.split()), tables=odd, output=tmp_path)
+    assert all(any((tmp_path / name).rglob("part-*")) for name in written)
+
+
 def test_query_command(odd, tmp_path):
     run("query", "datasets.class_distribution", tables=odd, output=tmp_path)
     assert len(records(tmp_path, "class_distribution")) == 18

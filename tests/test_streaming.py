@@ -21,7 +21,9 @@ def deliver(folder, name, rows):
     """Add a file of rows to a table that is being streamed."""
     table = Path(table_path(folder, name))
     table.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(arrow_table(name, rows), table / "_arriving")
+    (table / "_arriving").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
 def feed(spark, folder, name, job):
@@ -76,6 +78,21 @@ def test_run_status(spark, odd, tmp_path):
     assert_matches_sql(status, streams.RUN_STATUS_SQL, odd)
 
 
+def test_running_stream_picks_up_new_files(spark, odd, tmp_path):
+    rows = odd_rows.eval_scores()
+    deliver(tmp_path, "eval_scores", rows[::2])
+    stream = stream_table(spark, str(tmp_path), "eval_scores")
+    live = logs.current_answers(stream, f"{tmp_path}/out")
+    query = live.start()
+    try:
+        query.processAllAvailable()
+        deliver(tmp_path, "eval_scores", rows[1::2])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(live.read().drop("scored_at"), scores.LATEST_ANSWERS_SQL, odd)
+
+
 def test_late_update_withdraws_a_stop(spark, tmp_path):
     def after(*updates):
         shared = {"run_id": 1, "metric": "Val_loss"}
