@@ -1,0 +1,75 @@
+"""A guard for ``mapInArrow`` functions that both take and give a lot of data.
+
+Such a function can fill the loopback TCP connection to the JVM in both directions. Some Linux
+kernels then drop packets, and the task hangs for good unless the worker reads more of its input.
+The setting ``spark.python.unix.domain.socket.enabled`` avoids that too, but only at start-up.
+"""
+
+import math
+import threading
+import time
+from collections import deque
+from collections.abc import Callable, Iterator
+from itertools import islice
+
+import pyarrow as pa
+
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+STALL_SECONDS = 0.5
+
+# Twice what a socket can hold, and so all that it can take to free one.
+READ_AHEAD_BYTES = 64 << 20
+
+
+class _Input:
+    """A task's input, of which another thread may read a little ahead."""
+
+    def __init__(self, batches: Iterator[pa.RecordBatch]):
+        self._batches = batches
+        self._ahead: deque[pa.RecordBatch] = deque()
+        self._failure: Exception | None = None
+        self._reading = threading.Lock()
+
+    def __iter__(self) -> Iterator[pa.RecordBatch]:
+        return self
+
+    def __next__(self) -> pa.RecordBatch:
+        with self._reading:
+            if self._failure:
+                raise self._failure
+            return self._ahead.popleft() if self._ahead else next(self._batches)
+
+    def read_ahead(self) -> None:
+        """Take in one more batch, within the limit. A failure is kept for the task's own thread."""
+        with self._reading:
+            if sum(batch.nbytes for batch in self._ahead) < READ_AHEAD_BYTES:
+                try:
+                    self._ahead.extend(islice(self._batches, 1))
+                except Exception as failure:
+                    self._failure = failure
+
+
+def reading_when_stalled(function: BatchFunction) -> BatchFunction:
+    """The same function, but taking in more input whenever a result is slow to leave."""
+
+    def guarded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source = _Input(batches)
+        finished = threading.Event()
+        offered_at = math.inf
+
+        def watch() -> None:
+            while not finished.wait(STALL_SECONDS):
+                if time.monotonic() - offered_at > STALL_SECONDS:
+                    source.read_ahead()
+
+        threading.Thread(target=watch, daemon=True).start()
+        try:
+            for result in function(source):
+                offered_at = time.monotonic()
+                yield result
+                offered_at = math.inf
+        finally:
+            finished.set()
+
+    return guarded

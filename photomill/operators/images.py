@@ -19,6 +19,7 @@ from photomill.functions.draws import Draw
 from photomill.functions.labels import is_class
 from photomill.kernels.arrow import to_binaries, to_lists, to_shapes
 from photomill.kernels.pixels import resize
+from photomill.kernels.read_ahead import reading_when_stalled
 from photomill.kernels.stacks import KernelCall, read_stacks, run_calls
 from photomill.operators.steps import Frame, Step, crop
 
@@ -213,7 +214,7 @@ def _run_kernels(
                     for columns in finish(images):
                         yield pa.record_batch([*own, *columns], names)
 
-    return rows.mapInArrow(run, result)
+    return rows.mapInArrow(reading_when_stalled(run), result)
 
 
 def _as_pixels(images: np.ndarray) -> Iterator[Sequence[pa.Array]]:

@@ -1,0 +1,37 @@
+"""The guard against a connection that is full in both directions."""
+
+import time
+
+import pyarrow as pa
+import pytest
+
+from photomill.kernels import read_ahead
+
+BATCHES = [pa.record_batch({"number": [number]}) for number in range(10)]
+
+
+@pytest.fixture(autouse=True)
+def impatient(monkeypatch):
+    monkeypatch.setattr(read_ahead, "STALL_SECONDS", 0.005)
+    monkeypatch.setattr(read_ahead, "READ_AHEAD_BYTES", 3 * BATCHES[0].nbytes)
+
+
+def test_a_stalled_task_reads_up_to_the_limit_and_keeps_the_order():
+    taken = []
+    results = read_ahead.reading_when_stalled(iter)(taken.append(b) or b for b in BATCHES)
+    first = next(results)
+    time.sleep(0.5)
+    assert len(taken) == 4
+    assert [first, *results] == BATCHES
+
+
+def test_a_failure_while_reading_ahead_fails_the_task():
+    def breaking():
+        yield BATCHES[0]
+        raise ConnectionError("made-up failure")
+
+    results = read_ahead.reading_when_stalled(iter)(breaking())
+    next(results)
+    time.sleep(0.2)
+    with pytest.raises(ConnectionError):
+        next(results)
