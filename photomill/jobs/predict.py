@@ -1,6 +1,6 @@
 """Jobs that apply saved models: submissions, scores, features and validation."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from itertools import batched
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from photomill.functions.paths import eval_path
 from photomill.jobs.intake import process_photos
+from photomill.kernels.network import Model, Network
 from photomill.operators import inference, predictions
 from photomill.operators.batching import BATCH_SIZE, shuffle_epochs
 from photomill.operators.catalog import locate_manifest
@@ -26,7 +27,7 @@ from photomill.operators.steps import Step, resize
 from photomill.session import stored
 from photomill.sources.csv_files import write_submission
 from photomill.sources.image_stores import ImageStore
-from photomill.sources.models import Model, OnnxModel, load_model, network_of
+from photomill.sources.models import OnnxModel, load_model, network_of
 from photomill.sources.tables import from_records, write_table
 
 # Height and width to which photos are brought for a model that is loaded by name.
@@ -34,7 +35,8 @@ NAMED_MODEL_SIZE = (128, 96)
 
 # Weights travel with the tasks, so one pass over the photos takes at most this many checkpoints.
 CHECKPOINTS_PER_PASS = 64
-QUALITY_COLUMNS = "model string, n_rows bigint, loss double, accuracy double, f1_score double"
+QUALITY_COLUMNS = """
+    checkpoint_name string, n_rows bigint, loss double, accuracy double, f1_score double"""
 
 
 def classify_manifest(
@@ -109,8 +111,8 @@ def evaluate_checkpoints(photos: DataFrame, checkpoints: DataFrame) -> DataFrame
     photos = photos.select("class_label", *IMAGE_COLUMNS)
     results = [from_records(photos.sparkSession, [], QUALITY_COLUMNS)]
     for group in batched(checkpoints.toLocalIterator(), CHECKPOINTS_PER_PASS):
-        models = {row.checkpoint_name: network_of(row.asDict()) for row in group}
-        results.append(inference.compare_models(photos, models))
+        networks = {row.checkpoint_name: network_of(row.asDict()) for row in group}
+        results.append(_evaluate_networks(photos, networks))
     return reduce(DataFrame.unionByName, results)
 
 
@@ -124,6 +126,17 @@ def validate_in_batches(
     return batch_means(ScoreLog(shuffled), by=["epoch"])
 
 
+def _evaluate_networks(photos: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
+    """One row per name, also without photos. Copies, such as the best checkpoint, run only once."""
+    weights = {name: network.parameters.tobytes() for name, network in networks.items()}
+    stand_in = {values: name for name, values in weights.items()}
+    pairs = [(name, stand_in[values]) for name, values in weights.items()]
+    names = from_records(photos.sparkSession, pairs, "checkpoint_name string, model string")
+    distinct = {name: networks[name] for name in stand_in.values()}
+    measured = names.join(inference.compare_models(photos, distinct), "model", "left")
+    return measured.drop("model").fillna({"n_rows": 0})
+
+
 def _submit(answers: DataFrame, output: str, file_name: str) -> DataFrame:
     """Store the answers first, so that sorting and reporting them does not compute them again."""
     answers = write_table(answers, output, "answers")

@@ -9,6 +9,9 @@ import numpy as np
 
 STRIDE = 2
 
+# Any model maps inputs shaped (photo, channel, row, column) to logits shaped (photo, class).
+Model = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Layer:

@@ -115,9 +115,10 @@ def _with_blocks(counted: DataFrame, updates: DataFrame) -> DataFrame:
     """Add a ``block`` of moderate size that rises with ``batch_no`` and then ``update_id``."""
     stretch = F.floor(F.col("batch_no") / BATCHES_PER_STRETCH)
     sizes = updates.groupBy(*SERIES, stretch.alias("stretch")).count()
-    crowded = stored(sizes.where(F.col("count") > CROWDED_UPDATES))
+    crowded = sizes.where(F.col("count") > CROWDED_UPDATES)
     if crowded.isEmpty():
         return counted.withColumn("block", stretch)
-    marked = lookup(counted.withColumn("stretch", stretch), crowded, [*SERIES, "stretch"], "left")
+    stretched = counted.withColumn("stretch", stretch)
+    marked = lookup(stretched, stored(crowded), [*SERIES, "stretch"], "left")
     finer = F.when(F.isnotnull("count"), F.struct("batch_no", range_block(updates, "update_id")))
     return marked.withColumn("block", F.struct("stretch", finer))

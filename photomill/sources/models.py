@@ -1,13 +1,13 @@
 """Saved models: rows of a checkpoint table, and ONNX files."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from photomill.kernels.network import Layer, Network
+from photomill.kernels.network import Layer, Model, Network
 from photomill.sources.tables import from_records, matching_paths, table_path, write_table
 
 BEST_MODEL = "model_best"
@@ -16,8 +16,6 @@ CLASS_HEAD = "class"
 # Weight shapes of the network in ``model_checkpoints``: outputs, inputs, kernel rows and columns.
 NETWORK_SHAPES = {"conv1": (8, 3, 2, 2), "conv2": (32, 8, 3, 3), "fc": (18, 32)}
 
-# A model maps inputs shaped (photo, channel, row, column) to logits shaped (photo, class).
-Model = Callable[[np.ndarray], np.ndarray]
 Shapes = Mapping[str, Sequence[int]]
 
 

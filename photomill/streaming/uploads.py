@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from photomill.functions.labels import MASK, MINORITY_AGE
+from photomill.kernels.network import Model
 from photomill.operators.catalog import evaluation_images, labelled_files, training_images
 from photomill.operators.decoding import decode_files
 from photomill.operators.inference import score_photos
-from photomill.sources.models import Model
 from photomill.sources.tables import table_path
 from photomill.streaming.live import LiveTable, keep_aggregate
 

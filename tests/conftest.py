@@ -15,6 +15,7 @@ from tests.support.tables import write_data_folder, write_tables
 def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

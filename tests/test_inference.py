@@ -69,6 +69,11 @@ def test_checkpoints_are_validated_in_as_many_passes_as_it_takes(spark, odd, mon
         assert measures == pytest.approx(wanted)
 
 
+def test_copies_of_a_checkpoint_get_the_very_same_measures(spark, odd):
+    rows = {name: rest for name, *rest in networks.evaluate_checkpoints(spark, odd).collect()}
+    assert rows["model_best"] == rows["checkpoint-epoch4"] != rows["checkpoint-epoch2"]
+
+
 def test_validation_in_shuffled_batches(spark, odd, expected):
     photos = labelled_photos(read_table(spark, odd, "photo_arrays"))
     shuffled = shuffle_epochs(photos, range(1, 3), key="photo_id", batch_size=8).collect()

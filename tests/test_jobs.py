@@ -19,8 +19,9 @@ from photomill.sources.models import read_heads
 from photomill.sources.tables import read_table
 from photomill.training.runs import RunFolder
 from tests.support import brute_force as brute
-from tests.support.encoders import onnx_classifier
-from tests.support.tables import by_key, records, run_sql
+from tests.support.encoders import onnx_classifier, png
+from tests.support.odd_rows import noise
+from tests.support.tables import by_key, records, run_sql, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -123,6 +124,16 @@ def test_preview_passes_over_a_damaged_first_photo(spark, odd, odd_folder, monke
         assert_allclose(brute.image_of(row), expected, atol=0.5001)
 
 
+def test_preview_shows_what_there_is_and_nothing_from_a_sidecar_folder(spark, tmp_path):
+    folders = ["._1_male_A_20", "2_male_A_20"]
+    people = [{"line_no": n, "profile_path": folder} for n, folder in enumerate(folders)]
+    paths = [f"train/images/{folder}/normal.jpg" for folder in folders]
+    files = [{"file_path": path, "file_bytes": png(noise(0))} for path in paths]
+    tables = write_tables(tmp_path, person_profiles=people, image_files=files)
+    shown = dataset_plans.preview_augmentations(spark, tables).collect()
+    assert [row.file_path for row in shown] == [paths[1]] * 3
+
+
 def test_submission_has_every_line_in_order(odd, odd_folder, tmp_path):
     run("predict", data=odd_folder, models=odd, output=tmp_path)
     answers = sorted(records(tmp_path, "answers"), key=lambda row: row.line_no)

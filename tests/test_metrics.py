@@ -110,6 +110,12 @@ def test_estimated_distinct_samples_lie_within_two_percent(spark, request, data)
         assert row[:2] == exact[:2] and row[2:] == pytest.approx(exact[2:], rel=0.02)
 
 
+def test_class_that_is_never_missed_gets_exactly_zero(log):
+    numbered = ScoreLog(log.rows.withColumn("sample_id", F.col("batch_no")), n_classes=3)
+    found = metrics.missed_samples(numbered, ["class_label"])
+    assert sorted(found.collect()) == [(0, 2, 1), (1, 1, 0), (2, 1, 1)]
+
+
 def test_running_averages_are_the_same_when_crowded_batches_are_cut_up(spark, tables, monkeypatch):
     monkeypatch.setattr(history, "BATCHES_PER_STRETCH", 3)
     monkeypatch.setattr(history, "CROWDED_UPDATES", 2)
