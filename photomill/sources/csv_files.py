@@ -39,17 +39,18 @@ def read_lines(spark: SparkSession, path: str, headers: Mapping[str, tuple[str,
     """Read columns of a CSV file, or folder of parts, by header name, and ignore the others.
 
     Empty text and values of the wrong type become null. ``line_no`` is the column of that name if
-    the file has one, else the line's place counted from 0. Quoted text may hold line breaks, so
-    one task reads each file; deliver a very long list in parts.
+    the file has one, else the line's place counted from 0. Large files are split among tasks,
+    unless quoted text holds line breaks; then a file can only be read from its start.
     """
-    lines = spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False).csv(path)
+    reader = spark.read.options(**CSV_OPTIONS, enforceSchema=False)
+    lines = reader.csv(path, multiLine=_has_quoted_line_breaks(spark, path))
     missing = [header for header in headers if header not in lines.columns]
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")
     if "line_no" not in lines.columns:
         lines = lines.select(
             *headers,
-            F.col("_metadata.file_path").alias("_part"),
+            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_part"),
             F.monotonically_increasing_id().alias("_place"),
         )
         lines = number_rows(lines, [], F.col("_part"), ["_place"])
@@ -84,3 +85,9 @@ def write_epoch_audit(predictions: DataFrame, folder: str, epoch: int) -> None:
 def read_audit(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_audit` wrote, given the schema of the predictions."""
     return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(f"{folder}/audit", schema)
+
+
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """A line that ends inside quoted text has an odd number of quotes."""
+    n_quotes = F.regexp_count("value", F.lit('"'))
+    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
