@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from photomill.operators.ranking import number_rows
+from photomill.sources.outputs import make_way, matching_paths
 
 # RFC 4180: quotes are doubled inside quoted text, and spaces belong to the value.
 CSV_OPTIONS = {
@@ -67,20 +68,24 @@ def write_submission(
     ordered = answers.select("line_no", "image_id", "ans").orderBy("line_no")
     lines = ordered.select(F.col("image_id").alias("ImageID"), "ans")
     writer = (lines.coalesce(1) if single_part else lines).write.options(**CSV_OPTIONS)
-    writer.csv(f"{folder}/{name}", "overwrite")
+    writer.csv(make_way(answers.sparkSession, f"{folder}/{name}"))
 
 
 def write_audit(predictions: DataFrame, folder: str) -> None:
     """Write predictions to one CSV folder per epoch, replacing only the epochs that they hold."""
+    spark = predictions.sparkSession
+    if matching_paths(spark, f"{folder}/audit"):
+        for (epoch,) in predictions.select("epoch").distinct().toLocalIterator():
+            make_way(spark, f"{folder}/audit/epoch={epoch}")
     # Rebalancing gives a small epoch one file and splits a large one over many tasks.
     writer = predictions.hint("rebalance", "epoch").write.partitionBy("epoch")
-    writer = writer.options(**CSV_OPTIONS, partitionOverwriteMode="dynamic")
-    writer.csv(f"{folder}/audit", "overwrite")
+    writer.options(**CSV_OPTIONS).csv(f"{folder}/audit", "append")
 
 
 def write_epoch_audit(predictions: DataFrame, folder: str, epoch: int) -> None:
     """As :func:`write_audit`, for the predictions of a single epoch, which need no shuffle."""
-    predictions.write.options(**CSV_OPTIONS).csv(f"{folder}/audit/epoch={epoch}", "overwrite")
+    path = make_way(predictions.sparkSession, f"{folder}/audit/epoch={epoch}")
+    predictions.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_audit(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

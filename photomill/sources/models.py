@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photomill.kernels.network import Layer, Model, Network
-from photomill.sources.tables import from_records, matching_paths, table_path, write_table
+from photomill.sources.outputs import matching_paths
+from photomill.sources.tables import from_records, table_path, write_table
 
 BEST_MODEL = "model_best"
 CLASS_HEAD = "class"

@@ -1,6 +1,5 @@
 """Parquet tables. The table ``name`` of a folder is the file or folder ``<name>.parquet``."""
 
-import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -8,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from photomill.sources.outputs import make_way
+
 SCHEMAS = {
     "person_profiles": "line_no bigint, profile_path string, gender string, age int",
     "image_files": "file_path string, modified_at timestamp, file_size bigint, file_bytes binary",
@@ -59,9 +60,9 @@ def stream_table(
 def write_table(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store ``rows`` as the table ``name`` and read them back. The rest of the folder is kept."""
-    path = table_path(folder, name)
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
+    """Store ``rows`` as the table ``name``, in place of any earlier one, and read them back."""
+    path = make_way(rows.sparkSession, table_path(folder, name))
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
@@ -73,22 +74,3 @@ def from_records(spark: SparkSession, records: Sequence[dict | tuple], schema: s
     fields = StructType.fromDDL(schema)
     rows = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in records]
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)
-
-
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a file pattern, on any file system that Spark is set up for."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or []]
-
-
-def write_numbered(rows: DataFrame, prefix: str, number: int) -> None:
-    """Write one of a series of numbered Parquet folders, replacing any earlier attempt at it."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(f"{prefix}{number}", "overwrite")
-
-
-def written_numbers(spark: SparkSession, prefix: str) -> list[int]:
-    """The numbers, ascending, for which :func:`write_numbered` has run to its end."""
-    markers = matching_paths(spark, f"{prefix}*/_SUCCESS")
-    return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)

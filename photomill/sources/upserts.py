@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from photomill.sources.tables import write_numbered, written_numbers
+from photomill.sources.outputs import write_numbered, written_numbers
 
 
 @dataclass(frozen=True)

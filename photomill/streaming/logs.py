@@ -13,6 +13,7 @@ from photomill.operators.metrics import EPOCH, quality
 from photomill.operators.monitoring import run_status
 from photomill.operators.predictions import RECENCY, latest_answers
 from photomill.operators.scores import ScoreLog
+from photomill.sources.outputs import write_numbered
 from photomill.sources.upserts import UpsertTable
 from photomill.streaming.live import LiveTable, keep_aggregate
 
@@ -33,7 +34,7 @@ def current_answers(scores: DataFrame, folder: str) -> LiveTable:
 
     def deliver(rows: DataFrame, delivery: int) -> None:
         rejects = rows.withColumn("reason", reason).where(F.isnotnull("reason"))
-        rejects.write.parquet(f"{folder}/rejected_scores/delivery={delivery}", "overwrite")
+        write_numbered(rejects, f"{folder}/rejected_scores/delivery=", delivery)
         table.upsert(latest_answers(ScoreLog(rows)), delivery)
 
     return LiveTable(folder, scores.writeStream.foreachBatch(deliver), table.read)
