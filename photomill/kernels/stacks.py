@@ -1,6 +1,8 @@
-"""Group the images of an Arrow batch by size, so that each kernel call covers many of them."""
+"""Group the images of an Arrow batch into stacks, so that a kernel call covers many of them."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +17,7 @@ STACK_IMAGES = 128
 
 
 class Stack(NamedTuple):
-    """Images of one size, and the rows of the batch that they belong to."""
+    """Images of one size that take the same steps, and their rows in the batch."""
 
     rows: np.ndarray
     images: np.ndarray
@@ -35,49 +37,45 @@ class KernelCall(NamedTuple):
     kept: bool
 
 
-def read_stacks(batch: pa.RecordBatch) -> Iterator[Stack]:
-    """The images in ``height``, ``width`` and ``pixels``. The byte count gives the channels."""
-    sizes = [batch["height"], batch["width"], pc.binary_length(batch["pixels"])]
-    for (height, width, n_bytes), rows in _groups(sizes, np.arange(batch.num_rows)):
+def transformed_stacks(batch: pa.RecordBatch, calls: Sequence[KernelCall]) -> Iterator[Stack]:
+    """The batch's images after the calls. The byte count of ``pixels`` gives their channels."""
+    traits = [batch["height"], batch["width"], pc.binary_length(batch["pixels"])]
+    for call in calls:
+        arguments = batch[call.column]
+        traits.append(arguments.is_valid())
+        traits += [pc.struct_field(arguments, ["geometry", name]) for name in call.geometry]
+    known = (trait.fill_null(0) if trait.null_count else trait for trait in traits)
+    keys = zip(*(to_numpy(trait).tolist() for trait in known))
+    for (height, width, n_bytes, *_), alike in _places_by_key(keys).items():
         count = min(STACK_IMAGES, max(1, STACK_PIXELS // (height * width)))
-        for part in np.split(rows, range(count, len(rows), count)):
-            content = batch["pixels"].take(part).buffers()[2]
-            images = np.frombuffer(content, np.uint8, len(part) * n_bytes)
-            yield Stack(part, images.reshape(len(part), height, width, -1))
-
-
-def run_calls(batch: pa.RecordBatch, stack: Stack, calls: Sequence[KernelCall]) -> Iterator[Stack]:
-    """Pass a stack through the calls. It is split wherever its images come to differ in size."""
-    if not calls:
-        yield stack
-        return
-    for part in _run_call(batch, stack, calls[0]):
-        yield from run_calls(batch, part, calls[1:])
-
-
-def _run_call(batch: pa.RecordBatch, stack: Stack, call: KernelCall) -> list[Stack]:
-    arguments = batch[call.column].take(stack.rows)
-    chosen = to_numpy(arguments.is_valid())
-    if not chosen.any():
-        return [stack]
-    parts = [] if chosen.all() else [Stack(stack.rows[~chosen], stack.images[~chosen])]
-    geometry = [arguments.field("geometry").field(name).filter(chosen) for name in call.geometry]
-    for values, places in _groups(geometry, np.flatnonzero(chosen)):
-        drawn = {name: to_numpy(arguments.field(name).take(places)) for name in call.drawn}
-        result = call.kernel(stack.images[places], **dict(zip(call.geometry, values)), **drawn)
-        if isinstance(result, np.ndarray):
-            parts.append(Stack(stack.rows[places], result))
-        else:
-            parts += [Stack(stack.rows[[at]], image[None]) for at, image in zip(places, result)]
-    by_size = {}
-    for part in parts:
-        by_size.setdefault(part.images.shape[1:], []).append(part)
-    return [Stack(*map(np.concatenate, zip(*same))) for same in by_size.values()]
-
-
-def _groups(columns: list[pa.Array], places: np.ndarray) -> Iterator[tuple[tuple, np.ndarray]]:
-    """Each distinct combination of the columns' values, with the places that have it."""
-    groups = {}
-    for place, *values in zip(places.tolist(), *(to_numpy(c).tolist() for c in columns)):
-        groups.setdefault(tuple(values), []).append(place)
-    return ((values, np.array(members)) for values, members in groups.items())
+        for rows in map(np.array, batched(alike, count)):
+            content = batch["pixels"].take(rows).buffers()[2]
+            images = np.frombuffer(content, np.uint8, len(rows) * n_bytes)
+            stack = Stack(rows, images.reshape(len(rows), height, width, -1))
+            yield from _run_calls(batch, stack, calls)
+
+
+def _run_calls(batch: pa.RecordBatch, stack: Stack, calls: Sequence[KernelCall]) -> Iterator[Stack]:
+    """Pass a stack through the calls. It splits where a kernel gives a list of unequal images."""
+    rows, images = stack
+    for n_done, call in enumerate(calls, start=1):
+        arguments = batch[call.column]
+        first = arguments[rows[0]]
+        if not first.is_valid:
+            continue
+        geometry = {name: first["geometry"][name].as_py() for name in call.geometry}
+        drawn = {name: to_numpy(arguments.field(name).take(rows)) for name in call.drawn}
+        images = call.kernel(images, **geometry, **drawn)
+        if isinstance(images, list):
+            for places in _places_by_key(image.shape for image in images).values():
+                part = Stack(rows[places], np.stack([images[place] for place in places]))
+                yield from _run_calls(batch, part, calls[n_done:])
+            return
+    yield Stack(rows, images)
+
+
+def _places_by_key(keys: Iterable[tuple]) -> dict[tuple, list[int]]:
+    places = defaultdict(list)
+    for place, key in enumerate(keys):
+        places[key].append(place)
+    return places

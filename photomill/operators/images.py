@@ -20,7 +20,7 @@ from photomill.functions.labels import is_class
 from photomill.kernels.arrow import to_binaries, to_lists, to_shapes
 from photomill.kernels.pixels import resize
 from photomill.kernels.read_ahead import reading_when_stalled
-from photomill.kernels.stacks import KernelCall, read_stacks, run_calls
+from photomill.kernels.stacks import KernelCall, transformed_stacks
 from photomill.operators.steps import Frame, Step, crop
 
 IMAGE_COLUMNS = ("height", "width", "pixels")
@@ -208,11 +208,10 @@ def _run_kernels(
                 yield pa.record_batch(empty.drop_columns(consumed).columns + nulls, names)
                 batch = batch.filter(batch["pixels"].is_valid())
             kept = batch.drop_columns(consumed).columns
-            for stack in read_stacks(batch):
-                for places, images in run_calls(batch, stack, calls):
-                    own = [column.take(places) for column in kept]
-                    for columns in finish(images):
-                        yield pa.record_batch([*own, *columns], names)
+            for places, images in transformed_stacks(batch, calls):
+                own = [column.take(places) for column in kept]
+                for columns in finish(images):
+                    yield pa.record_batch([*own, *columns], names)
 
     return rows.mapInArrow(reading_when_stalled(run), result)
 

@@ -212,7 +212,7 @@ def custom(
     """Apply the caller's function from one RGB image to another, which may differ in size."""
 
     def checked(image: np.ndarray) -> np.ndarray:
-        result = np.asarray(function(image))
+        result = np.asarray(function(image.copy()))
         if result.dtype != np.uint8 or result.shape[2:] != (3,) or not result.size:
             raise ValueError(f"step {name!r} gave {result.dtype} {result.shape}, not an RGB image")
         return result

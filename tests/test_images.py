@@ -200,6 +200,15 @@ def test_steps_after_a_custom_function_see_the_new_size(spark, odd):
         assert_array_equal(image_of(rows[photo_id]), brute.crop_top(stretch(photo.image)))
 
 
+def test_custom_function_may_change_its_image_in_place(spark, odd):
+    def clear(image):
+        image[:] = 0
+        return image
+
+    rows = images.transform_images(plans.bare_photos(spark, odd), [steps.custom(clear)]).collect()
+    assert rows and not any(any(row.pixels) for row in rows)
+
+
 def test_custom_function_must_give_an_image(spark, odd):
     with pytest.raises(PySparkException, match="not an RGB image"):
         images.transform_images(plans.bare_photos(spark, odd), [steps.custom(np.ravel)]).collect()
