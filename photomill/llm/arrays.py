@@ -50,6 +50,25 @@ def slices(
             yield batch.slice(start, end - start)
 
 
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Recut batches sorted by ``key`` so that no group is split; give each with its groups' bounds.
+
+    For very many small groups, this is much cheaper than one call of a grouped function for each.
+    """
+    held = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        starts = run_starts(rows[key].to_numpy())
+        if len(starts) > 1:
+            yield rows.slice(0, starts[-1]), starts
+            rows = rows.slice(starts[-1])
+        held = rows.to_batches()
+    if count := sum(map(len, held)):
+        yield pa.Table.from_batches(held), np.array([0, count])
+
+
 def flatten(column: pa.Array | pa.ChunkedArray) -> Texts:
     """The bytes of a string or binary column without nulls."""
     column = column.cast(pa.large_binary())

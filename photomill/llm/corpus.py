@@ -74,3 +74,9 @@ def join_verdicts(docs: DataFrame, verdicts: DataFrame, how: str = "inner") -> D
     same_text = F.xxhash64(whole_text("docs.text")) == F.col("verdicts.text_hash")
     joined = docs.join(verdicts, same_id & same_text, how)
     return joined.drop(F.col("verdicts.doc_id"), F.col("verdicts.text_hash"))
+
+
+def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that an operator's verdicts call ``kept``."""
+    rejected = settle(verdicts.where("NOT kept").select("doc_id", "text_hash"))
+    return join_verdicts(docs, broadcast_if_small(rejected), "left_anti")

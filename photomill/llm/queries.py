@@ -1,10 +1,23 @@
 """Ready-made corpus queries: functions of a session and a folder that holds ``documents``."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from photomill.llm import mixing, quality_rules, repeated_passages, sharding
-from photomill.llm.corpus import read_documents, whole_text
+from photomill.llm import (
+    bpe,
+    kneser_ney,
+    licenses,
+    mixing,
+    near_duplicates,
+    perplexity,
+    quality_rules,
+    repeated_passages,
+    sharding,
+    toxicity,
+)
+from photomill.llm.corpus import broadcast_if_small, read_documents, read_labels, whole_text
 from photomill.session import scratch_folder
 
 # Sources in the order of their names get these weights, over and over.
@@ -12,6 +25,40 @@ SOURCE_WEIGHTS = (1, 2, 3)
 
 SHARD_COUNT = 64
 
+# Statements that the licence report counts wherever they stand, even within a longer one.
+BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
+
+TOXIC_FROM = 0.7
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+
+
+def perplexity_filter(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's perplexity under a model of all texts labelled good and not toxic."""
+    docs = read_documents(spark, tables)
+    good = read_labels(spark, tables).where("quality = 1 AND toxic IS DISTINCT FROM 1")
+    trusted = docs.join(broadcast_if_small(good.select("doc_id")), "doc_id", "left_semi")
+    model = kneser_ney.train_language_model(trusted)
+    return perplexity.classify_by_perplexity(docs, model).drop("text_hash")
+
+
+def license_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The licences that each document states, and where the three commonest statements stand."""
+    rules = licenses.standard_rules()
+    numbers = [number for number, rule in enumerate(rules) if rule.pattern in BASE_PHRASES]
+    base = F.filter("detections", lambda found: found.rule.isin(numbers))
+    labels = F.sort_array(F.array_union("labels", base.label))
+    return licenses.scan_licenses(read_documents(spark, tables), rules).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base.first_word).alias("first_word"),
+        F.array_max(base.first_word).alias("last_word"),
+        F.array_join(licenses.labels_of(base), ",").alias("base_labels"),
+        F.array_join(labels, ",").alias("labels"),
+        "score",
+    )
+
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from each document."""
@@ -19,6 +66,20 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one that stays."""
+    return near_duplicates.near_duplicate_groups(read_documents(spark, tables)).drop("text_hash")
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of a held-out third."""
+    docs = read_documents(spark, tables)
+    model = toxicity.train_toxicity_model(docs, read_labels(spark, tables).where(~_held_out()))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
 def shard_placement(spark: SparkSession, tables: str) -> DataFrame:
     """Write all documents out as shards, and list where each is found there."""
     shards = sharding.numbered_shards(SHARD_COUNT)
@@ -36,6 +97,13 @@ def quality_votes(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def token_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text they decode to."""
+    encoded = bpe.encode_texts(read_documents(spark, tables), default_vocabulary(), verify=True)
+    digest = F.sha2("token_ids", 256).alias("ids_sha256")
+    return encoded.select("doc_id", "n_tokens", digest, "decoded_sha256")
+
+
 def passage_removal(spark: SparkSession, tables: str) -> DataFrame:
     """What each document loses when 50-byte strings of earlier documents are cut out."""
     cut = repeated_passages.remove_repeated_passages(read_documents(spark, tables))
@@ -46,3 +114,12 @@ def passage_removal(spark: SparkSession, tables: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def default_vocabulary(folder: str | None = None) -> dict:
+    """The word-level BPE model in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return bpe.load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
