@@ -1,6 +1,6 @@
 """Jobs that apply saved models: submissions, scores, features and validation."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial, reduce
 from itertools import batched
 
@@ -12,27 +12,16 @@ from photomill.jobs.intake import process_photos
 from photomill.kernels.network import Model, Network
 from photomill.operators import inference, predictions
 from photomill.operators.batching import BATCH_SIZE, shuffle_epochs
-from photomill.operators.catalog import locate_manifest
-from photomill.operators.images import (
-    IMAGE_COLUMNS,
-    MODEL_INPUT,
-    PLAIN_STEPS,
-    InputFormat,
-    usable_photos,
-)
+from photomill.operators.images import IMAGE_COLUMNS, InputFormat, usable_photos
 from photomill.operators.joins import lookup
 from photomill.operators.metrics import batch_means
 from photomill.operators.scores import ScoreLog
-from photomill.operators.steps import Step, resize
 from photomill.session import stored
-from photomill.sources.csv_files import write_submission
+from photomill.sources.csv_files import OTHERS, write_submission
 from photomill.sources.image_stores import ImageStore
-from photomill.sources.models import OnnxModel, load_model, network_of
+from photomill.sources.models import network_of
 from photomill.sources.tables import from_records, write_table
 
-# Height and width to which photos are brought for a model that is loaded by name.
-NAMED_MODEL_SIZE = (128, 96)
-
 # Weights travel with the tasks, so one pass over the photos takes at most this many checkpoints.
 CHECKPOINTS_PER_PASS = 64
 QUALITY_COLUMNS = """
@@ -45,47 +34,38 @@ def classify_manifest(
     model: Model,
     output: str,
     file_name: str = "submission.csv",
-    steps: Sequence[Step] = PLAIN_STEPS,
-    input_format: InputFormat = MODEL_INPUT,
+    input_format: InputFormat | None = None,
+    single_file: bool = False,
 ) -> DataFrame:
     """Give every manifest line its ``status`` and class, and write them as a submission.
 
-    A file is read and scored once, however many lines name it. Lines whose status is 'no_id',
-    'missing' or 'undecodable' get an empty answer and are listed in ``unanswered``.
+    Files are looked up by path, and each is read and scored once, however many lines name it.
+    Lines whose status is 'no_id', 'missing' or 'undecodable' get an empty answer and are listed in
+    ``unanswered``. Any other columns that the manifest was read with are written out again.
     """
-    found = locate_manifest(manifest, store.catalog).where(F.isnotnull("file_size"))
-    decoded = store.decode(found.select("file_path")).select("file_path", "status", *IMAGE_COLUMNS)
-    scored = inference.score_photos(decoded, model, steps, input_format)
-
-    lines = manifest.select("line_no", F.nullif("image_id", F.lit("")).alias("image_id"))
-    lines = lines.withColumn("file_path", eval_path(F.col("image_id")))
+    others = [OTHERS] if OTHERS in manifest.columns else []
+    lines = manifest.select("line_no", F.nullif("image_id", F.lit("")).alias("image_id"), *others)
+    lines = stored(lines.withColumn("file_path", eval_path(F.col("image_id"))))
+    found = store.find(lines.select("file_path").distinct()).select("file_path")
+    scored = stored(
+        inference.score_photos(wave, model, input_format).select("file_path", "status", "ans")
+        for wave in store.waves(found)
+    )
     status = F.when(F.isnull("image_id"), "no_id").otherwise(F.coalesce("status", F.lit("missing")))
-    answers = lookup(lines, scored.select("file_path", "status", "ans"), ["file_path"], "left")
-    answers = answers.select("line_no", "image_id", status.alias("status"), "ans")
-    return _submit(answers, output, file_name)
+    answers = lookup(lines, scored, ["file_path"], "left")
+    answers = answers.select("line_no", "image_id", status.alias("status"), "ans", *others)
+    return _submit(answers, output, file_name, single_file)
 
 
-def classify_with_named_model(
+def classify_into_one_file(
     manifest: DataFrame,
     store: ImageStore,
-    model_folder: str,
-    name: str,
+    model: Model,
     output: str,
-    size: tuple[int, int] = NAMED_MODEL_SIZE,
+    input_format: InputFormat | None = None,
 ) -> DataFrame:
-    """As :func:`classify_manifest`, on photos resized to ``size``, and written to ``output.csv``.
-
-    An ONNX model takes the resized photos as they are. A checkpoint's weights only fit their own
-    crop and input size, so these are applied to the resized photos.
-    """
-    model = load_model(manifest.sparkSession, model_folder, name)
-    if isinstance(model, OnnxModel):
-        steps = ()
-        input_format = InputFormat(*size)
-    else:
-        steps = (resize(*size), *PLAIN_STEPS)
-        input_format = MODEL_INPUT
-    return classify_manifest(manifest, store, model, output, "output.csv", steps, input_format)
+    """As :func:`classify_manifest`, with the answers in the single file ``output.csv``."""
+    return classify_manifest(manifest, store, model, output, "output.csv", input_format, True)
 
 
 def submit_stored_scores(manifest: DataFrame, scores: DataFrame, output: str) -> DataFrame:
@@ -94,14 +74,22 @@ def submit_stored_scores(manifest: DataFrame, scores: DataFrame, output: str) ->
     return _submit(predictions.attach_answers(manifest, answers), output, "submission.csv")
 
 
-def score_table(photos: DataFrame, model: Model, output: str) -> DataFrame:
+def score_table(
+    photos: DataFrame, model: Model, output: str, input_format: InputFormat | None = None
+) -> DataFrame:
     """Write the ``scores`` of decoded photos, and report those that are unusable."""
-    return process_photos(photos, partial(inference.score_photos, model=model), output, "scores")
+    score = partial(inference.score_photos, model=model, input_format=input_format)
+    return process_photos(photos, score, output, "scores")
 
 
-def store_features(photos: DataFrame, model: inference.HasEndpoints, output: str) -> DataFrame:
+def store_features(
+    photos: DataFrame,
+    model: inference.HasEndpoints,
+    output: str,
+    input_format: InputFormat | None = None,
+) -> DataFrame:
     """Write the usable photos' pooled features as ``sample_features``, ready for fitting heads."""
-    features = inference.pooled_features(usable_photos(photos), model)
+    features = inference.pooled_features(usable_photos(photos), model, input_format=input_format)
     samples = features.withColumnRenamed("photo_id", "sample_id")
     return write_table(samples, output, "sample_features")
 
@@ -137,9 +125,9 @@ def _evaluate_networks(photos: DataFrame, networks: Mapping[str, Network]) -> Da
     return measured.drop("model").fillna({"n_rows": 0})
 
 
-def _submit(answers: DataFrame, output: str, file_name: str) -> DataFrame:
+def _submit(answers: DataFrame, output: str, name: str, single_file: bool = False) -> DataFrame:
     """Store the answers first, so that sorting and reporting them does not compute them again."""
     answers = write_table(answers, output, "answers")
-    write_submission(answers, output, file_name)
+    write_submission(answers, output, name, single_file)
     write_table(answers.where(F.isnull("ans")).drop("ans"), output, "unanswered")
     return answers

@@ -19,11 +19,6 @@ def to_lists(values: np.ndarray, dtype: type) -> pa.ListArray:
     return pa.ListArray.from_arrays(_offsets(values), flat)
 
 
-def to_one_list(column: pa.ChunkedArray) -> pa.ListArray:
-    """A single row that lists the whole column."""
-    return pa.ListArray.from_arrays([0, len(column)], column.combine_chunks())
-
-
 def to_binaries(values: np.ndarray) -> pa.BinaryArray:
     """One byte string per row."""
     content = pa.py_buffer(np.ascontiguousarray(values, np.uint8))

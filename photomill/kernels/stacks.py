@@ -15,6 +15,9 @@ from photomill.kernels.arrow import to_numpy
 STACK_PIXELS = 1 << 16
 STACK_IMAGES = 128
 
+# Copies get their pixels back in portions of about this size.
+SHARED_BYTES = 32 << 20
+
 
 class Stack(NamedTuple):
     """Images of one size that take the same steps, and their rows in the batch."""
@@ -37,6 +40,19 @@ class KernelCall(NamedTuple):
     kept: bool
 
 
+def share_pixels(batches: Iterable[pa.RecordBatch], copy_no: str) -> Iterator[pa.RecordBatch]:
+    """Give every row the ``pixels`` of copy 0 of its photo, which came ``copy_no`` rows earlier."""
+    carried = None
+    for batch in batches:
+        sent = pa.concat_arrays([pa.array([carried], batch["pixels"].type), batch["pixels"]])
+        sources = np.maximum(np.arange(1, len(sent)) - to_numpy(batch[copy_no]), 0)
+        carried = sent[sources[-1]].as_py()
+        count = SHARED_BYTES // (pc.max(pc.binary_length(sent)).as_py() or 1) + 1
+        for start in range(0, len(batch), count):
+            rows = batch.slice(start, count).drop_columns("pixels")
+            yield rows.append_column("pixels", sent.take(sources[start : start + count]))
+
+
 def transformed_stacks(batch: pa.RecordBatch, calls: Sequence[KernelCall]) -> Iterator[Stack]:
     """The batch's images after the calls. The byte count of ``pixels`` gives their channels."""
     traits = [batch["height"], batch["width"], pc.binary_length(batch["pixels"])]

@@ -8,10 +8,10 @@ from pyspark.sql.types import ArrayType
 
 from photomill.functions.draws import Draw
 from photomill.operators import images, steps
-from photomill.operators.images import MODEL_INPUT, PLAIN_STEPS, InputFormat
+from photomill.operators.images import MODEL_INPUT, Copies, InputFormat
 from photomill.operators.steps import Step
 
-# The random steps of each recipe. They run after the plain crop and before the final resize.
+# The random steps of each recipe. They run after any top crop and before the final resize.
 PRESETS: dict[str, tuple[Step, ...]] = {
     "cutout": (steps.cutout(probability=0.5),),
     "clahe_od": (steps.equalize(probability=0.3), steps.lens_distort(probability=0.3)),
@@ -35,15 +35,13 @@ def preset(name: str) -> tuple[Step, ...]:
     return PRESETS[name]
 
 
-def alternatives(
-    photos: DataFrame, recipes: Mapping[str, Sequence[Step]], column: str
-) -> tuple[DataFrame, list[Step]]:
-    """One row per photo and recipe, named in ``column``, and the steps that serve all of them.
+def alternatives(recipes: Mapping[str, Sequence[Step]], column: str) -> tuple[Copies, list[Step]]:
+    """A copy of each photo per recipe, named in ``column``, and the steps that serve all of them.
 
     Each step applies only to its own recipe's rows, so one scan does for any number of recipes.
     """
     gated = [step.where(F.col(column) == name) for name in recipes for step in recipes[name]]
-    return photos.withColumn(column, F.explode(F.lit(list(recipes)))), gated
+    return Copies(column, list(recipes)), gated
 
 
 def augment(
@@ -61,15 +59,16 @@ def augment(
     """
     if not isinstance(recipes, Mapping):
         recipes = {name: preset(name) for name in recipes}
-    rows, gated = alternatives(photos, recipes, "preset")
-    chain = [*PLAIN_STEPS, *gated]
+    copies, gated = alternatives(recipes, "preset")
+    chain = [*input_format.steps, *gated]
     draw = Draw(f"augment:{epoch}", "preset", key, seed=seed)
-    inputs = images.model_inputs(rows, chain, draw, input_format)
+    inputs = images.model_inputs(photos, chain, draw, input_format, copies=copies)
     columns = [column for column, step in zip(images.step_columns(chain), chain) if step.is_random]
     applied = F.array(*(f"{column}.step" for column in columns)).cast("array<string>")
     numbers = [part for column in columns for part in _drawn(inputs, column)]
     return inputs.select(
-        *(column for column in rows.columns if column not in images.IMAGE_COLUMNS),
+        *(column for column in photos.columns if column not in images.IMAGE_COLUMNS),
+        "preset",
         F.array_compact(applied).alias("applied"),
         F.flatten(F.array_compact(F.array(*numbers).cast("array<array<double>>"))).alias("draws"),
         "tensor",
@@ -78,8 +77,8 @@ def augment(
 
 def preview(photos: DataFrame, key: str = "photo_id", seed: int = 0) -> DataFrame:
     """Each photo flipped, blurred and rotated, with the window side or angle as ``amount``."""
-    rows, chain = alternatives(photos, PREVIEW_EFFECTS, "effect")
-    shown = images.transform_images(rows, chain, Draw("preview", key, seed=seed))
+    copies, chain = alternatives(PREVIEW_EFFECTS, "effect")
+    shown = images.transform_images(photos, chain, Draw("preview", key, seed=seed), copies)
     amount = F.coalesce("rotate.angle", "median_blur.window_side")
     return shown.select(key, "effect", amount.alias("amount"), *images.IMAGE_COLUMNS)
 

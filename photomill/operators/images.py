@@ -7,6 +7,7 @@ Filter and project before calling it. Nothing here shuffles.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,14 @@ from photomill.functions.draws import Draw
 from photomill.functions.labels import is_class
 from photomill.kernels.arrow import to_binaries, to_lists, to_shapes
 from photomill.kernels.pixels import resize
-from photomill.kernels.read_ahead import reading_when_stalled
-from photomill.kernels.stacks import KernelCall, transformed_stacks
+from photomill.kernels.stacks import KernelCall, share_pixels, transformed_stacks
 from photomill.operators.steps import Frame, Step, crop
 
 IMAGE_COLUMNS = ("height", "width", "pixels")
 IMAGE_SCHEMA = "height int, width int, pixels binary"
 
+_COPY = "_copy_no"
+
 # What every photo goes through on its way into a model, in validation and in scoring.
 PLAIN_STEPS = (crop(),)
 
@@ -35,11 +37,15 @@ Finish = Callable[[np.ndarray], Iterable[Sequence[pa.Array]]]
 
 @dataclass(frozen=True)
 class InputFormat:
-    """The tensor that a model takes: channel first, of this size, and 0..255 times ``scale``."""
+    """The tensor that a model takes: channel first, of this size, and 0..255 times ``scale``.
+
+    With ``crop_top``, the strip above the head is cut off first.
+    """
 
     height: int = 14
     width: int = 14
     scale: float = 1.0
+    crop_top: bool = True
 
     def __call__(self, images: np.ndarray) -> np.ndarray:
         return resize(images, self.height, self.width).transpose(0, 3, 1, 2) * self.scale
@@ -49,10 +55,22 @@ class InputFormat:
         """Channels, rows and columns."""
         return 3, self.height, self.width
 
+    @property
+    def steps(self) -> tuple[Step, ...]:
+        """What a photo goes through before it is resized."""
+        return PLAIN_STEPS if self.crop_top else ()
+
 
 MODEL_INPUT = InputFormat()
 
 
+class Copies(NamedTuple):
+    """Take each photo once for each of ``values``, which steps and draws see as ``column``."""
+
+    column: str
+    values: Sequence
+
+
 def photo_defect(channels: Column, allowed: Sequence[int] = (3,)) -> Column:
     """Why a photo cannot be used; null if it can."""
     height, width = F.col("height"), F.col("width")
@@ -83,21 +101,25 @@ def labelled_photos(photos: DataFrame, phases: Sequence[str] = ("train", "valid"
     return usable_photos(photos.where(wanted))
 
 
-def to_rgb(photos: DataFrame) -> DataFrame:
-    """Convert a decoder's grey, blue-green-red or blue-green-red-alpha ``channels`` to RGB."""
+def to_rgb(photos: DataFrame, keep_damaged: bool = False) -> DataFrame:
+    """Convert a decoder's grey, blue-green-red or blue-green-red-alpha ``channels`` to RGB.
+
+    Other rows are dropped, or with ``keep_damaged`` given null sides and pixels.
+    """
 
     def reorder(images: np.ndarray) -> Iterable[Sequence[pa.Array]]:
         return _as_pixels(images[..., [2, 1, 0] if images.shape[3] > 1 else [0, 0, 0]])
 
-    whole = photos.where(photo_defect(F.col("channels"), (1, 3, 4)).isNull())
-    return _run_kernels(whole.drop("channels"), [], reorder, IMAGE_SCHEMA)
+    whole = photo_defect(F.col("channels"), (1, 3, 4)).isNull()
+    rows = photos.where(whole | keep_damaged).withColumn("pixels", F.when(whole, F.col("pixels")))
+    return _run_kernels(rows.drop("channels"), [], reorder, IMAGE_SCHEMA)
 
 
 def transform_images(
-    photos: DataFrame, steps: Sequence[Step], draw: Draw | None = None
+    photos: DataFrame, steps: Sequence[Step], draw: Draw | None = None, copies: Copies | None = None
 ) -> DataFrame:
     """Put each photo through the steps. See :func:`map_images` for the added columns."""
-    return map_images(photos, steps, draw, _as_pixels, IMAGE_SCHEMA)
+    return map_images(photos, steps, draw, _as_pixels, IMAGE_SCHEMA, copies)
 
 
 def to_tensors(photos: DataFrame) -> DataFrame:
@@ -116,6 +138,7 @@ def model_inputs(
     draw: Draw | None = None,
     input_format: InputFormat = MODEL_INPUT,
     then: Callable[[np.ndarray], np.ndarray] = np.asarray,
+    copies: Copies | None = None,
 ) -> DataFrame:
     """Put each photo through the steps and replace it with the flat ``tensor`` for a model.
 
@@ -125,21 +148,29 @@ def model_inputs(
     def finish(images: np.ndarray) -> Iterator[Sequence[pa.Array]]:
         yield [to_lists(then(input_format(images)), np.float32)]
 
-    return map_images(photos, steps, draw, finish, "tensor array<float>")
+    return map_images(photos, steps, draw, finish, "tensor array<float>", copies)
 
 
 def map_images(
-    photos: DataFrame, steps: Sequence[Step], draw: Draw | None, finish: Finish, schema: str
+    photos: DataFrame,
+    steps: Sequence[Step],
+    draw: Draw | None,
+    finish: Finish,
+    schema: str,
+    copies: Copies | None = None,
 ) -> DataFrame:
     """Put each photo through the steps and replace it with the columns that ``finish`` makes.
 
     Random steps need a ``draw`` keyed on the photo; key it on the epoch too for fresh numbers in
     each epoch. Each of them leaves a struct column, named as in :func:`step_columns`, that holds
     its name as ``step``, its drawn numbers and its ``geometry``, or null where it was skipped. A
-    row without a whole RGB photo gets null results.
+    row without a whole RGB photo gets null results. All ``copies`` of a photo share one transfer
+    of its pixels to Python.
     """
     defect = photo_defect(F.col("channels") if "channels" in photos.columns else F.lit(3))
     rows = photos.withColumn("pixels", F.when(defect.isNull(), F.col("pixels")))
+    if copies:
+        rows = rows.select("*", F.posexplode(F.lit(list(copies.values))).alias(_COPY, copies.column))
     measured = Frame(*map(F.col, ("height", "width", "height", "width")))
     frame = measured
     calls = []
@@ -196,12 +227,15 @@ def _run_kernels(
 ) -> DataFrame:
     added = StructType.fromDDL(schema).fields
     consumed = [*IMAGE_COLUMNS, *(call.column for call in calls if not call.kept)]
+    if copied := _COPY in rows.columns:
+        rows = rows.withColumn("pixels", F.when(F.col(_COPY) == 0, F.col("pixels")))
+        consumed.append(_COPY)
     result = StructType([field for field in rows.schema if field.name not in consumed] + added)
     names = result.names
     added_types = [to_arrow_type(field.dataType) for field in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in share_pixels(batches, _COPY) if copied else batches:
             if batch["pixels"].null_count:
                 empty = batch.filter(batch["pixels"].is_null())
                 nulls = [pa.nulls(empty.num_rows, kind) for kind in added_types]
@@ -213,7 +247,7 @@ def _run_kernels(
                 for columns in finish(images):
                     yield pa.record_batch([*own, *columns], names)
 
-    return rows.mapInArrow(reading_when_stalled(run), result)
+    return rows.mapInArrow(run, result)
 
 
 def _as_pixels(images: np.ndarray) -> Iterator[Sequence[pa.Array]]:

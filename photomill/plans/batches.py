@@ -69,7 +69,8 @@ FROM sample_scores JOIN training_runs USING (run_id) GROUP BY run_id, phase, bat
 def assign_batches(spark: SparkSession, tables: str) -> DataFrame:
     """Every manifest line's mini-batch when photos are scored unshuffled, 32 at a time."""
     lines = read_table(spark, tables, "eval_manifest").select("line_no", "image_id")
-    return batching.batch_in_order(lines, "line_no", batch_size=SCORING_BATCH_SIZE)
+    numbers = batching.batch_in_order(lines, "line_no", batch_size=SCORING_BATCH_SIZE)
+    return lines.join(numbers, "line_no")
 
 
 MANIFEST_BATCHES_SQL = """
@@ -81,7 +82,8 @@ def collate_batches(spark: SparkSession, tables: str) -> DataFrame:
     """Each phase's photos in order, as one record of stacked inputs and labels per mini-batch."""
     photos = images.usable_photos(read_table(spark, tables, "photo_arrays"))
     labelled = photos.withColumn("class_label", label_or_unlabelled(F.col("class_label")))
-    inputs = images.model_inputs(batching.batch_in_order(labelled, "photo_id", ["phase"]))
+    numbers = batching.batch_in_order(labelled, "photo_id", ["phase"])
+    inputs = images.model_inputs(labelled).join(numbers, ["photo_id", "phase"])
     return batching.collate(inputs, ["phase", "batch_no"], "photo_id")
 
 
@@ -122,8 +124,8 @@ FROM members LEFT JOIN partners USING (epoch, batch_no, slot)"""
 
 def cutmix_batches(spark: SparkSession, tables: str) -> DataFrame:
     """The training photos in order, with every batch mixed: one box, pasted from each partner."""
-    batched = batching.batch_in_order(_train_photos(spark, tables), "photo_id")
-    inputs = images.model_inputs(batched)
+    photos = _train_photos(spark, tables)
+    inputs = images.model_inputs(photos).join(batching.batch_in_order(photos, "photo_id"), "photo_id")
     always = replace(cutmix.BATCH_MIXING, probability=1.0)
     mixed = cutmix.mix_batches(inputs, ["batch_no"], "photo_id", mixing=always)
     pairing = ("photo_id", "batch_no", "class_label", "partner_id", "mix_label")

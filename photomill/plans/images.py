@@ -140,7 +140,7 @@ def augment_any_orientation(spark: SparkSession, tables: str) -> DataFrame:
         steps.rotate(0, 360),
         steps.perspective(),
     ]
-    scaled = images.InputFormat(15, 15, scale=1 / 255)
+    scaled = images.InputFormat(15, 15, scale=1 / 255, crop_top=False)
     photos = bare_photos(spark, tables)
     return augmentation.augment(photos, {"any_orientation": recipe}, input_format=scaled)
 
@@ -166,8 +166,9 @@ def _random_step(photos: DataFrame, step: Step, *drawn: str) -> DataFrame:
 
 
 def _each_of(photos: DataFrame, recipes: dict[str, list[Step]], column: str) -> DataFrame:
-    rows, chain = augmentation.alternatives(photos, recipes, column)
-    return images.transform_images(rows, chain).select("photo_id", column, *IMAGE_COLUMNS)
+    copies, chain = augmentation.alternatives(recipes, column)
+    done = images.transform_images(photos, chain, copies=copies)
+    return done.select("photo_id", column, *IMAGE_COLUMNS)
 
 
 def _with_window(photos: DataFrame, window: tuple[Length, Length]) -> DataFrame:

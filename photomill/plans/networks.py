@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photomill.functions.scores import argmax
-from photomill.jobs import predict, train
+from photomill.jobs import backbones, predict, train
 from photomill.kernels.network import Network
 from photomill.operators import images, inference
 from photomill.plans.images import bare_photos
 from photomill.session import scratch_folder
-from photomill.sources.image_stores import ImageTable
-from photomill.sources.models import BEST_MODEL, read_network
+from photomill.sources.models import read_network
 from photomill.sources.tables import read_table
 from photomill.training.runs import RunFolder
 from photomill.training.settings import Settings
@@ -54,15 +53,10 @@ def evaluate_model(spark: SparkSession, tables: str) -> DataFrame:
     return predict.validate_in_batches(photos, _best_network(spark, tables), epochs=range(1, 6))
 
 
-def predict_with_named_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Every manifest line's class by a model loaded by name, on photos resized to 96 by 128.
-
-    The folder of tables serves as the model folder. The answers also go to ``output.csv``.
-    """
-    manifest = read_table(spark, tables, "eval_manifest")
-    store = ImageTable(read_table(spark, tables, "image_files"))
-    output = scratch_folder(spark, "predictions")
-    return predict.classify_with_named_model(manifest, store, tables, BEST_MODEL, output)
+def select_backbone(spark: SparkSession, tables: str) -> DataFrame:
+    """Each exported network's F1 with a new last layer, and which of them is chosen."""
+    photos = images.labelled_photos(read_table(spark, tables, "photo_arrays"))
+    return backbones.select_backbone(photos, tables, scratch_folder(spark, "backbones"))
 
 
 def train_with_cutmix(spark: SparkSession, tables: str) -> DataFrame:

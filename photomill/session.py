@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import chain
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,15 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A decoded camera photo takes 590 KB, so Spark's 4,096 rows per batch would take 2.4 GB.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    # Streams remember every record id, which outgrows the default store on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Pixels reach Python without loopback TCP, which can stall under that much traffic.
+    "spark.python.unix.domain.socket.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A table, or its parts, one at least, which are to be written one after the other.
+Parts = DataFrame | Iterable[DataFrame]
+
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to image tables. The library works with any other session too."""
@@ -77,11 +78,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def stored(rows: Parts, partition_by: Sequence[str] = ()) -> DataFrame:
     """As :func:`checkpointed`, but as Parquet, which later plans can prune and know the size of."""
-    path = scratch_folder(rows.sparkSession, "stored")
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    first, parts = peek(rows)
+    path = scratch_folder(first.sparkSession, "stored")
+    for part in parts:
+        part.write.parquet(path, "append", partitionBy=partition_by)
+    return first.sparkSession.read.schema(first.schema).parquet(path)
+
+
+def peek(rows: Parts) -> tuple[DataFrame, Iterator[DataFrame]]:
+    """A table's first part, and all of its parts."""
+    parts = iter([rows] if isinstance(rows, DataFrame) else rows)
+    first = next(parts)
+    return first, chain([first], parts)
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -1,13 +1,13 @@
 """The CSV files of a data folder and of a run: person list, manifest, submission and audit."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from photomill.operators.ranking import number_rows
-from photomill.sources.outputs import make_way, matching_paths
+from photomill.sources.outputs import make_way, matching_paths, publish, temporary_folder
 
 # RFC 4180: quotes are doubled inside quoted text, and spaces belong to the value.
 CSV_OPTIONS = {
@@ -26,49 +26,79 @@ PROFILE_HEADERS = {
 }
 MANIFEST_HEADERS = {"ImageID": ("image_id", "string"), "ans": ("ans", "int")}
 
+# The struct in which a file's further columns travel.
+OTHERS = "other_columns"
+
+# Whole fields, and then a quote that opens a field and is not closed. Other quotes are just text.
+_QUOTED = '"(?:[^"]++|"")*+'
+ENDS_INSIDE_QUOTES = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+
 
 def read_profiles(spark: SparkSession, path: str) -> DataFrame:
     """The person list: ``line_no``, ``profile_path``, ``gender`` and ``age``."""
     return read_lines(spark, path, PROFILE_HEADERS)
 
 
-def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """The photos to classify: ``line_no``, ``image_id`` and the placeholder ``ans``."""
-    return read_lines(spark, path, MANIFEST_HEADERS)
+def read_manifest(spark: SparkSession, path: str, keep_others: bool = False) -> DataFrame:
+    """The photos to classify: ``line_no``, ``image_id`` and any placeholder ``ans``."""
+    return read_lines(spark, path, MANIFEST_HEADERS, ["ans"], keep_others)
 
 
-def read_lines(spark: SparkSession, path: str, headers: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Read columns of a CSV file, or folder of parts, by header name, and ignore the others.
+def read_lines(
+    spark: SparkSession,
+    path: str,
+    headers: Mapping[str, tuple[str, str]],
+    optional: Sequence[str] = (),
+    keep_others: bool = False,
+) -> DataFrame:
+    """Read columns of a CSV file, or folder of parts, by header name.
 
     Empty text and values of the wrong type become null. ``line_no`` is the column of that name if
     the file has one, else the line's place counted from 0. Large files are split among tasks,
     unless quoted text holds line breaks; then a file can only be read from its start.
+
+    ``optional`` headers that are absent give nulls. Further columns are ignored, or with
+    ``keep_others`` gathered, as text, in the struct ``other_columns``.
     """
     reader = spark.read.options(**CSV_OPTIONS, enforceSchema=False)
     lines = reader.csv(path, multiLine=_has_quoted_line_breaks(spark, path))
-    missing = [header for header in headers if header not in lines.columns]
-    if missing:
+    absent = [header for header in headers if header not in lines.columns]
+    if missing := [header for header in absent if header not in optional]:
         raise ValueError(f"{path} lacks the columns {missing}")
-    if "line_no" not in lines.columns:
-        lines = lines.select(
-            *headers,
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_part"),
-            F.monotonically_increasing_id().alias("_place"),
-        )
-        lines = number_rows(lines, [], F.col("_part"), ["_place"])
-        lines = lines.withColumnRenamed("position", "line_no")
-    typed = [F.col(header).try_cast(kind).alias(name) for header, (name, kind) in headers.items()]
-    return lines.select(F.col("line_no").cast("long"), *typed)
+    values = {
+        name: (F.lit(None) if header in absent else F.col(header)).try_cast(kind).alias(name)
+        for header, (name, kind) in headers.items()
+    }
+    others = [name.replace("`", "``") for name in lines.columns if name not in {*headers, "line_no"}]
+    if keep_others and others:
+        values[OTHERS] = F.struct(*(f"`{name}`" for name in others)).alias(OTHERS)
+    if "line_no" in lines.columns:
+        return lines.select(F.col("line_no").cast("long"), *values.values())
+    lines = lines.select(
+        *values.values(),
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_part"),
+        F.monotonically_increasing_id().alias("_place"),
+    )
+    numbered = number_rows(lines, [], F.col("_part"), ["_place"])
+    return numbered.select(F.col("position").alias("line_no"), *values)
 
 
 def write_submission(
-    answers: DataFrame, folder: str, name: str = "submission.csv", single_part: bool = False
+    answers: DataFrame, folder: str, name: str = "submission.csv", single_file: bool = False
 ) -> None:
-    """Write ``ImageID,ans`` in manifest order, in parts whose names sort in that order too."""
-    ordered = answers.select("line_no", "image_id", "ans").orderBy("line_no")
-    lines = ordered.select(F.col("image_id").alias("ImageID"), "ans")
-    writer = (lines.coalesce(1) if single_part else lines).write.options(**CSV_OPTIONS)
-    writer.csv(make_way(answers.sparkSession, f"{folder}/{name}"))
+    """Write ``ImageID,ans``, and any other columns that were kept, in manifest order.
+
+    The result is a folder of parts whose names sort in that order too, or a ``single_file``. That
+    has one writer, so it suits manifests of up to some hundred million lines.
+    """
+    spark, others = answers.sparkSession, [f"{OTHERS}.*"] if OTHERS in answers.columns else []
+    lines = answers.orderBy("line_no").select(F.col("image_id").alias("ImageID"), "ans", *others)
+    with temporary_folder(spark, folder) as draft:
+        written = f"{draft}/{name}"
+        (lines.coalesce(1) if single_file else lines).write.options(**CSV_OPTIONS).csv(written)
+        if single_file:
+            (written,) = matching_paths(spark, f"{written}/part-*")
+        publish(spark, written, f"{folder}/{name}")
 
 
 def write_audit(predictions: DataFrame, folder: str) -> None:
@@ -90,10 +120,10 @@ def write_epoch_audit(predictions: DataFrame, folder: str, epoch: int) -> None:
 
 def read_audit(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_audit` wrote, given the schema of the predictions."""
-    return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(f"{folder}/audit", schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    has_text = any(isinstance(field.dataType, StringType) for field in fields)
+    return spark.read.options(**CSV_OPTIONS, multiLine=has_text).csv(f"{folder}/audit", fields)
 
 
 def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """A line that ends inside quoted text has an odd number of quotes."""
-    n_quotes = F.regexp_count("value", F.lit('"'))
-    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
+    return not spark.read.text(path).where(F.col("value").rlike(ENDS_INSIDE_QUOTES)).isEmpty()

@@ -1,15 +1,18 @@
 """Saved models: rows of a checkpoint table, and ONNX files."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photomill.kernels.network import Layer, Model, Network
+from photomill.operators.images import MODEL_INPUT, InputFormat
 from photomill.sources.outputs import matching_paths
-from photomill.sources.tables import from_records, table_path, write_table
+from photomill.sources.tables import from_records, has_table, read_table, table_path, write_table
 
 BEST_MODEL = "model_best"
 CLASS_HEAD = "class"
@@ -93,12 +96,13 @@ class OnnxModel:
     Its bytes travel with the task code, and each task opens it once, on one thread.
     """
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes, input_format: InputFormat | None = None):
         self._content = content
         self._session = None
+        self.input_format = input_format or self._declared_input()
 
     def __reduce__(self):
-        return type(self), (self._content,)
+        return type(self), (self._content, self.input_format)
 
     def __call__(self, inputs: np.ndarray) -> np.ndarray:
         """The model's first output, which must be the logits."""
@@ -106,20 +110,56 @@ class OnnxModel:
 
     def endpoints(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
         """All of the model's outputs, by name."""
+        session = self._open()
+        names = [output.name for output in session.get_outputs()]
+        feed = {session.get_inputs()[0].name: np.ascontiguousarray(inputs, np.float32)}
+        return dict(zip(names, session.run(names, feed)))
+
+    def _declared_input(self) -> InputFormat:
+        """Whole photos of the size that the file fixes, or else what checkpoints take."""
+        size = self._open().get_inputs()[0].shape[2:]
+        fixed = len(size) == 2 and all(isinstance(side, int) for side in size)
+        return InputFormat(*size, crop_top=False) if fixed else MODEL_INPUT
+
+    def _open(self):
         if self._session is None:
             import onnxruntime
 
             options = onnxruntime.SessionOptions()
             options.intra_op_num_threads = 1
             self._session = onnxruntime.InferenceSession(self._content, options)
-        names = [output.name for output in self._session.get_outputs()]
-        feed = {self._session.get_inputs()[0].name: np.ascontiguousarray(inputs, np.float32)}
-        return dict(zip(names, self._session.run(names, feed)))
+        return self._session
 
 
 def load_model(spark: SparkSession, folder: str, name: str = BEST_MODEL) -> Model:
-    """The folder's file ``<name>.onnx``, or else that row of its ``model_checkpoints`` table."""
-    exported = f"{folder}/{name}.onnx"
-    if matching_paths(spark, exported):
-        return OnnxModel(bytes(spark.read.format("binaryFile").load(exported).first().content))
+    """The folder's file ``<name>.onnx``, or that row of its ``model_files`` or ``model_checkpoints``.
+
+    A file ``<name>.json`` beside an ONNX file may set fields of its :class:`InputFormat`.
+    """
+    if content := _file_content(spark, f"{folder}/{name}.onnx"):
+        model = OnnxModel(content)
+        stated = json.loads(_file_content(spark, f"{folder}/{name}.json") or "{}")
+        return OnnxModel(content, replace(model.input_format, **stated))
+    if has_table(spark, folder, "model_files"):
+        if row := read_table(spark, folder, "model_files").where(F.col("model_name") == name).first():
+            own = InputFormat(row.input_height, row.input_width, crop_top=row.crop_top)
+            return OnnxModel(bytes(row.model_bytes), own)
+    if not has_table(spark, folder, "model_checkpoints"):
+        raise ValueError(f"{folder} has no model named {name!r}")
     return read_network(spark.read.parquet(table_path(folder, "model_checkpoints")), name)
+
+
+def exported_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's ONNX models, as files or in ``model_files``, sorted."""
+    files = matching_paths(spark, f"{folder}/*.onnx")
+    names = {path.rpartition("/")[2].removesuffix(".onnx") for path in files}
+    if has_table(spark, folder, "model_files"):
+        listed = read_table(spark, folder, "model_files").select("model_name")
+        names.update(name for (name,) in listed.toLocalIterator())
+    return sorted(names)
+
+
+def _file_content(spark: SparkSession, path: str) -> bytes | None:
+    if not matching_paths(spark, path):
+        return None
+    return bytes(spark.read.format("binaryFile").load(path).first().content)

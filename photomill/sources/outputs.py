@@ -1,6 +1,9 @@
-"""Output paths, on any file system that Spark is set up for. No job ever deletes one."""
+"""Output paths, on any file system that Spark is set up for. No earlier result is deleted."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
@@ -25,6 +28,29 @@ def make_way(spark: SparkSession, path: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, hidden folder in ``parent``, and remove that folder again afterwards."""
+    system, folder = _located(spark, f"{parent}/_unfinished-{uuid.uuid4().hex}")
+    system.mkdirs(folder)
+    try:
+        yield folder.toString()
+    finally:
+        system.delete(folder, True)
+
+
+def publish(spark: SparkSession, finished: str, path: str) -> None:
+    """Move a finished result to ``path``, so that a failed job leaves the earlier one in place."""
+    system, target = _located(spark, make_way(spark, path))
+    if not system.rename(_located(spark, finished)[1], target):
+        raise OSError(f"could not move {finished} to {path}")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from the root, as Spark would resolve it."""
+    return _located(spark, path)[1].toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a file pattern."""
     system, path = _located(spark, pattern)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from photomill.sources.outputs import make_way
+from photomill.session import Parts, peek
+from photomill.sources.outputs import matching_paths, publish, temporary_folder
 
 SCHEMAS = {
     "person_profiles": "line_no bigint, profile_path string, gender string, age int",
@@ -35,6 +36,9 @@ SCHEMAS = {
         conv1_weight array<float>, conv1_bias array<float>,
         conv2_weight array<float>, conv2_bias array<float>,
         fc_weight array<float>, fc_bias array<float>""",
+    "model_files": """
+        model_name string, model_bytes binary,
+        input_height int, input_width int, crop_top boolean, n_features int""",
 }
 
 
@@ -57,13 +61,23 @@ def stream_table(
     return reader.parquet(table_path(folder, "{" + name + "}"))
 
 
-def write_table(
-    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Store ``rows`` as the table ``name``, in place of any earlier one, and read them back."""
-    path = make_way(rows.sparkSession, table_path(folder, name))
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder holds the table ``name``."""
+    return bool(matching_paths(spark, table_path(folder, name)))
+
+
+def write_table(rows: Parts, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store ``rows`` as the table ``name``, and read them back.
+
+    The table appears, in place of any earlier one, only once it is whole.
+    """
+    first, parts = peek(rows)
+    spark, path = first.sparkSession, table_path(folder, name)
+    with temporary_folder(spark, folder) as draft:
+        for part in parts:
+            part.write.parquet(table_path(draft, name), "append", partitionBy=partition_by)
+        publish(spark, table_path(draft, name), path)
+    return spark.read.schema(first.schema).parquet(path).select(first.columns)
 
 
 def from_records(spark: SparkSession, records: Sequence[dict | tuple], schema: str) -> DataFrame:

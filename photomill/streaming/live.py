@@ -3,11 +3,20 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from photomill.session import configured
 from photomill.sources.upserts import UpsertTable
 
+# Streams that drop repeated records remember every id, which outgrows Spark's store on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -17,6 +26,7 @@ class LiveTable:
     delivery's number, so the repeat neither loses nor doubles any.
     """
 
+    spark: SparkSession
     folder: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
@@ -24,7 +34,9 @@ class LiveTable:
     def start(self, **trigger) -> StreamingQuery:
         """Run in the background, with any arguments of ``DataStreamWriter.trigger``."""
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query copies the session's settings as it starts.
+        with configured(self.spark, STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and read the table."""
@@ -36,4 +48,4 @@ def keep_aggregate(totals: DataFrame, key: Sequence[str], folder: str, name: str
     """Mirror a streaming aggregate in a table. A delivery writes only the groups it changed."""
     table = UpsertTable(totals.sparkSession, f"{folder}/{name}", totals.schema, key)
     writer = totals.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return LiveTable(folder, writer, table.read)
+    return LiveTable(totals.sparkSession, folder, writer, table.read)

@@ -37,7 +37,7 @@ def current_answers(scores: DataFrame, folder: str) -> LiveTable:
         write_numbered(rejects, f"{folder}/rejected_scores/delivery=", delivery)
         table.upsert(latest_answers(ScoreLog(rows)), delivery)
 
-    return LiveTable(folder, scores.writeStream.foreachBatch(deliver), table.read)
+    return LiveTable(spark, folder, scores.writeStream.foreachBatch(deliver), table.read)
 
 
 def epoch_quality(scores: DataFrame, folder: str) -> LiveTable:
@@ -66,4 +66,4 @@ def watch_patience(
         status.upsert(run_status(epochs.read(touched), patience), delivery)
 
     writer = averages.writeStream.outputMode("update").foreachBatch(deliver)
-    return LiveTable(folder, writer, status.read)
+    return LiveTable(spark, folder, writer, status.read)

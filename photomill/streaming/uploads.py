@@ -6,13 +6,18 @@ from pyspark.sql import functions as F
 from photomill.functions.labels import MASK, MINORITY_AGE
 from photomill.kernels.network import Model
 from photomill.operators.catalog import evaluation_images, labelled_files, training_images
-from photomill.operators.decoding import decode_files
+from photomill.operators.images import InputFormat
 from photomill.operators.inference import score_photos
+from photomill.session import stored
+from photomill.sources.image_stores import ImageTable
+from photomill.sources.outputs import write_numbered, written_numbers
 from photomill.sources.tables import table_path
 from photomill.streaming.live import LiveTable, keep_aggregate
 
 SECONDS_PER_DAY = 86_400
 
+PREDICTION_COLUMNS = "file_path string, status string, ans int, mask_state int"
+
 
 def daily_class_counts(files: DataFrame, folder: str) -> LiveTable:
     """Count training photos, their bytes and the oldest people's share, per UTC day and class.
@@ -32,13 +37,21 @@ def daily_class_counts(files: DataFrame, folder: str) -> LiveTable:
     return keep_aggregate(counts, ["upload_day", "class_label"], folder, "class_counts")
 
 
-def score_arrivals(files: DataFrame, model: Model, folder: str) -> LiveTable:
-    """Append each evaluation photo's class and mask state to a table, with no state or shuffle."""
-    decoded = decode_files(evaluation_images(files).select("file_path", "file_bytes"))
-    predictions = score_photos(decoded.drop("file_format", "reason"), model).select(
-        "file_path", "status", "ans", MASK.of(F.col("ans")).alias("mask_state")
-    )
-    path = table_path(folder, "predictions")
-    reader = files.sparkSession.read
-    writer = predictions.writeStream.format("parquet").option("path", path)
-    return LiveTable(folder, writer, lambda: reader.schema(predictions.schema).parquet(path))
+def score_arrivals(
+    files: DataFrame, model: Model, folder: str, input_format: InputFormat | None = None
+) -> LiveTable:
+    """Append each evaluation photo's class and mask state to a table, with no state."""
+    spark, path = files.sparkSession, table_path(folder, "predictions")
+
+    def append(arrivals: DataFrame, delivery: int) -> None:
+        waves = ImageTable(arrivals).waves()
+        scored = stored(score_photos(wave, model, input_format).drop("logits") for wave in waves)
+        mask_state = MASK.of(F.col("ans")).cast("int").alias("mask_state")
+        predictions = scored.select("file_path", "status", "ans", mask_state)
+        write_numbered(predictions, f"{path}/delivery=", delivery)
+
+    def read() -> DataFrame:
+        deliveries = [f"{path}/delivery={n}" for n in written_numbers(spark, f"{path}/delivery=")]
+        return spark.read.schema(PREDICTION_COLUMNS).parquet(*deliveries)
+
+    return LiveTable(spark, folder, evaluation_images(files).writeStream.foreachBatch(append), read)

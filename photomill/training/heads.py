@@ -1,5 +1,6 @@
 """Fit a linear head to convergence under each loss, and score samples with it."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import replace
 from typing import NamedTuple
@@ -18,6 +19,9 @@ from photomill.kernels.network import Network, linear_head
 from photomill.training.descent import HEAD_SETTINGS, FeatureSet, phases_of
 from photomill.training.settings import Settings
 from photomill.training.state import FitState
+from photomill.training.sums import sum_rows
+
+logger = logging.getLogger(__name__)
 
 # How far the logit of a class that never occurs stays below the mean of the others.
 ABSENT_MARGIN = 30.0
@@ -85,6 +89,26 @@ def fit_least_squares(features: FeatureSet) -> Network:
     return linear_head(weight, moments.shares - weight @ moments.mean)
 
 
+def fit_regression(samples: DataFrame, target: str, n_features: int) -> Network | None:
+    """The affine function of ``features`` of least squared error in ``target``; None if no rows."""
+
+    def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
+        columns = [to_numpy(batch["features"]), to_numpy(batch[target]), np.ones(len(batch))]
+        values = np.column_stack(columns)
+        totals["gram"] += values.T @ values
+
+    layout = np.dtype([("gram", float, (n_features + 2,) * 2)])
+    gram = sum_rows(samples.select("features", target), layout, add)["gram"]
+    if not gram[-1, -1]:
+        return None
+    means = gram[-1, :-1] / gram[-1, -1]
+    covariance = gram[:-1, :-1] / gram[-1, -1] - np.outer(means, means)
+    # A ridge at the size of rounding errors settles constant and dependent features.
+    ridge = FLAT_VARIANCE * np.diag(np.diag(gram)[:-2] / gram[-1, -1])
+    weight = np.linalg.lstsq(covariance[:-1, :-1] + ridge, covariance[:-1, -1])[0]
+    return linear_head(weight[None], means[-1:] - weight @ means[:-1])
+
+
 def fit_cross_entropy(
     features: FeatureSet, target: Column | None = None, n_values: int | None = None
 ) -> Network:
@@ -98,6 +122,8 @@ def fit_cross_entropy(
         label = F.array_position(F.lit(present), F.col("value")) - 1
         points = train.select(label.alias("label"), array_to_vector("features").alias("features"))
         model = LogisticRegression(**LOGISTIC_OPTIONS).fit(points)
+        if model.summary.totalIterations >= LOGISTIC_OPTIONS["maxIter"]:
+            logger.warning("the cross-entropy fit reached its iteration limit before converging")
         matrix = np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector])
     return _head_of(_with_absent(matrix, present, n_values))
 
@@ -128,6 +154,8 @@ def fit_soft_f1(features: FeatureSet, settings: Settings = SOFT_F1_SETTINGS) ->
             break
         gradient = measured.gradient.reshape(start.shape) @ basis.T
         state = replace(state, epoch=state.epoch + 1).stepped(gradient.ravel())
+    else:
+        logger.warning("the soft F1 fit was still moving after its %d steps", settings.epochs)
     return min(tried, key=lambda attempt: attempt[0])[1]
 
 

@@ -8,14 +8,18 @@ from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from photomill.kernels.arrow import to_lists, to_numpy
+from photomill.session import parallelism
 
 # Partial sums are fetched as they are while they come to no more than this.
 FETCH_LIMIT_BYTES = 32 << 20
 
+Add = Callable[[np.ndarray, pa.RecordBatch], None]
+
 
 def flattened(sums: np.ndarray) -> np.ndarray:
     """A record's doubles, as the single row of a matrix."""
@@ -26,10 +30,24 @@ def add_up(partials: DataFrame, n_partials: int, layout: np.dtype) -> np.ndarray
     """Add the flattened records in the column ``sums``. Beyond a fixed size, Spark adds them."""
     if n_partials * layout.itemsize > FETCH_LIMIT_BYTES:
         cells = partials.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("sum"))
-        total = to_numpy(cells.toArrow().sort_by("pos")["sum"])
+        values = cells.toArrow().sort_by("pos")["sum"]
     else:
-        total = to_numpy(partials.select("sums").toArrow()["sums"]).sum(axis=0)
-    return total.view(layout).reshape(())
+        values = pc.list_flatten(partials.select("sums").toArrow()["sums"])
+    return to_numpy(values).reshape(-1, layout.itemsize // 8).sum(axis=0).view(layout).reshape(())
+
+
+def sum_rows(rows: DataFrame, layout: np.dtype, add: Add) -> np.ndarray:
+    """One pass over the rows, in which each task calls ``add`` on its own record."""
+
+    def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((), layout)
+        for batch in batches:
+            add(sums, batch)
+        yield pa.record_batch({"sums": to_lists(flattened(sums), float)})
+
+    n_tasks = parallelism(rows.sparkSession)
+    partials = rows.coalesce(n_tasks).mapInArrow(add_batches, "sums array<double>")
+    return add_up(partials, n_tasks, layout)
 
 
 class CachedRows(AbstractContextManager):
@@ -37,21 +55,10 @@ class CachedRows(AbstractContextManager):
 
     def __init__(self, rows: DataFrame):
         self.rows = rows.persist()
-        self._n_partitions = self.rows.rdd.getNumPartitions()
 
     def __exit__(self, *_) -> None:
         self.rows.unpersist()
 
-    def sum(
-        self, layout: np.dtype, add: Callable[[np.ndarray, pa.RecordBatch], None]
-    ) -> np.ndarray:
-        """One pass over the rows, in which each task calls ``add`` on its own record."""
-
-        def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((), layout)
-            for batch in batches:
-                add(sums, batch)
-            yield pa.record_batch({"sums": to_lists(flattened(sums), float)})
-
-        partials = self.rows.mapInArrow(add_batches, "sums array<double>")
-        return add_up(partials, self._n_partitions, layout)
+    def sum(self, layout: np.dtype, add: Add) -> np.ndarray:
+        """See :func:`sum_rows`."""
+        return sum_rows(self.rows, layout, add)

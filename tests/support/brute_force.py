@@ -1,8 +1,10 @@
 """Slow and literal versions of the image and model arithmetic, sharing no code with the library."""
 
 import math
+from functools import cache
 
 import numpy as np
+import onnxruntime
 
 from tests.support.tables import records
 
@@ -147,6 +149,23 @@ def run_network(weights, tensor):
     return first, second, logits
 
 
+def run_exported(model, image):
+    """The logits and features that a row of ``model_files`` gives to its own input of a photo."""
+    values = (crop_top(image) if model.crop_top else image).astype(float)
+    for axis, size in enumerate((model.input_height, model.input_width)):
+        side = values.shape[axis]
+        places = np.clip((np.arange(size) + 0.5) * side / size - 0.5, 0, side - 1)
+        shares = np.maximum(1 - abs(places[:, None] - np.arange(side)), 0)
+        values = np.moveaxis(np.tensordot(shares, values, (1, axis)), 0, axis)
+    feed = {"input": values.transpose(2, 0, 1)[None].astype(np.float32)}
+    return [output[0] for output in _session(model.model_bytes).run(["logits", "features"], feed)]
+
+
+@cache
+def _session(content):
+    return onnxruntime.InferenceSession(content)
+
+
 def softmax(logits):
     powers = np.exp(logits - logits.real.max(axis=1, keepdims=True))
     return powers / powers.sum(axis=1, keepdims=True)

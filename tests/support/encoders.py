@@ -31,10 +31,33 @@ def png(image, filters=(0,), palette=None):
 
 def jpeg(spark, image):
     """A JPEG as a camera would write it, with subsampled colour."""
+    return encoded(spark, image, "jpeg")
+
+
+def encoded(spark, image, kind, progressive=False):
+    """A file of the given kind. A progressive PNG is an interlaced one."""
     jvm = spark.sparkContext._jvm
     image_io, sink = jvm.javax.imageio.ImageIO, jvm.java.io.ByteArrayOutputStream()
     picture = image_io.read(jvm.java.io.ByteArrayInputStream(png(image)))
-    image_io.write(picture, "jpeg", sink)
+    found = jvm.org.apache.commons.collections4.IteratorUtils
+    writer = found.first(image_io.getImageWritersByFormatName(kind))
+    stream = image_io.createImageOutputStream(sink)
+
+    def call(name, *arguments):
+        """The writers' own classes are closed to reflection; their public base class is not."""
+        base = jvm.java.lang.Class.forName("javax.imageio.ImageWriter")
+        named = (each for each in base.getMethods() if each.getName() == name)
+        method = next(each for each in named if each.getParameterCount() == len(arguments))
+        values = spark.sparkContext._gateway.new_array(jvm.Object, len(arguments))
+        for place, value in enumerate(arguments):
+            values[place] = value
+        return method.invoke(writer, values)
+
+    options = jvm.javax.imageio.plugins.jpeg.JPEGImageWriteParam(None)
+    options.setProgressiveMode(int(progressive))
+    call("setOutput", stream)
+    call("write", None, jvm.javax.imageio.IIOImage(picture, None, None), options)
+    stream.close()
     return bytes(sink.toByteArray())
 
 

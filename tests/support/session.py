@@ -1,20 +1,7 @@
-"""Change session settings for the length of a test, and look at query plans."""
+"""Look at query plans."""
 
 import io
-from contextlib import contextmanager, redirect_stdout
-
-
-@contextmanager
-def configured(spark, settings):
-    """Apply the settings, and restore the earlier ones afterwards."""
-    earlier = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
+from contextlib import redirect_stdout
 
 
 def explained(frame, mode="simple"):

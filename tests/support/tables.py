@@ -2,14 +2,17 @@
 
 import csv
 import math
+from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from photomill.sources.tables import SCHEMAS, table_path
+from photomill.sources.image_stores import ImageTable
+from photomill.sources.tables import SCHEMAS, read_table, table_path
 
 ARROW_TYPES = {
     "int": pa.int32(),
@@ -68,6 +71,17 @@ def by_key(frame, *key):
     return {found if len(key) > 1 else found[0]: row for found, row in zip(keys, rows)}
 
 
+@cache
+def decoded_images(spark, folder):
+    """Every file's image by its path, or None if it is undecodable."""
+    store = ImageTable(read_table(spark, folder, "image_files"))
+    rows = store.decode(store.catalog).collect()
+    return {
+        row.file_path: row.pixels and np.frombuffer(row.pixels, "u1").reshape(row.height, -1, 3)
+        for row in rows
+    }
+
+
 def run_sql(statement, folder):
     """Column names and rows of a statement over the folder's tables."""
     with duckdb.connect() as connection:

@@ -24,8 +24,8 @@ QUERIES = [
     networks.evaluate_model,
     networks.extract_features,
     networks.finetune_network,
-    networks.predict_with_named_model,
     networks.score_images,
+    networks.select_backbone,
     networks.train_with_cutmix,
     streams.stream_score_images,
 ]

@@ -299,7 +299,7 @@ def test_plain_preset_alone_gives_the_model_input(spark, odd):
 def test_own_recipe(spark, odd):
     for row, source in paired(plans.augment_any_orientation, spark, odd):
         left, top, angle, *corners = row.draws
-        image = brute.resize(brute.crop_top(source), 16, 16)
+        image = brute.resize(source, 16, 16)
         image = image[int(top) : int(top) + 15, int(left) : int(left) + 15]
         image = np.fliplr(image) if "flip_horizontal" in row.applied else image
         image = np.flipud(image) if "flip_vertical" in row.applied else image

@@ -2,7 +2,6 @@
 
 import csv
 import json
-from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,17 +10,15 @@ from numpy.testing import assert_allclose
 
 from photomill import cli
 from photomill.jobs import datasets, intake
-from photomill.kernels.decoding import decode_basic
 from photomill.operators import images
 from photomill.plans import datasets as dataset_plans
-from photomill.plans import networks
-from photomill.sources.models import read_heads
+from photomill.sources.models import load_model, read_heads
 from photomill.sources.tables import read_table
 from photomill.training.runs import RunFolder
 from tests.support import brute_force as brute
 from tests.support.encoders import onnx_classifier, png
 from tests.support.odd_rows import noise
-from tests.support.tables import by_key, records, run_sql, write_tables
+from tests.support.tables import by_key, decoded_images, records, run_sql, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -31,8 +28,9 @@ def run(command, *flags, **options):
     cli.main([command, *named, *flags])
 
 
-def source_image(folder, path):
-    return decode_basic((Path(folder) / path).read_bytes())
+@pytest.fixture(scope="module")
+def sources(spark, odd):
+    return decoded_images(spark, odd)
 
 
 def csv_lines(folder):
@@ -61,7 +59,7 @@ def test_strict_labelling_fails_only_on_training_images(spark, odd, tmp_path):
         intake.label_images(files, str(tmp_path), strict=True)
 
 
-def test_oversampling_stores_each_planned_copy_once(odd, odd_folder, tmp_path):
+def test_oversampling_stores_each_planned_copy_once(odd, odd_folder, sources, tmp_path):
     run("oversample", data=odd_folder, output=tmp_path)
     names = {row.variant_name for row in records(tmp_path, "variants")}
     assert names == {"60HFRotatep45", "60HFRotaten45"}
@@ -74,7 +72,7 @@ def test_oversampling_stores_each_planned_copy_once(odd, odd_folder, tmp_path):
     for row in copies:
         plan = planned[row.source_path, row.variant_name, row.variant_path]
         flipped, min_angle, max_angle, _ = plan
-        turned = brute.rotate(source_image(odd_folder, row.source_path), row.angle)
+        turned = brute.rotate(sources[row.source_path], row.angle)
         assert min_angle <= row.angle <= max_angle
         assert_allclose(brute.image_of(row), np.fliplr(turned) if flipped else turned, atol=0.5001)
     report = records(tmp_path, "skipped_profiles")
@@ -108,7 +106,7 @@ def test_sample_lists_are_stored_by_side(given, tmp_path):
 
 
 @pytest.mark.parametrize("spares", [30, 0])
-def test_preview_passes_over_a_damaged_first_photo(spark, odd, odd_folder, monkeypatch, spares):
+def test_preview_passes_over_a_damaged_first_photo(spark, odd, sources, monkeypatch, spares):
     monkeypatch.setattr(datasets, "PREVIEW_SPARES", spares)
     rows = by_key(dataset_plans.preview_augmentations(spark, odd), "file_path", "effect")
     effects = {
@@ -119,7 +117,7 @@ def test_preview_passes_over_a_damaged_first_photo(spark, odd, odd_folder, monke
     paths = [f"train/images/001_female_A_45/{stem}.jpg" for stem in ("mask1", "mask3")]
     assert rows.keys() == {(path, effect) for path in paths for effect in effects}
     for (path, effect), row in rows.items():
-        expected = effects[effect](source_image(odd_folder, path), row.amount)
+        expected = effects[effect](sources[path], row.amount)
         assert (row.amount is None) == (effect == "flip")
         assert_allclose(brute.image_of(row), expected, atol=0.5001)
 
@@ -134,7 +132,7 @@ def test_preview_shows_what_there_is_and_nothing_from_a_sidecar_folder(spark, tm
     assert [row.file_path for row in shown] == [paths[1]] * 3
 
 
-def test_submission_has_every_line_in_order(odd, odd_folder, tmp_path):
+def test_submission_has_every_line_in_order(odd, odd_folder, sources, tmp_path):
     run("predict", data=odd_folder, models=odd, output=tmp_path)
     answers = sorted(records(tmp_path, "answers"), key=lambda row: row.line_no)
     statuses = ["ok"] * 3 + ["no_id"] * 2 + ["missing"] * 3 + ["ok"] * 4
@@ -143,30 +141,73 @@ def test_submission_has_every_line_in_order(odd, odd_folder, tmp_path):
     for row in answers:
         expected.append([row.image_id or "", ""])
         if row.status == "ok":
-            tensor = brute.model_input(source_image(odd_folder, f"eval/images/{row.image_id}"))
+            tensor = brute.model_input(sources[f"eval/images/{row.image_id}"])
             expected[-1][1] = str(brute.run_network(brute.checkpoint(odd), tensor)[2].argmax())
     assert csv_lines(tmp_path / "submission.csv") == expected
     assert len(records(tmp_path, "unanswered")) == 8
 
 
-def test_named_checkpoint_sees_photos_resized_to_96_by_128(spark, odd, odd_folder):
-    rows = by_key(networks.predict_with_named_model(spark, odd), "line_no")
-    assert len(rows) == len(records(odd, "eval_manifest"))
-    for row in rows.values():
-        if row.status == "ok":
-            resized = brute.resize(source_image(odd_folder, f"eval/images/{row.image_id}"), 128, 96)
-            tensor = brute.model_input(np.rint(resized))
-            _, _, logits = brute.run_network(brute.checkpoint(odd), tensor)
-            assert row.ans == logits.argmax()
-
-
-def test_named_onnx_model(odd_folder, tmp_path):
-    weight = np.zeros((3, 18))
-    weight[:, 7] = 1
-    (tmp_path / "seven.onnx").write_bytes(onnx_classifier(weight))
-    folders = {"data": odd_folder, "models": tmp_path, "output": tmp_path}
-    run("predict", "--resize", "128", "96", model="seven", **folders)
-    assert {answer for _, answer in csv_lines(tmp_path / "output.csv")} == {"ans", "7", ""}
+@pytest.mark.parametrize(("name", "flags"), [("booth-m", []), ("booth-l", ["--crop-top"])])
+def test_exported_model_scores_on_its_own_input(given, odd_folder, sources, tmp_path, name, flags):
+    (model,) = (row for row in records(given, "model_files") if row.model_name == name)
+    (tmp_path / f"{name}.onnx").write_bytes(model.model_bytes)
+    (tmp_path / "output.csv").write_text("an earlier result")
+    run("predict", "--one-file", *flags, model=name, data=odd_folder, models=tmp_path, output=tmp_path)
+    header, *lines = csv.reader((tmp_path / "output.csv").read_text().splitlines())
+    assert header == ["ImageID", "ans", "note"] and len(lines) == 16
+    for image_id, answer, note in lines:
+        image = sources.get(f"eval/images/{image_id}")
+        assert note == "-"
+        assert answer == ("" if image is None else str(brute.run_exported(model, image)[0].argmax()))
+
+
+def test_input_size_is_a_setting_and_unknown_models_are_refused(odd, tmp_path):
+    weight = np.random.default_rng(0).normal(size=(3, 18))
+    (tmp_path / "means.onnx").write_bytes(onnx_classifier(weight))
+    folders = {"tables": odd, "models": tmp_path, "output": tmp_path}
+    run("score", "--input-size", "3", "2", "--no-crop-top", model="means", **folders)
+    photos = brute.whole_photos(odd)
+    for row in records(tmp_path, "scores"):
+        if row.photo_id in photos:
+            means = brute.resize(photos[row.photo_id].image, 3, 2).mean(axis=(0, 1))
+            assert_allclose(row.logits, means @ weight, atol=1e-2)
+    with pytest.raises(ValueError, match="no model named 'medians'"):
+        run("score", model="medians", **folders)
+
+
+def test_chosen_backbone_validates_as_it_was_reported(given, tmp_path):
+    run("select-backbone", tables=given, models=given, output=tmp_path)
+    reports = {row.model_name: row for row in records(tmp_path, "backbones")}
+    photos = [row for row in brute.whole_photos(given).values() if row.class_label in range(18)]
+    labels = np.array([photo.class_label for photo in photos])
+    train = np.array([photo.phase == "train" for photo in photos])
+    for model in records(given, "model_files"):
+        report = reports[model.model_name]
+        own, features = map(np.array, zip(*(brute.run_exported(model, row.image) for row in photos)))
+        logits = features @ np.reshape(report.head_weight, (18, -1)).T + report.head_bias
+        before, after = (brute.loss("F1_loss", each[train], labels[train]) for each in (own, logits))
+        assert (report.n_train, report.n_valid) == (train.sum(), (~train).sum())
+        assert report.train_loss == pytest.approx(after, abs=1e-4) and after < 0.85 * before
+        assert report.val_f1 == pytest.approx(brute.macro_f1(logits[~train].argmax(1), labels[~train]))
+    (chosen,) = (row for row in reports.values() if row.chosen)
+    assert chosen.val_f1 == max(row.val_f1 for row in reports.values())
+    run("validate", tables=given, models=given, chosen=tmp_path, output=tmp_path)
+    assert records(tmp_path, "validation")[0].f1_score == pytest.approx(chosen.val_f1)
+
+
+def test_age_estimates_are_those_of_least_squares_on_the_train_photos(spark, given, tmp_path):
+    run("fit-age", "--packed", data=given, models=given, output=tmp_path)
+    rows, pictures = records(tmp_path, "ages"), decoded_images(spark, given)
+    cropped = (brute.crop_top(pictures[row.file_path])[None] for row in rows)
+    maps = load_model(spark, given)[:2](np.concatenate(list(map(images.MODEL_INPUT, cropped))))
+    features = np.column_stack([maps.mean(axis=(2, 3)), np.ones(len(rows))])
+    train, ages = np.array([row.split == "train" for row in rows]), np.array([row.age for row in rows])
+    expected = features @ np.linalg.lstsq(features[train], ages[train])[0]
+    assert 0 < train.sum() < len(rows)
+    assert_allclose([row.age_estimate for row in rows], expected, atol=0.01)
+    assert all(row.band_ans == (row.age_estimate >= 26) + (row.age_estimate >= 58) for row in rows)
+    (head,) = read_heads(spark, str(tmp_path), ["age"])
+    assert_allclose(head(features[:, :-1])[:, 0], expected, atol=0.01)
 
 
 def test_training_takes_settings_and_overrides_and_resumes(spark, odd, odd_folder, tmp_path):

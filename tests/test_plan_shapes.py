@@ -18,8 +18,9 @@ from photomill.plans import (
     runs,
     scores,
 )
+from photomill.session import configured
 from photomill.sources.models import load_model
-from tests.support.session import configured, explained
+from tests.support.session import explained
 
 # The JVM never compiles a method of more bytes than this, which makes it some five times slower.
 COMPILED_METHOD_LIMIT = 8000
@@ -54,9 +55,11 @@ def test_pixel_work_is_one_scan_and_one_python_stage(spark, odd, query):
 
 
 @pytest.mark.parametrize("query", [batches.collate_batches, batches.cutmix_batches])
-def test_batching_shuffles_tensors_once_and_pixels_never(spark, odd, query):
-    heavy = [columns & {"pixels", "tensor"} for columns in shuffled_columns(query(spark, odd))]
-    assert heavy == [{"tensor"}]
+def test_batching_shuffles_tensors_and_never_pixels_even_without_broadcasts(spark, odd, query):
+    with configured(spark, NO_BROADCAST):
+        batched = query(spark, odd)
+        assert set.union(*shuffled_columns(batched)) & {"pixels", "tensor"} == {"tensor"}
+        assert "collect_list" not in explained(batched)
 
 
 def test_own_and_partner_inputs_are_computed_once(spark, odd):

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from photomill.operators import batching, ranking, splits
 from photomill.plans import batches
+from photomill.session import configured
 from tests.support import brute_force as brute
-from tests.support.session import configured
 from tests.support.tables import by_key
 
 

@@ -4,16 +4,17 @@ import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from photomill.operators.catalog import evaluation_images
 from photomill.operators.inference import score_photos
 from photomill.plans import scores, streams
+from photomill.session import configured
 from photomill.sources.image_stores import ImageTable
 from photomill.sources.models import load_model
 from photomill.sources.tables import read_table, stream_table, table_path
 from photomill.streaming import logs, uploads
 from tests.support import odd_rows
-from tests.support.session import configured
 from tests.support.tables import arrow_table, assert_matches_sql
 
 
@@ -103,3 +104,18 @@ def test_late_update_withdraws_a_stop(spark, tmp_path):
 
     assert after((1, 1, 3.0), (2, 2, 4.0), (3, 3, 5.0)) == [(1, 3, 3, 1, 3.0)]
     assert after((4, 2, 1.0)) == [(1, 3, None, 2, 2.5)]
+
+
+@pytest.mark.parametrize(
+    ("table", "job"),
+    [("sample_scores", logs.epoch_quality), ("metric_updates", logs.watch_patience)],
+)
+def test_state_is_kept_on_disk_under_a_session_that_does_not_ask_for_it(
+    spark, odd, tmp_path, table, job
+):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    query = job(stream_table(spark, odd, table), str(tmp_path)).start(availableNow=True)
+    assert "RocksDB" not in spark.conf.get(setting)
+    query.awaitTermination()
+    stores = query.lastProgress.stateOperators
+    assert stores and all("rocksdbSstFileSize" in store.customMetrics for store in stores)
