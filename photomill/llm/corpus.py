@@ -1,5 +1,7 @@
 """Reading the corpus, keeping intermediate tables, and joining verdicts back to documents."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +52,11 @@ def shares(amount: Column, limit: int) -> Column:
     return F.greatest(F.ceil(amount / limit), F.lit(1))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often lambdas in ``body`` use it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder and let Spark free the shuffles that led to them.
 

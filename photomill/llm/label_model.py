@@ -60,21 +60,24 @@ def fit_label_model(
     any rows, the model is its prior.
     """
     belief = guess
-    for _ in range(steps):
+    for step in range(steps):
         masses = np.stack([counts * (1 - belief), counts * belief])
-        model = _maximise(votes, masses, expected_share, correlated)
+        # Until the classes have settled, weak links would explain away what the class explains.
+        weakest_link = STRONG_CORRELATION * (2 * step < steps) if correlated else np.inf
+        model = _maximise(votes, masses, expected_share, weakest_link)
         belief = np.where(known, guess, model.posterior(votes))
     return model
 
 
 def _maximise(
-    votes: np.ndarray, masses: np.ndarray, expected_share: float, correlated: bool
+    votes: np.ndarray, masses: np.ndarray, expected_share: float, weakest_link: float
 ) -> LabelModel:
     voters = np.arange(votes.shape[1])
     pairs = _pair_counts(votes, masses)
     singles = pairs[:, voters, voters].sum(axis=2)
     alone = _normalised(singles + PRIOR_VOTES[:, None])[:, :, None]
-    parents = _spanning_tree(_mutual_information(pairs)) if correlated else voters
+    tree, correlations = _spanning_tree(_mutual_information(pairs)), _correlations(pairs)
+    parents = np.where(abs(correlations[tree, voters]) >= weakest_link, tree, voters)
     # A voter without a parent, or whose parent hardly ever votes so, falls back on its own table.
     tables = _normalised(pairs[:, parents, voters] * (parents != voters)[:, None, None] + alone)
     no, yes = masses.sum(axis=1) + PRIOR_DOCUMENTS * np.array([1 - expected_share, expected_share])
@@ -84,7 +87,7 @@ def _maximise(
         parents=parents,
         weights=np.log(tables[1] / tables[0]),
         accuracies=(right + PRIOR_VOTES[0, 0]) / (right + wrong + PRIOR_VOTES[:, 0].sum()),
-        correlations=_correlations(pairs),
+        correlations=correlations,
     )
 
 

@@ -6,14 +6,14 @@ trusted, and the posterior probability of being good decides.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from photomill.llm.corpus import WORD, doc_id, settle, text_hash, whole_text
+from photomill.llm.corpus import WORD, doc_id, let, settle, text_hash, whole_text
 from photomill.llm.label_model import MAX_PATTERNS, LabelModel, fit_label_model
 
 REPEAT_WINDOW = 8
@@ -170,10 +170,5 @@ def _repeated_words(words: Column) -> Column:
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
         .when(F.size(F.array_distinct(hashes)) == F.size(starts), 0)
-        .otherwise(_let(_let(F.sort_array(entries), with_a_twin), covered))
+        .otherwise(let(let(F.sort_array(entries), with_a_twin), covered))
     )
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often lambdas in ``body`` use it."""
-    return F.transform(F.array(value), body)[0]

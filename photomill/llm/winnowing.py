@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from photomill.llm import arrays
-from photomill.llm.corpus import whole_text
+from photomill.llm.corpus import let, whole_text
 
 SLICE_BYTES = 1 << 16
 
@@ -45,7 +45,13 @@ def likeness(one: Column, other: Column) -> Column:
 
 def shared_positions(one: Column, other: Column) -> Column:
     """The positions in the first text of the hashes that the other fingerprint has too."""
-    return F.filter(one.positions, lambda _, at: F.array_contains(other.hashes, one.hashes[at]))
+
+    def positions(found: Column) -> Column:
+        own = found.own
+        return F.filter(own.positions, lambda _, at: F.array_contains(found.common, own.hashes[at]))
+
+    common = F.array_intersect(one.hashes, other.hashes).alias("common")
+    return let(F.struct(one.alias("own"), common), positions)
 
 
 def as_text(chosen: Column) -> Column:

@@ -71,3 +71,35 @@ def components(nodes, links):
         low, high = sorted((root(one), root(other)))
         parent[high] = low
     return {node: root(node) for node in nodes}
+
+
+def kneser_ney(texts, order, min_count):
+    """The textbook recursion: a function from a context and a word to its probability."""
+    raw = Counter()
+    for text in texts:
+        tokens = ("<S>", *lower_words(text), "</S>")
+        for n in range(1, order + 1):
+            raw.update(tokens[at : at + n] for at in range(len(tokens) - n + 1))
+    del raw["<S>",]
+    extensions = Counter(gram[1:] for gram in raw)
+    counts = {g: raw[g] if len(g) == order or g[0] == "<S>" else extensions[g] for g in raw}
+    types = Counter((len(gram), count) for gram, count in counts.items())
+
+    def discount(n, count):
+        ratio, k = types[n, 1] / (types[n, 1] + 2 * types[n, 2]), min(count, 3)
+        return k - (k + 1) * ratio * types[n, k + 1] / types[n, k]
+
+    totals, kept, shares = Counter(), Counter(), Counter()
+    for gram, count in counts.items():
+        totals[gram[:-1]] += count
+        if len(gram) == 1 or raw[gram] >= min_count:
+            shares[gram] = count - discount(len(gram), count)
+            kept[gram[:-1]] += shares[gram]
+    vocabulary = [gram[0] for gram in raw if len(gram) == 1] + ["<UNKNOWN>"]
+
+    def probability(context, word):
+        lower = probability(context[1:], word) if context else 1 / len(vocabulary)
+        total = totals[context]
+        return (shares[*context, word] + (total - kept[context]) * lower) / total if total else lower
+
+    return probability, vocabulary
