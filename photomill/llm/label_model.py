@@ -21,6 +21,8 @@ PRIOR_VOTES = np.array([[0.4, 1.0, 0.05], [0.05, 1.0, 0.4]])
 # Imagined documents that hold the share of the classes near its expected value.
 PRIOR_DOCUMENTS = 10
 
+STRONG_CORRELATION = 0.6
+
 
 @dataclass(frozen=True)
 class LabelModel:
