@@ -55,9 +55,9 @@ def load_vocabulary(path: str) -> dict:
     ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
     special = {token["content"]: token["id"] for token in settings["added_tokens"]}
     to_bytes = _byte_of_character()
-    symbols = {ids[chr(character)]: chr(byte) for character, byte in to_bytes.items()}
+    symbols = {ids[chr(c)]: chr(byte) for c, byte in to_bytes.items()}
     if suffix:
-        symbols |= {ids[chr(code) + suffix]: chr(byte + WORD_END) for code, byte in to_bytes.items()}
+        symbols |= {ids[chr(c) + suffix]: chr(byte + WORD_END) for c, byte in to_bytes.items()}
     merges = []
     for merge in model["merges"]:
         left, right = merge.split(" ") if isinstance(merge, str) else merge
@@ -189,7 +189,7 @@ class Encoder:
         return _pack(tokens)
 
     def _are_compatible(self, pair: tuple[int, int]) -> bool:
-        """Undo both tokens' merges, latest first; no merge across their border may be due sooner."""
+        """Undo both tokens' merges, latest first; none across their border may be due sooner."""
         (left, right), unmerged, deadline = pair, (-1, None, None), len(self._ranks)
         while self._ranks.get((left, right), deadline) >= deadline:
             left_rank, _, left_edge = self._origins.get(left, unmerged)
@@ -267,7 +267,7 @@ def _check_supported(settings: dict) -> None:
         and last["use_regex"] == (normalizer is None)
         and kept_matches == ([("Split", "Removed", True)] if normalizer else []),
         "decoder": decoder is None or decoder["type"] == "ByteLevel",
-        "added_tokens": not any(token[flag] for token in settings["added_tokens"] for flag in flags),
+        "added_tokens": not any(each[flag] for each in settings["added_tokens"] for flag in flags),
     }
     if refused := [part for part, fine in supported.items() if not fine]:
         raise ValueError(f"unsupported tokenizer settings in: {', '.join(refused)}")

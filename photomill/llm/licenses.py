@@ -42,8 +42,8 @@ class Rule(NamedTuple):
 
 def standard_rules() -> list[Rule]:
     """The rules of ``license_rules.txt``, whose head explains the format."""
-    rules = []
-    for line in resources.read_text(__package__, "license_rules.txt", encoding="utf-8").splitlines():
+    rules, listing = [], resources.files(__package__) / "license_rules.txt"
+    for line in listing.read_text(encoding="utf-8").splitlines():
         if line.startswith("["):
             priority, confidence = line.strip("[]").split()
         elif line and not line.startswith("#"):
@@ -56,7 +56,7 @@ def standard_rules() -> list[Rule]:
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """Per row: ``n_words``, all ``detections``, and the ``labels`` and ``score`` of those that stand.
+    """Per row: ``n_words``, all ``detections``, and the ``labels`` and ``score`` of those standing.
 
     A detection has the number of its ``rule``, and its words from ``first_word`` up to
     ``end_word``. It is ``suppressed`` if it contains or lies within one that stands and has a
@@ -104,7 +104,8 @@ class Scanner:
     def scan(self, text: bytes) -> tuple[int, list[tuple]]:
         """The number of words of a UTF-8 text, and its detections from left to right."""
         words = text.translate(arrays.FOLD_PUNCTUATION).split()
-        numbers = {n for keyword in self._keywords.intersection(words) for n in self._gated[keyword]}
+        present = self._keywords.intersection(words)
+        numbers = {number for keyword in present for number in self._gated[keyword]}
         if not numbers:
             return len(words), []
         line = b" ".join([b"", *words, b""]).decode()

@@ -61,7 +61,7 @@ class Likeness:
 
 
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Per row: ``n_shingles``, the least id it reaches as ``component_id``, and ``kept`` if its own.
+    """Per row: ``n_shingles``, the least id it reaches (``component_id``), and ``kept`` if its own.
 
     A text without words, or a null one, is linked with nothing. A row without an id is linked with
     nothing either, has no component and is kept. Repeated rows get the same answer.
@@ -150,8 +150,8 @@ def _form_families(members: DataFrame, suspects: DataFrame, likeness: Likeness)
     chosen = offers.groupBy("node").agg(F.max_by("host", "rank").alias("host"))
     visits = chosen.selectExpr("node", "node AS family", "host", "0L AS part")
     alone = suspects.selectExpr("node", "node AS family", "0L AS part")
-    joined = _confirm(_meetings(visits, alone, suspects, likeness), suspects, likeness)
-    joined = suspects.select("node", "n_shingles").join(joined.toDF("node", "centre"), "node", "left")
+    links = _confirm(_meetings(visits, alone, suspects, likeness), suspects, likeness)
+    joined = sketches.drop("registers").join(links.toDF("node", "centre"), "node", "left")
     joined = settle(joined.withColumn("centre", F.coalesce("centre", "node")))
     sizes = joined.groupBy("centre").agg(
         F.min("node").alias("family"),
@@ -224,7 +224,8 @@ def _meetings(
         shares(F.sum("n_shingles"), likeness.part_shingles).alias("sittings")
     )
     count = F.col("sittings")
-    visitors = visits.join(sittings, ["host", "part"]).withColumn("sitting", _share_of("node", count))
+    visitors = visits.join(sittings, ["host", "part"])
+    visitors = visitors.withColumn("sitting", _share_of("node", count))
     hosts = families.withColumn("host", F.col("family")).join(sittings, ["host", "part"])
     hosts = hosts.withColumn("sitting", F.explode(F.sequence(F.lit(0), count - 1)))
     meeting = F.concat_ws(":", "host", "part", "sitting").alias("meeting")

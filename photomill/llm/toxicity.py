@@ -12,7 +12,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,12 +128,12 @@ def _add_mined_lexicons(voters: Voters, labelled: DataFrame, term_count: int) ->
     noticed = _per_text(lambda column: voters.vote(column).any(axis=1), "boolean")
     missed = labelled.where(~noticed).select("text", F.col("label").cast("double").alias("target"))
     missed, luck = with_evidence(settle(missed))
-    candidates = telling_terms(missed, luck, term_count)
-    rows, columns, evidence = _gather(missed, lambda x: Terms(x).occurrences(candidates), "evidence")
+    terms = telling_terms(missed, luck, term_count)
+    rows, columns, evidence = _gather(missed, lambda x: Terms(x).occurrences(terms), "evidence")
     mined = {}
     for number in range(MINED_LEXICONS):
         chosen = cover(rows, columns, evidence, luck)
-        mined[f"mined_{number}"] = np.sort(candidates[chosen])
+        mined[f"mined_{number}"] = np.sort(terms[chosen])
         left = ~np.isin(columns, chosen)
         rows, columns = rows[left], columns[left]
     return replace(voters, lexicons={**voters.lexicons, **mined})
@@ -179,4 +178,5 @@ def _gather(sample: DataFrame, features: Callable, value: str) -> tuple[np.ndarr
 
     table = sample.mapInArrow(extract, "features array<long>, value double").toArrow()
     lists = table["features"].combine_chunks()
-    return tuple(x.to_numpy() for x in (lists.value_parent_indices(), lists.flatten(), table["value"]))
+    columns = lists.value_parent_indices(), lists.flatten(), table["value"]
+    return tuple(column.to_numpy() for column in columns)

@@ -131,7 +131,7 @@ def written_voters(
 
 
 def with_evidence(texts: DataFrame) -> tuple[DataFrame, float]:
-    """Add what one word of each text says for its being a sign of toxicity, as a log likelihood ratio.
+    """Add ``evidence``: the log likelihood ratio that a word of the text is a sign of toxicity.
 
     ``target`` is the probability that a text is toxic. An ordinary word falls into a text in
     proportion to its length; a sign falls evenly into the toxic texts, but for ``STRAY_SHARE`` of

@@ -100,6 +100,7 @@ def kneser_ney(texts, order, min_count):
     def probability(context, word):
         lower = probability(context[1:], word) if context else 1 / len(vocabulary)
         total = totals[context]
-        return (shares[*context, word] + (total - kept[context]) * lower) / total if total else lower
+        mass = shares[*context, word] + (total - kept[context]) * lower
+        return mass / total if total else lower
 
     return probability, vocabulary

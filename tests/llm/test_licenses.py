@@ -71,7 +71,8 @@ def test_report_counts_base_phrases_wherever_they_stand(spark, given_texts, tmp_
     }
     rows = by_key(queries.license_report(spark, write_documents(tmp_path, texts.items())), "doc_id")
     for key, text in texts.items():
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(brute.ASCII_LOWER))
+        lowered = (text or "").translate(brute.ASCII_LOWER)
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
         places = {
             at: label
             for phrase, label in zip(queries.BASE_PHRASES, ("mit", "apache-2", "cc-by-nc"))
@@ -80,7 +81,8 @@ def test_report_counts_base_phrases_wherever_they_stand(spark, given_texts, tmp_
         }
         row = rows[key]
         assert (row.n_words, row.n_base) == (len(words), len(places))
-        assert (row.first_word, row.last_word) == (min(places, default=None), max(places, default=None))
+        assert row.first_word == min(places, default=None)
+        assert row.last_word == max(places, default=None)
         assert row.base_labels == ",".join(sorted(set(places.values())))
         assert set(places.values()) <= set(row.labels.split(","))
         assert (0 < row.score < 1) if row.labels else row.score == 0

@@ -44,7 +44,8 @@ def test_schedule_has_equal_blocks_in_even_proportions_whatever_the_partitions(s
     sizes = {"a": [37] * 300 + [3000], "b": [11] * 500, "c": [90] * 40, "d": [3]}
     docs = sized(spark, sizes)
     pieces = sorted(mix_sources(docs, (1, 2, 3), block_words=20).schedule.collect())
-    assert pieces == sorted(mix_sources(docs.repartition(3), (1, 2, 3), block_words=20).schedule.collect())
+    again = mix_sources(docs.repartition(3), (1, 2, 3), block_words=20)
+    assert sorted(again.schedule.collect()) == pieces
     filled, sources, read = Counter(), {}, defaultdict(list)
     for piece in pieces:
         assert piece.place == filled[piece.slot]
@@ -61,7 +62,8 @@ def test_schedule_has_equal_blocks_in_even_proportions_whatever_the_partitions(s
 
 @pytest.mark.parametrize("slots", [1, 2, 6, 89, 1000, 30030])
 def test_points_visit_every_block_once(slots):
-    assert len({slot * stride % slots for stride in [golden_stride(slots)] for slot in range(slots)}) == slots
+    stride = golden_stride(slots)
+    assert len({slot * stride % slots for slot in range(slots)}) == slots
 
 
 def test_given_sources_get_their_targets(spark, given, given_texts):
@@ -79,5 +81,6 @@ def test_odd_and_no_rows(odd_docs, no_docs):
     assert taken_by_source(rows) == pytest.approx({r.source: r.target for r in rows}, abs=0.5)
     repeated = repeat_documents(odd_docs, mix)
     copies = Counter(row.doc_id for row in repeated.collect())
-    assert repeated.columns == odd_docs.columns and (copies[1], copies[2], copies[None]) == (6, 0, 3)
+    assert repeated.columns == odd_docs.columns
+    assert (copies[1], copies[2], copies[None]) == (6, 0, 3)
     assert all(table.collect() == [] for table in mix_sources(no_docs, (1,)))

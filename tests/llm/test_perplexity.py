@@ -40,7 +40,8 @@ def test_perplexities_equal_the_textbook_model(spark, monkeypatch, order, min_co
 
 def test_discounts():
     assert estimate_discounts({1: 60, 2: 20, 3: 10, 4: 5}) == pytest.approx([0.6, 1.1, 1.8])
-    assert estimate_discounts({1: 9}) == estimate_discounts({1: 9, 2: 1, 3: 9, 4: 1}) == [0.5, 1, 1.5]
+    assert estimate_discounts({1: 9}) == [0.5, 1, 1.5]
+    assert estimate_discounts({1: 9, 2: 1, 3: 9, 4: 1}) == [0.5, 1, 1.5]
 
 
 def test_each_language_is_cut_at_its_own_quantile(spark, given, given_texts):
@@ -73,4 +74,5 @@ def test_odd_rows(odd_docs):
 def test_no_rows(spark, no_docs):
     model = train_language_model(no_docs)
     assert perplexity.classify_by_perplexity(no_docs, model).collect() == []
-    assert perplexity.score_perplexity(documents(spark, [(1, "a b")]), model).first().perplexity == 1
+    (row,) = perplexity.score_perplexity(documents(spark, [(1, "a b")]), model).collect()
+    assert row.perplexity == 1

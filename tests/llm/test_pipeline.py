@@ -28,8 +28,8 @@ def test_every_stage_takes_effect(spark, given, given_texts):
     assert all(row.text == cut[row.doc_id] and row.n_chars == len(row.text) for row in mixed)
     copies = Counter(row.doc_id for row in mixed)
     assert 1 < max(copies.values()) <= 3 and copies.keys() < cut.keys()
-    before, after = (sum(len(brute.words(cut[key])) for key in keys) for keys in (cut, copies.elements()))
-    assert after == pytest.approx(before, rel=0.03)
+    sizes = {key: len(brute.words(text)) for key, text in cut.items()}
+    assert sum(map(sizes.get, copies.elements())) == pytest.approx(sum(sizes.values()), rel=0.03)
     assert Counter(row.doc_id for row in encoded) == copies
 
 
