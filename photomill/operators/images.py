@@ -170,7 +170,8 @@ def map_images(
     defect = photo_defect(F.col("channels") if "channels" in photos.columns else F.lit(3))
     rows = photos.withColumn("pixels", F.when(defect.isNull(), F.col("pixels")))
     if copies:
-        rows = rows.select("*", F.posexplode(F.lit(list(copies.values))).alias(_COPY, copies.column))
+        values = F.lit(list(copies.values))
+        rows = rows.select("*", F.posexplode(values).alias(_COPY, copies.column))
     measured = Frame(*map(F.col, ("height", "width", "height", "width")))
     frame = measured
     calls = []

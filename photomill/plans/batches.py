@@ -125,7 +125,8 @@ FROM members LEFT JOIN partners USING (epoch, batch_no, slot)"""
 def cutmix_batches(spark: SparkSession, tables: str) -> DataFrame:
     """The training photos in order, with every batch mixed: one box, pasted from each partner."""
     photos = _train_photos(spark, tables)
-    inputs = images.model_inputs(photos).join(batching.batch_in_order(photos, "photo_id"), "photo_id")
+    numbers = batching.batch_in_order(photos, "photo_id")
+    inputs = images.model_inputs(photos).join(numbers, "photo_id")
     always = replace(cutmix.BATCH_MIXING, probability=1.0)
     mixed = cutmix.mix_batches(inputs, ["batch_no"], "photo_id", mixing=always)
     pairing = ("photo_id", "batch_no", "class_label", "partner_id", "mix_label")

@@ -69,7 +69,8 @@ def read_lines(
         name: (F.lit(None) if header in absent else F.col(header)).try_cast(kind).alias(name)
         for header, (name, kind) in headers.items()
     }
-    others = [name.replace("`", "``") for name in lines.columns if name not in {*headers, "line_no"}]
+    known = {*headers, "line_no"}
+    others = [name.replace("`", "``") for name in lines.columns if name not in known]
     if keep_others and others:
         values[OTHERS] = F.struct(*(f"`{name}`" for name in others)).alias(OTHERS)
     if "line_no" in lines.columns:

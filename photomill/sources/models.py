@@ -132,7 +132,7 @@ class OnnxModel:
 
 
 def load_model(spark: SparkSession, folder: str, name: str = BEST_MODEL) -> Model:
-    """The folder's file ``<name>.onnx``, or that row of its ``model_files`` or ``model_checkpoints``.
+    """The file ``<name>.onnx``, or that row of the table ``model_files`` or ``model_checkpoints``.
 
     A file ``<name>.json`` beside an ONNX file may set fields of its :class:`InputFormat`.
     """
@@ -141,7 +141,8 @@ def load_model(spark: SparkSession, folder: str, name: str = BEST_MODEL) -> Mode
         stated = json.loads(_file_content(spark, f"{folder}/{name}.json") or "{}")
         return OnnxModel(content, replace(model.input_format, **stated))
     if has_table(spark, folder, "model_files"):
-        if row := read_table(spark, folder, "model_files").where(F.col("model_name") == name).first():
+        listed = read_table(spark, folder, "model_files")
+        if row := listed.where(F.col("model_name") == name).first():
             own = InputFormat(row.input_height, row.input_width, crop_top=row.crop_top)
             return OnnxModel(bytes(row.model_bytes), own)
     if not has_table(spark, folder, "model_checkpoints"):

@@ -152,13 +152,14 @@ def test_exported_model_scores_on_its_own_input(given, odd_folder, sources, tmp_
     (model,) = (row for row in records(given, "model_files") if row.model_name == name)
     (tmp_path / f"{name}.onnx").write_bytes(model.model_bytes)
     (tmp_path / "output.csv").write_text("an earlier result")
-    run("predict", "--one-file", *flags, model=name, data=odd_folder, models=tmp_path, output=tmp_path)
+    folders = {"data": odd_folder, "models": tmp_path, "output": tmp_path}
+    run("predict", "--one-file", *flags, model=name, **folders)
     header, *lines = csv.reader((tmp_path / "output.csv").read_text().splitlines())
     assert header == ["ImageID", "ans", "note"] and len(lines) == 16
     for image_id, answer, note in lines:
         image = sources.get(f"eval/images/{image_id}")
-        assert note == "-"
-        assert answer == ("" if image is None else str(brute.run_exported(model, image)[0].argmax()))
+        expected = "" if image is None else brute.run_exported(model, image)[0].argmax()
+        assert (answer, note) == (str(expected), "-")
 
 
 def test_input_size_is_a_setting_and_unknown_models_are_refused(odd, tmp_path):
@@ -183,12 +184,14 @@ def test_chosen_backbone_validates_as_it_was_reported(given, tmp_path):
     train = np.array([photo.phase == "train" for photo in photos])
     for model in records(given, "model_files"):
         report = reports[model.model_name]
-        own, features = map(np.array, zip(*(brute.run_exported(model, row.image) for row in photos)))
+        outputs = (brute.run_exported(model, photo.image) for photo in photos)
+        own, features = map(np.array, zip(*outputs))
         logits = features @ np.reshape(report.head_weight, (18, -1)).T + report.head_bias
-        before, after = (brute.loss("F1_loss", each[train], labels[train]) for each in (own, logits))
+        before, after = (brute.loss("F1_loss", x[train], labels[train]) for x in (own, logits))
         assert (report.n_train, report.n_valid) == (train.sum(), (~train).sum())
         assert report.train_loss == pytest.approx(after, abs=1e-4) and after < 0.85 * before
-        assert report.val_f1 == pytest.approx(brute.macro_f1(logits[~train].argmax(1), labels[~train]))
+        answers = logits.argmax(axis=1)
+        assert report.val_f1 == pytest.approx(brute.macro_f1(answers[~train], labels[~train]))
     (chosen,) = (row for row in reports.values() if row.chosen)
     assert chosen.val_f1 == max(row.val_f1 for row in reports.values())
     run("validate", tables=given, models=given, chosen=tmp_path, output=tmp_path)
@@ -201,7 +204,8 @@ def test_age_estimates_are_those_of_least_squares_on_the_train_photos(spark, giv
     cropped = (brute.crop_top(pictures[row.file_path])[None] for row in rows)
     maps = load_model(spark, given)[:2](np.concatenate(list(map(images.MODEL_INPUT, cropped))))
     features = np.column_stack([maps.mean(axis=(2, 3)), np.ones(len(rows))])
-    train, ages = np.array([row.split == "train" for row in rows]), np.array([row.age for row in rows])
+    train = np.array([row.split == "train" for row in rows])
+    ages = np.array([row.age for row in rows])
     expected = features @ np.linalg.lstsq(features[train], ages[train])[0]
     assert 0 < train.sum() < len(rows)
     assert_allclose([row.age_estimate for row in rows], expected, atol=0.01)
