@@ -1,11 +1,15 @@
 """Reading the corpus, keeping intermediate tables, and joining verdicts back to documents."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from photomill.session import configured, scratch_folder
+from photomill.session import configured, shared_folder
+from photomill.sources.outputs import temporary_folder
 from photomill.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -19,6 +23,8 @@ BROADCAST_ROWS = 1_000_000
 # A table of fewer documents tends to be one row group, which a single task would read.
 FEW_DOCUMENTS = 20_000
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The table ``documents``. A small one is dealt out so that every core gets a share."""
@@ -57,18 +63,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` into the shared folder and let Spark free the shuffles that led to them.
 
     The table outlives any executor, and a long job needs disk only for its largest step.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "corpus")
+    path = f"{folder or shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     with configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Keep]:
+    """A :func:`settle` into a new folder, which is removed when its tables have served."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        yield partial(settle, folder=folder)
+
+
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     """Count a table of a few numbers per row, and broadcast it if that spares texts a shuffle."""
     return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
