@@ -13,11 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from photomill.llm import arrays, packets
-from photomill.llm.corpus import settle, whole_text
+from photomill.llm.corpus import Keep, settle, whole_text, workspace
 from photomill.session import parallelism
 
 # Tokens are 32-bit hashes of words, or one of these marks.
@@ -53,41 +53,8 @@ def train_language_model(trusted: DataFrame, order: int = 3, min_count: int = 2)
     """
     if order < 2:
         raise ValueError("order must be at least 2")
-    statistics = settle(_count(trusted.select(whole_text()), order, min_count))
-    kind, n, count = F.col("kind"), F.col("n"), F.col("count")
-    grams = statistics.where(kind == "gram")
-    words = grams.where(n == 1).groupBy("key")
-    words = settle(words.agg(F.sum("raw").alias("raw"), F.sum(count).alias("count")))
-    totals = statistics.where(kind == "context").groupBy("n", F.col("key").alias("prefix"))
-    totals = totals.agg(F.sum(count).alias("total"))
-
-    classes = words.groupBy(F.least(count, F.lit(5))).agg(F.count("*"), F.sum(count)).collect()
-    tallies = statistics.where(kind == "tally").groupBy("n", "key").sum("count").collect()
-    tallies += [(1, times, types) for times, types, _ in classes]
-    discounts = [
-        estimate_discounts({times: types for size, times, types in tallies if size == length})
-        for length in range(1, order + 1)
-    ]
-
-    def discounted(length: int):
-        return count - F.element_at(F.lit(discounts[length - 1]), F.least(count, F.lit(3)).cast("int"))
-
-    # The mass taken from the words is shared evenly among them and one unknown word.
-    total = sum(mass for _, _, mass in classes) or 1
-    freed = sum(discounts[0][min(times, 3) - 1] * types for times, types, _ in sorted(classes)) or 1
-    unknown = freed / total / (sum(types for _, types, _ in classes) + 1)
-    level = words.select("key", "raw", (discounted(1) / total + unknown).alias("probability"))
-    terms = level.select("key", "raw", F.log(F.col("probability") / unknown).alias("term"))
-    for length in range(2, order + 1):
-        contexts = totals.where(n == length).drop("n")
-        if length == order > 2:
-            contexts = level.select(F.col("key").alias("prefix"), F.col("raw").alias("total"))
-        own = grams.where(n == length).withColumn("share", discounted(length))
-        level, more = _interpolate(own, contexts, level)
-        terms = terms.unionByName(more)
-    weight = F.sum(F.rint(F.col("term") / WEIGHT_UNIT).cast("long")).alias("weight")
-    weights = settle(terms.groupBy("key").agg(weight, F.max("raw").alias("raw")))
-    return LanguageModel(order, weights, math.log(unknown), discounts)
+    with workspace(trusted.sparkSession) as keep:
+        return _estimate(keep(_count(trusted.select(whole_text()), order, min_count)), order, keep)
 
 
 def estimate_discounts(types: dict[int, int]) -> list[float]:
@@ -120,16 +87,54 @@ def extend(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return arrays.scramble((keys + 1) * arrays.GOLDEN + tokens)
 
 
+def _estimate(statistics: DataFrame, order: int, keep: Keep) -> LanguageModel:
+    """Discount the counts, and interpolate each order with the one below."""
+    kind, n, count = F.col("kind"), F.col("n"), F.col("count")
+    grams = statistics.where(kind == "gram")
+    words = grams.where(n == 1).groupBy("key")
+    words = keep(words.agg(F.sum("raw").alias("raw"), F.sum(count).alias("count")))
+    totals = statistics.where(kind == "context").groupBy("n", F.col("key").alias("prefix"))
+    totals = totals.agg(F.sum(count).alias("total"))
+
+    classes = words.groupBy(F.least(count, F.lit(5))).agg(F.count("*"), F.sum(count)).collect()
+    tallies = statistics.where(kind == "tally").groupBy("n", "key").sum("count").collect()
+    tallies += [(1, times, types) for times, types, _ in classes]
+    discounts = [
+        estimate_discounts({times: types for size, times, types in tallies if size == length})
+        for length in range(1, order + 1)
+    ]
+
+    def discounted(length: int) -> Column:
+        return count - F.lit(discounts[length - 1])[F.least(count, F.lit(3)) - 1]
+
+    # The mass taken from the words is shared evenly among them and one unknown word.
+    total = sum(mass for _, _, mass in classes) or 1
+    freed = sum(discounts[0][min(times, 3) - 1] * types for times, types, _ in sorted(classes)) or 1
+    unknown = freed / total / (sum(types for _, types, _ in classes) + 1)
+    level = words.select("key", "raw", (discounted(1) / total + unknown).alias("probability"))
+    terms = level.select("key", "raw", F.log(F.col("probability") / unknown).alias("term"))
+    for length in range(2, order + 1):
+        contexts = totals.where(n == length).drop("n")
+        if length == order > 2:
+            contexts = level.select(F.col("key").alias("prefix"), F.col("raw").alias("total"))
+        own = grams.where(n == length).withColumn("share", discounted(length))
+        level, more = _interpolate(own, contexts, level, keep)
+        terms = terms.unionByName(more)
+    weight = F.sum(F.rint(F.col("term") / WEIGHT_UNIT).cast("long")).alias("weight")
+    weights = settle(terms.groupBy("key").agg(weight, F.max("raw").alias("raw")))
+    return LanguageModel(order, weights, math.log(unknown), discounts)
+
+
 def _interpolate(
-    grams: DataFrame, contexts: DataFrame, lower: DataFrame
+    grams: DataFrame, contexts: DataFrame, lower: DataFrame, keep: Keep
 ) -> tuple[DataFrame, DataFrame]:
     """One order's probabilities, and the terms that it adds to the weights."""
     kept = grams.groupBy("prefix").agg(F.sum("share").alias("kept"))
     freed = (F.col("total") - F.col("kept")).alias("freed")
-    contexts = settle(kept.join(contexts, "prefix").select("prefix", "total", freed))
+    contexts = keep(kept.join(contexts, "prefix").select("prefix", "total", freed))
     lower = lower.select(F.col("key").alias("suffix"), F.col("probability").alias("lower"))
     backed_off = F.col("freed") * F.col("lower")
-    level = settle(
+    level = keep(
         grams.join(contexts, "prefix")
         .join(lower, "suffix")
         .select(
@@ -185,7 +190,7 @@ def _shard_statistics(grams: np.ndarray, order: int, min_count: int) -> Iterator
         if n == 1:
             yield _rows("gram", n, _keys(tokens), counts, raw=raw)
             return
-        # Nothing comes before a start mark, so there the raw count stands; further marks are padding.
+        # Nothing precedes a start mark, so there the raw count stands. Further marks are padding.
         counts = np.where(tokens[:, 0] == START, raw, counts)
         real = tokens[:, 1] != START
         kept = real & (raw >= min_count)

@@ -7,6 +7,7 @@ Neither changes a result.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +15,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from photomill.llm import arrays, kneser_ney
-from photomill.llm.corpus import doc_id, settle, text_hash, whole_text
+from photomill.llm.corpus import doc_id, settle, text_hash, whole_text, workspace
 from photomill.llm.kneser_ney import LanguageModel
 
 # A slot holds the most frequent n-gram of those that hash to it, and Bloom filter bits of the rest.
-SLOT = np.dtype([("key", "u8"), ("weight", "i4"), ("others", "u4")])
+SLOT = np.dtype([("key", "u8"), ("others", "u8"), ("weight", "i4")])
 
-MAX_SLOTS = 1 << 20
+MAX_SLOTS = 1 << 21
 
-# Where a key has the three five-bit numbers that choose its bits in the filter.
-FILTER_SHIFTS = (20, 25, 30)
+# Where a key has the four six-bit numbers that choose its bits in the filter.
+FILTER_SHIFTS = (21, 27, 33, 39)
+
+# The join takes the model's shards in this many turns, which divides the disk that it needs.
+JOIN_TURNS = 4
 
 SLICE_BYTES = 1 << 20
 
@@ -42,7 +46,7 @@ def classify_by_perplexity(
     """
     if not 0 < keep_quantile <= 1:
         raise ValueError("keep_quantile must be above 0 and at most 1")
-    scores = settle(score_perplexity(docs, model))
+    scores = score_perplexity(docs, model)
     level = F.ceil(F.log("perplexity") * LEVELS_PER_NAT)
     worded = scores.where("n_words > 0")
     levels = worded.groupBy(F.col("lang").alias("language"), level.alias("level")).count()
@@ -58,7 +62,7 @@ def classify_by_perplexity(
 
 
 def score_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row: ``doc_id``, ``text_hash``, ``lang``, ``n_words`` and the whole text's ``perplexity``.
+    """Per row: ``doc_id``, ``text_hash``, ``lang``, ``n_words`` and the text's ``perplexity``.
 
     The end of a text is a token too, so null and empty texts have the perplexity of ending at once.
     """
@@ -71,20 +75,28 @@ def score_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     texts = docs.select(doc_id(), text_hash(), F.col("lang").cast("string"), whole_text())
     schema = "doc_id long, text_hash long, lang string, n_words long, known long, keys array<long>"
-    rows = settle(texts.mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id()))
-    asked = rows.select("row", F.explode("keys").alias("key")).join(model.weights, "key")
-    joined = asked.groupBy("row").agg(F.sum("weight").alias("joined"))
+    rows = texts.mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id())
     weight = (F.col("known") + F.zeroifnull("joined")) * kneser_ney.WEIGHT_UNIT
     perplexity = F.exp(-weight / (F.col("n_words") + 1) - model.unknown_log_probability)
-    return rows.join(joined, "row", "left").select(
-        "doc_id", "text_hash", "lang", "n_words", perplexity.alias("perplexity")
-    )
+    with workspace(docs.sparkSession) as keep:
+        rows = keep(rows)
+        sums = (keep(_join_turn(rows, model.weights, turn)) for turn in range(JOIN_TURNS))
+        joined = reduce(DataFrame.union, sums).groupBy("row").agg(F.sum("joined").alias("joined"))
+        scored = rows.join(joined, "row", "left").withColumn("perplexity", perplexity)
+        return settle(scored.select("doc_id", "text_hash", "lang", "n_words", "perplexity"))
+
+
+def _join_turn(rows: DataFrame, weights: DataFrame, turn: int) -> DataFrame:
+    in_turn = F.pmod("key", JOIN_TURNS) == turn
+    asked = rows.select("row", F.explode("keys").alias("key")).where(in_turn)
+    found = asked.join(weights.where(in_turn), "key")
+    return found.groupBy("row").agg(F.sum("weight").alias("joined"))
 
 
 def _fill_slots(weights: DataFrame) -> np.ndarray:
     """One slot for every two to four n-grams, up to ``MAX_SLOTS``."""
     slots = np.zeros(min(1 << (weights.count() // 4).bit_length(), MAX_SLOTS), SLOT)
-    bits = " | ".join(f"shiftleft(1, int(shiftright(key, {by}) & 31))" for by in FILTER_SHIFTS)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {by}) & 63))" for by in FILTER_SHIFTS)
     rank = F.shiftleft("raw", 16) + F.shiftright("key", FILTER_SHIFTS[0]).bitwiseAND(0xFFFF)
     filled = weights.groupBy(F.col("key").bitwiseAND(len(slots) - 1).cast("int").alias("slot")).agg(
         F.max_by(F.struct("key", "weight"), rank).alias("top"),
@@ -109,9 +121,10 @@ def _look_up(batch: pa.RecordBatch, slots: np.ndarray, order: int) -> pa.RecordB
     keys, starts = keys.ravel(), bounds * order
     found = slots.take((keys & (len(slots) - 1)).view(np.int64))
     hit = found["key"] == keys
-    asked = ~hit
+    others = found["others"] * ~hit
+    asked = np.ones(len(keys), np.uint64)
     for shift in FILTER_SHIFTS:
-        asked &= (found["others"] >> ((keys >> shift).astype(np.uint32) & 31)) & 1 == 1
+        asked &= others >> (keys >> shift & 63)
     known = np.add.reduceat(found["weight"] * hit, starts[:-1], dtype=np.int64)
     asked = np.flatnonzero(asked)
     return (
