@@ -8,7 +8,7 @@ import numpy as np
 
 from photomill.functions.paths import STEMS
 from photomill.sources.models import NETWORK_SHAPES
-from tests.support.encoders import png
+from tests.support.encoders import onnx_classifier, png
 
 NAN, INF = math.nan, math.inf
 START = datetime(2025, 3, 1, 23, tzinfo=UTC)
@@ -261,3 +261,9 @@ def model_checkpoints():
 
     names = {"checkpoint-epoch2": 2, "checkpoint-epoch4": 4, "model_best": 4}
     return [checkpoint(name, epoch) for name, epoch in names.items()]
+
+
+def model_files():
+    own_input = {"input_height": 8, "input_width": 6, "crop_top": False, "n_features": 3}
+    content = onnx_classifier(np.eye(3, 18))
+    return [{"model_name": "booth-m", "model_bytes": content, **own_input}]
