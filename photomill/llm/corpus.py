@@ -23,6 +23,12 @@ BROADCAST_ROWS = 1_000_000
 # A table of fewer documents tends to be one row group, which a single task would read.
 FEW_DOCUMENTS = 20_000
 
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work through a few megabytes of text at a time, so larger batches only hold memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 Keep = Callable[[DataFrame], DataFrame]
 
 
@@ -70,7 +76,7 @@ def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder or shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
-    with configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with configured(spark, STEP_SETTINGS):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 

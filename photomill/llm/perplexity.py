@@ -11,12 +11,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from photomill.llm import arrays, kneser_ney
 from photomill.llm.corpus import doc_id, settle, text_hash, whole_text, workspace
 from photomill.llm.kneser_ney import LanguageModel
+from photomill.operators.ranking import running_sums
 
 # A slot holds the most frequent n-gram of those that hash to it, and Bloom filter bits of the rest.
 SLOT = np.dtype([("key", "u8"), ("others", "u8"), ("weight", "i4")])
@@ -48,13 +49,13 @@ def classify_by_perplexity(
         raise ValueError("keep_quantile must be above 0 and at most 1")
     scores = score_perplexity(docs, model)
     level = F.ceil(F.log("perplexity") * LEVELS_PER_NAT)
-    worded = scores.where("n_words > 0")
-    levels = worded.groupBy(F.col("lang").alias("language"), level.alias("level")).count()
-    language = Window.partitionBy("language")
-    reached = F.sum("count").over(language.orderBy("level")) / F.sum("count").over(language)
-    enough = levels.withColumn("reached", reached).where(F.col("reached") >= keep_quantile)
+    language = F.struct("lang").alias("language")
+    levels = scores.where("n_words > 0").groupBy(language, level.alias("level")).count()
+    stretch = F.shiftright("level", 5)
+    summed = running_sums(levels, ["language"], stretch, ["level"], {"below": F.col("count")})
+    enough = summed.where(F.col("below") / F.col("below_total") >= keep_quantile)
     cutoffs = settle(enough.groupBy("language").agg(F.min("level").alias("level")))
-    return scores.join(cutoffs, F.col("lang").eqNullSafe(F.col("language")), "left").select(
+    return scores.join(cutoffs, F.col("lang").eqNullSafe(F.col("language.lang")), "left").select(
         *scores.columns,
         F.exp(F.col("level") / LEVELS_PER_NAT).alias("cutoff"),
         ((F.col("n_words") > 0) & (level <= F.col("level"))).alias("kept"),
@@ -80,6 +81,7 @@ def score_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
     perplexity = F.exp(-weight / (F.col("n_words") + 1) - model.unknown_log_probability)
     with workspace(docs.sparkSession) as keep:
         rows = keep(rows)
+        slots.destroy()
         sums = (keep(_join_turn(rows, model.weights, turn)) for turn in range(JOIN_TURNS))
         joined = reduce(DataFrame.union, sums).groupBy("row").agg(F.sum("joined").alias("joined"))
         scored = rows.join(joined, "row", "left").withColumn("perplexity", perplexity)
@@ -102,7 +104,8 @@ def _fill_slots(weights: DataFrame) -> np.ndarray:
         F.max_by(F.struct("key", "weight"), rank).alias("top"),
         F.when(F.count("*") > 1, F.bit_or(F.expr(bits))).otherwise(0).alias("others"),
     )
-    table = filled.select("slot", "top.*", "others").toArrow()
+    with workspace(weights.sparkSession) as keep:
+        table = keep(filled.select("slot", "top.*", "others")).toArrow()
     for name in SLOT.names:
         slots[name][table["slot"].to_numpy()] = table[name].to_numpy()
     return slots
