@@ -90,6 +90,9 @@ def encode_texts(docs: DataFrame, vocabulary: dict, verify: bool = False) -> Dat
     The ids are packed as trainers map them, in little-endian unsigned 32-bit integers. No special
     token is added, but one that a text spells out is recognised. Null and empty texts have no
     tokens. ``verify`` decodes the ids in the same pass and adds that text's ``decoded_sha256``.
+
+    Texts and words may have any length. Repeated rows, and rows without an id, each get a row.
+    Other columns are not read, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

@@ -63,8 +63,10 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     higher priority, or the same and more words, or as many and an earlier rule. ``score`` is the
     chance that at least one of the standing rules is right.
 
-    Words are runs of letters, digits and non-ASCII characters. Null and empty texts have no
-    detections and score 0. Nothing is shuffled.
+    Words are runs of letters, digits and non-ASCII characters, and texts of any length are scanned
+    whole. Null and empty texts have no detections and score 0. Repeated rows, and rows without an
+    id, each get a row. Other columns are not read, an empty table gives no rows, and nothing is
+    shuffled.
     """
     rules, schema = standard_rules() if rules is None else rules, StructType.fromDDL(_SCANNED)
     fields = to_arrow_schema(schema)

@@ -62,7 +62,8 @@ def mix_sources(
     times; what it cannot supply is shared among the others. Each gets its target to the word.
 
     A null source is a source of its own. Nothing is taken from a text without words, a very long
-    text spans many blocks, and repeated rows are separate documents. Reruns agree.
+    text spans many blocks, and repeated rows and rows without an id are separate documents. Other
+    columns are not read, and an empty table gives empty tables. Reruns agree.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
     sized = docs.select(doc_id(), text_hash(), F.col("source").cast("string"), size)

@@ -56,7 +56,8 @@ def assign_shards(
     """Add ``slot`` and ``shard``, in place of any columns of these names. Nothing is shuffled.
 
     Only the ``key`` columns are read. Rows that agree in them, as text, share a shard; so do rows
-    whose key is null.
+    whose key is null. Every row stays, with its other columns as they are, null or very long, and
+    an empty table gives no rows.
     """
     slots = list(enumerate(lookup_table(shards, size)))
     table = from_records(docs.sparkSession, slots, "slot long, shard string")

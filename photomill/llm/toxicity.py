@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from photomill.llm import arrays
-from photomill.llm.corpus import broadcast_if_small, doc_id, settle, whole_text
+from photomill.llm.corpus import Keep, broadcast_if_small, doc_id, whole_text, workspace
 from photomill.llm.label_model import MAX_PATTERNS, LabelModel, fit_label_model, sigmoid
 from photomill.llm.toxicity_voters import (
     SLICE_BYTES,
@@ -77,23 +77,28 @@ def train_toxicity_model(
     written voters teach alone, and without documents every text scores ``EXPECTED_SHARE``.
     """
     marked = labels.where("toxic IS NOT NULL").groupBy(doc_id())
-    marked = settle(marked.agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("label")))
-    texts = docs.select(doc_id(), whole_text()).join(broadcast_if_small(marked), "doc_id", "left")
-    labelled = _sample(texts.where("label IS NOT NULL"), sample_size)
-    voters = _add_mined_lexicons(voters or written_voters(), labelled, term_count)
-    label_model = _fit_to_votes(voters, texts)
-    posterior = _per_text(lambda x: label_model.posterior(voters.vote(x).view("i1")), "double")
-    target = F.coalesce(F.col("label").cast("double"), posterior).alias("target")
-    taught = settle(_sample(texts, sample_size).select("text", target))
-    model = ToxicityModel(voters, label_model, telling_terms(*with_evidence(taught), term_count))
+    marked = marked.agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("label"))
+    with workspace(docs.sparkSession) as keep:
+        marked = broadcast_if_small(keep(marked))
+        texts = docs.select(doc_id(), whole_text()).join(marked, "doc_id", "left")
+        labelled = _sample(texts.where("label IS NOT NULL"), sample_size)
+        voters = _add_mined_lexicons(voters or written_voters(), labelled, term_count, keep)
+        teacher = _fit_to_votes(voters, texts)
+        posterior = _per_text(lambda x: teacher.posterior(voters.vote(x).view("i1")), "double")
+        target = F.coalesce(F.col("label").cast("double"), posterior).alias("target")
+        taught = keep(_sample(texts, sample_size).select("text", target))
+        model = ToxicityModel(voters, teacher, telling_terms(*with_evidence(taught), term_count))
+        examples = _gather(taught, model.features, "target")
     width = 2 + len(voters.lexicons) + len(model.terms)
-    return replace(model, weights=fit_logistic(*_gather(taught, model.features, "target"), width))
+    return replace(model, weights=fit_logistic(*examples, width))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id`` and the ``score`` of its whole text, from 0 to 1. Nothing is shuffled.
 
-    Null and empty texts get the score of a text without any telling word.
+    Null and empty texts get the score of a text without any telling word, and equal texts score
+    alike. Repeated rows, and rows without an id, each get a row. Other columns are not read, and an
+    empty table gives no rows.
     """
     texts = docs.select(doc_id(), whole_text())
     return texts.select("doc_id", _per_text(model.score, "double").alias("score"))
@@ -123,11 +128,11 @@ def fit_logistic(
     return weights
 
 
-def _add_mined_lexicons(voters: Voters, labelled: DataFrame, term_count: int) -> Voters:
+def _add_mined_lexicons(voters: Voters, labelled: DataFrame, term_count: int, keep: Keep) -> Voters:
     """Each mined lexicon covers the toxic texts that the voters miss, with terms of its own."""
     noticed = _per_text(lambda column: voters.vote(column).any(axis=1), "boolean")
     missed = labelled.where(~noticed).select("text", F.col("label").cast("double").alias("target"))
-    missed, luck = with_evidence(settle(missed))
+    missed, luck = with_evidence(keep(missed))
     terms = telling_terms(missed, luck, term_count)
     rows, columns, evidence = _gather(missed, lambda x: Terms(x).occurrences(terms), "evidence")
     mined = {}

@@ -23,7 +23,9 @@ def fingerprint(column: str = "text", gram: int = 12, window: int = 24) -> Colum
     """The chosen ``hashes`` of a whole text, in order, and their ``positions`` in its UTF-8 bytes.
 
     A text with fewer hashes than a window gives the least of them, and one shorter than a gram is
-    padded to one. A null, empty or blank text gives two empty lists. Nothing is shuffled.
+    padded to one. A null, empty or blank text gives two empty lists. Texts of any length are taken
+    whole, and equal texts, repeated rows among them, have equal fingerprints. This is a column
+    expression: it reads no other column, keeps every row and shuffles nothing.
     """
     if min(gram, window) < 1:
         raise ValueError("gram and window must be positive")
