@@ -1,6 +1,8 @@
 """From raw documents to token ids: filter, remove copies, cut repeated passages, mix, encode.
 
 Every stage takes the session, the documents that the stage before left, and the folder of tables.
+All take texts of any length whole, drop columns other than those of ``documents``, and give no rows
+for an empty table. Repeated rows share their fate, and nulls are treated as each operator says.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,13 +43,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix reads it, up to three times, under its own id."""
+    """Each document as often as the mix reads it, up to three times, under its own id.
+
+    A null source is a source of its own, and texts without words are never read.
+    """
     mix = mixing.mix_sources(docs, SOURCE_WEIGHTS)
     return mixing.repeat_documents(docs.select(*DOCUMENT_COLUMNS), mix)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's packed token ids, and a digest of the text that they decode to."""
+    """Each row's packed token ids, and a digest of the text that they decode to.
+
+    Null and empty texts have no tokens.
+    """
     return bpe.encode_texts(docs, default_vocabulary(), verify=True)
 
 
