@@ -19,6 +19,7 @@ from photomill.llm import arrays
 from photomill.llm.corpus import Keep, broadcast_if_small, doc_id, whole_text, workspace
 from photomill.llm.label_model import MAX_PATTERNS, LabelModel, fit_label_model, sigmoid
 from photomill.llm.toxicity_voters import (
+    FREQUENCY_SIGNS,
     SLICE_BYTES,
     Terms,
     Voters,
@@ -89,7 +90,7 @@ def train_toxicity_model(
         taught = keep(_sample(texts, sample_size).select("text", target))
         model = ToxicityModel(voters, teacher, telling_terms(*with_evidence(taught), term_count))
         examples = _gather(taught, model.features, "target")
-    width = 2 + len(voters.lexicons) + len(model.terms)
+    width = 1 + len(voters.lexicons) + len(FREQUENCY_SIGNS) + len(model.terms)
     return replace(model, weights=fit_logistic(*examples, width))
 
 

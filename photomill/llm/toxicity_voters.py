@@ -32,6 +32,13 @@ PATTERNS = {
     "silencing": r"shut +(up|your +mouth)|go +to +hell|(nobody|no +one) +(likes|wants) +you",
 }
 
+# Signs in how often a text uses words of any lexicon, given that count and its number of words.
+FREQUENCY_SIGNS = {
+    "twice": lambda uses, words: uses >= 2,
+    "thrice": lambda uses, words: uses >= 3,
+    "densely": lambda uses, words: 300 * uses > words,
+}
+
 # A word's terms are itself and its first bytes at these lengths, which stand in for its stem.
 STEM_BYTES = (3, 4, 5, 6, 7, 8)
 
@@ -54,7 +61,7 @@ class Terms:
         words = arrays.split_words(arrays.flatten(column), arrays.FOLD_PUNCTUATION)
         encoded = pa.array(arrays.word_hashes(words)).dictionary_encode()
         self._rows, self._words = arrays.rows_of(words.bounds), encoded.indices.to_numpy()
-        self._texts, self._distinct = len(column), len(encoded.dictionary)
+        self._lengths, self._distinct = np.diff(words.bounds), len(encoded.dictionary)
         example = np.empty(self._distinct, np.int64)
         example[self._words] = np.arange(len(self._words))
         heads = arrays.eights(words.data)[words.starts[example]]
@@ -68,35 +75,29 @@ class Terms:
         found, columns = arrays.find(vocabulary, self.hashes)
         bounds = np.searchsorted(self._owners[found], np.arange(self._distinct + 1))
         counts = np.diff(bounds)
-        rows, words = self._uses(counts > 0)
+        hits = np.flatnonzero(counts[self._words])
+        cells = np.sort(self._rows[hits] << 32 | self._words[hits])
+        rows, words = np.divmod(cells[arrays.run_starts(cells)], 1 << 32)
         return np.repeat(rows, counts[words]), columns[arrays.ranges(bounds[words], counts[words])]
 
     def signs(self, lexicons: Sequence[np.ndarray]) -> np.ndarray:
-        """Per text: whether it has a word of each lexicon, and last, two different words of any."""
+        """Per text: whether it has a word of each lexicon, and then the frequency signs."""
         vocabulary = np.unique(np.concatenate([np.empty(0, np.int64), *lexicons]))
         found, columns = arrays.find(vocabulary, self.hashes)
         listed = np.zeros((self._distinct, len(lexicons)), bool)
         for number, lexicon in enumerate(lexicons):
             listed[self._owners[found[np.isin(vocabulary, lexicon)[columns]]], number] = True
-        rows, words = self._uses(listed.any(axis=1))
-        signs = np.zeros((self._texts, len(lexicons)), bool)
-        np.logical_or.at(signs, rows, listed[words])
-        return np.column_stack([signs, np.bincount(rows, minlength=self._texts) > 1])
-
-    def _uses(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text and one of the chosen words."""
-        hits = np.flatnonzero(chosen[self._words])
-        cells = np.sort(self._rows[hits] << 32 | self._words[hits])
-        cells = cells[arrays.run_starts(cells)]
-        return cells >> 32, cells & 0xFFFFFFFF
+        hits = np.flatnonzero(listed.any(axis=1)[self._words])
+        signs = np.zeros((len(self._lengths), len(lexicons)), bool)
+        np.logical_or.at(signs, self._rows[hits], listed[self._words[hits]])
+        uses = np.bincount(self._rows[hits], minlength=len(signs))
+        frequent = (sign(uses, self._lengths) for sign in FREQUENCY_SIGNS.values())
+        return np.column_stack([signs, *frequent])
 
 
 @dataclass(frozen=True)
 class Voters:
-    """Lexicons of hashed terms, and patterns. Each votes toxic or abstains.
-
-    One more voter, ``several_words``, votes on texts with two different words of the lexicons.
-    """
+    """Lexicons of hashed terms, the frequency signs, and patterns. Each votes toxic or abstains."""
 
     lexicons: Mapping[str, np.ndarray]
     patterns: Mapping[str, str]
@@ -104,7 +105,7 @@ class Voters:
     @property
     def names(self) -> list[str]:
         """The voters in the order of their votes."""
-        return [*self.lexicons, "several_words", *self.patterns]
+        return [*self.lexicons, *FREQUENCY_SIGNS, *self.patterns]
 
     def vote(self, column: pa.Array) -> np.ndarray:
         """For each text and voter, whether it votes toxic."""

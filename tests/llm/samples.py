@@ -48,7 +48,7 @@ def odd_rows():
         (1, prose(1, 80) + " " + shared, "en", "web"),
         (2, None, "en", "web"),
         (3, "", None, None),
-        (4, " \t\r\n", "de", "books"),
+        (4, " \t\r\n", "de", "blank"),
         (5, shared + " " + prose(5, 90), None, None),
         (6, prose(1, 80) + " " + shared, "en", "books"),
         (6, prose(6, 70), "en", "books"),
