@@ -20,7 +20,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from photomill.llm import arrays, packets
@@ -103,7 +103,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 50, block_bytes: int = BLOCK_
         blocks = max(tasks, size // block_bytes + 1)
         shards = max(tasks, int(windows * anchors.density) // ANCHORS_PER_SHARD + 1)
         passages = settle(_route(pieces, anchors, blocks, shards))
-        judged = settle(_match(passages, min_bytes, block_bytes))
+        judged = settle(_match(passages, min_bytes, size // blocks + 1))
         found = judged.where("content IS NULL").drop("content")
         marks = found if marks is None else marks.unionByName(found)
         pieces = judged.where("content IS NOT NULL").drop("end")
@@ -138,7 +138,8 @@ class _Anchors:
             inside = chosen[starts] >= 0
             starts, lengths = starts[inside], np.diff(starts, append=len(chosen))[inside]
             rows = arrays.rows_of(np.searchsorted(starts, bounds))
-            found.append((hashes[chosen[starts]], rows + rows_before, starts - bounds[rows], lengths))
+            firsts = starts - bounds[rows]
+            found.append((hashes[chosen[starts]], rows + rows_before, firsts, lengths))
             rows_before += len(batch)
         anchors, *rest = (np.concatenate(column) for column in zip(*found))
         # Least hashes are small numbers, which would crowd into the first shards.
@@ -190,10 +191,9 @@ def _route(pieces: DataFrame, anchors: _Anchors, blocks: int, shards: int) -> Da
         indexed = (owners == passages["doc_id"]) & (homes == key[0].as_py())
         return pa.table({**passages, "owner": owners, "home": homes, "indexed": indexed})
 
-    def dealt():
-        return pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "start"), blocks)).groupBy(
-            "block"
-        )
+    def dealt() -> GroupedData:
+        block = F.pmod(F.xxhash64("doc_id", "start"), blocks)
+        return pieces.withColumn("block", block).groupBy("block")
 
     claims = dealt().applyInArrow(claim, packets.SCHEMA)
     rulings = claims.groupBy("shard").applyInArrow(_rule, packets.SCHEMA)
@@ -244,7 +244,7 @@ def _match(passages: DataFrame, window: int, block_bytes: int) -> DataFrame:
 def _judge(index: RunLengthIndex, guests: pa.Table, window: int) -> Iterable[pa.RecordBatch]:
     distinct = guests["content"].combine_chunks().dictionary_encode()
     patterns, pattern_of = arrays.flatten(distinct.dictionary), distinct.indices.to_numpy()
-    matched = index.matching_statistics(patterns, window) == window
+    matched = index.matching_statistics(patterns, window, at_least=window) == window
     starts = np.union1d(arrays.run_starts(matched), patterns.bounds[:-1])
     run_bounds = np.searchsorted(starts, patterns.bounds)
     counts = np.diff(run_bounds)[pattern_of]

@@ -45,6 +45,10 @@ class RunLengthIndex:
         self.heads = transform[self.starts]
         lengths = np.diff(self.starts, append=self.size)
         self._text = eights(data)
+        is_start = np.zeros(self.size + -self.size % 64, bool)
+        is_start[self.starts] = True
+        self._start_bits = np.packbits(is_start, bitorder="little").view("<u8")
+        self._runs_before = offsets(np.bitwise_count(self._start_bits)) - 1
         # Sorted by byte, the runs stand in the order of the rows that a step back leads to.
         by_byte = np.argsort(self.heads, kind="stable")
         self._keys = self.heads[by_byte].astype(np.int64) * self.size + self.starts[by_byte]
@@ -54,28 +58,35 @@ class RunLengthIndex:
         self._shifts = np.empty(len(by_byte), np.int64)
         self._shifts[by_byte] = self._targets[:-1] - self.starts[by_byte]
 
-    def matching_statistics(self, patterns: Texts, limit: int) -> np.ndarray:
-        """At each position of the patterns, how many bytes, up to ``limit``, the index has."""
+    def matching_statistics(self, patterns: Texts, limit: int, at_least: int = 0) -> np.ndarray:
+        """At each position of the patterns, how many bytes, up to ``limit``, the index has.
+
+        A statistic below ``at_least`` may come out as 0: a lane stops once none can reach that.
+        """
         lanes = -(-np.diff(patterns.bounds) // LANE)
         firsts = np.repeat(patterns.bounds[:-1], lanes) + LANE * ranges(0, lanes)
-        ends = np.minimum(firsts + LANE + limit - 1, np.repeat(patterns.bounds[1:], lanes))
-        longest_first = np.argsort(firsts - ends, kind="stable")
-        ends, widths = ends[longest_first], (ends - firsts)[longest_first]
+        places = np.minimum(firsts + LANE + limit - 1, np.repeat(patterns.bounds[1:], lanes))
         chunks = eights(patterns.data)
-        statistics = np.zeros(len(patterns.data), np.int32)
-        rows, lengths = np.zeros((2, len(ends)), np.int64)
-        for step in range(1, widths.max(initial=0) + 1):
-            active = np.count_nonzero(widths >= step)
-            places, rows, lengths = ends[:active] - step, rows[:active], lengths[:active]
-            wanted = patterns.data[places]
-            runs = np.searchsorted(self.starts, rows, side="right") - 1
+        statistics = np.zeros(len(patterns.data), np.min_scalar_type(limit))
+        rows, lengths = np.zeros((2, len(places)), np.int64)
+        while True:
+            going = places - firsts >= np.maximum(at_least - lengths, 1)
+            if not going.any():
+                return statistics
+            firsts, places, rows, lengths = (x[going] for x in (firsts, places, rows, lengths))
+            wanted, runs = patterns.data[places - 1], self._run_of(rows)
             lost = np.flatnonzero(self.heads[runs] != wanted)
-            jumps = self._jump(wanted[lost], rows[lost], lengths[lost], chunks, places[lost] + 1)
-            rows, lengths = rows + self._shifts[runs], lengths + 1
+            jumps = self._jump(wanted[lost], rows[lost], lengths[lost], chunks, places[lost])
+            places, rows, lengths = places - 1, rows + self._shifts[runs], lengths + 1
             rows[lost], lengths[lost] = jumps
             np.minimum(lengths, limit, out=lengths)
             statistics[places] = np.maximum(statistics[places], lengths)
-        return statistics
+
+    def _run_of(self, rows: np.ndarray) -> np.ndarray:
+        """Count the run starts up to each row."""
+        words = rows >> 6
+        earlier = self._start_bits[words] << (~rows & 63).view(np.uint64)
+        return self._runs_before[words] + np.bitwise_count(earlier)
 
     def _jump(
         self,
