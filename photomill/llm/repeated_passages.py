@@ -9,7 +9,7 @@ are dealt into blocks, and each window is streamed against the one block that ca
 3. Every block builds a :class:`RunLengthIndex` of the windows that are at home in it, and the
    passages of other documents that point there are streamed against it. A matching statistic of
    ``min_bytes`` marks a window.
-4. Windows that their home lacks go round again, now each as its own anchor, until none is left.
+4. Windows that their home lacks are routed again, now each as its own anchor, until none is left.
 
 Hashes only route. Bytes decide, so a collision costs work and never changes the result.
 """
@@ -24,7 +24,16 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from photomill.llm import arrays, packets
-from photomill.llm.corpus import doc_id, join_verdicts, settle, shares, text_hash, whole_text
+from photomill.llm.corpus import (
+    Keep,
+    doc_id,
+    join_verdicts,
+    settle,
+    shares,
+    text_hash,
+    whole_text,
+    workspace,
+)
 from photomill.llm.run_length_index import RunLengthIndex
 from photomill.session import parallelism
 
@@ -50,8 +59,9 @@ def remove_repeated_passages(
     (``start`` and ``end``, in UTF-8 bytes), the ``kept_bytes``, and as ``kept_text`` the same
     without the characters that a cut went through. Windows are judged on the input.
 
-    Null, empty and short texts have no windows. Rows with the same id do not count against each
-    other, and a row without an id neither loses anything nor counts against another.
+    Null, empty and short texts have no windows, and very long ones are dealt out in pieces. Rows
+    with the same id do not count against each other, and a row without an id neither loses anything
+    nor counts against another. Other columns stay in ``document``; an empty table gives no rows.
     """
     marks = find_repeats(docs, min_bytes, block_bytes).groupBy("doc_id", "text_hash")
     marks = marks.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("marks"))
@@ -98,18 +108,19 @@ def find_repeats(docs: DataFrame, min_bytes: int = 50, block_bytes: int = BLOCK_
     pieces = _cut_pieces(docs, min_bytes)
     tasks, marks = parallelism(docs.sparkSession), None
     size, windows = _measure(pieces, min_bytes)
-    for attempt in count():
-        anchors = _Anchors(min_bytes, min_bytes if attempt else (min_bytes + 1) // 2, attempt)
-        blocks = max(tasks, size // block_bytes + 1)
-        shards = max(tasks, int(windows * anchors.density) // ANCHORS_PER_SHARD + 1)
-        passages = settle(_route(pieces, anchors, blocks, shards))
-        judged = settle(_match(passages, min_bytes, size // blocks + 1))
-        found = judged.where("content IS NULL").drop("content")
-        marks = found if marks is None else marks.unionByName(found)
-        pieces = judged.where("content IS NOT NULL").drop("end")
-        size, windows = _measure(pieces, min_bytes)
-        if not windows:
-            return marks
+    with workspace(docs.sparkSession) as keep:
+        for attempt in count():
+            anchors = _Anchors(min_bytes, min_bytes if attempt else (min_bytes + 1) // 2, attempt)
+            blocks = max(tasks, size // block_bytes + 1)
+            shards = max(tasks, int(windows * anchors.density) // ANCHORS_PER_SHARD + 1)
+            passages = keep(_route(pieces, anchors, blocks, shards))
+            judged = keep(_match(passages, min_bytes, size // blocks + 1, keep))
+            found = judged.where("content IS NULL").drop("content")
+            marks = found if marks is None else marks.unionByName(found)
+            pieces = judged.where("content IS NOT NULL").drop("end")
+            size, windows = _measure(pieces, min_bytes)
+            if not windows:
+                return settle(marks)
 
 
 @dataclass(frozen=True)
@@ -216,7 +227,7 @@ def _rule(shard: pa.Table) -> pa.Table:
     return pa.table(packets.pack(claims["block"][shared], rulings))
 
 
-def _match(passages: DataFrame, window: int, block_bytes: int) -> DataFrame:
+def _match(passages: DataFrame, window: int, block_bytes: int, keep: Keep) -> DataFrame:
     """Runs of streamed windows: without ``content`` if they are marked, with it if still open.
 
     A home that many passages point to is indexed by several tasks, which share these passages.
@@ -225,7 +236,7 @@ def _match(passages: DataFrame, window: int, block_bytes: int) -> DataFrame:
     crowds = guests.groupBy("home").agg(
         shares(F.sum(F.length("content")), block_bytes).alias("copies")
     )
-    crowds, copies = settle(crowds), F.col("copies")
+    crowds, copies = keep(crowds), F.col("copies")
     guests = guests.join(crowds, "home")
     guests = guests.withColumn("copy", F.pmod(F.xxhash64("start", "doc_id"), copies))
     hosts = passages.where("indexed").join(crowds, "home")

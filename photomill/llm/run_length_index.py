@@ -3,7 +3,8 @@
 The index keeps the runs of the transform and the suffix array only at both ends of each run
 (Gagie, Navarro and Prezza 2018). Patterns are streamed from right to left: while the transform
 has the next byte the match grows by one step back, and otherwise it moves to the end of the
-nearest run of that byte above or below, whichever agrees longer (Boucher et al. 2021).
+nearest run of that byte above or below, whichever agrees longer (Boucher et al. 2021). The
+block's text stays at hand for that comparison.
 """
 
 import numpy as np
