@@ -7,6 +7,7 @@ trusted, and the posterior probability of being good decides.
 
 import math
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from photomill.llm.corpus import WORD, doc_id, let, settle, text_hash, whole_text
 from photomill.llm.label_model import MAX_PATTERNS, LabelModel, fit_label_model
 
+# Words in a window that is looked for twice; a power of two.
 REPEAT_WINDOW = 8
 
 # The most frequent function words of English, German, French and Spanish.
@@ -125,7 +127,7 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": characters("[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": let(_window_hashes(words), _repeated_words),
         "n_letters": F.length(text) - characters(r"[^\p{L}\p{M}]+"),
         "n_capitals": characters(r"\p{Lu}"),
         "n_plain_words": matching(words, r"^\p{P}?[\p{L}\p{N}][\p{L}\p{M}\p{N}'’.,-]*+\p{P}?$"),
@@ -143,12 +145,21 @@ def _trails_off(line: Column) -> Column:
     return line.endswith("...") | line.endswith("…")
 
 
-def _repeated_words(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
+def _window_hashes(words: Column) -> Column:
+    """A 64-bit hash of every window of words, made by doubling the width again and again."""
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
+    def doubled(width: int, hashes: Column) -> Column:
+        count = F.greatest(F.size(hashes) - width, F.lit(0))
+        halves = F.slice(hashes, 1, count), F.slice(hashes, width + 1, count)
+        return F.zip_with(*halves, lambda left, right: F.xxhash64(left, right))
 
+    hashes = words
+    for level in range(REPEAT_WINDOW.bit_length() - 1):
+        hashes = let(hashes, partial(doubled, 1 << level))
+    return hashes
+
+
+def _repeated_words(windows: Column) -> Column:
     def with_a_twin(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
             return entry.window.isin(F.get(ordered, at - 1).window, F.get(ordered, at + 1).window)
@@ -163,12 +174,8 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
     entries = F.transform(
-        starts, lambda start: F.struct(window(start).alias("window"), start.alias("start"))
-    )
-    # Most texts repeat nothing, which their hashes prove without sorting any strings.
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    return (
-        F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(F.size(F.array_distinct(hashes)) == F.size(starts), 0)
-        .otherwise(let(let(F.sort_array(entries), with_a_twin), covered))
+        windows, lambda window, start: F.struct(window.alias("window"), start.alias("start"))
     )
+    # Most texts repeat nothing, which shows without sorting.
+    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
+    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(entries), with_a_twin), covered))
