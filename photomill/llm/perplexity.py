@@ -43,7 +43,8 @@ def classify_by_perplexity(
 
     The cutoff is the ``keep_quantile`` of the perplexities of all texts with words that have the
     same ``lang``, and texts that tie there stay. A null ``lang`` is a language of its own. A text
-    without words is never kept.
+    without words is never kept. Repeated rows, and rows without an id, each count and get their own
+    verdict. Other columns are not read, and an empty table gives no rows.
     """
     if not 0 < keep_quantile <= 1:
         raise ValueError("keep_quantile must be above 0 and at most 1")
@@ -65,7 +66,8 @@ def classify_by_perplexity(
 def score_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: ``doc_id``, ``text_hash``, ``lang``, ``n_words`` and the text's ``perplexity``.
 
-    The end of a text is a token too, so null and empty texts have the perplexity of ending at once.
+    Texts of any length are taken whole. The end of a text is a token too, so null and empty texts
+    have the perplexity of ending at once.
     """
     slots = docs.sparkSession.sparkContext.broadcast(_fill_slots(model.weights))
     order = model.order

@@ -71,7 +71,9 @@ def judge_quality(
 
     A text that is too short or too repetitive is ``base_failed`` and goes whatever the rules say;
     null and empty texts are among these. Other texts stay if their posterior ``quality`` reaches
-    ``min_probability``. Equal texts get equal verdicts, and each of them counts in the fit.
+    ``min_probability``. Texts of any length are taken whole. Equal texts get equal verdicts, and
+    repeated rows and rows without an id each count in the fit. Other columns are not read, and an
+    empty table gives no rows.
     """
     signals = settle(text_signals(docs))
     model = fit_rules(signals, rules)
