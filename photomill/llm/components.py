@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from photomill.llm.corpus import settle
+from photomill.llm.corpus import Keep, settle
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, keep: Keep = settle) -> DataFrame:
     """From two columns of linked ids: each ``node`` that reaches a smaller id, and the ``least``.
 
     Neighbourhoods are only ever aggregated, never gathered, so a node may have any degree. The
     number of steps grows with the logarithm of the longest path.
     """
-    edges = settle(_downwards(links))
+    edges = keep(_downwards(links))
     while not _are_stars(edges):
-        edges = settle(_small_star(_large_star(edges)))
+        edges = keep(_small_star(_large_star(edges)))
     return edges.toDF("node", "least")
 
 

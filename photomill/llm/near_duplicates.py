@@ -4,7 +4,8 @@
 2. Those that agree in a band of registers share a *bucket*.
 3. Each is tried against the most central document that it shares a bucket with. Those that match
    form its *family*. This settles a group of any number of near copies with one test per copy.
-4. In buckets that still hold several families, sketches are compared across families, in tiles of
+4. In buckets that still hold several families, documents drop out that have too many shingles of
+   their own to match anything. Among the rest, sketches are compared across families, in tiles of
    bounded size, and each promising document is tried against the part of the family it resembles.
 5. Families with a confirmed link between them merge into components.
 
@@ -12,7 +13,7 @@ No bucket is capped and no pairs are listed within a group. Bands and estimates
 pair at the default threshold about once in a million, and far more rarely above it.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from photomill.llm import arrays, hyperminhash
 from photomill.llm.components import connected_components
 from photomill.llm.corpus import (
+    Keep,
     broadcast_if_small,
     doc_id,
     join_verdicts,
@@ -32,8 +34,10 @@ from photomill.llm.corpus import (
     shares,
     text_hash,
     whole_text,
+    workspace,
 )
 from photomill.llm.hyperminhash import BUCKETS
+from photomill.operators.joins import lookup
 
 SLICE_BYTES = 1 << 20
 
@@ -63,32 +67,168 @@ class Likeness:
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Per row: ``n_shingles``, the least id it reaches (``component_id``), and ``kept`` if its own.
 
-    A text without words, or a null one, is linked with nothing. A row without an id is linked with
-    nothing either, has no component and is kept. Repeated rows get the same answer.
+    Texts of any length are taken whole, and a pair exactly at the threshold is linked. A text
+    without words, or a null one, is linked with nothing. A row without an id is linked with nothing
+    either, has no component and is kept. Repeated rows get the same answer. Other columns are not
+    read, and an empty table gives no rows.
     """
-    sketches = settle(_sketch(docs.select(doc_id(), text_hash(), whole_text()), likeness))
-    firsts = sketches.where("digest IS NOT NULL").groupBy("digest")
-    nodes = settle(
-        firsts.agg(
-            F.min("doc_id").alias("node"),
-            F.min_by("text_hash", "doc_id").alias("text_hash"),
-            F.any_value("n_shingles").alias("n_shingles"),
-            F.any_value("registers").alias("registers"),
+    with workspace(docs.sparkSession) as keep:
+        sketches = keep(_sketch(docs.select(doc_id(), text_hash(), whole_text()), likeness))
+        search = _Search(docs, sketches, likeness, keep)
+        families = search.form_families()
+        merged = connected_components(search.link_families(families), keep)
+        groups = lookup(families, merged.withColumnRenamed("node", "family"), ["family"], "left")
+        groups = search.nodes.select("digest", "node").join(groups, "node", "left")
+        component = F.coalesce("least", "family", "node", "doc_id")
+        return settle(
+            lookup(sketches, groups, ["digest"], "left").select(
+                *("doc_id", "text_hash", "n_shingles"),
+                component.alias("component_id"),
+                component.eqNullSafe(F.col("doc_id")).alias("kept"),
+            )
+        )
+
+
+class _Search:
+    """The tables of one search. A *node* is a distinct set, named after its first document.
+
+    ``members`` says who is in which bucket of two or more. ``suspects`` are these nodes, with
+    their texts, and with the sum of their buckets' sizes as their ``centrality``.
+    """
+
+    def __init__(self, docs: DataFrame, sketches: DataFrame, likeness: Likeness, keep: Keep):
+        self.likeness, self.keep = likeness, keep
+        first = F.min(F.struct("doc_id", "text_hash", "n_shingles", "registers")).alias("first")
+        firsts = sketches.where("digest IS NOT NULL").groupBy("digest").agg(first)
+        self.nodes = keep(firsts.select("digest", "first.*").withColumnRenamed("doc_id", "node"))
+        self.members = keep(self._shared_buckets())
+        self.suspects = keep(self._suspects(docs))
+
+    def form_families(self) -> DataFrame:
+        """Each suspect's ``family``, named after its least node, and its ``part`` of that."""
+        ranks = self.suspects.select("node", F.struct("centrality", "node").alias("rank"))
+        ranked = self.members.join(ranks, "node")
+        centres = ranked.groupBy("bucket").agg(F.max("rank").alias("rank"))
+        offers = lookup(self.members, centres, ["bucket"]).where("node != rank.node")
+        offers = offers.select("node", "rank", F.col("rank.node").alias("host")).distinct()
+        sketches = self.suspects.select("node", "registers", "n_shingles")
+        offers = offers.join(sketches, "node").join(sketches.toDF("host", "theirs", "n"), "host")
+        offers = offers.where(_promising(self.likeness)("registers", "theirs", "n_shingles", "n"))
+        chosen = offers.groupBy("node").agg(F.max_by("host", "rank").alias("host"))
+        visits = chosen.selectExpr("node", "node AS family", "host", "0L AS part")
+        alone = self.suspects.selectExpr("node", "node AS family", "0L AS part")
+        links = self._confirm(visits, alone).toDF("node", "centre")
+        joined = sketches.drop("registers").join(links, "node", "left")
+        joined = self.keep(joined.withColumn("centre", F.coalesce("centre", "node")))
+        sizes = joined.groupBy("centre").agg(
+            F.min("node").alias("family"),
+            shares(F.sum("n_shingles"), self.likeness.part_shingles).alias("parts"),
+        )
+        part = _share_of("node", F.col("parts")).alias("part")
+        families = lookup(joined, sizes, ["centre"]).select("node", "family", part)
+        return self.keep(families.distinct())
+
+    def link_families(self, families: DataFrame) -> DataFrame:
+        """Pairs of families that have a confirmed link."""
+        likeness = self.likeness
+
+        def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, bounds in arrays.whole_groups(batches, "tile"):
+                yield _compare_sketches(rows, bounds, likeness)
+
+        tiles = self._tiles(self.keep(self._contenders(families)))
+        tiles = tiles.repartition("tile").sortWithinPartitions("tile", "strip", F.desc("family"))
+        visits = tiles.mapInArrow(compare, "node long, family long, host long, part long")
+        return self._confirm(visits.distinct(), families)
+
+    def _shared_buckets(self) -> DataFrame:
+        width = 2 * self.likeness.band_registers
+        bands = self.nodes.withColumn("band", F.explode(F.lit(list(range(2 * BUCKETS // width)))))
+        bucket = F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, width))
+        members = bands.select(bucket.alias("bucket"), "node")
+        crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+        return members.join(broadcast_if_small(self.keep(crowds)), "bucket")
+
+    def _suspects(self, docs: DataFrame) -> DataFrame:
+        central = self.members.groupBy("node").agg(F.sum("crowd").alias("centrality"))
+        chosen = self.keep(self.nodes.drop("digest").join(central, "node"))
+        wanted = broadcast_if_small(chosen.select(F.col("node").alias("doc_id"), "text_hash"))
+        texts = join_verdicts(docs.select(doc_id(), "text"), wanted, "left_semi")
+        texts = texts.select(F.col("doc_id").alias("node"), text_hash(), whole_text()).distinct()
+        return chosen.join(texts, ["node", "text_hash"]).drop("text_hash")
+
+    def _contenders(self, families: DataFrame) -> DataFrame:
+        """The members of buckets with several families that can still match someone there.
+
+        Shingles that no other contender has can be in no intersection. So this bound is exact, and
+        it clears crowds that share a template or an original but are too far from each other.
+        """
+        described = families.join(self.suspects.select("node", "n_shingles"), "node")
+        members = self.members.join(described, "node")
+        buckets = members.groupBy("bucket").agg(
+            (F.min("family") < F.max("family")).alias("mixed"), F.min("n_shingles").alias("least")
+        )
+        members = self.keep(lookup(members, buckets.where("mixed"), ["bucket"]))
+        texts = self.suspects.join(members.select("node").distinct(), "node", "left_semi")
+        shingle = F.explode(_shingles(self.likeness)("text")).alias("shingle")
+        uses = texts.select("node", shingle).groupBy("shingle")
+        holders = uses.agg(F.min("node").alias("node"), F.count("*").alias("n"))
+        own = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
+        common = F.col("n_shingles") - F.zeroifnull("own")
+        either = F.col("n_shingles") + F.greatest(F.col("least") - common, F.lit(0))
+        members = members.join(own, "node", "left")
+        hopeful = members.where(100 * common >= self.likeness.percent * either)
+        return hopeful.select("bucket", "node", "family", "part")
+
+    def _tiles(self, members: DataFrame) -> DataFrame:
+        """Cut each bucket into strips, and send each sketch to the tile of each pair of strips.
+
+        The largest family has the last strips, which meet the other strips but not each other.
+        """
+        size = self.likeness.tile_sketches
+        mixed = members.groupBy("bucket", "family").count().groupBy("bucket")
+        mixed = mixed.agg(
+            F.max(F.struct("count", "family")).family.alias("largest"),
+            shares(F.max("count"), size).alias("own_strips"),
+            F.ceil((F.sum("count") - F.max("count")) / size).alias("strips"),
+        )
+        strips, own, major = F.col("strips"), F.col("own_strips"), F.expr("family = largest")
+        strip = F.when(major, strips + _share_of("node", own)).otherwise(_share_of("node", strips))
+        partners = F.sequence(F.lit(0), F.when(major, strips).otherwise(strips + own) - 1)
+        return (
+            lookup(members, mixed.where(strips > 0), ["bucket"])
+            .join(self.suspects.select("node", "n_shingles", "registers"), "node")
+            .withColumn("strip", strip)
+            .withColumn("partner", F.explode(partners))
+            .withColumn("tile", F.xxhash64("bucket", F.sort_array(F.array("strip", "partner"))))
+            .select("tile", "strip", "partner", "node", "family", "part", "n_shingles", "registers")
         )
-    )
-    members = settle(_shared_buckets(nodes, likeness))
-    suspects = settle(_suspects(docs, nodes, members))
-    families = _form_families(members, suspects, likeness)
-    links = _confirm(_cross_candidates(members, families, suspects, likeness), suspects, likeness)
-    merged = connected_components(links).withColumnRenamed("node", "family")
-    groups = families.select("node", "family").join(merged, "family", "left")
-    groups = nodes.select("digest", "node").join(groups, "node", "left")
-    component = F.coalesce("least", "family", "node", "doc_id")
-    return sketches.join(groups, "digest", "left").select(
-        *("doc_id", "text_hash", "n_shingles"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
-    )
+
+    def _confirm(self, visits: DataFrame, families: DataFrame) -> DataFrame:
+        """The ``family`` of each visitor whose full set is like one in its ``host``'s ``part``."""
+        likeness = self.likeness
+
+        def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, bounds in arrays.whole_groups(arrays.slices(batches, SLICE_BYTES), "meeting"):
+                linked = _compare_sets(rows, bounds, likeness)
+                yield from rows.select(["family", "host"]).filter(linked).to_batches()
+
+        rows = self._meetings(visits, families).join(self.suspects.select("node", "text"), "node")
+        rows = rows.repartition("meeting").sortWithinPartitions("meeting")
+        return rows.mapInArrow(compare, "family long, host long")
+
+    def _meetings(self, visits: DataFrame, families: DataFrame) -> DataFrame:
+        """Groups of bounded size in which some visitors meet all of one part of a family."""
+        visits = self.keep(visits.join(self.suspects.select("node", "n_shingles"), "node"))
+        count, place = F.col("sittings"), ["host", "part"]
+        sittings = visits.groupBy(place).agg(
+            shares(F.sum("n_shingles"), self.likeness.part_shingles).alias("sittings")
+        )
+        visitors = lookup(visits, sittings, place).withColumn("sitting", _share_of("node", count))
+        hosts = lookup(families.withColumn("host", F.col("family")), sittings, place)
+        hosts = hosts.withColumn("sitting", F.explode(F.sequence(F.lit(0), count - 1)))
+        columns = [F.concat_ws(":", *place, "sitting").alias("meeting"), "node", "family", "host"]
+        return visitors.select(columns).unionByName(hosts.select(columns))
 
 
 def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -111,87 +251,26 @@ def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return texts.mapInArrow(sketch, schema).withColumn("digest", digest)
 
 
-def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """Who is in which bucket, for the buckets with a ``crowd`` of two or more."""
-    width = 2 * likeness.band_registers
-    bands = nodes.withColumn("band", F.explode(F.lit(list(range(2 * BUCKETS // width)))))
-    bucket = F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, width))
-    members = bands.select(bucket.alias("bucket"), "node")
-    crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    return members.join(broadcast_if_small(settle(crowds)), "bucket")
-
-
-def _suspects(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """The nodes in shared buckets, with their texts, and their ``centrality`` in those buckets."""
-    central = members.groupBy("node").agg(F.sum("crowd").alias("centrality"))
-    chosen = settle(nodes.drop("digest").join(central, "node"))
-    wanted = chosen.select(F.col("node").alias("doc_id"), "text_hash")
-    texts = join_verdicts(docs.select(doc_id(), "text"), broadcast_if_small(wanted), "left_semi")
-    texts = texts.select(F.col("doc_id").alias("node"), text_hash(), whole_text()).distinct()
-    return chosen.join(texts, ["node", "text_hash"]).drop("text_hash")
-
-
-def _form_families(members: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each suspect's ``family``, named after its least node, and its ``part`` of bounded size."""
-    ranks = suspects.select("node", F.struct("centrality", "node").alias("rank"))
-    ranked = members.join(broadcast_if_small(ranks), "node")
-    centres = ranked.groupBy("bucket").agg(F.max("rank").alias("rank"))
-    offers = members.join(centres, "bucket").where("node != rank.node")
-    offers = offers.select("node", "rank", F.col("rank.node").alias("host")).distinct()
-    sketches = suspects.select("node", "registers", "n_shingles")
-    offers = offers.join(sketches, "node").join(sketches.toDF("host", "theirs", "n_theirs"), "host")
+def _shingles(likeness: Likeness) -> Callable[..., Column]:
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        parts = arrays.slices([pa.record_batch({"text": texts})], SLICE_BYTES)
+        sets = []
+        for part in parts:
+            sets += hyperminhash.shingle_sets(part["text"], likeness.words)
+        bounds = arrays.offsets([len(each) for each in sets])
+        return arrays.to_lists(np.concatenate(sets).view(np.int64), bounds)
+
+    return shingles
 
+
+def _promising(likeness: Likeness) -> Callable[..., Column]:
     @F.arrow_udf("boolean")
     def promising(own: pa.Array, theirs: pa.Array, size: pa.Array, n_theirs: pa.Array) -> pa.Array:
         pair = _registers(own), _registers(theirs), size.to_numpy(), n_theirs.to_numpy()
         return pa.array(hyperminhash.may_reach(likeness.percent / 100, *pair))
 
-    offers = offers.where(promising("registers", "theirs", "n_shingles", "n_theirs"))
-    chosen = offers.groupBy("node").agg(F.max_by("host", "rank").alias("host"))
-    visits = chosen.selectExpr("node", "node AS family", "host", "0L AS part")
-    alone = suspects.selectExpr("node", "node AS family", "0L AS part")
-    links = _confirm(_meetings(visits, alone, suspects, likeness), suspects, likeness)
-    joined = sketches.drop("registers").join(links.toDF("node", "centre"), "node", "left")
-    joined = settle(joined.withColumn("centre", F.coalesce("centre", "node")))
-    sizes = joined.groupBy("centre").agg(
-        F.min("node").alias("family"),
-        shares(F.sum("n_shingles"), likeness.part_shingles).alias("parts"),
-    )
-    part = _share_of("node", F.col("parts")).alias("part")
-    return settle(joined.join(sizes, "centre").select("node", "family", part).distinct())
-
-
-def _cross_candidates(
-    members: DataFrame, families: DataFrame, suspects: DataFrame, likeness: Likeness
-) -> DataFrame:
-    """The meetings that can link families: wherever a bucket has similar sketches of two."""
-    members = members.drop("crowd").join(broadcast_if_small(families), "node")
-    counts = members.groupBy("bucket", "family").count()
-    mixed = counts.groupBy("bucket").agg(
-        F.max(F.struct("count", "family")).family.alias("largest"),
-        shares(F.max("count"), likeness.tile_sketches).alias("own_strips"),
-        F.ceil((F.sum("count") - F.max("count")) / likeness.tile_sketches).alias("strips"),
-    )
-    # The largest family has the last strips, which meet the other strips but not each other.
-    strips, own, major = F.col("strips"), F.col("own_strips"), F.expr("family = largest")
-    strip = F.when(major, strips + _share_of("node", own)).otherwise(_share_of("node", strips))
-    partners = F.sequence(F.lit(0), F.when(major, strips).otherwise(strips + own) - 1)
-    tiles = (
-        members.join(mixed.where(strips > 0), "bucket")
-        .join(suspects.select("node", "n_shingles", "registers"), "node")
-        .withColumn("partner", F.explode(partners))
-        .withColumns({"strip": strip, "major": major})
-        .withColumn("tile", F.xxhash64("bucket", F.sort_array(F.array("strip", "partner"))))
-        .select("tile", "strip", "partner", "node", "family", "part", "n_shingles", "registers")
-    )
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, bounds in arrays.whole_groups(batches, "tile"):
-            yield _compare_sketches(rows, bounds, likeness)
-
-    tiles = tiles.repartition("tile").sortWithinPartitions("tile", "strip", F.desc("family"))
-    visits = tiles.mapInArrow(compare, "node long, family long, host long, part long").distinct()
-    return _meetings(visits, families, suspects, likeness)
+    return promising
 
 
 def _compare_sketches(rows: pa.Table, bounds: np.ndarray, likeness: Likeness) -> pa.RecordBatch:
@@ -215,42 +294,17 @@ def _compare_sketches(rows: pa.Table, bounds: np.ndarray, likeness: Likeness) ->
     return pa.record_batch(columns, ["node", "family", "host", "part"])
 
 
-def _meetings(
-    visits: DataFrame, families: DataFrame, suspects: DataFrame, likeness: Likeness
-) -> DataFrame:
-    """Groups of bounded size in which some visitors meet all of one part of their host's family."""
-    visits = settle(visits.join(suspects.select("node", "n_shingles"), "node"))
-    sittings = visits.groupBy("host", "part").agg(
-        shares(F.sum("n_shingles"), likeness.part_shingles).alias("sittings")
-    )
-    count = F.col("sittings")
-    visitors = visits.join(sittings, ["host", "part"])
-    visitors = visitors.withColumn("sitting", _share_of("node", count))
-    hosts = families.withColumn("host", F.col("family")).join(sittings, ["host", "part"])
-    hosts = hosts.withColumn("sitting", F.explode(F.sequence(F.lit(0), count - 1)))
-    meeting = F.concat_ws(":", "host", "part", "sitting").alias("meeting")
-    columns = [meeting, "node", "family", "host"]
-    return visitors.select(columns).unionByName(hosts.select(columns))
-
-
-def _confirm(meetings: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``family`` of every visitor whose full set is like that of a member of its ``host``."""
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, bounds in arrays.whole_groups(arrays.slices(batches, SLICE_BYTES), "meeting"):
-            sets = hyperminhash.shingle_sets(rows["text"], likeness.words)
-            at_home = pc.equal(rows["family"], rows["host"]).to_numpy()
-            linked = np.zeros(len(rows), bool)
-            for present in map(np.arange, bounds, bounds[1:]):
-                hosts, visitors = present[at_home[present]], present[~at_home[present]]
-                linked[visitors] = _like_any(
-                    [sets[row] for row in visitors], [sets[row] for row in hosts], likeness.percent
-                )
-            yield from rows.select(["family", "host"]).filter(linked).to_batches()
-
-    rows = meetings.join(suspects.select("node", "text"), "node")
-    rows = rows.repartition("meeting").sortWithinPartitions("meeting")
-    return rows.mapInArrow(compare, "family long, host long")
+def _compare_sets(rows: pa.Table, bounds: np.ndarray, likeness: Likeness) -> np.ndarray:
+    """Per row, whether it is a visitor that is linked with one of its meeting's hosts."""
+    sets = hyperminhash.shingle_sets(rows["text"], likeness.words)
+    at_home = pc.equal(rows["family"], rows["host"]).to_numpy()
+    linked = np.zeros(len(rows), bool)
+    for present in map(np.arange, bounds, bounds[1:]):
+        hosts, visitors = present[at_home[present]], present[~at_home[present]]
+        linked[visitors] = _like_any(
+            [sets[row] for row in visitors], [sets[row] for row in hosts], likeness.percent
+        )
+    return linked
 
 
 def _like_any(visitors: list[np.ndarray], hosts: list[np.ndarray], percent: int) -> list[bool]:
