@@ -177,6 +177,7 @@ def _route(pieces: DataFrame, anchors: _Anchors, blocks: int, shards: int) -> Da
 
     A block claims an anchor once, however many of its texts have it, so no anchor is a hot key.
     """
+    to_shards, to_blocks = packets.Route(CLAIM, shards), packets.Route(RULING, blocks)
 
     def claim(key: tuple, block: pa.Table) -> pa.Table:
         found, rows, _, _ = anchors.of(block)
@@ -186,10 +187,13 @@ def _route(pieces: DataFrame, anchors: _Anchors, blocks: int, shards: int) -> Da
         claims["anchor"], claims["block"] = found[order[starts]], key[0].as_py()
         claims["owner"] = np.minimum.reduceat(ids, starts)
         claims["shared"] = np.maximum.reduceat(ids, starts) > claims["owner"]
-        return pa.table(packets.pack((claims["anchor"] >> 32) * shards >> 32, claims))
+        return pa.table(to_shards.pack((claims["anchor"] >> 32) * shards >> 32, claims))
+
+    def rule(shard: pa.Table) -> pa.Table:
+        return pa.table(to_blocks.pack(*_rule(to_shards.unpack(shard))))
 
     def cut(key: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
-        rulings = packets.unpack(answers, RULING)
+        rulings = to_blocks.unpack(answers)
         rulings = rulings.take(np.argsort(rulings["anchor"]))
         found, *runs = anchors.of(block)
         shared, places = arrays.find(np.ascontiguousarray(rulings["anchor"]), found)
@@ -207,14 +211,13 @@ def _route(pieces: DataFrame, anchors: _Anchors, blocks: int, shards: int) -> Da
         return pieces.withColumn("block", block).groupBy("block")
 
     claims = dealt().applyInArrow(claim, packets.SCHEMA)
-    rulings = claims.groupBy("shard").applyInArrow(_rule, packets.SCHEMA)
+    rulings = to_shards.deliver(claims).applyInArrow(rule, packets.SCHEMA)
     schema = f"{PIECE}, owner long, home int, indexed boolean"
-    return dealt().cogroup(rulings.groupBy("shard")).applyInArrow(cut, schema)
+    return dealt().cogroup(to_blocks.deliver(rulings)).applyInArrow(cut, schema)
 
 
-def _rule(shard: pa.Table) -> pa.Table:
-    """Tell every block that claimed an anchor of several documents where it is at home."""
-    claims = packets.unpack(shard, CLAIM)
+def _rule(claims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks that claimed an anchor of several documents, and where each is at home."""
     order, starts = arrays.group(np.ascontiguousarray(claims["anchor"]))
     claims, sizes = claims.take(order), np.diff(starts, append=len(order))
     owners = np.repeat(np.minimum.reduceat(claims["owner"], starts), sizes)
@@ -224,7 +227,7 @@ def _rule(shard: pa.Table) -> pa.Table:
     rulings = np.empty(np.count_nonzero(shared), RULING)
     rulings["anchor"], rulings["owner"] = claims["anchor"][shared], owners[shared]
     rulings["home"] = np.repeat(homes, sizes)[shared]
-    return pa.table(packets.pack(claims["block"][shared], rulings))
+    return claims["block"][shared], rulings
 
 
 def _match(passages: DataFrame, window: int, block_bytes: int, keep: Keep) -> DataFrame:
