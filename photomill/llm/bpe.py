@@ -9,6 +9,7 @@ failed is never entered again, which makes the time linear in the length of a wo
 
 import hashlib
 import json
+import re
 import struct
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
@@ -20,6 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from photomill.llm import arrays
 from photomill.llm.corpus import doc_id, whole_text
@@ -37,6 +39,12 @@ FOLDING = [
     {"type": "Lowercase"},
 ]
 
+# Without folding, a word always ends between a visible ASCII character and a space.
+BYTE_LEVEL_BORDER = re.compile(rb"(?<=[!-~])(?= )")
+
+# Versions of Unicode agree on Latin letters and common punctuation, but not on all other scripts.
+BEYOND_LATIN = re.compile(r"[^\x00-\u036F\u2000-\u206F]")
+
 # A task remembers at most this many words, and as many pairs of tokens.
 MEMO_ENTRIES = 400_000
 
@@ -146,6 +154,8 @@ class Encoder:
         self._folds, self._word_ends = vocabulary["folds"], vocabulary["word_ends"]
         self._special = vocabulary["special"]
         self._find_words = regex.compile(vocabulary["pattern"]).findall
+        self._folding = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self._splitter = pre_tokenizers.Split(Regex(vocabulary["pattern"]), "removed", invert=True)
         self._split_special = regex.compile(r"(\L<names>)", names=self._special).split
         self._compatible = _Memo(self._are_compatible)
         self._chunks, self._words = _Memo(self._encode_chunk), _Memo(self._encode_word)
@@ -160,15 +170,20 @@ class Encoder:
         )
 
     def _encode_plain(self, text: str) -> bytes:
-        if not self._folds:
-            return b"".join(map(self._words.__getitem__, self._find_words(text)))
         # Folding models drop white space, so what stands between two spaces is encoded alone.
-        return b"".join(map(self._chunks.__getitem__, text.encode().split()))
+        cut = bytes.split if self._folds else BYTE_LEVEL_BORDER.split
+        return b"".join(map(self._chunks.__getitem__, cut(text.encode())))
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
-        # Models lower-case character by character, which never gives a final sigma.
-        folded = unicodedata.normalize("NFC", chunk.decode()).replace("Σ", "σ").lower()
-        return b"".join(map(self._words.__getitem__, self._find_words(folded)))
+        return b"".join(map(self._words.__getitem__, self._split_words(chunk.decode())))
+
+    def _split_words(self, text: str) -> list[str]:
+        """Where Python's Unicode tables may differ from those of the model, the model's decide."""
+        if text.isascii() or not BEYOND_LATIN.search(text):
+            folded = unicodedata.normalize("NFC", text).lower() if self._folds else text
+            return self._find_words(folded)
+        folded = self._folding.normalize_str(text) if self._folds else text
+        return [word for word, _ in self._splitter.pre_tokenize_str(folded)]
 
     def _encode_word(self, word: str) -> bytes:
         symbols = word.encode().decode("latin-1")
