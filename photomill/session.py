@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Generator, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import chain
 from urllib.parse import urlsplit
@@ -80,18 +80,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def stored(rows: Parts, partition_by: Sequence[str] = ()) -> DataFrame:
     """As :func:`checkpointed`, but as Parquet, which later plans can prune and know the size of."""
-    first, parts = peek(rows)
-    path = scratch_folder(first.sparkSession, "stored")
-    for part in parts:
-        part.write.parquet(path, "append", partitionBy=partition_by)
+    with peek(rows) as (first, parts):
+        path = scratch_folder(first.sparkSession, "stored")
+        for part in parts:
+            part.write.parquet(path, "append", partitionBy=partition_by)
     return first.sparkSession.read.schema(first.schema).parquet(path)
 
 
-def peek(rows: Parts) -> tuple[DataFrame, Iterator[DataFrame]]:
-    """A table's first part, and all of its parts."""
+@contextmanager
+def peek(rows: Parts) -> Iterator[tuple[DataFrame, Iterator[DataFrame]]]:
+    """A table's first part, and all of its parts. Their source is closed even if a write fails."""
     parts = iter([rows] if isinstance(rows, DataFrame) else rows)
-    first = next(parts)
-    return first, chain([first], parts)
+    try:
+        first = next(parts)
+        yield first, chain([first], parts)
+    finally:
+        if isinstance(parts, Generator):
+            parts.close()
 
 
 def parallelism(spark: SparkSession) -> int:

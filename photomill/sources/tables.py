@@ -71,9 +71,8 @@ def write_table(rows: Parts, folder: str, name: str, partition_by: Sequence[str]
 
     The table appears, in place of any earlier one, only once it is whole.
     """
-    first, parts = peek(rows)
-    spark, path = first.sparkSession, table_path(folder, name)
-    with temporary_folder(spark, folder) as draft:
+    with peek(rows) as (first, parts), temporary_folder(first.sparkSession, folder) as draft:
+        spark, path = first.sparkSession, table_path(folder, name)
         for part in parts:
             part.write.parquet(table_path(draft, name), "append", partitionBy=partition_by)
         publish(spark, table_path(draft, name), path)
