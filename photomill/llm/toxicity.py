@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from photomill.llm import arrays
-from photomill.llm.corpus import Keep, broadcast_if_small, doc_id, whole_text, workspace
+from photomill.llm.corpus import broadcast_if_small, doc_id, whole_text, workspace
 from photomill.llm.label_model import MAX_PATTERNS, LabelModel, fit_label_model, sigmoid
 from photomill.llm.toxicity_voters import (
     FREQUENCY_SIGNS,
@@ -72,7 +72,9 @@ def train_toxicity_model(
     """Learn from the texts of ``docs`` and from ``labels``, which has ``doc_id`` and ``toxic``.
 
     The label model counts the votes on all documents. Mining and the classifier each use a sample
-    of about ``sample_size`` texts, chosen by hash, and ``term_count`` candidate terms.
+    of about ``sample_size`` distinct texts, chosen by hash; copies count once there, with the mean
+    of their labels. Mining fetches candidate terms in pages of ``term_count`` until none is left,
+    and the classifier weighs every term whose evidence is beyond luck.
 
     Null labels are ignored, and an id with several is toxic if any says so. Without labels the
     written voters teach alone, and without documents every text scores ``EXPECTED_SHARE``.
@@ -83,12 +85,12 @@ def train_toxicity_model(
         marked = broadcast_if_small(keep(marked))
         texts = docs.select(doc_id(), whole_text()).join(marked, "doc_id", "left")
         labelled = _sample(texts.where("label IS NOT NULL"), sample_size)
-        voters = _add_mined_lexicons(voters or written_voters(), labelled, term_count, keep)
+        voters = _add_mined_lexicons(voters or written_voters(), labelled, term_count)
         teacher = _fit_to_votes(voters, texts)
         posterior = _per_text(lambda x: teacher.posterior(voters.vote(x).view("i1")), "double")
-        target = F.coalesce(F.col("label").cast("double"), posterior).alias("target")
+        target = F.coalesce("label", posterior).alias("target")
         taught = keep(_sample(texts, sample_size).select("text", target))
-        model = ToxicityModel(voters, teacher, telling_terms(*with_evidence(taught), term_count))
+        model = ToxicityModel(voters, teacher, _fetch(telling_terms(*with_evidence(taught))))
         examples = _gather(taught, model.features, "target")
     width = 1 + len(voters.lexicons) + len(FREQUENCY_SIGNS) + len(model.terms)
     return replace(model, weights=fit_logistic(*examples, width))
@@ -129,22 +131,49 @@ def fit_logistic(
     return weights
 
 
-def _add_mined_lexicons(voters: Voters, labelled: DataFrame, term_count: int, keep: Keep) -> Voters:
+def _add_mined_lexicons(voters: Voters, labelled: DataFrame, term_count: int) -> Voters:
     """Each mined lexicon covers the toxic texts that the voters miss, with terms of its own."""
     noticed = _per_text(lambda column: voters.vote(column).any(axis=1), "boolean")
-    missed = labelled.where(~noticed).select("text", F.col("label").cast("double").alias("target"))
-    missed, luck = with_evidence(keep(missed))
-    terms = telling_terms(missed, luck, term_count)
-    rows, columns, evidence = _gather(missed, lambda x: Terms(x).occurrences(terms), "evidence")
-    mined = {}
-    for number in range(MINED_LEXICONS):
-        chosen = cover(rows, columns, evidence, luck)
-        mined[f"mined_{number}"] = np.sort(terms[chosen])
-        left = ~np.isin(columns, chosen)
-        rows, columns = rows[left], columns[left]
+    mined, taken = {}, []
+    with workspace(labelled.sparkSession) as keep:
+        missed = keep(labelled.where(~noticed).select("text", F.col("label").alias("target")))
+        for number in range(MINED_LEXICONS):
+            lexicon = mined[f"mined_{number}"] = _mine_lexicon(missed, taken, term_count)
+            taken += lexicon.tolist()
     return replace(voters, lexicons={**voters.lexicons, **mined})
 
 
+def _mine_lexicon(uncovered: DataFrame, taken: list[int], term_count: int) -> np.ndarray:
+    """Cover texts page by page, until those that are left have no free term beyond luck.
+
+    They are weighed anew for each page, so a crowd of near copies stops counting once covered.
+    """
+    lexicon = np.empty(0, np.int64)
+    with workspace(uncovered.sparkSession) as keep:
+        while len(chosen := _cover_with_page(uncovered, taken, term_count)):
+            lexicon = np.union1d(lexicon, chosen)
+            uncovered = keep(uncovered.where(~_has_any(chosen)))
+    return lexicon
+
+
+def _cover_with_page(texts: DataFrame, taken: list[int], term_count: int) -> np.ndarray:
+    """The terms that :func:`cover` chooses among the ``term_count`` best that are not taken."""
+    texts, luck = with_evidence(texts)
+    free = telling_terms(texts, luck).where(~F.col("term").isin(taken))
+    page = _fetch(free.orderBy(F.desc("evidence"), "term").limit(term_count))
+    if not len(page):
+        return page
+    return page[cover(*_gather(texts, lambda x: Terms(x).occurrences(page), "evidence"), luck)]
+
+
+def _has_any(terms: np.ndarray) -> Column:
+    return _per_text(lambda column: Terms(column).signs([terms])[:, 0], "boolean")
+
+
+def _fetch(terms: DataFrame) -> np.ndarray:
+    return np.array(sorted(row.term for row in terms.collect()), np.int64)
+
+
 def _fit_to_votes(voters: Voters, texts: DataFrame) -> LabelModel:
     if 2 ** len(voters.names) > MAX_PATTERNS:
         raise ValueError(f"these voters can vote in more than {MAX_PATTERNS} ways")
@@ -159,8 +188,11 @@ def _fit_to_votes(voters: Voters, texts: DataFrame) -> LabelModel:
 
 
 def _sample(texts: DataFrame, size: int) -> DataFrame:
-    share = size / max(texts.count(), 1)
-    return texts.where(F.pmod(F.xxhash64("doc_id", "text"), 2**40) < share * 2**40)
+    """About ``size`` distinct texts, each with the mean ``label`` of its copies."""
+    digest = F.xxhash64("text")
+    share = size / max(texts.select(digest).distinct().count(), 1)
+    drawn = texts.where(F.pmod(digest, 2**40) < share * 2**40)
+    return drawn.groupBy("text").agg(F.avg("label").alias("label"))
 
 
 def _per_text(function: Callable[[pa.Array], np.ndarray], kind: str) -> Column:

@@ -145,8 +145,8 @@ def with_evidence(texts: DataFrame) -> tuple[DataFrame, float]:
     return texts.withColumn("evidence", evidence), math.log1p((total or 0) / BYTES_PER_TERM)
 
 
-def telling_terms(texts: DataFrame, luck: float, count: int) -> np.ndarray:
-    """The up to ``count`` terms, sorted, whose summed ``evidence`` is highest and beyond luck."""
+def telling_terms(texts: DataFrame, luck: float) -> DataFrame:
+    """Every ``term`` whose summed ``evidence`` is beyond luck."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches, SLICE_BYTES):
@@ -159,8 +159,7 @@ def telling_terms(texts: DataFrame, luck: float, count: int) -> np.ndarray:
 
     tallies = texts.select("text", "evidence").mapInArrow(tally, "term long, evidence double")
     totals = tallies.groupBy("term").agg(F.round(F.sum("evidence"), 6).alias("evidence"))
-    best = totals.where(F.col("evidence") > luck).orderBy(F.desc("evidence"), "term").limit(count)
-    return np.array(sorted(term for term, _ in best.collect()), np.int64)
+    return totals.where(F.col("evidence") > luck)
 
 
 def cover(rows: np.ndarray, columns: np.ndarray, evidence: np.ndarray, luck: float) -> list[int]:
