@@ -42,12 +42,12 @@ class LanguageModel(NamedTuple):
     discounts: list[list[float]]
 
 
-def train_language_model(trusted: DataFrame, order: int = 3, min_count: int = 2) -> LanguageModel:
+def train_language_model(trusted: DataFrame, order: int = 3, min_count: int = 1) -> LanguageModel:
     """Estimate a model from every ``text`` of ``trusted``.
 
     All n-grams count towards discounts, totals and lower orders. One of two or more words that
     occurs less than ``min_count`` times leaves its mass to the lower order; this keeps the model
-    from knowing its training texts by heart. A ``min_count`` of 1 gives the unpruned model.
+    from knowing its training texts by heart. By default no n-gram is pruned.
 
     Null and empty texts are sequences without words. Without any text, every token is certain.
     """

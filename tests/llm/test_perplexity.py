@@ -9,6 +9,7 @@ import pytest
 from photomill.llm import packets, perplexity, queries
 from photomill.llm.corpus import read_documents, read_labels
 from photomill.llm.kneser_ney import estimate_discounts, train_language_model
+from photomill.sources.tables import write_table
 from tests.llm import brute_force as brute
 from tests.llm.samples import documents, odd_rows
 from tests.support.tables import by_key
@@ -38,6 +39,20 @@ def test_perplexities_equal_the_textbook_model(spark, monkeypatch, order, min_co
         assert rows[key].perplexity == pytest.approx(np.exp(-np.log(chances).mean()), rel=1e-5)
 
 
+def test_the_filter_knows_n_grams_that_occur_once(spark, tmp_path):
+    texts, folder = [zipfian(seed) for seed in range(50)], str(tmp_path)
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    write_table(documents(spark, enumerate(texts)), folder, "documents")
+    write_table(labels, folder, "labels")
+    rows = by_key(queries.perplexity_filter(spark, folder), "doc_id")
+    probability, _ = brute.kneser_ney(texts, 3, min_count=1)
+    for key, text in enumerate(texts):
+        tokens = ("<S>", *text.split(), "</S>")
+        places = range(1, len(tokens))
+        chances = [probability(tokens[max(at - 2, 0) : at], tokens[at]) for at in places]
+        assert rows[key].perplexity == pytest.approx(np.exp(-np.log(chances).mean()), rel=1e-5)
+
+
 def test_relayed_counts_give_the_same_model(spark, monkeypatch):
     trusted = documents(spark, enumerate(map(zipfian, range(300))))
     direct = sorted(train_language_model(trusted).weights.collect())
