@@ -157,7 +157,6 @@ def _count(texts: DataFrame, order: int, min_count: int) -> DataFrame:
     record = np.dtype([("tokens", "u4", order), ("raw", "i8")])
     size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     shards = max(parallelism(texts.sparkSession), size // TEXT_BYTES_PER_SHARD)
-    route = packets.Route(record, shards)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches, SLICE_BYTES):
@@ -167,16 +166,16 @@ def _count(texts: DataFrame, order: int, min_count: int) -> DataFrame:
             grams["tokens"] = windows[windows[:, -1] != START]
             grams, _ = _merge(grams, order)
             grams = grams.take(np.argsort(grams["tokens"][:, -1]))
-            yield route.pack(_keys(grams["tokens"][:, -2:]) % shards, grams)
+            yield packets.pack(_keys(grams["tokens"][:, -2:]) % shards, grams)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = np.empty(0, record)
         for batch in batches:
-            grams, _ = _merge(np.concatenate([grams, route.unpack(batch)]), order)
+            grams, _ = _merge(np.concatenate([grams, packets.unpack(batch, record)]), order)
         yield from _shard_statistics(grams, order, min_count)
 
-    sent = texts.mapInArrow(send, packets.SCHEMA)
-    return route.deliver(sent).applyInArrow(summarise, _STATISTICS)
+    sent = texts.mapInArrow(send, packets.schema(record))
+    return sent.groupBy("shard").applyInArrow(summarise, _STATISTICS)
 
 
 def _shard_statistics(grams: np.ndarray, order: int, min_count: int) -> Iterator[pa.RecordBatch]:

@@ -1,92 +1,51 @@
-"""Shuffle many small records as a few binary rows, called packets.
+"""Many small records as a few rows of typed arrays, called packets, for Spark to group by shard.
 
-Spark spends some forty bytes and a microsecond on each shuffled row, too much for steps that
-have a record for every word of the corpus. A packet only saves that while it holds many records,
-so a batch is never cut into more than ``FAN_OUT``. Where there are more shards, records go to a
-range of shards first and are packed anew there: two shuffles reach sixteen million shards.
+Spark spends some forty bytes and a microsecond on each shuffled row, which adds up in steps that
+have a record for every word of the corpus. A packet has all that one batch holds for one shard.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
 
-from photomill.llm.arrays import run_starts
+from photomill.llm.arrays import run_starts, to_lists
 
-SCHEMA = "shard long, n_records long, records binary"
+_SQL_TYPES = {"bool": "boolean", "int8": "byte", "int16": "short", "int32": "int", "int64": "long"}
 
-FAN_OUT = 4096
 
+def schema(record: np.dtype) -> str:
+    """The ``shard``, and an array for each field of the record."""
+    fields = (f"{name} array<{_SQL_TYPES[_signed(record[name]).name]}>" for name in record.names)
+    return ", ".join(["shard long", *fields])
 
-class Route:
-    """The way of numpy records of one type to their shards, numbered from 0 to below ``shards``.
 
-    Tasks :meth:`pack` records, :meth:`deliver` shuffles them, and each shard can :meth:`unpack`
-    its own. ``spans`` has, for each shuffle, the number of shards that one packet is meant for.
-    """
-
-    def __init__(self, record: np.dtype, shards: int):
-        hops = next(hops for hops in count(1) if FAN_OUT**hops >= shards)
-        branches = min(math.ceil(shards ** (1 / hops)), FAN_OUT)
-        self.spans = [branches**hop for hop in reversed(range(hops))]
-        self._record = record
-        self._addressed = np.dtype([("shard", "i8"), ("record", record)])
-
-    def pack(self, shards: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-        """Rows of ``SCHEMA`` that send each of the records to its shard."""
-        return self._pack(shards, records, self.spans[0])
-
-    def deliver(self, sent: DataFrame) -> GroupedData:
-        """The packets grouped by shard."""
-        for span, narrower in pairwise(self.spans):
-            # A range has as many lanes as shards, so it loads a task no more than a shard does.
-            # A rerun sender may cut its packets otherwise, so its partition chooses the lane.
-            lanes = sent.withColumn("lane", F.spark_partition_id() % span)
-            sent = lanes.groupBy("shard", "lane").applyInArrow(self._relay(narrower), SCHEMA)
-        return sent.groupBy("shard")
-
-    def unpack(self, delivered: pa.Table | pa.RecordBatch) -> np.ndarray:
-        """All the records in some of a shard's packets."""
-        return _from_packets(delivered, self._record)
-
-    def _pack(self, shards: np.ndarray, records: np.ndarray, span: int) -> pa.RecordBatch:
-        if span == 1:
-            return _to_packets(shards, records)
-        addressed = np.empty(len(records), self._addressed)
-        addressed["shard"], addressed["record"] = shards, records
-        return _to_packets(shards // span, addressed)
-
-    def _relay(self, span: int) -> Callable:
-        def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                addressed = _from_packets(batch, self._addressed)
-                yield self._pack(addressed["shard"], addressed["record"].copy(), span)
-
-        return relay
-
-
-def _to_packets(shards: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+def pack(shards: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    """One row for each shard that has records. Fields of several numbers are laid end to end."""
     order = np.argsort(shards, kind="stable")
     starts = run_starts(shards[order])
-    ends = np.append(starts, len(order))[1:]
-    packed = []
-    for start, end in zip(starts, ends):
-        # Like bytes of all records side by side compress far better than whole records do.
-        planes = records.take(order[start:end]).view(np.uint8).reshape(end - start, -1).T
-        packed.append(pa.compress(planes.tobytes(), "zstd", asbytes=True))
-    columns = [shards[order[starts]].astype(np.int64), ends - starts, pa.array(packed, pa.binary())]
-    return pa.record_batch(columns, ["shard", "n_records", "records"])
-
-
-def _from_packets(rows: pa.Table | pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
-    sizes = rows["n_records"].to_pylist()
-    records, filled = np.empty((sum(sizes), dtype.itemsize), np.uint8), 0
-    for size, packed in zip(sizes, rows["records"].to_pylist()):
-        planes = np.frombuffer(pa.decompress(packed, size * dtype.itemsize, "zstd"), np.uint8)
-        records[filled : filled + size] = planes.reshape(-1, size).T
-        filled += size
-    return records.reshape(-1).view(dtype)
+    bounds = np.append(starts, len(order))
+    columns = {"shard": shards[order[starts]].astype(np.int64)}
+    for name in records.dtype.names:
+        field = records.dtype[name]
+        values = records[name][order].ravel().view(_signed(field))
+        columns[name] = to_lists(values, bounds * math.prod(field.shape))
+    return pa.record_batch(columns)
+
+
+def unpack(rows: pa.Table | pa.RecordBatch, record: np.dtype) -> np.ndarray:
+    """All the records in these packets."""
+    fields = {
+        name: np.asarray(pc.list_flatten(rows[name])).reshape(-1, *record[name].shape)
+        for name in record.names
+    }
+    records = np.empty(len(fields[record.names[0]]), record)
+    for name, values in fields.items():
+        records[name] = values
+    return records
+
+
+def _signed(field: np.dtype) -> np.dtype:
+    """Spark has no unsigned numbers, so they travel as signed ones with the same bits."""
+    return np.dtype(field.base.str.replace("u", "i"))

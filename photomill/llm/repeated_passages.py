@@ -177,7 +177,6 @@ def _route(pieces: DataFrame, anchors: _Anchors, blocks: int, shards: int) -> Da
 
     A block claims an anchor once, however many of its texts have it, so no anchor is a hot key.
     """
-    to_shards, to_blocks = packets.Route(CLAIM, shards), packets.Route(RULING, blocks)
 
     def claim(key: tuple, block: pa.Table) -> pa.Table:
         found, rows, _, _ = anchors.of(block)
@@ -187,13 +186,13 @@ def _route(pieces: DataFrame, anchors: _Anchors, blocks: int, shards: int) -> Da
         claims["anchor"], claims["block"] = found[order[starts]], key[0].as_py()
         claims["owner"] = np.minimum.reduceat(ids, starts)
         claims["shared"] = np.maximum.reduceat(ids, starts) > claims["owner"]
-        return pa.table(to_shards.pack((claims["anchor"] >> 32) * shards >> 32, claims))
+        return pa.table(packets.pack((claims["anchor"] >> 32) * shards >> 32, claims))
 
     def rule(shard: pa.Table) -> pa.Table:
-        return pa.table(to_blocks.pack(*_rule(to_shards.unpack(shard))))
+        return pa.table(packets.pack(*_rule(packets.unpack(shard, CLAIM))))
 
     def cut(key: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
-        rulings = to_blocks.unpack(answers)
+        rulings = packets.unpack(answers, RULING)
         rulings = rulings.take(np.argsort(rulings["anchor"]))
         found, *runs = anchors.of(block)
         shared, places = arrays.find(np.ascontiguousarray(rulings["anchor"]), found)
@@ -210,10 +209,10 @@ def _route(pieces: DataFrame, anchors: _Anchors, blocks: int, shards: int) -> Da
         block = F.pmod(F.xxhash64("doc_id", "start"), blocks)
         return pieces.withColumn("block", block).groupBy("block")
 
-    claims = dealt().applyInArrow(claim, packets.SCHEMA)
-    rulings = to_shards.deliver(claims).applyInArrow(rule, packets.SCHEMA)
+    claims = dealt().applyInArrow(claim, packets.schema(CLAIM))
+    rulings = claims.groupBy("shard").applyInArrow(rule, packets.schema(RULING))
     schema = f"{PIECE}, owner long, home int, indexed boolean"
-    return dealt().cogroup(to_blocks.deliver(rulings)).applyInArrow(cut, schema)
+    return dealt().cogroup(rulings.groupBy("shard")).applyInArrow(cut, schema)
 
 
 def _rule(claims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,4 @@
-"""Records reach their shards whole, in one shuffle or through relays."""
+"""Records reach their shards whole, in columns that Spark can read."""
 
 import numpy as np
 import pyarrow as pa
@@ -15,32 +15,36 @@ def numbered(numbers):
     return records
 
 
-@pytest.mark.parametrize(
-    ("fan_out", "hops", "size"), [(30, 1, 900), (6, 2, 900), (4, 3, 900), (4, 3, 0)]
-)
-def test_every_record_arrives_once(spark, monkeypatch, fan_out, hops, size):
-    monkeypatch.setattr(packets, "FAN_OUT", fan_out)
-    route = packets.Route(RECORD, 30)
+@pytest.mark.parametrize(("shards", "size"), [(1, 900), (30, 900), (10**9, 900), (30, 0)])
+def test_every_record_arrives_once(spark, shards, size):
     records = numbered(np.arange(size))
 
     def send(batches):
         for batch in batches:
-            yield route.pack(batch["id"].to_numpy() ** 2 % 30, records[batch["id"].to_numpy()])
-        yield route.pack(np.empty(0, int), records[:0])
+            numbers = batch["id"].to_numpy()
+            yield packets.pack(numbers**2 % shards, records[numbers])
+        yield packets.pack(np.empty(0, int), records[:0])
 
     def receive(key: tuple, delivered: pa.Table) -> pa.Table:
-        arrived = [record.tobytes() for record in route.unpack(delivered)]
+        arrived = [record.tobytes() for record in packets.unpack(delivered, RECORD)]
         return pa.table({"shard": pa.repeat(key[0], len(arrived)), "record": arrived})
 
-    sent = spark.range(0, size, 1, 5).mapInArrow(send, packets.SCHEMA)
-    found = route.deliver(sent).applyInArrow(receive, "shard long, record binary").collect()
-    assert len(route.spans) == hops
-    assert sorted(found) == sorted((n**2 % 30, records[n].tobytes()) for n in range(size))
+    sent = spark.range(0, size, 1, 5).mapInArrow(send, packets.schema(RECORD))
+    found = sent.groupBy("shard").applyInArrow(receive, "shard long, record binary").collect()
+    assert sorted(found) == sorted((n**2 % shards, records[n].tobytes()) for n in range(size))
 
 
-@pytest.mark.parametrize("shards", [1, packets.FAN_OUT, packets.FAN_OUT + 1, 16_000_000, 10**9])
-def test_packets_stay_large_with_any_number_of_shards(shards):
-    targets = np.random.default_rng(0).integers(shards, size=100_000)
-    sent = packets.Route(RECORD, shards).pack(targets, numbered(targets))
-    assert len(sent) <= packets.FAN_OUT
-    assert sum(sent["n_records"].to_pylist()) == len(targets)
+def test_spark_can_combine_the_fields(spark):
+    numbers = np.arange(10)
+    sent = pa.table(packets.pack(numbers % 2, numbered(numbers)))
+    rows = spark.createDataFrame(sent).selectExpr("shard", "explode(number) AS number")
+    assert dict(rows.groupBy("shard").sum("number").collect()) == {0: 20, 1: 25}
+
+
+def test_extreme_values_and_no_packets():
+    record = np.dtype([("hash", "u8"), ("tokens", "u4", 2), ("shared", "?")])
+    records = np.array([(2**64 - 1, (0, 2**32 - 1), True), (2**63, (2**31, 1), False)], record)
+    sent = packets.pack(np.arange(2), records)
+    assert packets.unpack(sent, record).tobytes() == records.tobytes()
+    assert packets.unpack(sent.slice(1), record).tobytes() == records[1:].tobytes()
+    assert len(packets.unpack(pa.Table.from_batches([], sent.schema), record)) == 0

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from photomill.llm import packets, perplexity, queries
+from photomill.llm import kneser_ney, perplexity, queries
 from photomill.llm.corpus import read_documents, read_labels
 from photomill.llm.kneser_ney import estimate_discounts, train_language_model
 from photomill.sources.tables import write_table
@@ -53,10 +53,10 @@ def test_the_filter_knows_n_grams_that_occur_once(spark, tmp_path):
         assert rows[key].perplexity == pytest.approx(np.exp(-np.log(chances).mean()), rel=1e-5)
 
 
-def test_relayed_counts_give_the_same_model(spark, monkeypatch):
+def test_counts_over_many_shards_give_the_same_model(spark, monkeypatch):
     trusted = documents(spark, enumerate(map(zipfian, range(300))))
     direct = sorted(train_language_model(trusted).weights.collect())
-    monkeypatch.setattr(packets, "FAN_OUT", 3)
+    monkeypatch.setattr(kneser_ney, "TEXT_BYTES_PER_SHARD", 100)
     assert sorted(train_language_model(trusted).weights.collect()) == direct
 
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from photomill.llm import packets, queries
+from photomill.llm import queries
 
 JOBS_BETWEEN_LOSSES = 3
 
@@ -59,9 +59,8 @@ def test_a_loss_makes_finished_tasks_run_again(spark):
         queries.perplexity_filter,
     ],
 )
-def test_losses_change_no_result(spark, given, monkeypatch, query):
+def test_losses_change_no_result(spark, given, query):
     expected = Counter(query(spark, given).collect())
-    monkeypatch.setattr(packets, "FAN_OUT", 3)
     with losing_shuffles(spark) as losses:
         found = Counter(query(spark, given).collect())
     assert len(losses) > 1 and found == expected
