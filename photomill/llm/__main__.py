@@ -17,6 +17,9 @@ JOBS = (
     queries.source_mix,
     queries.token_digests,
     queries.shard_placement,
+    queries.filter_interactions,
+    queries.similar_documents,
+    queries.benchmark_resample,
 )
 
 

@@ -1,5 +1,6 @@
 """Connected components by alternating large and small stars (Kiveris et al. 2014)."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,17 @@ def connected_components(links: DataFrame, keep: Keep = settle) -> DataFrame:
     return edges.toDF("node", "least")
 
 
+def least_reached(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: the least of ``count`` nodes that each reaches over the links given."""
+    least = np.arange(count)
+    while (apart := least[left] != least[right]).any():
+        left, right = least[left[apart]], least[right[apart]]
+        np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
+        while (least[least] != least).any():
+            least = least[least]
+    return least
+
+
 def _downwards(pairs: DataFrame) -> DataFrame:
     high, low = F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low")
     return pairs.select(high, low).where("high > low").distinct()

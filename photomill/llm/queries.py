@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from photomill.llm import (
     bpe,
+    filter_audit,
+    jaccard_join,
     kneser_ney,
     licenses,
     mixing,
@@ -14,11 +16,13 @@ from photomill.llm import (
     perplexity,
     quality_rules,
     repeated_passages,
+    resampling,
     sharding,
     toxicity,
 )
 from photomill.llm.corpus import broadcast_if_small, read_documents, read_labels, whole_text
 from photomill.session import scratch_folder
+from photomill.sources.tables import table_path
 
 # Sources in the order of their names get these weights, over and over.
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -116,6 +120,67 @@ def passage_removal(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """Per language, what five filters remove in each of their orders, and each one's fair share."""
+    docs, labels = read_documents(spark, tables), read_labels(spark, tables)
+    return filter_audit.audit_text_filters(docs, labels)
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+           concat(if(len(words) < 200, 'A', ''),
+                  if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+                  if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+                  if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS fails
+    FROM texts
+), patterns AS (
+    SELECT part, fails, count(*) AS n, count(*) FILTER (good) AS n_good,
+           count(*) FILTER (toxic) AS n_toxic
+    FROM judged GROUP BY ALL
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x
+), steps AS (
+    SELECT concat(a.x, b.x, c.x, d.x, e.x) AS filter_order, unnest([1, 2, 3, 4, 5]) AS step
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE list_unique([a.x, b.x, c.x, d.x, e.x]) = 5
+), fates AS (
+    SELECT *, filter_order[step] AS letter,
+           coalesce(list_min([i FOR i IN range(1, 6) IF contains(fails, filter_order[i])]), 6) AS gone
+    FROM patterns, steps
+), counts AS (
+    SELECT part, filter_order, step, letter,
+           sum(if(gone > step, n, 0))::BIGINT AS kept,
+           sum(if(gone = step, n, 0))::BIGINT AS removed,
+           sum(if(gone < step AND contains(fails, letter), n, 0))::BIGINT AS redundant,
+           sum(if(fails = letter, n, 0))::BIGINT AS unique_fails,
+           sum(if(gone = step, n_good, 0))::BIGINT AS good_lost,
+           sum(if(gone = step, n_toxic, 0))::BIGINT AS toxic_lost
+    FROM fates GROUP BY ALL
+)
+SELECT * EXCLUDE letter, (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley,
+       shapley / 120 AS shapley_value, letter AS "filter"
+FROM counts"""
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's group under an exact join at 90% of all three-word shingles."""
+    return jaccard_join.jaccard_components(read_documents(spark, tables)).drop("text_hash")
+
+
+def benchmark_resample(spark: SparkSession, tables: str) -> DataFrame:
+    """How like ``benchmark`` each document is, and its rank in a draw of 5% by that weight."""
+    target = spark.read.parquet(table_path(tables, "benchmark"))
+    return resampling.resample_towards(read_documents(spark, tables), target)
+
+
 def default_vocabulary(folder: str | None = None) -> dict:
     """The word-level BPE model in ``folder``, by default the one that TOKENIZER_DIR names."""
     return bpe.load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))

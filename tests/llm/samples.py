@@ -40,6 +40,16 @@ def edited(text, seed, changes):
     return " ".join(words)
 
 
+def crowd(count, length=120, swaps=4):
+    """Versions of one text, each with a few words swapped for the same alternatives."""
+
+    def version(seed):
+        swapped = random.Random(seed).sample(range(length), swaps)
+        return " ".join(f"{'other' if at in swapped else 'word'}{at}" for at in range(length))
+
+    return [version(seed) for seed in range(count)]
+
+
 def odd_rows():
     """Ids, texts, languages and sources with nulls, repeats, ties, and empty and long texts."""
     shared = prose("shared", 60)
