@@ -13,7 +13,6 @@ import math
 import string
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,8 +99,11 @@ def bucket_gains(target: list[int], corpus: list[int]) -> list[int]:
 
 def weigh_documents(docs: DataFrame, gains: list[int], features: HashedNgrams) -> DataFrame:
     """Each row's ``n_words``, ``n_features`` and ``weight``. The gains are an array in the plan."""
-    table = F.lit(np.array(gains, np.int64))
-    weight = F.aggregate("buckets", F.lit(0).cast("long"), lambda total, at: total + table[at])
+
+    def summed(table: Column) -> Column:
+        return F.aggregate("buckets", F.lit(0).cast("long"), lambda total, at: total + table[at])
+
+    weight = let(F.expr(f"array({', '.join(map(str, gains))})"), summed)
     rows = docs.select(doc_id(), features.words(whole_text()).alias("words"))
     return rows.withColumn("buckets", features.buckets(F.col("words"))).select(
         "doc_id",
