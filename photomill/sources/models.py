@@ -13,6 +13,7 @@ from photomill.kernels.network import Layer, Model, Network
 from photomill.operators.images import MODEL_INPUT, InputFormat
 from photomill.sources.outputs import matching_paths
 from photomill.sources.tables import from_records, has_table, read_table, table_path, write_table
+from photomill.sources.worker_cache import PerWorker
 
 BEST_MODEL = "model_best"
 CLASS_HEAD = "class"
@@ -93,42 +94,38 @@ def read_heads(spark: SparkSession, folder: str, names: Sequence[str]) -> list[N
 class OnnxModel:
     """A network exported to ONNX, a format that limits a file to 2 GB.
 
-    Its bytes travel with the task code, and each task opens it once, on one thread.
+    Its bytes are broadcast, and each Python worker opens them once, on one thread, for all its
+    tasks. The input format is by default the one that the file declares.
     """
 
-    def __init__(self, content: bytes, input_format: InputFormat | None = None):
-        self._content = content
-        self._session = None
+    def __init__(self, spark: SparkSession, content: bytes, input_format: InputFormat | None = None):
+        self.session = PerWorker(spark, content, _open_session)
         self.input_format = input_format or self._declared_input()
 
-    def __reduce__(self):
-        return type(self), (self._content, self.input_format)
-
     def __call__(self, inputs: np.ndarray) -> np.ndarray:
         """The model's first output, which must be the logits."""
         return next(iter(self.endpoints(inputs).values()))
 
     def endpoints(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
         """All of the model's outputs, by name."""
-        session = self._open()
+        session = self.session.get()
         names = [output.name for output in session.get_outputs()]
         feed = {session.get_inputs()[0].name: np.ascontiguousarray(inputs, np.float32)}
         return dict(zip(names, session.run(names, feed)))
 
     def _declared_input(self) -> InputFormat:
         """Whole photos of the size that the file fixes, or else what checkpoints take."""
-        size = self._open().get_inputs()[0].shape[2:]
+        size = self.session.get().get_inputs()[0].shape[2:]
         fixed = len(size) == 2 and all(isinstance(side, int) for side in size)
         return InputFormat(*size, crop_top=False) if fixed else MODEL_INPUT
 
-    def _open(self):
-        if self._session is None:
-            import onnxruntime
 
-            options = onnxruntime.SessionOptions()
-            options.intra_op_num_threads = 1
-            self._session = onnxruntime.InferenceSession(self._content, options)
-        return self._session
+def _open_session(content: bytes):
+    import onnxruntime
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    return onnxruntime.InferenceSession(content, options)
 
 
 def load_model(spark: SparkSession, folder: str, name: str = BEST_MODEL) -> Model:
@@ -137,14 +134,15 @@ def load_model(spark: SparkSession, folder: str, name: str = BEST_MODEL) -> Mode
     A file ``<name>.json`` beside an ONNX file may set fields of its :class:`InputFormat`.
     """
     if content := _file_content(spark, f"{folder}/{name}.onnx"):
-        model = OnnxModel(content)
+        model = OnnxModel(spark, content)
         stated = json.loads(_file_content(spark, f"{folder}/{name}.json") or "{}")
-        return OnnxModel(content, replace(model.input_format, **stated))
+        model.input_format = replace(model.input_format, **stated)
+        return model
     if has_table(spark, folder, "model_files"):
         listed = read_table(spark, folder, "model_files")
         if row := listed.where(F.col("model_name") == name).first():
             own = InputFormat(row.input_height, row.input_width, crop_top=row.crop_top)
-            return OnnxModel(bytes(row.model_bytes), own)
+            return OnnxModel(spark, bytes(row.model_bytes), own)
     if not has_table(spark, folder, "model_checkpoints"):
         raise ValueError(f"{folder} has no model named {name!r}")
     return read_network(spark.read.parquet(table_path(folder, "model_checkpoints")), name)
