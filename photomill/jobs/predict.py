@@ -47,10 +47,8 @@ def classify_manifest(
     lines = manifest.select("line_no", F.nullif("image_id", F.lit("")).alias("image_id"), *others)
     lines = stored(lines.withColumn("file_path", eval_path(F.col("image_id"))))
     found = store.find(lines.select("file_path").distinct()).select("file_path")
-    scored = stored(
-        inference.score_photos(wave, model, input_format).select("file_path", "status", "ans")
-        for wave in store.waves(found)
-    )
+    scored = inference.score_photos(store.decode(found), model, input_format)
+    scored = stored(scored.select("file_path", "status", "ans"))
     status = F.when(F.isnull("image_id"), "no_id").otherwise(F.coalesce("status", F.lit("missing")))
     answers = lookup(lines, scored, ["file_path"], "left")
     answers = answers.select("line_no", "image_id", status.alias("status"), "ans", *others)

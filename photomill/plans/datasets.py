@@ -95,7 +95,7 @@ VARIANT_PLAN_SQL = f"WITH {DATASET_TERMS} SELECT * FROM copies"
 def write_augmented(spark: SparkSession, tables: str) -> DataFrame:
     """The five planned copies of each photo, made from the packed files, stored and read back."""
     people = read_table(spark, tables, "person_profiles")
-    store = ImageTable(read_table(spark, tables, "image_files"))
+    store = ImageTable.open(spark, tables)
     output = scratch_folder(spark, "variants")
     return datasets.oversample(people, store, output, oversampling.ALL_VARIANTS)
 
@@ -148,5 +148,5 @@ FROM classes LEFT JOIN samples USING (class_label) GROUP BY class_label"""
 
 def preview_augmentations(spark: SparkSession, tables: str) -> DataFrame:
     """The first two training photos flipped, blurred and rotated, to inspect before a full run."""
-    store = ImageTable(read_table(spark, tables, "image_files"))
+    store = ImageTable.open(spark, tables)
     return datasets.preview_effects(read_table(spark, tables, "person_profiles"), store)

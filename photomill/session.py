@@ -2,13 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Generator, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from itertools import chain
+from functools import partial
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from photomill.sources.outputs import temporary_folder
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -19,11 +21,10 @@ SESSION_DEFAULTS = {
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets filters on paths prune the listing of a folder tree.
+    "spark.sql.python.filterPushdown.enabled": "true",
 }
 
-# A table, or its parts, one at least, which are to be written one after the other.
-Parts = DataFrame | Iterable[DataFrame]
-
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to image tables. The library works with any other session too."""
@@ -78,25 +79,21 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: Parts, partition_by: Sequence[str] = ()) -> DataFrame:
+def stored(
+    rows: DataFrame, partition_by: Sequence[str] = (), folder: str | None = None
+) -> DataFrame:
     """As :func:`checkpointed`, but as Parquet, which later plans can prune and know the size of."""
-    with peek(rows) as (first, parts):
-        path = scratch_folder(first.sparkSession, "stored")
-        for part in parts:
-            part.write.parquet(path, "append", partitionBy=partition_by)
-    return first.sparkSession.read.schema(first.schema).parquet(path)
+    spark = rows.sparkSession
+    path = f"{folder or shared_folder(spark)}/stored-{uuid.uuid4().hex}"
+    rows.write.parquet(path, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def peek(rows: Parts) -> Iterator[tuple[DataFrame, Iterator[DataFrame]]]:
-    """A table's first part, and all of its parts. Their source is closed even if a write fails."""
-    parts = iter([rows] if isinstance(rows, DataFrame) else rows)
-    try:
-        first = next(parts)
-        yield first, chain([first], parts)
-    finally:
-        if isinstance(parts, Generator):
-            parts.close()
+def workspace(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """A :func:`stored` into a new folder, which is removed when its tables have served."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        yield partial(stored, folder=folder)
 
 
 def parallelism(spark: SparkSession) -> int:

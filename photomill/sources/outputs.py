@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
@@ -57,6 +57,22 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or []]
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small, new file."""
+    system, target = _located(spark, path)
+    with closing(system.create(target, False)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
+    """The content of a small file, also a hidden one; None if there is no such file."""
+    system, source = _located(spark, path)
+    if not system.exists(source):
+        return None
+    with closing(system.open(source)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_numbered(rows: DataFrame, prefix: str, number: int) -> None:
     """Write one of a series of numbered Parquet folders, replacing any earlier attempt at it."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

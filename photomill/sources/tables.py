@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from photomill.session import Parts, peek
 from photomill.sources.outputs import matching_paths, publish, temporary_folder
 
 SCHEMAS = {
@@ -66,17 +65,18 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
     return bool(matching_paths(spark, table_path(folder, name)))
 
 
-def write_table(rows: Parts, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Store ``rows`` as the table ``name``, and read them back.
 
     The table appears, in place of any earlier one, only once it is whole.
     """
-    with peek(rows) as (first, parts), temporary_folder(first.sparkSession, folder) as draft:
-        spark, path = first.sparkSession, table_path(folder, name)
-        for part in parts:
-            part.write.parquet(table_path(draft, name), "append", partitionBy=partition_by)
+    spark, path = rows.sparkSession, table_path(folder, name)
+    with temporary_folder(spark, folder) as draft:
+        rows.write.parquet(table_path(draft, name), partitionBy=partition_by)
         publish(spark, table_path(draft, name), path)
-    return spark.read.schema(first.schema).parquet(path).select(first.columns)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def from_records(spark: SparkSession, records: Sequence[dict | tuple], schema: str) -> DataFrame:

@@ -8,7 +8,6 @@ from photomill.kernels.network import Model
 from photomill.operators.catalog import evaluation_images, labelled_files, training_images
 from photomill.operators.images import InputFormat
 from photomill.operators.inference import score_photos
-from photomill.session import stored
 from photomill.sources.image_stores import ImageTable
 from photomill.sources.outputs import write_numbered, written_numbers
 from photomill.sources.tables import table_path
@@ -44,8 +43,7 @@ def score_arrivals(
     spark, path = files.sparkSession, table_path(folder, "predictions")
 
     def append(arrivals: DataFrame, delivery: int) -> None:
-        waves = ImageTable(arrivals).waves()
-        scored = stored(score_photos(wave, model, input_format).drop("logits") for wave in waves)
+        scored = score_photos(ImageTable(arrivals).decode(), model, input_format)
         mask_state = MASK.of(F.col("ans")).cast("int").alias("mask_state")
         predictions = scored.select("file_path", "status", "ans", mask_state)
         write_numbered(predictions, f"{path}/delivery=", delivery)

@@ -6,8 +6,8 @@ import zlib
 COLOUR_TYPES = {1: 0, 2: 4, 3: 2, 4: 6}
 
 
-def png(image, filters=(0,), palette=None):
-    """An 8-bit PNG whose rows take the given filters in turn."""
+def png(image, filters=(0,), palette=None, depth=8):
+    """A PNG whose rows take the given filters in turn. At depth 16, a sample is two values."""
     height, width, step = image.shape
     rows, lines = [[0] * (width * step), *image.reshape(height, -1).tolist()], bytearray()
     for y in range(height):
@@ -18,9 +18,9 @@ def png(image, filters=(0,), palette=None):
             estimate = left + above[x] - corner
             nearest = min((left, above[x], corner), key=lambda guess: abs(estimate - guess))
             lines.append((value - (0, left, above[x], (left + above[x]) // 2, nearest)[kind]) % 256)
-    colour_type = COLOUR_TYPES[step] if palette is None else 3
+    colour_type = COLOUR_TYPES[step * 8 // depth] if palette is None else 3
     packed = zlib.compress(lines)
-    chunks = [(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, colour_type, 0, 0, 0))]
+    chunks = [(b"IHDR", struct.pack(">IIBBBBB", width, height, depth, colour_type, 0, 0, 0))]
     chunks += [] if palette is None else [(b"PLTE", palette.tobytes())]
     chunks += [(b"IDAT", packed[:5]), (b"IDAT", packed[5:]), (b"IEND", b"")]
     return b"\x89PNG\r\n\x1a\n" + b"".join(
@@ -34,11 +34,23 @@ def jpeg(spark, image):
     return encoded(spark, image, "jpeg")
 
 
-def encoded(spark, image, kind, progressive=False):
+def ink_jpeg(spark, image):
+    """A JPEG that stores four channels as they are."""
+    return encoded(spark, image, "jpeg", raw=True)
+
+
+def with_segment(content, marker, body):
+    """A JPEG with one more segment in its header."""
+    at = content.index(b"\xff\xdb")
+    return content[:at] + bytes([0xFF, marker]) + (len(body) + 2).to_bytes(2) + body + content[at:]
+
+
+def encoded(spark, image, kind, progressive=False, raw=False):
     """A file of the given kind. A progressive PNG is an interlaced one."""
     jvm = spark.sparkContext._jvm
     image_io, sink = jvm.javax.imageio.ImageIO, jvm.java.io.ByteArrayOutputStream()
     picture = image_io.read(jvm.java.io.ByteArrayInputStream(png(image)))
+    picture = picture.getRaster() if raw else picture
     found = jvm.org.apache.commons.collections4.IteratorUtils
     writer = found.first(image_io.getImageWritersByFormatName(kind))
     stream = image_io.createImageOutputStream(sink)
