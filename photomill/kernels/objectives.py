@@ -1,6 +1,6 @@
 """The training losses of one batch, each with its gradient with respect to the logits."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -17,11 +17,21 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def cross_entropy(logits: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
-    """Mean cross-entropy against one-hot targets."""
+    """Mean cross-entropy against targets that are one-hot, or soft and add up to 1."""
     log_p = log_softmax(logits)
     return -(targets * log_p).sum() / len(logits), (np.exp(log_p) - targets) / len(logits)
 
 
+def weighted_targets(targets: np.ndarray, class_weights: Sequence[float]) -> np.ndarray:
+    """The targets against which plain cross-entropy is the class-weighted one.
+
+    Each sample's loss is divided by the weight of its own target, so a one-hot target stays as it
+    is, and a blend leans towards its heavier class.
+    """
+    weighted = targets * (class_weights or 1)
+    return weighted / weighted.sum(axis=1, keepdims=True)
+
+
 def squared_error(logits: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
     """Mean squared difference between raw logits and one-hot targets."""
     error = logits - targets

@@ -174,33 +174,55 @@ def mix_samples(
         )
         own = mixed.select(key, "class_label", "soft_label", "tensor")
         boxed = draw_boxes(own.join(partners, key), draw, mixing, frame)
-        mixed = _mix_pairs(boxed, key, frame, n_classes)
+        mixed = _mix_pairs(boxed, frame, n_classes)
     return mixed
 
 
-def _mix_pairs(pairs: DataFrame, key: str, frame: InputFormat, n_classes: int) -> DataFrame:
+def mix_across(
+    inputs: DataFrame,
+    key: str,
+    place: Column,
+    partner_place: Column,
+    draw: Draw,
+    mixing: Mixing = SAMPLE_MIXING,
+    n_classes: int = N_CLASSES,
+    then: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> DataFrame:
+    """One mix of :func:`mix_samples`, for model inputs that each have a ``place`` of their own.
+
+    A row's partner is the one at its ``partner_place``. ``then`` is applied to the mixed tensors.
+    """
+    offered = inputs.select(place, key, "class_label", "tensor")
+    offered = offered.toDF("_place", "partner_id", "mix_label", "mix_tensor")
+    own = inputs.withColumn("soft_label", one_hot("class_label", n_classes))
+    pairs = own.withColumn("_place", partner_place).join(offered, "_place").drop("_place")
+    return _mix_pairs(draw_boxes(pairs, draw, mixing, MODEL_INPUT), MODEL_INPUT, n_classes, then)
+
+
+def _mix_pairs(
+    pairs: DataFrame,
+    frame: InputFormat,
+    n_classes: int,
+    then: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> DataFrame:
     """Paste and blend the rows that have a box, and leave the others as they are."""
+
+    @F.arrow_udf("array<float>")
+    def paste(own: pa.Array, other: pa.Array, box: pa.Array) -> pa.Array:
+        stacks = (to_numpy(column).reshape(-1, *frame.shape) for column in (own, other))
+        return to_lists(then(paste_box(*stacks, to_numpy(box))), np.float32)
+
     is_mixed = F.isnotnull("lam")
     blended = blend("soft_label", "mix_target", "lam", n_classes)
-    pasted = _paste_udf(frame.shape)("tensor", "mix_tensor", F.coalesce("box", F.lit([0] * 4)))
+    used = ("partner_id", *BOX_COLUMNS, "soft_label", "tensor", "mix_label", "mix_tensor")
     return pairs.withColumn("mix_target", one_hot("mix_label", n_classes)).select(
-        key,
-        "class_label",
+        *(name for name in pairs.columns if name not in used),
         F.when(is_mixed, F.col("partner_id")).alias("partner_id"),
         *BOX_COLUMNS,
         F.when(is_mixed, blended).otherwise(F.col("soft_label")).alias("soft_label"),
-        pasted.alias("tensor"),
+        paste("tensor", "mix_tensor", F.coalesce("box", F.lit([0] * 4))).alias("tensor"),
     )
 
 
-def _paste_udf(shape: Sequence[int]) -> Callable[..., Column]:
-    @F.arrow_udf("array<float>")
-    def paste(own: pa.Array, other: pa.Array, box: pa.Array) -> pa.Array:
-        stacks = (to_numpy(column).reshape(-1, *shape) for column in (own, other))
-        return to_lists(paste_box(*stacks, to_numpy(box)), np.float32)
-
-    return paste
-
-
 def _clip(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -44,16 +44,11 @@ def soft_cross_entropy(
     and ``mix_label`` by ``lam``. Each row is divided by the weight of its own target, so weights
     only matter within mixed rows.
     """
-    if len(class_weights) != log.n_classes or min(class_weights) <= 0:
-        raise ValueError(f"expected {log.n_classes} positive class weights, got {class_weights}")
-    weights = F.lit([float(weight) for weight in class_weights])
-    target = _target_shares(log)
-    weighted = [(label, share * F.get(weights, label)) for label, share in target]
     rows = log.once(
         with_normalizer(log.measurable, log.n_classes),
         *by,
-        _mean_surprise(target).alias("plain"),
-        _mean_surprise(weighted).alias("weighted"),
+        _mean_surprise(_target_shares(log)).alias("plain"),
+        _weighted_surprise(log, class_weights).alias("weighted"),
     )
     return rows.groupBy(*by).agg(
         F.count("*").alias("n_rows"),
@@ -63,6 +58,13 @@ def soft_cross_entropy(
     )
 
 
+def with_soft_cross_entropy(rows: DataFrame, class_weights: Sequence[float]) -> DataFrame:
+    """Add to rows with sound logits the weighted ``loss`` that :func:`soft_cross_entropy` sums."""
+    log = ScoreLog(rows, n_classes=len(class_weights))
+    loss = _weighted_surprise(log, class_weights).alias("loss")
+    return with_normalizer(rows, log.n_classes).select(*rows.columns, loss)
+
+
 def mixed_loss(log: ScoreLog, runs: DataFrame, batch: Sequence[str] = TRAINING_BATCH) -> DataFrame:
     """Each batch's loss under its run's ``loss_name``, weighted between both labels if ``mixed``.
 
@@ -129,6 +131,14 @@ def _target_shares(log: ScoreLog) -> list[tuple[Column, Column]]:
     return [(own, lam), (partner, 1 - lam)]
 
 
+def _weighted_surprise(log: ScoreLog, class_weights: Sequence[float]) -> Column:
+    if len(class_weights) != log.n_classes or min(class_weights) <= 0:
+        raise ValueError(f"expected {log.n_classes} positive class weights, got {class_weights}")
+    weights = F.lit([float(weight) for weight in class_weights])
+    shares = _target_shares(log)
+    return _mean_surprise([(label, share * F.get(weights, label)) for label, share in shares])
+
+
 def _mean_surprise(shares: Sequence[tuple[Column, Column]]) -> Column:
     total = sum(share * _surprise(label) for label, share in shares)
     return F.try_divide(total, sum(share for _, share in shares))

@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from photomill.functions.labels import RARITY_WEIGHTS
 from photomill.operators import losses
 from photomill.plans.metrics import EPOCH_MEASURES, MEASURES, SCORE_TERMS
 from photomill.plans.scores import sample_log
 from photomill.sources.tables import read_table
 
-# A person has five photos with the mask worn (classes 0..5) and one of each other state.
-RARITY_WEIGHTS = (1.0,) * 6 + (5.0,) * 12
-
 
 def cross_entropy(spark: SparkSession, tables: str) -> DataFrame:
     """Mean cross-entropy per run, epoch and phase."""

@@ -113,12 +113,6 @@ def write_audit(predictions: DataFrame, folder: str) -> None:
     writer.options(**CSV_OPTIONS).csv(f"{folder}/audit", "append")
 
 
-def write_epoch_audit(predictions: DataFrame, folder: str, epoch: int) -> None:
-    """As :func:`write_audit`, for the predictions of a single epoch, which need no shuffle."""
-    path = make_way(predictions.sparkSession, f"{folder}/audit/epoch={epoch}")
-    predictions.write.options(**CSV_OPTIONS).csv(path)
-
-
 def read_audit(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_audit` wrote, given the schema of the predictions."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -98,7 +98,9 @@ class OnnxModel:
     tasks. The input format is by default the one that the file declares.
     """
 
-    def __init__(self, spark: SparkSession, content: bytes, input_format: InputFormat | None = None):
+    def __init__(
+        self, spark: SparkSession, content: bytes, input_format: InputFormat | None = None
+    ):
         self.session = PerWorker(spark, content, _open_session)
         self.input_format = input_format or self._declared_input()
 

@@ -12,17 +12,17 @@ KEPT_PER_WORKER = 2
 
 
 class PerWorker[Opened]:
-    """What ``open_content`` makes of some bytes, for use inside tasks.
+    """What ``opener`` makes of some bytes, for use inside tasks.
 
     The bytes are broadcast, so task code stays small. A worker that has opened the same bytes with
     the same function, in whichever task or job, does not even read them again.
     """
 
-    def __init__(self, spark: SparkSession, content: bytes, open_content: Callable[[bytes], Opened]):
+    def __init__(self, spark: SparkSession, content: bytes, opener: Callable[[bytes], Opened]):
         digest = hashlib.sha256(content).hexdigest()
-        self._key = open_content.__module__, open_content.__qualname__, digest
+        self._key = opener.__module__, opener.__qualname__, digest
         self._content = spark.sparkContext.broadcast(content)
-        self._open = open_content
+        self._open = opener
 
     def get(self) -> Opened:
         """This process's opened artifact."""

@@ -18,6 +18,7 @@ from photomill.functions.scores import is_finite_vector
 from photomill.kernels.arrow import to_numpy
 from photomill.kernels.network import zero_head
 from photomill.kernels.objectives import OBJECTIVES, log_softmax
+from photomill.training.metrics import custom_metrics
 from photomill.training.settings import Settings
 from photomill.training.state import EpochLog, FitState, run_epochs
 from photomill.training.sums import CachedRows
@@ -92,6 +93,8 @@ def phases_of(batch: pa.RecordBatch) -> dict[str, tuple[np.ndarray, np.ndarray]]
 
 def descend(features: FeatureSet, state: FitState) -> Iterator[tuple[FitState, EpochLog]]:
     """Take one step per epoch. Train measures are from before the step, validation from after."""
+    if custom := custom_metrics(state.settings.metrics):
+        raise ValueError(f"the metrics {list(custom)} are taken by batch, so fit in mini-batches")
     (latest,) = features.measure([state])
 
     def train_epoch(state: FitState) -> tuple[FitState, EpochLog]:

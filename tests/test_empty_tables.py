@@ -2,7 +2,17 @@
 
 import pytest
 
-from photomill.plans import batches, datasets, heads, images, losses, metrics, networks, streams
+from photomill.plans import (
+    batches,
+    datasets,
+    heads,
+    images,
+    losses,
+    metrics,
+    networks,
+    streams,
+    updates,
+)
 
 QUERIES = [
     batches.collate_batches,
@@ -28,6 +38,9 @@ QUERIES = [
     networks.select_backbone,
     networks.train_with_cutmix,
     streams.stream_score_images,
+    updates.train_fixed_steps,
+    updates.train_minibatches,
+    updates.train_on_soft_labels,
 ]
 
 
