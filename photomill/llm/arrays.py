@@ -1,5 +1,6 @@
 """Vectorised helpers for the texts of one Arrow batch: words, hashes and sliding windows."""
 
+import zlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -14,6 +15,10 @@ LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 SPACE = 0x20
 
+# The CRC-32 of each single byte, and the length from which zlib takes a span faster by itself.
+BYTE_CRCS = np.array([zlib.crc32(bytes([byte])) for byte in range(256)], np.uint32)
+LONG_SPAN = 48
+
 # A translation table that lower-cases A-Z and turns all ASCII white space into spaces.
 FOLD_SPACES = bytes(SPACE if 9 <= byte <= 13 else byte for byte in range(256)).lower()
 
@@ -178,6 +183,24 @@ def word_hashes(words: Words) -> np.ndarray:
     return hashes
 
 
+def crcs_with_byte(crcs: np.ndarray, byte: np.ndarray | int) -> np.ndarray:
+    """The CRC-32 of each string after one more byte, given that of the string."""
+    return BYTE_CRCS[crcs.astype(np.uint8) ^ byte] ^ (crcs >> 8)
+
+
+def extend_crcs(
+    crcs: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """The CRC-32 of each string after a span of ``data``. All spans advance a byte at a time."""
+    crcs, unfinished = crcs.copy(), np.flatnonzero(lengths < LONG_SPAN)
+    for done in range(LONG_SPAN):
+        unfinished = unfinished[lengths[unfinished] > done]
+        crcs[unfinished] = crcs_with_byte(crcs[unfinished], data[starts[unfinished] + done])
+    for span in np.flatnonzero(lengths >= LONG_SPAN):
+        crcs[span] = zlib.crc32(data[starts[span] : starts[span] + lengths[span]], int(crcs[span]))
+    return crcs
+
+
 def rolling_hashes(data: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
     """The Karp-Rabin hash, modulo 2^64, of the ``length`` bytes at each position that has them.
 

@@ -10,52 +10,57 @@ the drawn rows are range-partitioned for their ranks.
 """
 
 import math
-import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from photomill.llm.corpus import Keep, doc_id, let, settle, whole_text, workspace
+from photomill.llm import arrays
+from photomill.llm.corpus import Keep, doc_id, settle, whole_text, workspace
 from photomill.session import parallelism
 
-# A word is a run of anything but ASCII white space, controls and punctuation, in lower-cased text.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
 UNITS_PER_NAT = 1000
 
+SLICE_BYTES = 1 << 19
+
 
 @dataclass(frozen=True)
 class HashedNgrams:
-    """A text's features: all runs of up to ``longest`` words, each in the bucket of its CRC-32."""
+    """A text's features: all runs of up to ``longest`` words, each in the bucket of its CRC-32.
+
+    Words are split at ASCII white space, controls and punctuation, with A-Z lower-cased, and a run
+    has one space between them.
+    """
 
     longest: int = 3
     n_buckets: int = 10_000
 
-    def words(self, text: Column) -> Column:
-        """The words of a text, with A-Z lower-cased."""
-        is_ascii = F.octet_length(text) == F.length(text)
-        folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-        lowered = F.when(is_ascii, F.lower(text)).otherwise(folded)
-        return F.regexp_extract_all(lowered, F.lit(PLAIN_WORD), 0)
+    def buckets(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length from one word up: the row and the bucket of every run of that length."""
+        words = arrays.split_words(arrays.flatten(column), arrays.FOLD_PUNCTUATION)
+        rows = arrays.rows_of(words.bounds)
+        sums = np.zeros(len(rows), np.uint32)
+        for later in range(self.longest):
+            sums = arrays.extend_crcs(sums, words.data, words.starts[later:], words.lengths[later:])
+            in_one_text = rows[later:] == rows[: len(sums)]
+            yield rows[later:][in_one_text], sums[in_one_text] % self.n_buckets
+            sums = arrays.crcs_with_byte(sums[:-1], arrays.SPACE)
 
-    def buckets(self, words: Column) -> Column:
-        """The bucket of every feature of these words, repeats included."""
-
-        def of_length(words: Column, length: int) -> Column:
-            def bucket(last: Column, start: Column) -> Column:
-                run = F.concat_ws(" ", *(words[start + place] for place in range(length - 1)), last)
-                return (F.crc32(run) % self.n_buckets).cast("int")
-
-            return F.transform(F.slice(words, length, F.size(words)), bucket)
+    def counts(self, texts: DataFrame) -> list[int]:
+        """How many features of all texts fall into each bucket. A task sends one row per bucket."""
 
-        lengths = range(1, self.longest + 1)
-        return let(words, lambda bound: F.concat(*(of_length(bound, n) for n in lengths)))
+        def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(self.n_buckets, np.int64)
+            for batch in arrays.slices(batches, SLICE_BYTES):
+                for _, buckets in self.buckets(batch["text"]):
+                    counts += np.bincount(buckets, minlength=self.n_buckets)
+            yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    def counts(self, texts: DataFrame) -> list[int]:
-        """How many features of all texts fall into each bucket."""
-        buckets = F.explode(self.buckets(self.words(whole_text()))).alias("bucket")
-        found = dict(texts.select(buckets).groupBy("bucket").count().collect())
+        tallies = texts.select(whole_text()).mapInArrow(tally, "bucket long, n long")
+        found = dict(tallies.groupBy("bucket").sum("n").collect())
         return [found.get(bucket, 0) for bucket in range(self.n_buckets)]
 
 
@@ -98,19 +103,20 @@ def bucket_gains(target: list[int], corpus: list[int]) -> list[int]:
 
 
 def weigh_documents(docs: DataFrame, gains: list[int], features: HashedNgrams) -> DataFrame:
-    """Each row's ``n_words``, ``n_features`` and ``weight``. The gains are an array in the plan."""
-
-    def summed(table: Column) -> Column:
-        return F.aggregate("buckets", F.lit(0).cast("long"), lambda total, at: total + table[at])
-
-    weight = let(F.expr(f"array({', '.join(map(str, gains))})"), summed)
-    rows = docs.select(doc_id(), features.words(whole_text()).alias("words"))
-    return rows.withColumn("buckets", features.buckets(F.col("words"))).select(
-        "doc_id",
-        F.size("words").cast("long").alias("n_words"),
-        F.size("buckets").cast("long").alias("n_features"),
-        weight.alias("weight"),
-    )
+    """Each row's ``n_words``, ``n_features`` and ``weight``, from an array of the gains."""
+    table = np.array(gains, np.int64)
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, SLICE_BYTES):
+            weights, counts = np.zeros(len(batch), np.int64), []
+            for rows, buckets in features.buckets(batch["text"]):
+                np.add.at(weights, rows, table[buckets])
+                counts.append(np.bincount(rows, minlength=len(batch)))
+            columns = {"n_words": counts[0], "n_features": sum(counts), "weight": weights}
+            yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
+
+    schema = "doc_id long, n_words long, n_features long, weight long"
+    return docs.select(doc_id(), whole_text()).mapInArrow(weigh, schema)
 
 
 def gumbel_noise(seed: int) -> Column:
