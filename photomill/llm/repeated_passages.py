@@ -20,7 +20,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from photomill.llm import arrays, packets
@@ -77,27 +77,12 @@ def remove_repeated_passages(
         marks, lambda mark, at: F.coalesce(F.get(marks, at + 1).start > mark.end, F.lit(True))
     )
     merged = F.arrays_zip(opening.start.alias("start"), closing.end.alias("end"))
-    parts = F.zip_with(
-        F.array_prepend(spans.end, 0),
-        F.array_append(spans.start, F.length(content)),
-        lambda start, end: content.substr((start + 1).cast("int"), (end - start).cast("int")),
-    )
-    # Latin-1 has one character per byte, which lets string functions work on raw bytes.
-    raw = F.transform(parts, lambda part: F.decode(part, "ISO-8859-1"))
-    cut_character = (
-        r"\A[\x80-\xBF]+|(?:[\xC0-\xFF]|[\xE0-\xFF][\x80-\xBF]|[\xF0-\xFF][\x80-\xBF]{2})\z"
-    )
-    whole = F.transform(raw, lambda part: F.regexp_replace(part, cut_character, ""))
-    kept_bytes, kept_text = (
-        F.when(F.size(spans) == 0, content).otherwise(F.encode(F.array_join(x, ""), "ISO-8859-1"))
-        for x in (raw, whole)
-    )
     return rows.withColumn("spans", merged).select(
         "document",
         F.length(content).cast("long").alias("n_bytes"),
         "spans",
-        kept_bytes.alias("kept_bytes"),
-        kept_text.cast("string").alias("kept_text"),
+        _without(content, spans).alias("kept_bytes"),
+        _without(content, spans, whole_characters=True).cast("string").alias("kept_text"),
     )
 
 
@@ -157,6 +142,28 @@ class _Anchors:
         return [arrays.scramble(anchors), *rest]
 
 
+def _without(content: Column, spans: Column, whole_characters: bool = False) -> Column:
+    """The bytes between the spans. Only texts that lose something are sent to Python.
+
+    A SQL lambda over the spans would copy the whole text once for each of them.
+    """
+
+    def rest(data: bytes, starts: list[int], ends: list[int]) -> bytes:
+        parts = (data[start:end] for start, end in zip([0, *ends], [*starts, None]))
+        if whole_characters:
+            parts = (part.decode(errors="ignore").encode() for part in parts)
+        return b"".join(parts)
+
+    @F.arrow_udf("binary")
+    def cut(contents: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        columns = (column.to_pylist() for column in (contents, starts, ends))
+        return pa.array(map(rest, *columns), pa.binary())
+
+    untouched = F.size(spans) == 0
+    sent = F.when(untouched, F.lit(b"")).otherwise(content)
+    return F.when(untouched, content).otherwise(cut(sent, spans.start, spans.end))
+
+
 def _cut_pieces(docs: DataFrame, window: int) -> DataFrame:
     texts = docs.select(doc_id(), text_hash(), whole_text().cast("binary").alias("content"))
     last = F.length("content") - window
