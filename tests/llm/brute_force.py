@@ -104,3 +104,25 @@ def kneser_ney(texts, order, min_count):
         return mass / total if total else lower
 
     return probability, vocabulary
+
+
+def vote_posteriors(ballots, beliefs, share, known=(), steps=50):
+    """EM for independent voters, one document at a time. ``known`` rows keep their first belief."""
+    imagined = [{-1: 0.4, 0: 1.0, 1: 0.05}, {-1: 0.05, 0: 1.0, 1: 0.4}]
+    for _ in range(steps):
+        sizes, tables = [10 * (1 - share), 10 * share], defaultdict(Counter)
+        for ballot, belief in zip(ballots, beliefs):
+            for truth, mass in enumerate((1 - belief, belief)):
+                sizes[truth] += mass
+                for voter, vote in enumerate(ballot):
+                    tables[truth, voter][vote] += mass
+        for (truth, _), table in tables.items():
+            table.update(imagined[truth])
+        posteriors = []
+        for ballot in ballots:
+            chances = sizes.copy()
+            for (truth, voter), table in tables.items():
+                chances[truth] *= table[ballot[voter]] / table.total()
+            posteriors.append(chances[1] / sum(chances))
+        beliefs = [beliefs[row] if row in known else new for row, new in enumerate(posteriors)]
+    return posteriors

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from photomill.llm.label_model import fit_label_model
+from tests.llm import brute_force as brute
 
 ACCURACIES = [0.65, 0.95, 0.85, 0.8, 0.75]
 
@@ -27,6 +28,15 @@ def test_accuracies_are_recovered_without_labels():
     assert np.mean((model.posterior(votes) > 0.5) == truth) > np.mean((votes.sum(1) > 0) == truth)
 
 
+def test_the_fit_with_some_known_labels_equals_plain_expectation_maximisation():
+    truth, votes = simulate(300)
+    known = np.arange(300) < 50
+    first = np.where(known, truth, 0.5 + votes.mean(axis=1) / 2)
+    model = fit_label_model(votes, np.ones(300), first, 0.1, known)
+    expected = brute.vote_posteriors(votes.tolist(), first, 0.1, known=range(50))
+    assert model.posterior(votes) == pytest.approx(expected, abs=1e-9)
+
+
 def test_voters_that_echo_each_other_count_once():
     truth, votes = simulate()
     votes = np.column_stack([votes, *[votes[:, 0]] * 3])

@@ -53,3 +53,10 @@ def test_odd_and_no_rows(odd_docs, no_docs):
     assert judge_quality(no_docs).collect() == []
     with pytest.raises(ValueError, match="can vote in more than"):
         judge_quality(no_docs, RULES * 2)
+
+
+def test_the_posterior_equals_plain_expectation_maximisation(spark, given_texts):
+    judged = judge_quality(documents(spark, given_texts.items()))
+    ballots, found = zip(*judged.select("votes", "quality").collect())
+    first = [0.3 ** list(ballot).count(-1) for ballot in ballots]
+    assert found == pytest.approx(brute.vote_posteriors(ballots, first, share=0.8), abs=1e-9)

@@ -1,8 +1,11 @@
 """Balance and stability of the lookup table, and placement through it."""
 
+import hashlib
 from collections import Counter
+from itertools import count, cycle, islice
 
 import pytest
+import xxhash
 
 from photomill.llm import queries
 from photomill.llm.corpus import read_labels
@@ -11,6 +14,20 @@ from tests.support.session import explained
 from tests.support.tables import by_key
 
 
+def filled_in_turns(shards, size):
+    """The shard of each slot, when the shards go round and each takes its first free choice."""
+
+    def choices(name):
+        digest = hashlib.sha256(name.encode()).digest()
+        start, stride = int.from_bytes(digest[:8]), int.from_bytes(digest[8:16]) % (size - 1) + 1
+        return (slot % size for slot in count(start, stride))
+
+    table = {}
+    for name, own in islice(cycle([(name, choices(name)) for name in shards]), size):
+        table[next(slot for slot in own if slot not in table)] = name
+    return table
+
+
 def test_shards_get_equal_slots_in_any_order():
     shards = numbered_shards(100)
     table = lookup_table(shards)
@@ -36,8 +53,10 @@ def test_bad_tables_are_refused(shards, size):
 
 def test_every_document_is_written_once_to_the_shard_of_its_slot(spark, given, given_texts):
     rows = by_key(queries.shard_placement(spark, given), "doc_id")
-    table = lookup_table(numbered_shards(queries.SHARD_COUNT))
+    table = filled_in_turns([f"shard-{number:05}" for number in range(64)], 65_537)
     for key, text in given_texts.items():
+        hashed = int.from_bytes(xxhash.xxh64_digest(str(key).encode(), seed=42), signed=True)
+        assert rows[key].slot == hashed % len(table)
         assert (rows[key].shard, rows[key].n_bytes) == (table[rows[key].slot], len(text.encode()))
     assert " Exchange" not in explained(assign_shards(read_labels(spark, given), ["a"], size=7))
 
