@@ -14,6 +14,7 @@ are dealt into blocks, and each window is streamed against the one block that ca
 Hashes only route. Bytes decide, so a collision costs work and never changes the result.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count
@@ -44,6 +45,9 @@ PIECE_WINDOWS = 1 << 16
 
 ANCHORS_PER_SHARD = 1 << 19
 
+# No task gets an anchor's claims from more blocks than this.
+BLOCKS_PER_DISTRICT = 1 << 16
+
 CLAIM = np.dtype([("anchor", "u8"), ("owner", "i8"), ("block", "i4"), ("shared", "?")])
 RULING = np.dtype([("anchor", "u8"), ("owner", "i8"), ("home", "i4")])
 
@@ -182,8 +186,14 @@ def _measure(pieces: DataFrame, window: int) -> tuple[int, int]:
 def _route(pieces: DataFrame, anchors: _Anchors, blocks: int, shards: int) -> DataFrame:
     """The passages whose anchors several documents have, each with its ``owner`` and ``home``.
 
-    A block claims an anchor once, however many of its texts have it, so no anchor is a hot key.
+    A block claims an anchor once, however many of its texts have it. Where blocks are very many,
+    each *district* of them merges its claims first, so even an anchor that all have is no hot key.
     """
+    districts = math.ceil(blocks / BLOCKS_PER_DISTRICT)
+    per_district = math.ceil(shards / districts)
+
+    def district_shard(block: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+        return block.astype(np.int64) % districts * per_district + _shard_of(anchor, per_district)
 
     def claim(key: tuple, block: pa.Table) -> pa.Table:
         found, rows, _, _ = anchors.of(block)
@@ -193,18 +203,28 @@ def _route(pieces: DataFrame, anchors: _Anchors, blocks: int, shards: int) -> Da
         claims["anchor"], claims["block"] = found[order[starts]], key[0].as_py()
         claims["owner"] = np.minimum.reduceat(ids, starts)
         claims["shared"] = np.maximum.reduceat(ids, starts) > claims["owner"]
-        return pa.table(packets.pack((claims["anchor"] >> 32) * shards >> 32, claims))
+        return pa.table(packets.pack(district_shard(claims["block"], claims["anchor"]), claims))
+
+    def merge(shard: pa.Table) -> pa.Table:
+        merged, _, _ = _merge(packets.unpack(shard, CLAIM))
+        return pa.table(packets.pack(_shard_of(merged["anchor"], shards), merged))
 
     def rule(shard: pa.Table) -> pa.Table:
-        return pa.table(packets.pack(*_rule(packets.unpack(shard, CLAIM))))
+        claimants, rulings = _rule(packets.unpack(shard, CLAIM))
+        if districts > 1:
+            claimants = district_shard(claimants, rulings["anchor"])
+        return pa.table(packets.pack(claimants, rulings))
+
+    def hand_down(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        claims = packets.unpack(shard, CLAIM)
+        shared, rulings = _rulings_on(claims["anchor"], answers)
+        return pa.table(packets.pack(claims["block"][shared], rulings))
 
     def cut(key: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
-        rulings = packets.unpack(answers, RULING)
-        rulings = rulings.take(np.argsort(rulings["anchor"]))
         found, *runs = anchors.of(block)
-        shared, places = arrays.find(np.ascontiguousarray(rulings["anchor"]), found)
+        shared, rulings = _rulings_on(found, answers)
         rows, firsts, lengths = (column[shared] for column in runs)
-        owners, homes = rulings["owner"][places], rulings["home"][places]
+        owners, homes = rulings["owner"], rulings["home"]
         starts = arrays.run_starts(rows, firsts - arrays.offsets(lengths)[:-1], owners, homes)
         sizes = np.add.reduceat(lengths, starts) + anchors.window - 1
         passages = _excerpts(block, rows[starts], firsts[starts], sizes)
@@ -216,24 +236,49 @@ def _route(pieces: DataFrame, anchors: _Anchors, blocks: int, shards: int) -> Da
         block = F.pmod(F.xxhash64("doc_id", "start"), blocks)
         return pieces.withColumn("block", block).groupBy("block")
 
-    claims = dealt().applyInArrow(claim, packets.schema(CLAIM))
-    rulings = claims.groupBy("shard").applyInArrow(rule, packets.schema(RULING))
+    def claimed() -> GroupedData:
+        return dealt().applyInArrow(claim, packets.schema(CLAIM)).groupBy("shard")
+
+    if districts == 1:
+        rulings = claimed().applyInArrow(rule, packets.schema(RULING))
+    else:
+        merged = claimed().applyInArrow(merge, packets.schema(CLAIM)).groupBy("shard")
+        ruled = merged.applyInArrow(rule, packets.schema(RULING)).groupBy("shard")
+        rulings = claimed().cogroup(ruled).applyInArrow(hand_down, packets.schema(RULING))
     schema = f"{PIECE}, owner long, home int, indexed boolean"
     return dealt().cogroup(rulings.groupBy("shard")).applyInArrow(cut, schema)
 
 
-def _rule(claims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The blocks that claimed an anchor of several documents, and where each is at home."""
+def _shard_of(anchors: np.ndarray, shards: int) -> np.ndarray:
+    return ((anchors >> 32) * shards >> 32).astype(np.int64)
+
+
+def _merge(claims: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One claim per anchor, that of its home; also who claimed each anchor, and how many did."""
     order, starts = arrays.group(np.ascontiguousarray(claims["anchor"]))
     claims, sizes = claims.take(order), np.diff(starts, append=len(order))
-    owners = np.repeat(np.minimum.reduceat(claims["owner"], starts), sizes)
-    first = claims["owner"] == owners
-    homes = np.maximum.reduceat(np.where(first, claims["block"], -1), starts)
-    shared = np.repeat(np.logical_or.reduceat(claims["shared"] | ~first, starts), sizes)
-    rulings = np.empty(np.count_nonzero(shared), RULING)
-    rulings["anchor"], rulings["owner"] = claims["anchor"][shared], owners[shared]
-    rulings["home"] = np.repeat(homes, sizes)[shared]
-    return claims["block"][shared], rulings
+    merged = claims.take(starts)
+    merged["owner"] = np.minimum.reduceat(claims["owner"], starts)
+    first = claims["owner"] == np.repeat(merged["owner"], sizes)
+    merged["block"] = np.maximum.reduceat(np.where(first, claims["block"], -1), starts)
+    merged["shared"] = np.logical_or.reduceat(claims["shared"] | ~first, starts)
+    return merged, claims["block"], sizes
+
+
+def _rule(claims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks that claimed an anchor of several documents, and where each is at home."""
+    merged, claimants, sizes = _merge(claims)
+    shared = merged["shared"]
+    rulings = merged[["anchor", "owner", "block"]][shared].astype(RULING)
+    return claimants[np.repeat(shared, sizes)], np.repeat(rulings, sizes[shared])
+
+
+def _rulings_on(anchors: np.ndarray, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the anchors have a ruling among the answers, and that ruling."""
+    rulings = packets.unpack(answers, RULING)
+    rulings = rulings.take(np.argsort(rulings["anchor"]))
+    shared, places = arrays.find(np.ascontiguousarray(rulings["anchor"]), anchors)
+    return shared, rulings.take(places)
 
 
 def _match(passages: DataFrame, window: int, block_bytes: int, keep: Keep) -> DataFrame:
