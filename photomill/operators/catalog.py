@@ -131,5 +131,15 @@ def check_manifest(manifest: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def unlisted_images(listing: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The evaluation images that no manifest line names, and that would thus never be classified.
+
+    Of a ``listing`` straight from ``list_files``, only the evaluation folder is ever opened.
+    """
+    named = manifest.select(paths.eval_path(F.col("image_id")).alias("file_path")).distinct()
+    present = evaluation_images(listing).select("file_path", "file_size")
+    return present.join(named, "file_path", "left_anti")
+
+
 def _with_stems(folders: DataFrame) -> DataFrame:
     return folders.withColumn("stem", F.explode(F.lit(list(paths.STEMS))))

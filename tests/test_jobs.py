@@ -33,6 +33,10 @@ def sources(spark, odd):
     return decoded_images(spark, odd)
 
 
+def mean_label(logits, labels):
+    return labels.mean()
+
+
 def csv_lines(folder):
     return [line for part in sorted(folder.glob("*.csv")) for line in csv.reader(part.open())]
 
@@ -132,8 +136,13 @@ def test_preview_shows_what_there_is_and_nothing_from_a_sidecar_folder(spark, tm
     assert [row.file_path for row in shown] == [paths[1]] * 3
 
 
-def test_submission_has_every_line_in_order(odd, odd_folder, sources, tmp_path):
-    run("predict", data=odd_folder, models=odd, output=tmp_path)
+@pytest.mark.parametrize("packed", [False, True])
+def test_submission_has_every_line_in_order(odd, odd_folder, sources, tmp_path, packed):
+    if packed:
+        run("pack", data=odd_folder, output=tmp_path)
+        run("predict", "--packed", data=tmp_path, models=odd, output=tmp_path)
+    else:
+        run("predict", data=odd_folder, models=odd, output=tmp_path)
     answers = sorted(records(tmp_path, "answers"), key=lambda row: row.line_no)
     statuses = ["ok"] * 3 + ["no_id"] * 2 + ["missing"] * 3 + ["ok"] * 4
     assert [row.status for row in answers] == statuses + ["undecodable"] * 2 + ["ok", "missing"]
@@ -248,6 +257,17 @@ def test_head_fit_resumes_under_another_optimizer(spark, odd, tmp_path, caplog):
     assert_allclose(head.parameters, folder.load().network.parameters)
 
 
+def test_head_fit_in_steps_watches_a_metric_from_a_module_and_resumes(spark, odd, tmp_path):
+    settings, folder = tmp_path / "steps.json", RunFolder(spark, f"{tmp_path}/run")
+    watched = {"metrics": ["mean_label"], "monitor": "max Val_mean_label", "steps_per_epoch": 3}
+    shared = {"tables": odd, "output": folder.path, "metric": f"{__name__}:mean_label"}
+    for epochs, restart in ((1, {}), (2, {"resume": folder.path})):
+        settings.write_text(json.dumps({"epochs": epochs, **watched}))
+        run("fit-head", "--minibatches", settings=settings, **shared, **restart)
+    expected = brute.feature_samples(odd, "valid")[2].mean()
+    assert (folder.load().moments.n_steps, folder.load().best_value) == (6, pytest.approx(expected))
+
+
 def test_stored_features_feed_a_head_fit(odd, tmp_path):
     (tmp_path / "short.json").write_text(json.dumps({"epochs": 1}))
     run("features", tables=odd, models=odd, output=tmp_path)

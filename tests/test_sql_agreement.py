@@ -2,7 +2,17 @@
 
 import pytest
 
-from photomill.plans import batches, catalog, datasets, losses, metrics, runs, scores, streams
+from photomill.plans import (
+    batches,
+    catalog,
+    datasets,
+    files,
+    losses,
+    metrics,
+    runs,
+    scores,
+    streams,
+)
 from tests.support.tables import assert_matches_sql
 
 STATEMENTS = {
@@ -12,6 +22,7 @@ STATEMENTS = {
     catalog.files_of_profiles: catalog.PROFILE_FILES_SQL,
     catalog.expected_files: catalog.EXPECTED_FILES_SQL,
     catalog.resolve_stem_files: catalog.STEM_FILES_SQL,
+    files.checksum_listed_files: files.FILE_CHECKSUMS_SQL,
     datasets.stratified_group_split: datasets.PERSON_SPLIT_SQL,
     datasets.holdout_split: datasets.HOLDOUT_SQL,
     datasets.plan_five_variants: datasets.VARIANT_PLAN_SQL,
