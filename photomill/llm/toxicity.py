@@ -5,10 +5,14 @@
 2. All voters vote on the whole corpus, and a generative model learns their accuracies and their
    correlations from the votes, with the labelled texts as anchors.
 3. Its posterior labels train a logistic regression on words and stems, which gives the score.
+
+In all three steps, a group of exact or near copies counts as one text, or as a few. Otherwise each
+ordinary word of a rant that was posted a thousand times would pass for a sign of toxicity.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from photomill.llm import arrays
-from photomill.llm.corpus import broadcast_if_small, doc_id, whole_text, workspace
+from photomill.llm.corpus import (
+    Keep,
+    broadcast_if_small,
+    doc_id,
+    join_verdicts,
+    text_hash,
+    whole_text,
+    workspace,
+)
+from photomill.llm.hyperminhash import shingle_sets
 from photomill.llm.label_model import MAX_PATTERNS, LabelModel, fit_label_model, sigmoid
+from photomill.llm.logistic import fit_logistic
 from photomill.llm.toxicity_voters import (
     FREQUENCY_SIGNS,
     SLICE_BYTES,
@@ -36,6 +50,12 @@ EXPECTED_SHARE = 0.1
 
 RIDGE = 0.03
 
+# Copies are told by this many of a text's five-word shingles: those of least hash.
+SKETCH_SHINGLES, SHINGLE_WORDS = 9, 5
+
+# Near copies that people have labelled are several judgements, so up to this many of them count.
+LABELLED_COPIES = 8
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -71,10 +91,10 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` and from ``labels``, which has ``doc_id`` and ``toxic``.
 
-    The label model counts the votes on all documents. Mining and the classifier each use a sample
-    of about ``sample_size`` distinct texts, chosen by hash; copies count once there, with the mean
-    of their labels. Mining fetches candidate terms in pages of ``term_count`` until none is left,
-    and the classifier weighs every term whose evidence is beyond luck.
+    Copies count once, and labelled near copies at most ``LABELLED_COPIES`` times. The label model
+    counts the votes of the whole corpus. Mining and the classifier each use a sample of about
+    ``sample_size`` texts, chosen by hash. Mining fetches candidate terms in pages of ``term_count``
+    until none is left, and the classifier weighs every term whose evidence is beyond luck.
 
     Null labels are ignored, and an id with several is toxic if any says so. Without labels the
     written voters teach alone, and without documents every text scores ``EXPECTED_SHARE``.
@@ -83,17 +103,19 @@ def train_toxicity_model(
     marked = marked.agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("label"))
     with workspace(docs.sparkSession) as keep:
         marked = broadcast_if_small(keep(marked))
-        texts = docs.select(doc_id(), whole_text()).join(marked, "doc_id", "left")
-        labelled = _sample(texts.where("label IS NOT NULL"), sample_size)
+        texts = docs.select(doc_id(), whole_text())
+        originals = keep(_originals(texts.join(marked, "doc_id", "left")))
+        labelled = _sample(texts, originals.where("label IS NOT NULL"), sample_size)
         voters = _add_mined_lexicons(voters or written_voters(), labelled, term_count)
-        teacher = _fit_to_votes(voters, texts)
+        teacher = _fit_to_votes(voters, texts, originals, keep)
         posterior = _per_text(lambda x: teacher.posterior(voters.vote(x).view("i1")), "double")
         target = F.coalesce("label", posterior).alias("target")
-        taught = keep(_sample(texts, sample_size).select("text", target))
+        taught = keep(_sample(texts, originals, sample_size).select("text", target))
         model = ToxicityModel(voters, teacher, _fetch(telling_terms(*with_evidence(taught))))
-        examples = _gather(taught, model.features, "target")
-    width = 1 + len(voters.lexicons) + len(FREQUENCY_SIGNS) + len(model.terms)
-    return replace(model, weights=fit_logistic(*examples, width))
+        examples = _with_features(taught, model.features, "target").hint("rebalance")
+        prior = np.zeros(1 + len(voters.lexicons) + len(FREQUENCY_SIGNS) + len(model.terms))
+        prior[0] = np.log(EXPECTED_SHARE / (1 - EXPECTED_SHARE))
+        return replace(model, weights=fit_logistic(keep(examples), prior, RIDGE))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -107,28 +129,27 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return texts.select("doc_id", _per_text(model.score, "double").alias("score"))
 
 
-def fit_logistic(
-    rows: np.ndarray, columns: np.ndarray, targets: np.ndarray, width: int, sweeps: int = 40
-) -> np.ndarray:
-    """Ridge logistic regression on features of 0 or 1, by damped Newton steps on one at a time.
+def _originals(texts: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash`` and ``label`` of the texts that stand for their groups of copies.
 
-    Example ``rows[i]`` has feature ``columns[i]``. Feature 0 is the constant; the others are signs
-    of toxicity, so their weights never go below 0.
+    Each sketched shingle goes to the first text that has it, and a text that wins at most half of
+    its own is a copy. That takes only two aggregations, whatever the size of a group.
     """
-    order = np.argsort(columns, kind="stable")
-    holders = np.split(rows[order], np.searchsorted(columns[order], np.arange(1, width)))
-    prior = np.zeros(width)
-    prior[0] = np.log(EXPECTED_SHARE / (1 - EXPECTED_SHARE))
-    weights, odds = prior.copy(), np.full(len(targets), prior[0])
-    for _ in range(sweeps):
-        for feature, own in enumerate(holders):
-            chance = sigmoid(odds[own])
-            slope = (targets[own] - chance).sum() - RIDGE * (weights[feature] - prior[feature])
-            step = np.clip(slope / (chance @ (1 - chance) + RIDGE), -1, 1)
-            step = max(step, -weights[feature]) if feature else step
-            weights[feature] += step
-            odds[own] += step
-    return weights
+
+    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, SLICE_BYTES):
+            sets = shingle_sets(batch["text"], SHINGLE_WORDS)
+            least = [x[:SKETCH_SHINGLES].view("i8") if len(x) else np.zeros(1, "i8") for x in sets]
+            yield batch.drop_columns("text").append_column("sketch", pa.array(least))
+
+    columns = "text_hash long, doc_id long, label int, sketch array<long>"
+    rows = texts.select(text_hash(), "doc_id", "label", "text").mapInArrow(sketch, columns)
+    claim = F.struct("text_hash", "doc_id", F.size("sketch").alias("size")).alias("claim")
+    claims = rows.select("label", claim, F.explode("sketch").alias("shingle"))
+    team = F.when(F.isnotnull("label"), F.pmod("claim.text_hash", LABELLED_COPIES))
+    won = claims.groupBy("label", team, "shingle").agg(F.min("claim").alias("claim"))
+    winners = won.groupBy("label", "claim").count().where("2 * count > claim.size")
+    return winners.select("claim.doc_id", "claim.text_hash", "label")
 
 
 def _add_mined_lexicons(voters: Voters, labelled: DataFrame, term_count: int) -> Voters:
@@ -136,34 +157,51 @@ def _add_mined_lexicons(voters: Voters, labelled: DataFrame, term_count: int) ->
     noticed = _per_text(lambda column: voters.vote(column).any(axis=1), "boolean")
     mined, taken = {}, []
     with workspace(labelled.sparkSession) as keep:
-        missed = keep(labelled.where(~noticed).select("text", F.col("label").alias("target")))
+        missed = keep(labelled.where(~noticed).selectExpr("text", "double(label) AS target"))
+        weighed = _weigh(missed, keep)
         for number in range(MINED_LEXICONS):
-            lexicon = mined[f"mined_{number}"] = _mine_lexicon(missed, taken, term_count)
+            lexicon = mined[f"mined_{number}"] = _mine_lexicon(weighed, taken, term_count)
             taken += lexicon.tolist()
     return replace(voters, lexicons={**voters.lexicons, **mined})
 
 
-def _mine_lexicon(uncovered: DataFrame, taken: list[int], term_count: int) -> np.ndarray:
-    """Cover texts page by page, until those that are left have no free term beyond luck.
+class _Weighed(NamedTuple):
+    """Texts with their evidence, what luck can reach among them, and the terms beyond that."""
 
-    They are weighed anew for each page, so a crowd of near copies stops counting once covered.
-    """
+    texts: DataFrame
+    luck: float
+    terms: DataFrame
+
+
+def _weigh(texts: DataFrame, keep: Keep) -> _Weighed:
+    texts, luck = with_evidence(texts)
+    return _Weighed(texts, luck, keep(telling_terms(texts, luck)))
+
+
+def _mine_lexicon(uncovered: _Weighed, taken: list[int], term_count: int) -> np.ndarray:
+    """Cover texts page by page, until those that are left have no free term beyond luck."""
     lexicon = np.empty(0, np.int64)
-    with workspace(uncovered.sparkSession) as keep:
+    with workspace(uncovered.texts.sparkSession) as keep:
         while len(chosen := _cover_with_page(uncovered, taken, term_count)):
             lexicon = np.union1d(lexicon, chosen)
-            uncovered = keep(uncovered.where(~_has_any(chosen)))
+            uncovered = _weigh(keep(uncovered.texts.where(~_has_any(chosen))), keep)
     return lexicon
 
 
-def _cover_with_page(texts: DataFrame, taken: list[int], term_count: int) -> np.ndarray:
-    """The terms that :func:`cover` chooses among the ``term_count`` best that are not taken."""
-    texts, luck = with_evidence(texts)
-    free = telling_terms(texts, luck).where(~F.col("term").isin(taken))
+def _cover_with_page(weighed: _Weighed, taken: list[int], term_count: int) -> np.ndarray:
+    """The terms that :func:`cover` chooses among the ``term_count`` best that are not taken.
+
+    Texts that have the same of these terms are fetched as one, with their evidence summed.
+    """
+    free = weighed.terms.where(~F.col("term").isin(taken))
     page = _fetch(free.orderBy(F.desc("evidence"), "term").limit(term_count))
     if not len(page):
         return page
-    return page[cover(*_gather(texts, lambda x: Terms(x).occurrences(page), "evidence"), luck)]
+    texts = _with_features(weighed.texts, lambda x: Terms(x).occurrences(page), "evidence")
+    kinds = texts.groupBy(F.sort_array("features")).sum("evidence").toArrow()
+    lists, evidence = (column.combine_chunks() for column in kinds.columns)
+    columns = lists.value_parent_indices(), lists.flatten(), evidence
+    return page[cover(*(column.to_numpy() for column in columns), weighed.luck)]
 
 
 def _has_any(terms: np.ndarray) -> Column:
@@ -174,25 +212,24 @@ def _fetch(terms: DataFrame) -> np.ndarray:
     return np.array(sorted(row.term for row in terms.collect()), np.int64)
 
 
-def _fit_to_votes(voters: Voters, texts: DataFrame) -> LabelModel:
+def _fit_to_votes(voters: Voters, texts: DataFrame, originals: DataFrame, keep: Keep) -> LabelModel:
     if 2 ** len(voters.names) > MAX_PATTERNS:
         raise ValueError(f"these voters can vote in more than {MAX_PATTERNS} ways")
     bits = 1 << np.arange(len(voters.names))
     ballot = _per_text(lambda column: voters.vote(column) @ bits, "long").alias("ballot")
-    tallies = texts.select(ballot, F.coalesce("label", F.lit(-1)).alias("label"))
-    tallies = sorted(tallies.groupBy("ballot", "label").count().collect())
+    cast = keep(texts.select(text_hash(), ballot).distinct()).join(originals, "text_hash")
+    tallies = sorted(cast.groupBy("ballot", F.coalesce("label", F.lit(-1))).count().collect())
     ballots, labels, counts = np.array(tallies, np.int64).reshape(-1, 3).T
     votes = (ballots[:, None] & bits > 0).view(np.int8)
     guess = np.where(labels >= 0, labels, 1 - 0.2 ** votes.sum(axis=1))
     return fit_label_model(votes, counts, guess, EXPECTED_SHARE, labels >= 0, correlated=True)
 
 
-def _sample(texts: DataFrame, size: int) -> DataFrame:
-    """About ``size`` distinct texts, each with the mean ``label`` of its copies."""
-    digest = F.xxhash64("text")
-    share = size / max(texts.select(digest).distinct().count(), 1)
-    drawn = texts.where(F.pmod(digest, 2**40) < share * 2**40)
-    return drawn.groupBy("text").agg(F.avg("label").alias("label"))
+def _sample(texts: DataFrame, originals: DataFrame, size: int) -> DataFrame:
+    """The ``text`` and ``label`` of about ``size`` of the originals."""
+    share = size / max(originals.count(), 1)
+    drawn = broadcast_if_small(originals.where(F.pmod("text_hash", 2**40) < share * 2**40))
+    return join_verdicts(texts, drawn).select("text", "label").distinct()
 
 
 def _per_text(function: Callable[[pa.Array], np.ndarray], kind: str) -> Column:
@@ -204,17 +241,14 @@ def _per_text(function: Callable[[pa.Array], np.ndarray], kind: str) -> Column:
     return applied("text")
 
 
-def _gather(sample: DataFrame, features: Callable, value: str) -> tuple[np.ndarray, ...]:
-    """A sample's pairs of row and feature, and each row's ``value``."""
+def _with_features(texts: DataFrame, features: Callable, value: str) -> DataFrame:
+    """Each text's list of ``features``, from their pairs of row and number, and its ``value``."""
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches, SLICE_BYTES):
             rows, columns = features(batch["text"])
             bounds = arrays.offsets(np.bincount(rows, minlength=len(batch)))
             lists = arrays.to_lists(columns[np.argsort(rows, kind="stable")], bounds)
-            yield pa.record_batch({"features": lists, "value": batch[value]})
+            yield pa.record_batch({"features": lists, value: batch[value]})
 
-    table = sample.mapInArrow(extract, "features array<long>, value double").toArrow()
-    lists = table["features"].combine_chunks()
-    columns = lists.value_parent_indices(), lists.flatten(), table["value"]
-    return tuple(column.to_numpy() for column in columns)
+    return texts.select("text", value).mapInArrow(extract, f"features array<long>, {value} double")
