@@ -17,6 +17,8 @@ BUCKETS = 1 << BUCKET_BITS
 # Marks the register of an empty bucket, which is a copy of another so that bands stay selective.
 BORROWED = 1 << (ZERO_BITS + MANTISSA_BITS)
 
+COMPARISONS_AT_ONCE = 1 << 20
+
 
 def shingle_sets(column: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarray]:
     """Per text, the sorted distinct 64-bit hashes of its runs of ``width`` lower-cased words.
@@ -48,14 +50,30 @@ def sketch(sets: list[np.ndarray]) -> np.ndarray:
     return _densify(registers.astype("<u2").reshape(len(sets), BUCKETS))
 
 
-def estimate_jaccard(
-    one: np.ndarray, other: np.ndarray, one_size: np.ndarray, other_size: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The similarity of pairs of sketches of non-empty sets, and the buckets it rests on."""
-    occupied = np.count_nonzero((one & other) < BORROWED, axis=-1)
+def agreement(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For pairs of sketches: in how many buckets they agree, and how many either has filled."""
     equal = np.count_nonzero((one == other) & (one < BORROWED), axis=-1)
+    return equal, np.count_nonzero((one & other) < BORROWED, axis=-1)
+
+
+def cross_agreement(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The :func:`agreement` of each of some sketches with each of some others, as two matrices."""
+    own = np.where(ones < BORROWED, ones, BORROWED).T.copy()[:, :, None]
+    theirs = np.where(others < BORROWED, others, BORROWED + 1).T.copy()[:, None]
+    equal = np.zeros((len(ones), len(others)), np.uint16)
+    step = COMPARISONS_AT_ONCE // (equal.size + 1) + 1
+    for buckets in (slice(start, start + step) for start in range(0, BUCKETS, step)):
+        equal += (own[buckets] == theirs[buckets]).sum(axis=0, dtype=np.uint16)
+    empty, empty_there = ((each >= BORROWED).astype(np.float32) for each in (ones, others))
+    return equal, BUCKETS - empty @ empty_there.T
+
+
+def estimate_jaccard(
+    equal: np.ndarray, occupied: np.ndarray, one_size: np.ndarray, other_size: np.ndarray
+) -> np.ndarray:
+    """The similarity of non-empty sets, from the :func:`agreement` of their sketches."""
     chance = expected_collisions(one_size, other_size)
-    return np.maximum(equal - chance, 0) / (occupied - chance), occupied
+    return np.maximum(equal - chance, 0) / (occupied - chance)
 
 
 def expected_collisions(one_size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
@@ -72,13 +90,13 @@ def expected_collisions(one_size: np.ndarray, other_size: np.ndarray) -> np.ndar
 
 def may_reach(
     threshold: float,
-    one: np.ndarray,
-    other: np.ndarray,
+    equal: np.ndarray,
+    occupied: np.ndarray,
     one_size: np.ndarray,
     other_size: np.ndarray,
 ) -> np.ndarray:
     """False where the sizes, or an estimate five standard errors short, rule ``threshold`` out."""
-    estimate, occupied = estimate_jaccard(one, other, one_size, other_size)
+    estimate = estimate_jaccard(equal, occupied, one_size, other_size)
     unseen = np.maximum(1 - occupied * (1 + threshold) / (one_size + other_size), 0)
     error = np.sqrt(threshold * (1 - threshold) / occupied * unseen)
     sizes = np.minimum(one_size, other_size) / np.maximum(one_size, other_size)

@@ -5,14 +5,19 @@
 3. Each is tried against the most central document that it shares a bucket with. Those that match
    form its *family*. This settles a group of any number of near copies with one test per copy.
 4. In buckets that still hold several families, documents drop out that have too many shingles of
-   their own to match anything. Among the rest, sketches are compared across families, in tiles of
-   bounded size, and each promising document is tried against the part of the family it resembles.
-5. Families with a confirmed link between them merge into components.
+   their own to match anything.
+5. While such a bucket is crowded, each document is tried against the few that it resembles most
+   among some of its neighbours. That is linear work, and merges most of a crowd into one family.
+6. Then all sketches of a bucket are compared across families, in tiles of bounded size, and each
+   promising document is tried against the part of the family that it resembles.
+7. Families with a confirmed link between them merge into components.
 
 No bucket is capped and no pairs are listed within a group. Bands and estimates together miss a
 pair at the default threshold about once in a million, and far more rarely above it.
 """
 
+import itertools
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -20,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from photomill.llm import arrays, hyperminhash
@@ -44,6 +49,13 @@ SLICE_BYTES = 1 << 20
 # Bands are as long as they can be while a pair at the threshold misses all of them this rarely.
 MISS_PROBABILITY = 2e-6
 
+# A bucket with more members than this outside its largest family is crowded. They meet in circles
+# of this size, and each tries its few best matches, for as long as that merges this share of them.
+CIRCLE_SKETCHES, BEST_MATCHES, WORTHWHILE_SHARE = 64, 3, 0.25
+
+# A visit takes a node of one family to one part of another family, its host.
+VISIT = ("node", "family", "host", "part")
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -75,8 +87,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     with workspace(docs.sparkSession) as keep:
         sketches = keep(_sketch(docs.select(doc_id(), text_hash(), whole_text()), likeness))
         search = _Search(docs, sketches, likeness, keep)
-        families = search.form_families()
-        merged = connected_components(search.link_families(families), keep)
+        families, contenders = search.thin_crowds(search.form_families())
+        merged = connected_components(search.link_families(families, contenders), keep)
         groups = lookup(families, merged.withColumnRenamed("node", "family"), ["family"], "left")
         groups = search.nodes.select("digest", "node").join(groups, "node", "left")
         component = F.coalesce("least", "family", "node", "doc_id")
@@ -117,29 +129,62 @@ class _Search:
         chosen = offers.groupBy("node").agg(F.max_by("host", "rank").alias("host"))
         visits = chosen.selectExpr("node", "node AS family", "host", "0L AS part")
         alone = self.suspects.selectExpr("node", "node AS family", "0L AS part")
-        links = self._confirm(visits, alone).toDF("node", "centre")
-        joined = sketches.drop("registers").join(links, "node", "left")
-        joined = self.keep(joined.withColumn("centre", F.coalesce("centre", "node")))
+        return self._merged(alone, self._confirm(visits, alone))
+
+    def thin_crowds(self, families: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The families after the cheap merges, and the contenders that are left among them."""
+        before = math.inf
+        for turn in itertools.count():
+            contenders = self.keep(self._contenders(families))
+            crowded = self.keep(_outsiders(contenders).where(F.col("outsiders") > CIRCLE_SKETCHES))
+            left = crowded.agg(F.zeroifnull(F.sum("outsiders"))).first()[0]
+            if not 0 < left <= (1 - WORTHWHILE_SHARE) * before:
+                return families, contenders
+            circles = shares(F.col("outsiders") + F.col("insiders"), CIRCLE_SKETCHES)
+            circle = F.pmod(F.xxhash64("node", "bucket", F.lit(turn)), circles)
+            seated = lookup(contenders, crowded, ["bucket"]).withColumn("strip", circle)
+            matches = self._compare(seated.withColumn("partner", F.col("strip")), best_only=True)
+            matches = matches.groupBy(*VISIT).max("score").toDF(*matches.columns)
+            order = Window.partitionBy("node").orderBy(F.desc("score"), "host", "part")
+            ranked = matches.withColumn("rank", F.row_number().over(order))
+            visits = ranked.where(F.col("rank") <= BEST_MATCHES).drop("score", "rank")
+            merges = connected_components(self._confirm(visits, families), self.keep)
+            families, before = self._merged(families, merges), left
+
+    def link_families(self, families: DataFrame, contenders: DataFrame) -> DataFrame:
+        """Pairs of families that have a confirmed link."""
+        visits = self._compare(self._tiles(contenders)).drop("score")
+        return self._confirm(visits.distinct(), families)
+
+    def _merged(self, families: DataFrame, moves: DataFrame) -> DataFrame:
+        """The families, named and parted anew, after each in the first column joins the second."""
+        joined = families.join(self.suspects.select("node", "n_shingles"), "node")
+        joined = lookup(joined, moves.toDF("family", "centre"), ["family"], "left")
+        joined = self.keep(joined.selectExpr("node", "n_shingles", "nvl(centre, family) AS centre"))
         sizes = joined.groupBy("centre").agg(
             F.min("node").alias("family"),
             shares(F.sum("n_shingles"), self.likeness.part_shingles).alias("parts"),
         )
         part = _share_of("node", F.col("parts")).alias("part")
-        families = lookup(joined, sizes, ["centre"]).select("node", "family", part)
-        return self.keep(families.distinct())
+        parted = lookup(joined, sizes, ["centre"]).select("node", "family", part)
+        return self.keep(parted.distinct())
 
-    def link_families(self, families: DataFrame) -> DataFrame:
-        """Pairs of families that have a confirmed link."""
+    def _compare(self, members: DataFrame, best_only: bool = False) -> DataFrame:
+        """Send each sketch to the tile where its ``strip`` meets its ``partner``, and compare."""
         likeness = self.likeness
 
         def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, bounds in arrays.whole_groups(batches, "tile"):
-                yield _compare_sketches(rows, bounds, likeness)
+                yield _compare_sketches(rows, bounds, likeness, best_only)
 
-        tiles = self._tiles(self.keep(self._contenders(families)))
-        tiles = tiles.repartition("tile").sortWithinPartitions("tile", "strip", F.desc("family"))
-        visits = tiles.mapInArrow(compare, "node long, family long, host long, part long")
-        return self._confirm(visits.distinct(), families)
+        return (
+            members.join(self.suspects.select("node", "n_shingles", "registers"), "node")
+            .withColumn("tile", F.xxhash64("bucket", F.sort_array(F.array("strip", "partner"))))
+            .select("tile", "strip", "partner", "node", "family", "part", "n_shingles", "registers")
+            .repartition("tile")
+            .sortWithinPartitions("tile", "strip", F.desc("family"), "part")
+            .mapInArrow(compare, "node long, family long, host long, part long, score float")
+        )
 
     def _shared_buckets(self) -> DataFrame:
         width = 2 * self.likeness.band_registers
@@ -181,28 +226,16 @@ class _Search:
         return hopeful.select("bucket", "node", "family", "part")
 
     def _tiles(self, members: DataFrame) -> DataFrame:
-        """Cut each bucket into strips, and send each sketch to the tile of each pair of strips.
+        """Cut each bucket into strips, and give each member every ``partner`` of its ``strip``.
 
         The largest family has the last strips, which meet the other strips but not each other.
         """
-        size = self.likeness.tile_sketches
-        mixed = members.groupBy("bucket", "family").count().groupBy("bucket")
-        mixed = mixed.agg(
-            F.max(F.struct("count", "family")).family.alias("largest"),
-            shares(F.max("count"), size).alias("own_strips"),
-            F.ceil((F.sum("count") - F.max("count")) / size).alias("strips"),
-        )
-        strips, own, major = F.col("strips"), F.col("own_strips"), F.expr("family = largest")
+        size, major = self.likeness.tile_sketches, F.expr("family = largest")
+        strips, own = shares(F.col("outsiders"), size), shares(F.col("insiders"), size)
         strip = F.when(major, strips + _share_of("node", own)).otherwise(_share_of("node", strips))
         partners = F.sequence(F.lit(0), F.when(major, strips).otherwise(strips + own) - 1)
-        return (
-            lookup(members, mixed.where(strips > 0), ["bucket"])
-            .join(self.suspects.select("node", "n_shingles", "registers"), "node")
-            .withColumn("strip", strip)
-            .withColumn("partner", F.explode(partners))
-            .withColumn("tile", F.xxhash64("bucket", F.sort_array(F.array("strip", "partner"))))
-            .select("tile", "strip", "partner", "node", "family", "part", "n_shingles", "registers")
-        )
+        mixed = lookup(members, _outsiders(members).where("outsiders > 0"), ["bucket"])
+        return mixed.withColumn("strip", strip).withColumn("partner", F.explode(partners))
 
     def _confirm(self, visits: DataFrame, families: DataFrame) -> DataFrame:
         """The ``family`` of each visitor whose full set is like one in its ``host``'s ``part``."""
@@ -267,31 +300,48 @@ def _shingles(likeness: Likeness) -> Callable[..., Column]:
 def _promising(likeness: Likeness) -> Callable[..., Column]:
     @F.arrow_udf("boolean")
     def promising(own: pa.Array, theirs: pa.Array, size: pa.Array, n_theirs: pa.Array) -> pa.Array:
-        pair = _registers(own), _registers(theirs), size.to_numpy(), n_theirs.to_numpy()
-        return pa.array(hyperminhash.may_reach(likeness.percent / 100, *pair))
+        agreement = hyperminhash.agreement(_registers(own), _registers(theirs))
+        sizes = size.to_numpy(), n_theirs.to_numpy()
+        return pa.array(hyperminhash.may_reach(likeness.percent / 100, *agreement, *sizes))
 
     return promising
 
 
-def _compare_sketches(rows: pa.Table, bounds: np.ndarray, likeness: Likeness) -> pa.RecordBatch:
+def _outsiders(members: DataFrame) -> DataFrame:
+    """Per bucket: its ``largest`` family, and how many members are in that and how many are not."""
+    by_family = members.groupBy("bucket", "family").count()
+    return by_family.groupBy("bucket").agg(
+        F.max(F.struct("count", "family")).family.alias("largest"),
+        F.max("count").alias("insiders"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+    )
+
+
+def _compare_sketches(
+    rows: pa.Table, bounds: np.ndarray, likeness: Likeness, best_only: bool
+) -> pa.RecordBatch:
     """Per tile, each node with the parts of other families that have a sketch like its own."""
     registers = _registers(rows["registers"])
     strip, partner, family, part, size = (
         rows[name].to_numpy() for name in ("strip", "partner", "family", "part", "n_shingles")
     )
-    visitors, hosts = [], []
-    for start, end in zip(bounds, bounds[1:]):
-        second = start + np.searchsorted(strip[start:end], partner[start])
-        for row in range(start, end if second == start else second):
-            others = slice(max(second, row + 1), end)
-            others = np.flatnonzero(family[others] != family[row]) + others.start
-            pair = registers[row], registers[others], size[row], size[others]
-            others = others[hyperminhash.may_reach(likeness.percent / 100, *pair)]
-            one_per_part = dict(zip(zip(family[others].tolist(), part[others].tolist()), others))
-            visitors += [row] * len(one_per_part)
-            hosts += one_per_part.values()
+    found = []
+    for tile in map(np.arange, bounds, bounds[1:]):
+        own, others = tile[strip[tile] <= partner[tile]], tile[strip[tile] >= partner[tile]]
+        equal, occupied = hyperminhash.cross_agreement(registers[own], registers[others])
+        sizes, score = (size[own, None], size[others]), equal / occupied
+        hopeful = hyperminhash.may_reach(likeness.percent / 100, equal, occupied, *sizes)
+        hopeful &= family[own, None] != family[others]
+        if best_only:
+            hopeful &= others == others[(score * hopeful).argmax(axis=1), None]
+        else:
+            hopeful &= own[:, None] < others
+        down, across = np.nonzero(hopeful)
+        once = arrays.run_starts(down, family[others[across]], part[others[across]])
+        found.append((own[down[once]], others[across[once]], score[hopeful][once]))
+    visitors, hosts, scores = map(np.concatenate, zip(*found))
     columns = [rows["node"].to_numpy()[visitors], family[visitors], family[hosts], part[hosts]]
-    return pa.record_batch(columns, ["node", "family", "host", "part"])
+    return pa.record_batch([*columns, scores], [*VISIT, "score"])
 
 
 def _compare_sets(rows: pa.Table, bounds: np.ndarray, likeness: Likeness) -> np.ndarray:
