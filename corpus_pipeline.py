@@ -5,11 +5,13 @@ All take texts of any length whole, drop columns other than those of ``documents
 for an empty table. Repeated rows share their fate, and nulls are treated as each operator says.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photomill.llm import bpe, mixing
-from photomill.llm.corpus import DOCUMENT_COLUMNS, kept_documents, read_documents, settle
+from photomill.llm.corpus import DOCUMENT_COLUMNS, kept_documents, read_documents, run_stages
 from photomill.llm.near_duplicates import near_duplicate_groups
 from photomill.llm.quality_rules import judge_quality
 from photomill.llm.queries import SOURCE_WEIGHTS, default_vocabulary
@@ -32,7 +34,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Characters that a cut goes through are dropped whole, and a null text becomes empty.
     """
     cut = remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS))
-    whole = F.exists("spans", lambda span: span.end - span.start == F.col("n_bytes"))
+    first = F.get("spans", 0)
+    whole = (first.end - first.start).eqNullSafe(F.col("n_bytes"))
     return cut.where(~whole).select(
         "document.doc_id",
         F.col("kept_text").alias("text"),
@@ -43,7 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix reads it, up to three times, under its own id.
+    """Each document as often as the mix reads it, up to three times, in the order of its slots.
 
     A null source is a source of its own, and texts without words are never read.
     """
@@ -69,8 +72,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each stage's result is written as Parquet and reread."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``.
+
+    Each stage's result is written as Parquet and reread, and removed once the next is written.
+    """
+    stages = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return run_stages(read_documents(spark, sf_dir), stages)

@@ -1,8 +1,8 @@
 """Reading the corpus, keeping intermediate tables, and joining verdicts back to documents."""
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,9 @@ STEP_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+# A local property of the calling thread: where results go in place of the shared folder itself.
+RESULTS_FOLDER = "photomill.resultsFolder"
+
 Keep = Callable[[DataFrame], DataFrame]
 
 
@@ -75,7 +78,8 @@ def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
     The table outlives any executor, and a long job needs disk only for its largest step.
     """
     spark = rows.sparkSession
-    path = f"{folder or shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = folder or spark.sparkContext.getLocalProperty(RESULTS_FOLDER) or shared_folder(spark)
+    path = f"{folder}/corpus-{uuid.uuid4().hex}"
     with configured(spark, STEP_SETTINGS):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
@@ -88,6 +92,26 @@ def workspace(spark: SparkSession) -> Iterator[Keep]:
         yield partial(settle, folder=folder)
 
 
+def run_stages(docs: DataFrame, stages: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each stage to the settled result of the one before. Only the last result remains.
+
+    A stage's input, and whatever its operators settle, are removed once its own result is written.
+    """
+    spark, shared = docs.sparkSession, shared_folder(docs.sparkSession)
+    with ExitStack() as inputs:
+        for number, stage in enumerate(stages, 1):
+            with inputs.pop_all(), temporary_folder(spark, shared) as working:
+                target = shared
+                if number < len(stages):
+                    target = inputs.enter_context(temporary_folder(spark, shared))
+                spark.sparkContext.setLocalProperty(RESULTS_FOLDER, working)
+                try:
+                    docs = settle(stage(docs), target)
+                finally:
+                    spark.sparkContext.setLocalProperty(RESULTS_FOLDER, None)
+    return docs
+
+
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     """Count a table of a few numbers per row, and broadcast it if that spares texts a shuffle."""
     return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from photomill.functions.draws import Draw
 from photomill.llm.corpus import (
     WORD,
+    Keep,
     broadcast_if_small,
     doc_id,
     join_verdicts,
     settle,
     text_hash,
     whole_text,
+    workspace,
 )
 from photomill.operators.ranking import BLOCKS_PER_TASK, number_at_random, number_rows, running_sums
 from photomill.session import parallelism
@@ -37,7 +39,8 @@ class Mix(NamedTuple):
     """The result of :func:`mix_sources`.
 
     ``documents`` has, for each input row, ``doc_id``, ``text_hash``, ``source``, ``size``,
-    ``source_size``, its source's ``target``, and the words ``taken`` from it, repeats counted.
+    ``source_size``, its source's ``target``, the words ``taken`` from it, repeats counted, and the
+    ``slots`` in which its readings begin, pass by pass.
 
     ``schedule`` is the reading order: in ``slot``, from word ``place`` of the block on, come
     ``n_words`` words of ``doc_id`` from its ``first_word``, in pass ``epoch`` over ``source``.
@@ -67,29 +70,37 @@ def mix_sources(
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
     sized = docs.select(doc_id(), text_hash(), F.col("source").cast("string"), size)
-    sized = settle(sized.withColumn("row", F.monotonically_increasing_id()))
-    sources = _plan_sources(sized, weights, budget, max_epochs, block_words)
-    rows = sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
-    pieces = _cut_blocks(rows, block_words, seed)
-    schedule = settle(pieces.join(_fill_slots(sources, seed), ["source_no", "block"]))
-    taken = schedule.groupBy("row").agg(F.sum("n_words").alias("taken"))
-    documents = rows.join(taken, "row", "left").fillna({"taken": 0})
-    return Mix(
-        documents.select("doc_id", "text_hash", "source", "size", "source_size", "target", "taken"),
-        schedule.select("slot", "place", "source", "epoch", "doc_id", "first_word", "n_words"),
-    )
+    with workspace(docs.sparkSession) as keep:
+        sized = keep(sized.withColumn("row", F.monotonically_increasing_id()))
+        sources = _plan_sources(sized, weights, budget, max_epochs, block_words, keep)
+        rows = sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
+        pieces = _cut_blocks(rows, block_words, seed)
+        schedule = settle(pieces.join(_fill_slots(sources, seed, keep), ["source_no", "block"]))
+        begun = F.collect_list(F.when(F.col("first_word") == 0, F.struct("epoch", "slot")))
+        read = F.sum("n_words").alias("taken"), F.sort_array(begun).slot.alias("slots")
+        documents = rows.join(schedule.groupBy("row").agg(*read), "row", "left").select(
+            *("doc_id", "text_hash", "source", "size", "source_size", "target"),
+            F.zeroifnull("taken").alias("taken"),
+            F.coalesce("slots", F.array()).alias("slots"),
+        )
+        return Mix(
+            settle(documents),
+            schedule.select("slot", "place", "source", "epoch", "doc_id", "first_word", "n_words"),
+        )
 
 
 def repeat_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """Each row of ``docs`` as often as the mix reads it, for steps that need whole documents.
+    """Each row of ``docs`` as often as the mix reads it, sorted by the slot in which it begins.
 
-    The one document that a source's target cuts through counts if at least half of it is taken.
+    This is for steps that need whole documents. The one that a source's target cuts through counts
+    if at least half of it is taken. Rows that agree in id and text share their slots.
     """
-    readings = mix.documents.groupBy("doc_id", "text_hash").agg(
-        F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("readings")
-    )
-    joined = join_verdicts(docs, broadcast_if_small(settle(readings.where("readings > 0"))))
-    return joined.select(F.inline(F.array_repeat(F.struct("docs.*"), F.col("verdicts.readings"))))
+    count = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int")
+    slots = F.slice(F.max(F.struct("taken", "slots")).slots, 1, count).alias("slots")
+    readings = mix.documents.groupBy("doc_id", "text_hash").agg(slots)
+    readings = settle(readings.select("doc_id", "text_hash", F.explode("slots").alias("slot")))
+    joined = join_verdicts(docs, broadcast_if_small(readings))
+    return joined.orderBy("verdicts.slot", "docs.doc_id").select("docs.*")
 
 
 def golden_stride(slots: int) -> int:
@@ -111,15 +122,15 @@ def golden_stride(slots: int) -> int:
 
 
 def _plan_sources(
-    sized: DataFrame, weights: Weights, budget: float, max_epochs: int, block_words: int
+    sized: DataFrame, weights: Weights, budget: float, max_epochs: int, block_words: int, keep: Keep
 ) -> DataFrame:
     """Per source: its target, and its points, from ``first_point`` on, one for each block."""
     totals = sized.groupBy(F.col("source").alias("name")).agg(F.sum("size").alias("source_size"))
     by_name = F.asc_nulls_last("name")
-    totals = settle(totals.repartitionByRange(by_name).withColumn("range", F.spark_partition_id()))
+    totals = keep(totals.repartitionByRange(by_name).withColumn("range", F.spark_partition_id()))
     ranked = number_rows(totals, [], F.col("range"), [by_name])
     ranked = ranked.withColumnRenamed("position", "source_no")
-    weighted = settle(ranked.withColumn("weight", _weight(weights)))
+    weighted = keep(ranked.withColumn("weight", _weight(weights)))
     supply = (max_epochs * F.col("source_size")).cast("double")
     target = F.least(supply, F.col("weight") * _words_per_weight(weighted, supply, budget))
     planned = weighted.withColumns({"target": target, "quota": F.round(target).cast("long")})
@@ -127,7 +138,7 @@ def _plan_sources(
     summed = running_sums(planned, [], F.col("range"), [by_name], {"end_point": F.col("blocks")})
     first = (F.col("end_point") - F.col("blocks")).alias("first_point")
     kept = ["name", "source_no", "source_size", "target", "quota", first, "end_point"]
-    return settle(summed.select(kept))
+    return keep(summed.select(kept))
 
 
 def _weight(weights: Weights) -> Column:
@@ -181,7 +192,7 @@ def _cut_blocks(rows: DataFrame, block_words: int, seed: int) -> DataFrame:
     )
 
 
-def _fill_slots(sources: DataFrame, seed: int) -> DataFrame:
+def _fill_slots(sources: DataFrame, seed: int, keep: Keep) -> DataFrame:
     """Give every slot a source, and the source's n-th slot the n-th of its shuffled blocks."""
     source_count, total = sources.agg(F.count("*"), F.zeroifnull(F.max("end_point"))).first()
     stretches = _stretches(sources)
@@ -191,7 +202,7 @@ def _fill_slots(sources: DataFrame, seed: int) -> DataFrame:
     width = total // max(source_count, stretches) + 1
     cells = F.expr(f"sequence(first_point div {width}, (end_point - 1) div {width})")
     spans = sources.where("quota > 0").withColumn("cell", F.explode(cells))
-    owned = settle(
+    owned = keep(
         slots.withColumn("cell", F.expr(f"point div {width}"))
         .join(spans, "cell")
         .where("point >= first_point AND point < end_point")

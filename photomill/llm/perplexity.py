@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from photomill.llm import arrays, kneser_ney
 from photomill.llm.corpus import doc_id, settle, text_hash, whole_text, workspace
 from photomill.llm.kneser_ney import LanguageModel
+from photomill.operators.joins import lookup
 from photomill.operators.ranking import running_sums
 
 # A slot holds the most frequent n-gram of those that hash to it, and Bloom filter bits of the rest.
@@ -37,21 +38,31 @@ LEVELS_PER_NAT = 1000
 
 
 def classify_by_perplexity(
-    docs: DataFrame, model: LanguageModel, keep_quantile: float = 0.9
+    docs: DataFrame,
+    model: LanguageModel,
+    keep_quantile: float = 0.9,
+    trusted: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`score_perplexity`, with each language's ``cutoff`` and whether the row is ``kept``.
 
-    The cutoff is the ``keep_quantile`` of the perplexities of all texts with words that have the
-    same ``lang``, and texts that tie there stay. A null ``lang`` is a language of its own. A text
-    without words is never kept. Repeated rows, and rows without an id, each count and get their own
-    verdict. Other columns are not read, and an empty table gives no rows.
+    The model knows the texts that it was trained on by heart, so their perplexities say nothing.
+    Rows with one of these ``trusted`` texts are marked as such, stay, and set no cutoff. The cutoff
+    is the ``keep_quantile`` of all other texts with words that have the same ``lang``; ties stay.
+
+    A null ``lang`` is a language of its own. A text without words is never kept. Repeated rows, and
+    rows without an id, each count and get their own verdict. Other columns are not read, and an
+    empty table gives no rows.
     """
     if not 0 < keep_quantile <= 1:
         raise ValueError("keep_quantile must be above 0 and at most 1")
-    scores = score_perplexity(docs, model)
+    known = (docs.limit(0) if trusted is None else trusted).select(text_hash()).distinct()
+    known = settle(known).withColumn("trusted", F.lit(True))
+    scores = lookup(score_perplexity(docs, model), known, ["text_hash"], "left")
+    scores = scores.fillna({"trusted": False})
     level = F.ceil(F.log("perplexity") * LEVELS_PER_NAT)
     language = F.struct("lang").alias("language")
-    levels = scores.where("n_words > 0").groupBy(language, level.alias("level")).count()
+    levels = scores.where("n_words > 0 AND NOT trusted")
+    levels = levels.groupBy(language, level.alias("level")).count()
     stretch = F.shiftright("level", 5)
     summed = running_sums(levels, ["language"], stretch, ["level"], {"below": F.col("count")})
     enough = summed.where(F.col("below") / F.col("below_total") >= keep_quantile)
@@ -59,7 +70,7 @@ def classify_by_perplexity(
     return scores.join(cutoffs, F.col("lang").eqNullSafe(F.col("language.lang")), "left").select(
         *scores.columns,
         F.exp(F.col("level") / LEVELS_PER_NAT).alias("cutoff"),
-        ((F.col("n_words") > 0) & (level <= F.col("level"))).alias("kept"),
+        ((F.col("n_words") > 0) & (F.col("trusted") | (level <= F.col("level")))).alias("kept"),
     )
 
 

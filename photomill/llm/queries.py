@@ -43,7 +43,7 @@ def perplexity_filter(spark: SparkSession, tables: str) -> DataFrame:
     good = read_labels(spark, tables).where("quality = 1 AND toxic IS DISTINCT FROM 1")
     trusted = docs.join(broadcast_if_small(good.select("doc_id")), "doc_id", "left_semi")
     model = kneser_ney.train_language_model(trusted)
-    return perplexity.classify_by_perplexity(docs, model).drop("text_hash")
+    return perplexity.classify_by_perplexity(docs, model, trusted=trusted).drop("text_hash")
 
 
 def license_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -65,9 +65,10 @@ def license_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """How many words a mix as large as the corpus takes from each document."""
+    """How many words a mix as large as the corpus takes from each document, and from when."""
     mix = mixing.mix_sources(read_documents(spark, tables), SOURCE_WEIGHTS)
-    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+    first = F.array_min("slots").alias("first_slot")
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source", first)
 
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
@@ -153,7 +154,7 @@ WITH texts AS (
     WHERE list_unique([a.x, b.x, c.x, d.x, e.x]) = 5
 ), fates AS (
     SELECT *, filter_order[step] AS letter,
-           coalesce(list_min([i FOR i IN range(1, 6) IF contains(fails, filter_order[i])]), 6) AS gone
+           list_min([i FOR i IN range(1, 6) IF contains(fails, filter_order[i])] || [6]) AS gone
     FROM patterns, steps
 ), counts AS (
     SELECT part, filter_order, step, letter,

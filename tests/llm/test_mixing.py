@@ -1,5 +1,7 @@
 """Targets against hand-worked values, and the schedule's blocks and discrepancy."""
 
+import hashlib
+import itertools
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -74,6 +76,42 @@ def test_given_sources_get_their_targets(spark, given, given_texts):
     assert taken_by_source(rows.values()) == pytest.approx(targets, abs=0.5)
 
 
+def test_the_schedule_equals_one_made_from_the_golden_ratio_itself(spark):
+    """With 89 slots, a Fibonacci number, the points i / phi fall into the 89 cells one by one."""
+    sizes = {"a": [7] * 50, "b": [30] * 8, "c": [100] * 3}
+    weights, generator = {"a": 19, "b": 40, "c": 30}, itertools.count()
+    ids = {source: [(next(generator), size) for size in own] for source, own in sizes.items()}
+    docs = sized(spark, sizes)
+    hashes = dict(docs.selectExpr("doc_id", "xxhash64(text)").collect())
+
+    def draw(*parts):
+        return hashlib.md5(":".join(map(str, (0, *parts))).encode()).hexdigest()
+
+    blocks = {}
+    for number, (source, own) in enumerate(ids.items()):
+        readings = sorted(
+            (epoch, draw("mix documents", key, hashes[key], epoch), key, size)
+            for epoch in range(3)
+            for key, size in own
+        )
+        words = [(key, word) for *_, key, size in readings for word in range(size)]
+        order = sorted(range(weights[source]), key=lambda block: draw("mix blocks", number, block))
+        blocks[source] = iter([words[10 * block : 10 * block + 10] for block in order])
+    cells = [source for source, count in weights.items() for _ in range(count)]
+    expected = [next(blocks[cells[round(slot * 0.6180339887 % 1 * 89)]]) for slot in range(89)]
+
+    mix, found = mix_sources(docs, weights, block_words=10), [[] for _ in expected]
+    for piece in sorted(mix.schedule.collect()):
+        found[piece.slot] += [(piece.doc_id, piece.first_word + n) for n in range(piece.n_words)]
+    assert found == expected
+    begun = [(slot, key) for slot, block in enumerate(expected) for key, word in block if not word]
+    listed = [(slot, row.doc_id) for row in mix.documents.collect() for slot in row.slots]
+    assert sorted(listed) == sorted(begun)
+    in_order = iter(key for _, key in sorted(begun))
+    repeated = [row.doc_id for row in repeat_documents(docs, mix).collect()]
+    assert len(repeated) == len(begun) - 2 and all(key in in_order for key in repeated)
+
+
 def test_odd_and_no_rows(odd_docs, no_docs):
     mix = mix_sources(odd_docs, (1, 2, 3))
     rows = mix.documents.collect()

@@ -12,7 +12,7 @@ from photomill.llm.kneser_ney import estimate_discounts, train_language_model
 from photomill.sources.tables import write_table
 from tests.llm import brute_force as brute
 from tests.llm.samples import documents, odd_rows
-from tests.support.tables import by_key
+from tests.support.tables import by_key, records
 
 
 def zipfian(seed):
@@ -66,11 +66,16 @@ def test_discounts():
     assert estimate_discounts({1: 9, 2: 1, 3: 9, 4: 1}) == [0.5, 1, 1.5]
 
 
-def test_each_language_is_cut_at_its_own_quantile(spark, given, given_texts):
+def test_each_language_is_cut_at_the_quantile_of_its_untrusted_texts(spark, given, given_texts):
     rows = by_key(queries.perplexity_filter(spark, given), "doc_id")
     assert rows.keys() == given_texts.keys()
-    for lang in {row.lang for row in rows.values()}:
-        own = sorted((row for row in rows.values() if row.lang == lang), key=lambda r: r.perplexity)
+    good = (x.doc_id for x in records(given, "labels") if x.quality == 1 and x.toxic != 1)
+    known = set(map(given_texts.get, good))
+    assert all(row.trusted == (given_texts[key] in known) for key, row in rows.items())
+    assert all(row.kept for row in rows.values() if row.trusted)
+    unknown = [row for row in rows.values() if not row.trusted]
+    for lang in {row.lang for row in unknown}:
+        own = sorted((row for row in unknown if row.lang == lang), key=lambda row: row.perplexity)
         quantile = own[math.ceil(0.9 * len(own)) - 1].perplexity
         assert quantile <= own[0].cutoff <= 1.0011 * quantile
         assert all(row.kept == (row.perplexity <= row.cutoff) for row in own)

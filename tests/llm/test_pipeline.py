@@ -1,14 +1,20 @@
 """Each stage of the pipeline, judged on its own input."""
 
+import os
 import re
 from collections import Counter
+from pathlib import Path
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from photomill.llm.corpus import DOCUMENT_COLUMNS, read_documents, settle
+from photomill.llm.queries import TOKENIZER_FILE
+from photomill.session import shared_folder
 from tests.llm import brute_force as brute
-from tests.llm.samples import write_documents
+from tests.llm.samples import odd_rows, write_documents
 
 
 def test_every_stage_takes_effect(spark, given, given_texts):
@@ -33,24 +39,48 @@ def test_every_stage_takes_effect(spark, given, given_texts):
     assert Counter(row.doc_id for row in encoded) == copies
 
 
-@pytest.mark.parametrize(
-    ("name", "count"),
-    [
-        ("quality_rules", 7),
-        ("near_duplicates", 13),
-        ("repeated_passages", 13),
-        ("bpe_encoding", 14),
-    ],
-)
-def test_odd_rows(spark, odd_docs, name, count):
-    assert len(dict(corpus_pipeline.STAGES)[name](spark, odd_docs, "").collect()) == count
+def rows_after(name, docs):
+    result = dict(corpus_pipeline.STAGES)[name](docs.sparkSession, docs, "")
+    assert result.columns == list(DOCUMENT_COLUMNS)
+    return Counter(row[:4] for row in result.collect())
 
 
-def test_mixing_odd_rows_leaves_out_those_without_words(spark, odd_docs):
-    mixed = corpus_pipeline.mix_sources(spark, odd_docs, "")
-    assert mixed.columns == list(DOCUMENT_COLUMNS)
-    assert all(brute.words(row.text) for row in mixed.collect())
+def test_quality_rules_keep_the_odd_rows_that_are_prose(odd_docs):
+    expected = Counter(row for row in odd_rows() if len(brute.words(row[1])) >= 20)
+    assert rows_after("quality_rules", odd_docs) == expected
 
 
-def test_no_rows(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []
+def test_of_the_odd_rows_only_the_copy_with_a_later_id_is_a_duplicate(odd_docs):
+    assert rows_after("near_duplicates", odd_docs) == Counter(odd_rows()[:6] + odd_rows()[7:])
+
+
+def test_odd_rows_lose_their_repeated_passages(odd_docs):
+    flags, expected = brute.removed_bytes([row[:2] for row in odd_rows()]), Counter()
+    for key, text, lang, source in odd_rows():
+        left = [text.encode()[slice(*run.span())] for run in re.finditer(b"\0+", flags[key, text])]
+        if left or not text:
+            expected[key, "".join(part.decode(errors="ignore") for part in left), lang, source] += 1
+    assert rows_after("repeated_passages", odd_docs) == expected
+
+
+def test_mixing_odd_rows_leaves_out_those_without_words(odd_docs):
+    given = Counter(row for row in odd_rows() if brute.words(row[1]))
+    mixed = rows_after("source_mix", odd_docs)
+    assert mixed and all(count <= 3 * given[row] for row, count in mixed.items())
+
+
+def test_every_odd_row_is_encoded_as_the_tokenizer_does_it(spark, odd_docs):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    tokenizer.no_truncation()
+    ids = (tokenizer.encode(row[1] or "", add_special_tokens=False).ids for row in odd_rows())
+    expected = [(row[0], np.array(own, "<u4").tobytes()) for row, own in zip(odd_rows(), ids)]
+    encoded = corpus_pipeline.encode(spark, odd_docs, "").select("doc_id", "token_ids")
+    assert Counter(map(tuple, encoded.collect())) == Counter(expected)
+
+
+def test_no_rows_and_a_run_leaves_only_its_result(spark, tmp_path):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    result = corpus_pipeline.run(spark, write_documents(tmp_path, []))
+    (left,) = set(shared.iterdir()) - before
+    assert result.collect() == [] and all(left.name in file for file in result.inputFiles())
