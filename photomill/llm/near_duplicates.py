@@ -132,10 +132,9 @@ class _Search:
         return self._merged(alone, self._confirm(visits, alone))
 
     def thin_crowds(self, families: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The families after the cheap merges, and the contenders that are left among them."""
-        before = math.inf
+        """The families after the cheap merges, and their contenders, to which no merge can add."""
+        contenders, before = self.keep(self._contenders(families)), math.inf
         for turn in itertools.count():
-            contenders = self.keep(self._contenders(families))
             crowded = self.keep(_outsiders(contenders).where(F.col("outsiders") > CIRCLE_SKETCHES))
             left = crowded.agg(F.zeroifnull(F.sum("outsiders"))).first()[0]
             if not 0 < left <= (1 - WORTHWHILE_SHARE) * before:
@@ -150,6 +149,7 @@ class _Search:
             visits = ranked.where(F.col("rank") <= BEST_MATCHES).drop("score", "rank")
             merges = connected_components(self._confirm(visits, families), self.keep)
             families, before = self._merged(families, merges), left
+            contenders = self.keep(contenders.select("bucket", "node").join(families, "node"))
 
     def link_families(self, families: DataFrame, contenders: DataFrame) -> DataFrame:
         """Pairs of families that have a confirmed link."""
