@@ -1,7 +1,7 @@
 """Keep a table of decoded images in step with a growing collection of files.
 
 A run anti-joins the store's catalog to a *ledger* of finished files and deals the rest into *lots*.
-A lot adds one folder each to ``images``, to ``rejected_images`` and, last, to ``ingest_ledger``. It
+A lot adds one folder each to ``images``, to ``ingest_rejects`` and, last, to ``ingest_ledger``. It
 counts only once its part of the ledger is whole, so a stop at any moment loses just the lots under
 way, and doubles nothing. Only one run at a time may write to a folder.
 """
@@ -26,7 +26,7 @@ from photomill.sources.tables import table_path
 
 logger = logging.getLogger(__name__)
 
-IMAGES, REJECTS, LEDGER = "images", "rejected_images", "ingest_ledger"
+IMAGES, REJECTS, LEDGER = "images", "ingest_rejects", "ingest_ledger"
 
 # Each table is also partitioned by ``lot``. ``replaces`` is the lot of a file's earlier version.
 COLUMNS = {
