@@ -69,7 +69,8 @@ def compare_oversampling(
     with ThreadPoolExecutor(len(trials)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(run_trial), len(x)) for x in trials]
         heads, measures, scores = zip(*(run.result() for run in runs))
-    write_heads(spark, {_head_name(len(x)): head for x, head in zip(trials, heads)}, output)
+    if any(measures):
+        write_heads(spark, {_head_name(len(x)): head for x, head in zip(trials, heads)}, output)
     comparison = from_records(spark, [row for rows in measures for row in rows], COMPARISON_COLUMNS)
     write_table(comparison.coalesce(1), output, "comparison")
     return reduce(DataFrame.union, scores)

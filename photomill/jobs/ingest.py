@@ -45,7 +45,7 @@ LOTS_IN_FLIGHT = 3
 
 
 class IngestRun(NamedTuple):
-    """What a run did. One that finds nothing to do leaves no trace, and its number stays free."""
+    """What a run did. The first always makes the tables; a later one may leave no trace."""
 
     run_no: int
     n_files: int
@@ -72,13 +72,13 @@ class IngestFolder:
         that were caught in mid-upload. A file that has left the store stays in the tables.
         """
         self._shelve_unfinished()
-        ledger = self._read(LEDGER)
-        latest = ledger.agg(F.max("run_no"), F.max("lot")).first()
-        run_no, first_lot = ((number or 0) + 1 for number in latest)
+        finished = self.finished_lots()
+        ledger, first_lot = self._read(LEDGER, finished), max(finished, default=0) + 1
+        run_no = (ledger.agg(F.max("run_no")).first()[0] or 1) + 1 if finished else 1
         n_files = _pending(store.catalog, ledger, refresh).count()
-        n_lots = math.ceil(n_files / files_per_lot)
-        if not n_files:
+        if finished and not n_files:
             return IngestRun(run_no, 0, 0)
+        n_lots = max(math.ceil(n_files / files_per_lot), 1)
         with workspace(self.spark) as keep:
             plan = _pending(store.dealt(n_lots), ledger, refresh).hint("rebalance", "lot")
             plan = keep(plan, partition_by=["lot"]).withColumn("run_no", F.lit(run_no))
@@ -87,7 +87,7 @@ class IngestFolder:
                 files = plan.where(F.col("lot") == lot).drop("lot")
                 self._add_lot(first_lot + lot, files, store.of_lot(lot, n_lots))
 
-            lots = sorted(row.lot for row in plan.select("lot").distinct().collect())
+            lots = sorted(row.lot for row in plan.select("lot").distinct().collect()) or [0]
             _overlapping(self.spark, finish, lots, lots_in_flight)
         return IngestRun(run_no, n_files, len(lots))
 
@@ -133,8 +133,7 @@ class IngestFolder:
             rows = rows.join(stored(replaced), ["file_path", "lot"], "left_anti")
         return rows.drop("lot")
 
-    def _read(self, name: str, lots: Sequence[int] | None = None) -> DataFrame:
-        lots = self.finished_lots() if lots is None else lots
+    def _read(self, name: str, lots: Sequence[int]) -> DataFrame:
         reader = self.spark.read.schema(f"{COLUMNS[name]}, lot int")
         if lots:
             reader = reader.option("basePath", table_path(self.path, name))

@@ -215,12 +215,13 @@ def test_one_job_of_a_gang_reaches_the_weights_of_a_single_task(spark, samples,
     # The last batch of a pass has at most two samples, so some tasks have no share of it.
     state = fresh_state(HEAD_SETTINGS.updated(batch_size=(n_train - 1) // 2, lr=0.01))
     prepared = stored(train.feature_feed(samples, state).samples(range(n_steps)))
-    gang, tracker = replace(gang, size=Gang.of_up_to(spark, gang.size).size), spark.sparkContext
+    gang = replace(gang, size=Gang.of_up_to(spark, gang.size).size)
+    tracker = spark.sparkContext.statusTracker()
 
     def learned(gang):
-        before = max(tracker.statusTracker().getJobIdsForGroup())
+        before = max(tracker.getJobIdsForGroup())
         steps = take_steps(prepared, {1: range(n_steps)}, state, gang, stored)
-        assert max(tracker.statusTracker().getJobIdsForGroup()) <= before + 3
+        assert max(tracker.getJobIdsForGroup()) <= before + 3
         return state.having_learned(steps.dropna().first().learned)
 
     alone, shared = learned(Gang(1)), learned(gang)
