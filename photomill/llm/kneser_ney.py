@@ -1,45 +1,76 @@
-"""Training an interpolated modified Kneser-Ney language model (Chen and Goodman 1998).
+"""An interpolated modified Kneser-Ney language model (Chen and Goodman 1998), as sharded counts.
 
-A text is one sequence of lower-cased words between a start and an end mark. The model is a table
-with one *weight* per n-gram: the log of how much likelier its last word is than backing off would
-make it, plus the log of its own back-off weight as a context. These terms telescope, so a text's
-log probability is the sum of the weights of all its n-grams, plus that of an unknown word for
-each token. Scoring is then one join and one sum.
+A text is one sequence of lower-cased words between a start and an end mark. Only the counts of the
+longest n-grams are stored: a shard works out its lower orders and probabilities when it is asked.
+The sums that span shards, those of single words and of split pivots' contexts, are added up once in
+training and kept with each shard that needs them.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from photomill.llm import arrays, packets
-from photomill.llm.corpus import Keep, settle, whole_text, workspace
-from photomill.session import parallelism
+from photomill.llm.corpus import settle, whole_text
+from photomill.llm.ngram_shards import ANY, END, START, Grams, Layout, gram_keys, plan_layout
 
-# Tokens are 32-bit hashes of words, or one of these marks.
-START, END = 0, 1
-
-# Weights are whole multiples of this, so that their sums do not depend on the order of adding.
-WEIGHT_UNIT = 2.0**-24
+# Discounts and weights are whole multiples of this, so their sums do not depend on the order.
+UNIT = 2.0**-24
 
 SLICE_BYTES = 4 << 20
 
-TEXT_BYTES_PER_SHARD = 6 << 20
+# N-grams are tallied by their count: none, one to four, and more.
+COUNT_CLASSES = 6
+
+# A context's total count and the mass that discounting frees, or the count of a single word.
+SUM = np.dtype([("key", "u8"), ("total", "f8"), ("freed", "f8")])
+
+# Sets the key of a word's count apart from those of contexts, which never follow an end mark.
+WORD_BIT = np.uint64(END << 32)
+
+
+class Level(NamedTuple):
+    """A shard's distinct n-grams of one length. ``suffixes`` are their places one level down."""
+
+    grams: Grams
+    raw: np.ndarray
+    counts: np.ndarray
+    suffixes: np.ndarray
+
+
+class Smoothing(NamedTuple):
+    """The few numbers that hold for a whole model. ``discounts`` go by the length of the n-gram."""
+
+    min_count: int
+    discounts: dict[int, list[float]]
+    word_total: int = 1
+    unknown_probability: float = 1.0
+
+    def discounted(self, length: int, counts: np.ndarray) -> np.ndarray:
+        """What n-grams of that length keep of these counts."""
+        return counts - _rounded([0, *self.discounts[length]])[np.minimum(counts, 3).astype(int)]
 
-_STATISTICS = "kind string, n int, key long, prefix long, suffix long, raw long, count long"
+    def kept(self, level: Level) -> np.ndarray:
+        """What a level's n-grams keep, which is nothing for those that are pruned."""
+        return self.discounted(len(level.grams), level.counts) * (level.raw >= self.min_count)
+
+    def word_probability(self, counts: np.ndarray) -> np.ndarray:
+        """The probability of words without a context, given how many words precede each."""
+        return self.discounted(1, counts) / self.word_total + self.unknown_probability
 
 
 class LanguageModel(NamedTuple):
-    """``weights`` has each n-gram's ``key``, its ``weight`` and its ``raw`` count."""
+    """``table`` has each ``shard``'s packets of counts and of shared sums."""
 
-    order: int
-    weights: DataFrame
-    unknown_log_probability: float
-    discounts: list[list[float]]
+    layout: Layout
+    smoothing: Smoothing
+    end_probability: float
+    table: DataFrame
 
 
 def train_language_model(trusted: DataFrame, order: int = 3, min_count: int = 1) -> LanguageModel:
@@ -53,8 +84,21 @@ def train_language_model(trusted: DataFrame, order: int = 3, min_count: int = 1)
     """
     if order < 2:
         raise ValueError("order must be at least 2")
-    with workspace(trusted.sparkSession) as keep:
-        return _estimate(keep(_count(trusted.select(whole_text()), order, min_count)), order, keep)
+    texts = trusted.select(whole_text())
+    layout = plan_layout(texts, order)
+    counts = settle(_count(texts, layout))
+    tallies = _add_tallies(counts, (order - 1) * COUNT_CLASSES).reshape(order - 1, -1).tolist()
+    discounts = {n: estimate_discounts(dict(enumerate(each))) for n, each in enumerate(tallies, 2)}
+
+    sums = settle(_share_sums(counts, layout, Smoothing(min_count, discounts)))
+    *words, total, ends = _add_tallies(sums, COUNT_CLASSES + 2).tolist()
+    discounts = {1: estimate_discounts(dict(enumerate(words))), **discounts}
+    # The mass taken from the words is shared evenly among them and one unknown word.
+    freed = float(_rounded(discounts[1]) @ [words[1], words[2], sum(words[3:])])
+    unknown = freed / total / (sum(words[1:]) + 1) if total else 1.0
+    smoothing = Smoothing(min_count, discounts, total or 1, unknown)
+    table = counts.unionByName(sums, allowMissingColumns=True).drop("tally")
+    return LanguageModel(layout, smoothing, float(smoothing.word_probability(ends)), table)
 
 
 def estimate_discounts(types: dict[int, int]) -> list[float]:
@@ -70,160 +114,172 @@ def estimate_discounts(types: dict[int, int]) -> list[float]:
     return [0.5, 1.0, 1.5]
 
 
-def tokenise(column: pa.Array, start_marks: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all texts, each text between its marks, and the bounds of the texts."""
-    words = arrays.split_words(arrays.flatten(column))
-    counts = np.diff(words.bounds)
-    bounds = arrays.offsets(counts + start_marks + 1)
-    tokens = np.full(bounds[-1], START, np.uint32)
-    tokens[bounds[1:] - 1] = END
-    hashes = np.maximum(arrays.word_hashes(words) >> 32, END + 1)
-    tokens[arrays.ranges(bounds[:-1] + start_marks, counts)] = hashes
-    return tokens, bounds
+class Shard:
+    """The weights that one shard's rows of a model's table give.
 
+    An n-gram weighs the log of how much likelier its last word is than backing off would make it.
+    A context weighs the log of its back-off factor, and a pivot also the log of how much likelier
+    it is than an unknown word. These terms telescope: a text's log probability is the sum of its
+    weights, plus that of an unknown word for each word, plus that of the end mark.
+    """
 
-def extend(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The keys of n-grams with one more token in front. A single token is its own key."""
-    return arrays.scramble((keys + 1) * arrays.GOLDEN + tokens)
+    def __init__(self, rows: pa.Table, layout: Layout, smoothing: Smoothing):
+        self.layout, self.levels = layout, []
+        shared = packets.unpack(rows, SUM)
+
+        def word_probability(words: np.ndarray) -> np.ndarray:
+            counts = _look_up(shared["key"], shared["total"], words.astype(np.uint32) | WORD_BIT)
+            return smoothing.word_probability(counts)
+
+        levels = _levels(packets.unpack(rows, layout.record(raw="i8")), layout)
+        probability = word_probability(levels[0].grams[0])
+        for level in levels[1:]:
+            kept = smoothing.kept(level)
+            sums, context = _context_sums(level, kept)
+            places = _places(shared["key"], sums["key"])
+            sums[places >= 0] = shared[places[places >= 0]]
+            total = np.maximum(sums["total"], 1)
+            backoff = np.where(sums["total"] > 0, sums["freed"] / total, 1)
+            backed_off = backoff[context] * probability[level.suffixes]
+            probability = kept / total[context] + backed_off
+            if len(level.grams) == 2:
+                backoff *= word_probability(sums["key"]) / smoothing.unknown_probability
+            gains = gram_keys(level.grams), _rounded(np.log(probability / backed_off))
+            self.levels.append((gains, (sums["key"].copy(), _rounded(np.log(backoff)))))
+
+    def weigh(self, grams: Grams) -> np.ndarray:
+        """The sum of the weights of each routed n-gram's suffixes and of their contexts."""
+        own, contexts = np.zeros((2, len(grams[0])))
+        for length, (gains, backoffs) in enumerate(self.levels, 2):
+            own += _look_up(*gains, gram_keys(grams[-length:]))
+            contexts += _look_up(*backoffs, gram_keys(grams[-length:-1]))
+        # Only the shard of the bare context is sure to know a split pivot's context.
+        return own + contexts * ((grams[-1] == ANY) | ~self.layout.is_split(grams[-2]))
+
+
+def _count(texts: DataFrame, layout: Layout) -> DataFrame:
+    """Each shard's longest n-grams with their counts, and its tally of every order above one."""
+    record = layout.record(raw="i8")
+
+    def merged(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order, starts = arrays.group(gram_keys(layout.grams(records)))
+        distinct = records.take(order[starts])
+        distinct["raw"] = np.add.reduceat(records["raw"][order], starts)
+        return distinct, order[starts]
 
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, SLICE_BYTES):
+            shards, grams, _ = layout.route(batch["text"])
+            records, places = merged(packets.records(record, *grams, grams[-1] != ANY))
+            yield packets.pack(shards[places], records)
 
-def _estimate(statistics: DataFrame, order: int, keep: Keep) -> LanguageModel:
-    """Discount the counts, and interpolate each order with the one below."""
-    kind, n, count = F.col("kind"), F.col("n"), F.col("count")
-    grams = statistics.where(kind == "gram")
-    words = grams.where(n == 1).groupBy("key")
-    words = keep(words.agg(F.sum("raw").alias("raw"), F.sum(count).alias("count")))
-    totals = statistics.where(kind == "context").groupBy("n", F.col("key").alias("prefix"))
-    totals = totals.agg(F.sum(count).alias("total"))
+    def gather(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = np.empty(0, record)
+        for batch in batches:
+            records, _ = merged(np.concatenate([records, packets.unpack(batch, record)]))
+        tally = np.concatenate([_tally(level.counts) for level in _levels(records, layout)[1:]])
+        # Equal pivots stand together, and so take almost no room.
+        records = records.take(np.argsort(gram_keys(layout.grams(records)[-2:])))
+        yield _stored_rows(np.full(len(records), key[0].as_py()), records, tally)
 
-    classes = words.groupBy(F.least(count, F.lit(5))).agg(F.count("*"), F.sum(count)).collect()
-    tallies = statistics.where(kind == "tally").groupBy("n", "key").sum("count").collect()
-    tallies += [(1, times, types) for times, types, _ in classes]
-    discounts = [
-        estimate_discounts({times: types for size, times, types in tallies if size == length})
-        for length in range(1, order + 1)
-    ]
+    sent = texts.mapInArrow(send, packets.schema(record))
+    if len(layout.pivots):
+        shards, bare = layout.bare_pivots()
+        seeds = pa.table(packets.pack(shards, packets.records(record, *bare, 0)))
+        sent = sent.union(texts.sparkSession.createDataFrame(seeds, sent.schema))
+    return sent.groupBy("shard").applyInArrow(gather, _stored_schema(record))
+
+
+def _share_sums(counts: DataFrame, layout: Layout, smoothing: Smoothing) -> DataFrame:
+    """Add up the sums that span shards, and address each to the shards that had a part in it."""
+    part = np.dtype([*SUM.descr, ("sender", "i4")])
+
+    def send(key: tuple, rows: pa.Table) -> pa.Table:
+        words, *levels = _levels(packets.unpack(rows, layout.record(raw="i8")), layout)
+        pivots = np.setdiff1d(levels[0].grams[0], words.grams[0])
+        sums = [
+            packets.records(SUM, words.grams[0] | WORD_BIT, words.counts, 0),
+            packets.records(SUM, pivots | WORD_BIT, 0, 0),
+        ]
+        for level in levels:
+            own, context = _context_sums(level, smoothing.kept(level))
+            sums.append(own[np.unique(context[layout.is_split(level.grams[-2])])])
+        sums = np.concatenate(sums)
+        parts = packets.records(part, *(sums[name] for name in SUM.names), key[0].as_py())
+        return pa.table(packets.pack(arrays.scramble(sums["key"]) % layout.shards, parts))
+
+    def answer(rows: pa.Table) -> pa.Table:
+        parts = packets.unpack(rows, part)
+        sums, places = _add_up(parts["key"], parts["total"], parts["freed"])
+        words = sums["total"][sums["key"] >> 32 == END].astype(np.int64)
+        ends = int(sums["total"][sums["key"] == END | WORD_BIT].sum())
+        tally = np.append(_tally(words), [words.sum(), ends])
+        return pa.table(_stored_rows(parts["sender"], sums[places], tally))
+
+    sent = counts.drop("tally").groupBy("shard").applyInArrow(send, packets.schema(part))
+    return sent.groupBy("shard").applyInArrow(answer, _stored_schema(SUM))
+
+
+def _levels(records: np.ndarray, layout: Layout) -> list[Level]:
+    """All orders, from single words up. Below the top, a count is one of distinct words before."""
+    grams, raw, counts, levels = layout.grams(records), records["raw"], records["raw"], []
+    while len(grams) > 1:
+        # Nothing precedes a start mark, so there the raw count stands. Further marks are padding.
+        counts = np.where(grams[0] == START, raw, counts) * (grams[1] != START)
+        firsts, suffixes = _distinct(gram_keys(grams[1:]))
+        levels.append(Level(grams, raw, counts, suffixes))
+        grams, raw = [tokens[firsts] for tokens in grams[1:]], np.bincount(suffixes, raw)
+        counts = np.bincount(suffixes) * (raw > 0)
+    return [Level(grams, raw, counts, np.empty(0, int)), *reversed(levels)]
 
-    def discounted(length: int) -> Column:
-        return count - F.lit(discounts[length - 1])[F.least(count, F.lit(3)) - 1]
 
-    # The mass taken from the words is shared evenly among them and one unknown word.
-    total = sum(mass for _, _, mass in classes) or 1
-    freed = sum(discounts[0][min(times, 3) - 1] * types for times, types, _ in sorted(classes)) or 1
-    unknown = freed / total / (sum(types for _, types, _ in classes) + 1)
-    level = words.select("key", "raw", (discounted(1) / total + unknown).alias("probability"))
-    terms = level.select("key", "raw", F.log(F.col("probability") / unknown).alias("term"))
-    for length in range(2, order + 1):
-        contexts = totals.where(n == length).drop("n")
-        if length == order > 2:
-            contexts = level.select(F.col("key").alias("prefix"), F.col("raw").alias("total"))
-        own = grams.where(n == length).withColumn("share", discounted(length))
-        level, more = _interpolate(own, contexts, level, keep)
-        terms = terms.unionByName(more)
-    weight = F.sum(F.rint(F.col("term") / WEIGHT_UNIT).cast("long")).alias("weight")
-    weights = settle(terms.groupBy("key").agg(weight, F.max("raw").alias("raw")))
-    return LanguageModel(order, weights, math.log(unknown), discounts)
-
-
-def _interpolate(
-    grams: DataFrame, contexts: DataFrame, lower: DataFrame, keep: Keep
-) -> tuple[DataFrame, DataFrame]:
-    """One order's probabilities, and the terms that it adds to the weights."""
-    kept = grams.groupBy("prefix").agg(F.sum("share").alias("kept"))
-    freed = (F.col("total") - F.col("kept")).alias("freed")
-    contexts = keep(kept.join(contexts, "prefix").select("prefix", "total", freed))
-    lower = lower.select(F.col("key").alias("suffix"), F.col("probability").alias("lower"))
-    backed_off = F.col("freed") * F.col("lower")
-    level = keep(
-        grams.join(contexts, "prefix")
-        .join(lower, "suffix")
-        .select(
-            "key",
-            "raw",
-            ((F.col("share") + backed_off) / F.col("total")).cast("float").alias("probability"),
-            F.log1p(F.col("share") / backed_off).cast("float").alias("term"),
-        )
-    )
-    backoffs = contexts.selectExpr("prefix AS key", "total AS raw", "ln(freed / total) AS term")
-    return level, level.drop("probability").unionByName(backoffs)
-
-
-def _count(texts: DataFrame, order: int, min_count: int) -> DataFrame:
-    """Rows of ``_STATISTICS`` from one shuffle of the longest n-grams.
-
-    They are counted per batch and sharded by their last two words (Brants et al. 2007), so a shard
-    has all left extensions of its n-grams, which is what Kneser-Ney counts at the lower orders.
-    """
-    record = np.dtype([("tokens", "u4", order), ("raw", "i8")])
-    size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    shards = max(parallelism(texts.sparkSession), size // TEXT_BYTES_PER_SHARD)
+def _context_sums(level: Level, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return _add_up(gram_keys(level.grams[:-1]), level.counts, level.counts - kept)
 
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, SLICE_BYTES):
-            tokens, _ = tokenise(batch["text"], order - 1)
-            windows = np.lib.stride_tricks.sliding_window_view(tokens, order)
-            grams = np.ones(np.count_nonzero(tokens != START), record)
-            grams["tokens"] = windows[windows[:, -1] != START]
-            grams, _ = _merge(grams, order)
-            grams = grams.take(np.argsort(grams["tokens"][:, -1]))
-            yield packets.pack(_keys(grams["tokens"][:, -2:]) % shards, grams)
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = np.empty(0, record)
-        for batch in batches:
-            grams, _ = _merge(np.concatenate([grams, packets.unpack(batch, record)]), order)
-        yield from _shard_statistics(grams, order, min_count)
 
-    sent = texts.mapInArrow(send, packets.schema(record))
-    return sent.groupBy("shard").applyInArrow(summarise, _STATISTICS)
+def _add_up(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A ``SUM`` for each distinct key, and the place of each given key among them."""
+    firsts, places = _distinct(keys)
+    sums = (np.bincount(places, each) for each in amounts)
+    return packets.records(SUM, keys[firsts], *sums), places
 
 
-def _shard_statistics(grams: np.ndarray, order: int, min_count: int) -> Iterator[pa.RecordBatch]:
-    """A shard's n-grams, its part of each context's total, and its tally of counts of counts.
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct key, and each key's number among the distinct ones."""
+    order, starts = arrays.group(keys)
+    numbers = np.empty(len(keys), np.int64)
+    numbers[order] = arrays.rows_of(np.append(starts, len(keys)))
+    return order[starts], numbers
 
-    The contexts of the highest order need no rows if they are n-grams of the next: their totals
-    are their raw counts.
-    """
-    counts = grams["raw"]
-    for n in range(order, 0, -1):
-        tokens, raw = grams["tokens"][:, -n:], grams["raw"]
-        if n == 1:
-            yield _rows("gram", n, _keys(tokens), counts, raw=raw)
-            return
-        # Nothing precedes a start mark, so there the raw count stands. Further marks are padding.
-        counts = np.where(tokens[:, 0] == START, raw, counts)
-        real = tokens[:, 1] != START
-        kept = real & (raw >= min_count)
-        links = {"prefix": _keys(tokens[kept, :-1]), "suffix": _keys(tokens[kept, 1:])}
-        yield _rows("gram", n, _keys(tokens[kept]), counts[kept], raw=raw[kept], **links)
-        yield _rows("tally", n, *np.unique(np.minimum(counts[real], 5), return_counts=True))
-        if n == 2 or n < order:
-            contexts = _keys(tokens[real, :-1])
-            by_key, starts = arrays.group(contexts)
-            totals = np.add.reduceat(counts[real][by_key], starts)
-            yield _rows("context", n, contexts[by_key[starts]], totals)
-        grams, counts = _merge(grams, n - 1)
-
-
-def _merge(grams: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Add up records that agree in their last ``length`` tokens; also say how many each had."""
-    order, starts = arrays.group(_keys(grams["tokens"][:, -length:]))
-    merged = grams.take(order[starts])
-    merged["raw"] = np.add.reduceat(grams["raw"][order], starts)
-    return merged, np.diff(starts, append=len(order))
-
-
-def _keys(tokens: np.ndarray) -> np.ndarray:
-    keys = tokens[:, -1].astype(np.uint64)
-    for column in range(tokens.shape[1] - 2, -1, -1):
-        keys = extend(keys, tokens[:, column])
-    return keys
-
-
-def _rows(kind: str, n: int, key: np.ndarray, count: np.ndarray, **more) -> pa.RecordBatch:
-    numbers = {"key": key, "count": count, **more}
-    columns = {"kind": pa.repeat(kind, len(key)), "n": np.full(len(key), n, np.int32)}
-    for name in ("key", "prefix", "suffix", "raw", "count"):
-        given = numbers.get(name)
-        columns[name] = pa.nulls(len(key), pa.int64()) if given is None else given.astype(np.int64)
-    return pa.record_batch(columns)
+
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return pc.index_in(wanted, pa.array(keys)).fill_null(-1).to_numpy()
+
+
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, or 0."""
+    return np.append(values, 0)[_places(keys, wanted)]
+
+
+def _rounded(values: np.ndarray | list[float]) -> np.ndarray:
+    return np.rint(np.asarray(values) / UNIT) * UNIT
+
+
+def _tally(counts: np.ndarray) -> np.ndarray:
+    return np.bincount(np.minimum(counts, COUNT_CLASSES - 1).astype(int), minlength=COUNT_CLASSES)
+
+
+def _stored_schema(record: np.dtype) -> str:
+    return f"{packets.schema(record)}, tally array<long>"
+
+
+def _stored_rows(shards: np.ndarray, records: np.ndarray, tally: np.ndarray) -> pa.RecordBatch:
+    """Packets fit for a table. The first one carries the tally."""
+    rows = packets.pack(shards, records, packets.STORED_RECORDS)
+    bounds = np.minimum(np.arange(len(rows) + 1), 1) * len(tally)
+    return rows.append_column("tally", arrays.to_lists(tally, bounds))
+
+
+def _add_tallies(table: DataFrame, size: int) -> np.ndarray:
+    sums = dict(table.select(F.posexplode("tally")).groupBy("pos").sum("col").collect())
+    return np.array([sums.get(place, 0) for place in range(size)])

@@ -12,7 +12,25 @@ import pyarrow.compute as pc
 
 from photomill.llm.arrays import run_starts, to_lists
 
-_SQL_TYPES = {"bool": "boolean", "int8": "byte", "int16": "short", "int32": "int", "int64": "long"}
+# Parquet is read thousands of rows at a time, so a packet in a table holds no more records.
+STORED_RECORDS = 256
+
+_SQL_TYPES = {
+    "bool": "boolean",
+    "int8": "byte",
+    "int16": "short",
+    "int32": "int",
+    "int64": "long",
+    "float64": "double",
+}
+
+
+def records(record: np.dtype, *fields: np.ndarray | int) -> np.ndarray:
+    """Records from the values of their fields. Any field but the first may be one number."""
+    made = np.empty(len(fields[0]), record)
+    for name, values in zip(record.names, fields, strict=True):
+        made[name] = values
+    return made
 
 
 def schema(record: np.dtype) -> str:
@@ -21,10 +39,15 @@ def schema(record: np.dtype) -> str:
     return ", ".join(["shard long", *fields])
 
 
-def pack(shards: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard that has records. Fields of several numbers are laid end to end."""
+def pack(shards: np.ndarray, records: np.ndarray, limit: int | None = None) -> pa.RecordBatch:
+    """One row for each shard that has records, or as many as keep each within ``limit`` records.
+
+    Fields of several numbers are laid end to end.
+    """
     order = np.argsort(shards, kind="stable")
     starts = run_starts(shards[order])
+    if limit:
+        starts = np.union1d(starts, np.arange(0, len(order), limit))
     bounds = np.append(starts, len(order))
     columns = {"shard": shards[order[starts]].astype(np.int64)}
     for name in records.dtype.names:

@@ -1,11 +1,10 @@
 """A quality classifier: perplexity under a model of trusted text, cut at quantiles by language.
 
-The model grows with its training text, so it stays a table that Spark shards by key and joins to
-the documents' n-grams. Two things of bounded size are broadcast to keep that join small and even:
-the most frequent n-grams, which would be its hot keys, and a Bloom filter of all the others.
-Neither changes a result.
+The model grows with its training text, so it stays a table of sharded counts, and the documents'
+n-grams are joined to it by shard. A shard that too many of them ask for is copied.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -14,24 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from photomill.llm import arrays, kneser_ney
+from photomill.llm import arrays, packets
 from photomill.llm.corpus import doc_id, settle, text_hash, whole_text, workspace
-from photomill.llm.kneser_ney import LanguageModel
+from photomill.llm.kneser_ney import LanguageModel, Shard
+from photomill.llm.ngram_shards import ANY, JOIN_TURNS, SLICE_BYTES, overloaded
 from photomill.operators.joins import lookup
 from photomill.operators.ranking import running_sums
 
-# A slot holds the most frequent n-gram of those that hash to it, and Bloom filter bits of the rest.
-SLOT = np.dtype([("key", "u8"), ("others", "u8"), ("weight", "i4")])
-
-MAX_SLOTS = 1 << 21
-
-# Where a key has the four six-bit numbers that choose its bits in the filter.
-FILTER_SHIFTS = (21, 27, 33, 39)
-
-# The join takes the model's shards in this many turns, which divides the disk that it needs.
-JOIN_TURNS = 4
-
-SLICE_BYTES = 1 << 20
+# One copy of a shard is asked for about this many n-grams at most, and weighs them in lots.
+GRAMS_PER_COPY = 4_000_000
+GRAMS_PER_LOT = 1 << 20
 
 # Quantiles are taken over all documents, in steps of 0.1% of perplexity.
 LEVELS_PER_NAT = 1000
@@ -42,6 +33,7 @@ def classify_by_perplexity(
     model: LanguageModel,
     keep_quantile: float = 0.9,
     trusted: DataFrame | None = None,
+    turns: int = JOIN_TURNS,
 ) -> DataFrame:
     """:func:`score_perplexity`, with each language's ``cutoff`` and whether the row is ``kept``.
 
@@ -57,7 +49,7 @@ def classify_by_perplexity(
         raise ValueError("keep_quantile must be above 0 and at most 1")
     known = (docs.limit(0) if trusted is None else trusted).select(text_hash()).distinct()
     known = settle(known).withColumn("trusted", F.lit(True))
-    scores = lookup(score_perplexity(docs, model), known, ["text_hash"], "left")
+    scores = lookup(score_perplexity(docs, model, turns), known, ["text_hash"], "left")
     scores = scores.fillna({"trusted": False})
     level = F.ceil(F.log("perplexity") * LEVELS_PER_NAT)
     language = F.struct("lang").alias("language")
@@ -74,78 +66,82 @@ def classify_by_perplexity(
     )
 
 
-def score_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_perplexity(docs: DataFrame, model: LanguageModel, turns: int = JOIN_TURNS) -> DataFrame:
     """Per row: ``doc_id``, ``text_hash``, ``lang``, ``n_words`` and the text's ``perplexity``.
 
     Texts of any length are taken whole. The end of a text is a token too, so null and empty texts
     have the perplexity of ending at once.
-    """
-    slots = docs.sparkSession.sparkContext.broadcast(_fill_slots(model.weights))
-    order = model.order
-
-    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, SLICE_BYTES):
-            yield _look_up(batch, slots.value, order)
 
+    The join takes the shards in ``turns``, each of which reads ``docs`` again. More turns need less
+    disk and more time, and give the same result.
+    """
+    if turns < 1:
+        raise ValueError("turns must be at least 1")
     texts = docs.select(doc_id(), text_hash(), F.col("lang").cast("string"), whole_text())
-    schema = "doc_id long, text_hash long, lang string, n_words long, known long, keys array<long>"
-    rows = texts.mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id())
-    weight = (F.col("known") + F.zeroifnull("joined")) * kneser_ney.WEIGHT_UNIT
-    perplexity = F.exp(-weight / (F.col("n_words") + 1) - model.unknown_log_probability)
-    with workspace(docs.sparkSession) as keep:
-        rows = keep(rows)
-        slots.destroy()
-        sums = (keep(_join_turn(rows, model.weights, turn)) for turn in range(JOIN_TURNS))
-        joined = reduce(DataFrame.union, sums).groupBy("row").agg(F.sum("joined").alias("joined"))
-        scored = rows.join(joined, "row", "left").withColumn("perplexity", perplexity)
-        return settle(scored.select("doc_id", "text_hash", "lang", "n_words", "perplexity"))
-
-
-def _join_turn(rows: DataFrame, weights: DataFrame, turn: int) -> DataFrame:
-    in_turn = F.pmod("key", JOIN_TURNS) == turn
-    asked = rows.select("row", F.explode("keys").alias("key")).where(in_turn)
-    found = asked.join(weights.where(in_turn), "key")
-    return found.groupBy("row").agg(F.sum("weight").alias("joined"))
-
-
-def _fill_slots(weights: DataFrame) -> np.ndarray:
-    """One slot for every two to four n-grams, up to ``MAX_SLOTS``."""
-    slots = np.zeros(min(1 << (weights.count() // 4).bit_length(), MAX_SLOTS), SLOT)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {by}) & 63))" for by in FILTER_SHIFTS)
-    rank = F.shiftleft("raw", 16) + F.shiftright("key", FILTER_SHIFTS[0]).bitwiseAND(0xFFFF)
-    filled = weights.groupBy(F.col("key").bitwiseAND(len(slots) - 1).cast("int").alias("slot")).agg(
-        F.max_by(F.struct("key", "weight"), rank).alias("top"),
-        F.when(F.count("*") > 1, F.bit_or(F.expr(bits))).otherwise(0).alias("others"),
-    )
-    with workspace(weights.sparkSession) as keep:
-        table = keep(filled.select("slot", "top.*", "others")).toArrow()
-    for name in SLOT.names:
-        slots[name][table["slot"].to_numpy()] = table[name].to_numpy()
-    return slots
-
+    texts = texts.withColumn("row", F.xxhash64("doc_id", "text_hash"))
+    layout, asking = model.layout, texts.select("row", "text")
+    busy, parts = overloaded(asking, lambda column: layout.route(column)[0], GRAMS_PER_COPY)
+    copies = np.ones(layout.shards, np.int32)
+    copies[busy] = parts
 
-def _look_up(batch: pa.RecordBatch, slots: np.ndarray, order: int) -> pa.RecordBatch:
-    """Sum the weights that the slots know, and list the keys that the table may have.
-
-    N-grams that reach from one text into the next are in no model, so they add nothing.
-    """
-    tokens, bounds = kneser_ney.tokenise(batch["text"])
-    keys = np.empty((len(tokens), order), np.uint64)
-    keys[:, 0] = tokens
-    for back in range(1, order):
-        keys[:, back] = kneser_ney.extend(keys[:, back - 1], np.roll(tokens, back))
-    keys, starts = keys.ravel(), bounds * order
-    found = slots.take((keys & (len(slots) - 1)).view(np.int64))
-    hit = found["key"] == keys
-    others = found["others"] * ~hit
-    asked = np.ones(len(keys), np.uint64)
-    for shift in FILTER_SHIFTS:
-        asked &= others >> (keys >> shift & 63)
-    known = np.add.reduceat(found["weight"] * hit, starts[:-1], dtype=np.int64)
-    asked = np.flatnonzero(asked)
-    return (
-        batch.drop_columns("text")
-        .append_column("n_words", pa.array(np.diff(bounds) - 2))
-        .append_column("known", pa.array(known))
-        .append_column("keys", arrays.to_lists(keys[asked].view("i8"), asked.searchsorted(starts)))
-    )
+    with workspace(docs.sparkSession) as keep:
+        turns = min(turns, layout.shards)
+        sums = [keep(_join_turn(asking, model, copies, turn, turns)) for turn in range(turns)]
+        rows = keep(texts.drop("text"))
+        # Repeated rows share their key, so its sums are divided among them.
+        sums = reduce(DataFrame.union, sums).withColumn("repeats", F.lit(0))
+        sums = sums.union(rows.selectExpr("row", "0", "0", "1")).groupBy("row")
+        sums = sums.agg(
+            F.expr("sum(weight) / sum(repeats) AS weight"),
+            F.expr("sum(n_words) div sum(repeats) AS n_words"),
+        )
+        base = F.col("n_words") * math.log(model.smoothing.unknown_probability)
+        log_probability = F.col("weight") + base + math.log(model.end_probability)
+        perplexity = F.exp(-log_probability / (F.col("n_words") + 1)).alias("perplexity")
+        scored = lookup(rows, keep(sums), ["row"], "left")
+        return settle(scored.select("doc_id", "text_hash", "lang", "n_words", perplexity))
+
+
+def _join_turn(
+    texts: DataFrame, model: LanguageModel, copies: np.ndarray, turn: int, turns: int
+) -> DataFrame:
+    """Each ``row``'s ``weight`` and ``n_words`` in the shards of one turn."""
+    layout, smoothing = model.layout, model.smoothing
+    record = layout.record(row="i8")
+    # Narrow numbers sort faster.
+    address = np.min_scalar_type(layout.shards * int(copies.max()))
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            addresses, records = [], []
+            for piece in arrays.slices([batch], SLICE_BYTES):
+                shards, grams, numbers = layout.route(piece["text"], turn, turns)
+                rows = piece["row"].to_numpy()[numbers]
+                addresses.append((shards + rows % copies[shards] * layout.shards).astype(address))
+                records.append(packets.records(record, *grams, rows))
+            yield packets.pack(np.concatenate(addresses), np.concatenate(records))
+
+    def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shards = batch["shard"].to_numpy()
+            for number in range(copies[shards].max(initial=0)):
+                moved = batch.set_column(0, "shard", pa.array(shards + number * layout.shards))
+                yield moved.filter(copies[shards] > number)
+
+    def answer(counts: pa.Table, asked: pa.Table) -> pa.Table:
+        shard, records = Shard(counts, layout, smoothing), packets.unpack(asked, record)
+        lots = []
+        for lot in np.array_split(records, len(records) // GRAMS_PER_LOT + 1):
+            grams, starts = layout.grams(lot), arrays.run_starts(lot["row"])
+            weights = np.add.reduceat(shard.weigh(grams), starts)
+            words = np.add.reduceat(grams[-1] > ANY, starts, dtype=np.int64)
+            lots.append(pa.table({"row": lot["row"][starts], "weight": weights, "n_words": words}))
+        return pa.concat_tables(lots)
+
+    counts = model.table.where(F.col("shard") % turns == turn)
+    if copies[turn::turns].max() > 1:
+        counts = counts.mapInArrow(copy, counts.schema)
+    asked = texts.mapInArrow(ask, packets.schema(record))
+    joined = counts.groupBy("shard").cogroup(asked.groupBy("shard"))
+    answers = joined.applyInArrow(answer, "row long, weight double, n_words long")
+    return answers.groupBy("row").agg(*(F.sum(name).alias(name) for name in ("weight", "n_words")))

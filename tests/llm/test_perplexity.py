@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from photomill.llm import kneser_ney, perplexity, queries
+from photomill.llm import ngram_shards, perplexity, queries
 from photomill.llm.corpus import read_documents, read_labels
 from photomill.llm.kneser_ney import estimate_discounts, train_language_model
 from photomill.sources.tables import write_table
@@ -21,14 +21,22 @@ def zipfian(seed):
     return " ".join(f"w{int(generator.paretovariate(0.6))}" for _ in range(count))
 
 
+def crowd_the_shards(monkeypatch):
+    """Make frequent words split and busy shards be copied, even on a few small texts."""
+    monkeypatch.setattr(ngram_shards, "LOAD_SAMPLE", 1.0)
+    monkeypatch.setattr(ngram_shards, "TOKENS_PER_SHARD", 300)
+    monkeypatch.setattr(perplexity, "GRAMS_PER_COPY", 200)
+
+
 @pytest.mark.parametrize(
-    ("order", "min_count", "slots"), [(2, 1, 1 << 20), (3, 2, 1 << 20), (3, 1, 1), (5, 1, 64)]
+    ("order", "min_count", "crowded"), [(2, 1, True), (3, 2, False), (3, 1, True), (5, 1, True)]
 )
-def test_perplexities_equal_the_textbook_model(spark, monkeypatch, order, min_count, slots):
-    monkeypatch.setattr(perplexity, "MAX_SLOTS", slots)
+def test_perplexities_equal_the_textbook_model(spark, monkeypatch, order, min_count, crowded):
+    if crowded:
+        crowd_the_shards(monkeypatch)
     texts = [zipfian(seed) for seed in range(1100)]
     model = train_language_model(documents(spark, enumerate(texts[:1000])), order, min_count)
-    scored = perplexity.score_perplexity(documents(spark, enumerate(texts[900:], 900)), model)
+    scored = perplexity.score_perplexity(documents(spark, enumerate(texts[900:], 900)), model, 2)
     probability, vocabulary = brute.kneser_ney(texts[:1000], order, min_count)
     assert sum(probability(("w1",) * (order - 1), word) for word in vocabulary) == pytest.approx(1)
     rows = by_key(scored, "doc_id")
@@ -53,11 +61,22 @@ def test_the_filter_knows_n_grams_that_occur_once(spark, tmp_path):
         assert rows[key].perplexity == pytest.approx(np.exp(-np.log(chances).mean()), rel=1e-5)
 
 
-def test_counts_over_many_shards_give_the_same_model(spark, monkeypatch):
-    trusted = documents(spark, enumerate(map(zipfian, range(300))))
-    direct = sorted(train_language_model(trusted).weights.collect())
-    monkeypatch.setattr(kneser_ney, "TEXT_BYTES_PER_SHARD", 100)
-    assert sorted(train_language_model(trusted).weights.collect()) == direct
+def test_shards_splits_copies_and_turns_change_no_result(spark, monkeypatch):
+    docs = documents(spark, enumerate(map(zipfian, range(400))))
+    trusted = docs.where("doc_id < 300")
+    direct = sorted(perplexity.score_perplexity(docs, train_language_model(trusted), 1).collect())
+    crowd_the_shards(monkeypatch)
+    model = train_language_model(trusted)
+    assert model.layout.parts.max() > 5
+    assert sorted(perplexity.score_perplexity(docs, model, 3).collect()) == direct
+
+
+def test_a_word_in_every_third_place_fills_no_shard(spark, monkeypatch):
+    crowd_the_shards(monkeypatch)
+    texts = (" ".join(f"a{row}_{at} the b{row}_{at}" for at in range(20)) for row in range(100))
+    table = train_language_model(documents(spark, enumerate(texts))).table
+    sizes = table.where("raw IS NOT NULL").selectExpr("shard", "size(raw) AS n").groupBy("shard")
+    assert max(size for _, size in sizes.sum("n").collect()) < 2 * ngram_shards.TOKENS_PER_SHARD
 
 
 def test_discounts():
