@@ -44,6 +44,42 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+class KeyIndex:
+    """A hash table of 64-bit keys, which is filled and asked an array at a time.
+
+    ``leaders`` has, for each key, the one place that stands for all that are equal to it.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        self._keys = np.append(keys, np.uint64(0))
+        self._bits = (3 * len(self._keys)).bit_length()
+        self._slots = np.full(1 << self._bits, -1, np.int32)
+        self.leaders = np.empty(len(keys), np.int32)
+        waiting, slots = np.arange(len(keys)), self._home(keys)
+        while len(waiting):
+            held = self._slots.take(slots)
+            self._slots[slots] = np.where(held < 0, waiting, held)
+            self.leaders[waiting] = held = self._slots.take(slots)
+            again = np.flatnonzero(self._keys.take(held) != keys)
+            waiting, keys, slots = waiting[again], keys[again], self._next(slots[again])
+
+    def places(self, wanted: np.ndarray) -> np.ndarray:
+        """Where each wanted key is, or -1."""
+        places = np.empty(len(wanted), np.int32)
+        waiting, slots = np.arange(len(wanted)), self._home(wanted)
+        while len(waiting):
+            places[waiting] = held = self._slots.take(slots)
+            again = np.flatnonzero((held >= 0) & (self._keys.take(held) != wanted))
+            waiting, wanted, slots = waiting[again], wanted[again], self._next(slots[again])
+        return places
+
+    def _home(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * GOLDEN >> 64 - self._bits).view(np.int64)
+
+    def _next(self, slots: np.ndarray) -> np.ndarray:
+        return (slots + 1) & (len(self._slots) - 1)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], limit: int, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:

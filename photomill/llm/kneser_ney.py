@@ -11,11 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from photomill.llm import arrays, packets
+from photomill.llm.arrays import KeyIndex
 from photomill.llm.corpus import settle, whole_text
 from photomill.llm.ngram_shards import ANY, END, START, Grams, Layout, gram_keys, plan_layout
 
@@ -126,9 +126,10 @@ class Shard:
     def __init__(self, rows: pa.Table, layout: Layout, smoothing: Smoothing):
         self.layout, self.levels = layout, []
         shared = packets.unpack(rows, SUM)
+        index = KeyIndex(shared["key"])
 
         def word_probability(words: np.ndarray) -> np.ndarray:
-            counts = _look_up(shared["key"], shared["total"], words.astype(np.uint32) | WORD_BIT)
+            counts = _look_up(index, shared["total"], words.astype(np.uint32) | WORD_BIT)
             return smoothing.word_probability(counts)
 
         levels = _levels(packets.unpack(rows, layout.record(raw="i8")), layout)
@@ -136,7 +137,7 @@ class Shard:
         for level in levels[1:]:
             kept = smoothing.kept(level)
             sums, context = _context_sums(level, kept)
-            places = _places(shared["key"], sums["key"])
+            places = index.places(sums["key"])
             sums[places >= 0] = shared[places[places >= 0]]
             total = np.maximum(sums["total"], 1)
             backoff = np.where(sums["total"] > 0, sums["freed"] / total, 1)
@@ -144,8 +145,8 @@ class Shard:
             probability = kept / total[context] + backed_off
             if len(level.grams) == 2:
                 backoff *= word_probability(sums["key"]) / smoothing.unknown_probability
-            gains = gram_keys(level.grams), _rounded(np.log(probability / backed_off))
-            self.levels.append((gains, (sums["key"].copy(), _rounded(np.log(backoff)))))
+            gains = KeyIndex(gram_keys(level.grams)), _rounded(np.log(probability / backed_off))
+            self.levels.append((gains, (KeyIndex(sums["key"]), _rounded(np.log(backoff)))))
 
     def weigh(self, grams: Grams) -> np.ndarray:
         """The sum of the weights of each routed n-gram's suffixes and of their contexts."""
@@ -196,14 +197,14 @@ def _share_sums(counts: DataFrame, layout: Layout, smoothing: Smoothing) -> Data
 
     def send(key: tuple, rows: pa.Table) -> pa.Table:
         words, *levels = _levels(packets.unpack(rows, layout.record(raw="i8")), layout)
-        pivots = np.setdiff1d(levels[0].grams[0], words.grams[0])
-        sums = [
-            packets.records(SUM, words.grams[0] | WORD_BIT, words.counts, 0),
-            packets.records(SUM, pivots | WORD_BIT, 0, 0),
-        ]
+        # A shard also needs the counts of its pivots, though it may add nothing to them.
+        tokens = np.concatenate([words.grams[0], levels[0].grams[0]])
+        amounts = np.zeros((2, len(tokens)))
+        amounts[0, : len(words.counts)] = words.counts
+        sums = [_add_up(tokens | WORD_BIT, *amounts)[0]]
         for level in levels:
             own, context = _context_sums(level, smoothing.kept(level))
-            sums.append(own[np.unique(context[layout.is_split(level.grams[-2])])])
+            sums.append(own[np.bincount(context, layout.is_split(level.grams[-2])) > 0])
         sums = np.concatenate(sums)
         parts = packets.records(part, *(sums[name] for name in SUM.names), key[0].as_py())
         return pa.table(packets.pack(arrays.scramble(sums["key"]) % layout.shards, parts))
@@ -246,19 +247,14 @@ def _add_up(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One place of each distinct key, and each key's number among the distinct ones."""
-    order, starts = arrays.group(keys)
-    numbers = np.empty(len(keys), np.int64)
-    numbers[order] = arrays.rows_of(np.append(starts, len(keys)))
-    return order[starts], numbers
+    leaders = KeyIndex(keys).leaders
+    leading = leaders == np.arange(len(keys))
+    return np.flatnonzero(leading), np.cumsum(leading).take(leaders) - 1
 
 
-def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return pc.index_in(wanted, pa.array(keys)).fill_null(-1).to_numpy()
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def _look_up(index: KeyIndex, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The value of each wanted key, or 0."""
-    return np.append(values, 0)[_places(keys, wanted)]
+    return np.append(values, 0).take(index.places(wanted))
 
 
 def _rounded(values: np.ndarray | list[float]) -> np.ndarray:

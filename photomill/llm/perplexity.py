@@ -20,6 +20,9 @@ from photomill.llm.ngram_shards import ANY, JOIN_TURNS, SLICE_BYTES, overloaded
 from photomill.operators.joins import lookup
 from photomill.operators.ranking import running_sums
 
+# A turn for less text than this would spare too little disk to be worth its jobs.
+LEAST_BYTES_PER_TURN = 24 << 20
+
 # One copy of a shard is asked for about this many n-grams at most, and weighs them in lots.
 GRAMS_PER_COPY = 4_000_000
 GRAMS_PER_LOT = 1 << 20
@@ -72,8 +75,8 @@ def score_perplexity(docs: DataFrame, model: LanguageModel, turns: int = JOIN_TU
     Texts of any length are taken whole. The end of a text is a token too, so null and empty texts
     have the perplexity of ending at once.
 
-    The join takes the shards in ``turns``, each of which reads ``docs`` again. More turns need less
-    disk and more time, and give the same result.
+    The join takes the shards in up to ``turns``, each of which reads ``docs`` again. More turns need
+    less disk and more time, and give the same result.
     """
     if turns < 1:
         raise ValueError("turns must be at least 1")
@@ -85,9 +88,10 @@ def score_perplexity(docs: DataFrame, model: LanguageModel, turns: int = JOIN_TU
     copies[busy] = parts
 
     with workspace(docs.sparkSession) as keep:
-        turns = min(turns, layout.shards)
+        rows = keep(texts.withColumn("size", F.octet_length("text")).drop("text"))
+        size = rows.agg(F.zeroifnull(F.sum("size"))).first()[0]
+        turns = min(turns, layout.shards, size // LEAST_BYTES_PER_TURN + 1)
         sums = [keep(_join_turn(asking, model, copies, turn, turns)) for turn in range(turns)]
-        rows = keep(texts.drop("text"))
         # Repeated rows share their key, so its sums are divided among them.
         sums = reduce(DataFrame.union, sums).withColumn("repeats", F.lit(0))
         sums = sums.union(rows.selectExpr("row", "0", "0", "1")).groupBy("row")

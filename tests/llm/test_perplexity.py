@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from photomill.llm import ngram_shards, perplexity, queries
+from photomill.llm.arrays import KeyIndex, scramble
 from photomill.llm.corpus import read_documents, read_labels
 from photomill.llm.kneser_ney import estimate_discounts, train_language_model
 from photomill.sources.tables import write_table
@@ -22,10 +23,11 @@ def zipfian(seed):
 
 
 def crowd_the_shards(monkeypatch):
-    """Make frequent words split and busy shards be copied, even on a few small texts."""
+    """Split frequent words, copy busy shards and join in turns, even on a few small texts."""
     monkeypatch.setattr(ngram_shards, "LOAD_SAMPLE", 1.0)
     monkeypatch.setattr(ngram_shards, "TOKENS_PER_SHARD", 300)
     monkeypatch.setattr(perplexity, "GRAMS_PER_COPY", 200)
+    monkeypatch.setattr(perplexity, "LEAST_BYTES_PER_TURN", 1)
 
 
 @pytest.mark.parametrize(
@@ -79,6 +81,15 @@ def test_a_word_in_every_third_place_fills_no_shard(spark, monkeypatch):
     assert max(size for _, size in sizes.sum("n").collect()) < 2 * ngram_shards.TOKENS_PER_SHARD
 
 
+@pytest.mark.parametrize("count", [0, 1, 5000])
+def test_the_key_index_agrees_with_a_dictionary(count):
+    keys = scramble(np.random.default_rng(count).integers(0, 3000, count, np.uint64))
+    index, wanted = KeyIndex(keys), scramble(np.arange(4000, dtype=np.uint64))
+    assert (keys[index.leaders] == keys).all() and len(set(index.leaders)) == len(set(keys))
+    places = dict(zip(keys, index.leaders))
+    assert index.places(wanted).tolist() == [places.get(key, -1) for key in wanted]
+
+
 def test_discounts():
     assert estimate_discounts({1: 60, 2: 20, 3: 10, 4: 5}) == pytest.approx([0.6, 1.1, 1.8])
     assert estimate_discounts({1: 9}) == [0.5, 1, 1.5]
