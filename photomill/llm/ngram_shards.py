@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from photomill.llm import arrays
 from photomill.llm.corpus import shares
-from photomill.session import parallelism
 
 # Tokens are 32-bit hashes of words, or one of these marks. ANY ends the record of a bare context.
 START, END, ANY = 0, 1, 2
@@ -99,9 +98,12 @@ class Layout(NamedTuple):
 
 
 def plan_layout(texts: DataFrame, order: int) -> Layout:
-    """Shards for the n-grams of these texts, so that no pivot fills more than half of one."""
+    """Shards for the n-grams of these texts, so that no pivot fills more than half of one.
+
+    Each shard that a text asks answers with a partial sum, so there are no more than are needed.
+    """
     size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    wanted = max(size // (BYTES_PER_TOKEN * TOKENS_PER_SHARD), parallelism(texts.sparkSession))
+    wanted = max(size // (BYTES_PER_TOKEN * TOKENS_PER_SHARD), 1)
     shards = min(-(-wanted // JOIN_TURNS) * JOIN_TURNS, MAX_SHARDS)
     pivots, parts = overloaded(texts, lambda column: tokenise(column)[0], TOKENS_PER_SHARD // 2)
     return Layout(order, shards, pivots.astype(np.uint32), np.minimum(parts, shards))
