@@ -75,6 +75,8 @@ class IngestFolder:
         finished = self.finished_lots()
         ledger, first_lot = self._read(LEDGER, finished), max(finished, default=0) + 1
         run_no = (ledger.agg(F.max("run_no")).first()[0] or 1) + 1 if finished else 1
+        if finished and not refresh:
+            store = store.beyond(ledger)
         n_files = _pending(store.catalog, ledger, refresh).count()
         if finished and not n_files:
             return IngestRun(run_no, 0, 0)
@@ -145,7 +147,7 @@ class IngestFolder:
 
 def ingest_images(store: ImageStore, output: str, **options) -> DataFrame:
     """Bring ``output`` up to date with :meth:`IngestFolder.catch_up`, and give all its images."""
-    folder = IngestFolder(store.catalog.sparkSession, output)
+    folder = IngestFolder(store.session, output)
     logger.info("%s", folder.catch_up(store, **options))
     return folder.images()
 
