@@ -27,6 +27,12 @@ LEAST_BYTES_PER_TURN = 24 << 20
 GRAMS_PER_COPY = 4_000_000
 GRAMS_PER_LOT = 1 << 20
 
+# A shard's answer to one text. Answers travel in packets, to groups of about this many texts, and
+# a group is added up whenever this many answers wait.
+ANSWER = np.dtype([("row", "i8"), ("weight", "f8"), ("n_words", "i4")])
+TEXTS_PER_GROUP = 10_000
+ANSWERS_PER_LOT = 1 << 20
+
 # Quantiles are taken over all documents, in steps of 0.1% of perplexity.
 LEVELS_PER_NAT = 1000
 
@@ -89,9 +95,10 @@ def score_perplexity(docs: DataFrame, model: LanguageModel, turns: int = JOIN_TU
 
     with workspace(docs.sparkSession) as keep:
         rows = keep(texts.withColumn("size", F.octet_length("text")).drop("text"))
-        size = rows.agg(F.zeroifnull(F.sum("size"))).first()[0]
+        size, n_rows = rows.agg(F.zeroifnull(F.sum("size")), F.count("*")).first()
         turns = min(turns, layout.shards, size // LEAST_BYTES_PER_TURN + 1)
-        sums = [keep(_join_turn(asking, model, copies, turn, turns)) for turn in range(turns)]
+        answers = (_join_turn(asking, model, copies, turn, turns, n_rows) for turn in range(turns))
+        sums = [keep(_add_answers(each)) for each in answers]
         # Repeated rows share their key, so its sums are divided among them.
         sums = reduce(DataFrame.union, sums).withColumn("repeats", F.lit(0))
         sums = sums.union(rows.selectExpr("row", "0", "0", "1")).groupBy("row")
@@ -107,10 +114,14 @@ def score_perplexity(docs: DataFrame, model: LanguageModel, turns: int = JOIN_TU
 
 
 def _join_turn(
-    texts: DataFrame, model: LanguageModel, copies: np.ndarray, turn: int, turns: int
+    texts: DataFrame, model: LanguageModel, copies: np.ndarray, turn: int, turns: int, n_texts: int
 ) -> DataFrame:
-    """Each ``row``'s ``weight`` and ``n_words`` in the shards of one turn."""
+    """The answers of one turn's shards, as one packet per shard and group of texts.
+
+    A text gets an answer from each shard that it asks, so at most one for each record it sends.
+    """
     layout, smoothing = model.layout, model.smoothing
+    n_groups = n_texts // TEXTS_PER_GROUP + 1
     record = layout.record(row="i8")
     # Narrow numbers sort faster.
     address = np.min_scalar_type(layout.shards * int(copies.max()))
@@ -139,13 +150,37 @@ def _join_turn(
             grams, starts = layout.grams(lot), arrays.run_starts(lot["row"])
             weights = np.add.reduceat(shard.weigh(grams), starts)
             words = np.add.reduceat(grams[-1] > ANY, starts, dtype=np.int64)
-            lots.append(pa.table({"row": lot["row"][starts], "weight": weights, "n_words": words}))
-        return pa.concat_tables(lots)
+            lots.append(packets.records(ANSWER, lot["row"][starts], weights, words))
+        answers = np.concatenate(lots)
+        groups = (answers["row"] % n_groups).astype(np.min_scalar_type(n_groups))
+        return pa.table(packets.pack(groups, answers))
 
     counts = model.table.where(F.col("shard") % turns == turn)
     if copies[turn::turns].max() > 1:
         counts = counts.mapInArrow(copy, counts.schema)
     asked = texts.mapInArrow(ask, packets.schema(record))
     joined = counts.groupBy("shard").cogroup(asked.groupBy("shard"))
-    answers = joined.applyInArrow(answer, "row long, weight double, n_words long")
-    return answers.groupBy("row").agg(*(F.sum(name).alias(name) for name in ("weight", "n_words")))
+    return joined.applyInArrow(answer, packets.schema(ANSWER))
+
+
+def _add_answers(answers: DataFrame) -> DataFrame:
+    """Each ``row``'s ``weight`` and ``n_words``, over all shards that have answered it."""
+    total = np.dtype([("row", "i8"), ("weight", "f8"), ("n_words", "i8")])
+
+    def added(parts: list[np.ndarray]) -> np.ndarray:
+        records = np.concatenate(parts)
+        records = records.take(np.argsort(records["row"]))
+        starts = arrays.run_starts(records["row"])
+        sums = (np.add.reduceat(records[name], starts) for name in ("weight", "n_words"))
+        return packets.records(total, records["row"][starts], *sums)
+
+    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            parts.append(packets.unpack(batch, total))
+            if sum(map(len, parts)) > ANSWERS_PER_LOT:
+                parts = [added(parts)]
+        sums = added(parts)
+        yield pa.record_batch({name: np.ascontiguousarray(sums[name]) for name in total.names})
+
+    return answers.groupBy("shard").applyInArrow(add, "row long, weight double, n_words long")

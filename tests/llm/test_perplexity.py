@@ -73,6 +73,19 @@ def test_shards_splits_copies_and_turns_change_no_result(spark, monkeypatch):
     assert sorted(perplexity.score_perplexity(docs, model, 3).collect()) == direct
 
 
+def test_a_shard_answers_a_group_of_texts_in_one_row(spark, monkeypatch):
+    docs = documents(spark, enumerate(map(zipfian, range(400))))
+    monkeypatch.setattr(ngram_shards, "TOKENS_PER_SHARD", 300)
+    model = train_language_model(docs)
+    at_once = sorted(perplexity.score_perplexity(docs, model).collect())
+    join, turns = perplexity._join_turn, []
+    monkeypatch.setattr(perplexity, "_join_turn", lambda *x: turns.append(join(*x)) or turns[-1])
+    monkeypatch.setattr(perplexity, "TEXTS_PER_GROUP", 150)
+    monkeypatch.setattr(perplexity, "ANSWERS_PER_LOT", 10)
+    assert sorted(perplexity.score_perplexity(docs, model).collect()) == at_once
+    assert sum(answers.count() for answers in turns) <= 3 * model.layout.shards < 400
+
+
 def test_a_word_in_every_third_place_fills_no_shard(spark, monkeypatch):
     crowd_the_shards(monkeypatch)
     texts = (" ".join(f"a{row}_{at} the b{row}_{at}" for at in range(20)) for row in range(100))
